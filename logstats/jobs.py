@@ -18,8 +18,9 @@ from logstats.functions import ipaddr, logtime, urls
 from logstats.operators.dedupe import dedupe_by_key
 from logstats.operators.iprange import attach_city, range_conflicts
 from logstats.operators.ranges import merge_adjacent_ranges
-from logstats.plans import ingest, quality, reports
-from logstats.sources.tables import read_table
+from logstats.plans import ingest, people, quality, reports
+from logstats.sources.files import read_parquet_columns
+from logstats.sources.tables import read_table, table_path
 
 # Day the single-day reports are run for unless another is given.
 REPORT_DAY = "20240315"
@@ -219,3 +220,95 @@ def approx_traffic_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def top_visitors_by_traffic(spark: SparkSession, root: str) -> DataFrame:
     """Per day, the ten client addresses with the most traffic."""
     return reports.top_visitors_by_traffic(access_facts(spark, root))
+
+
+# ------------------------------------------------------- table programs
+
+
+def _people(spark: SparkSession, root: str) -> DataFrame:
+    return people.people_from_json(read_table(spark, root, "people_lines"))
+
+
+def _students(spark: SparkSession, root: str) -> DataFrame:
+    return people.students_from_lines(read_table(spark, root, "student_lines"))
+
+
+def json_scan(spark: SparkSession, root: str) -> DataFrame:
+    """People JSON lines as ``name, age``."""
+    return _people(spark, root)
+
+
+def delimited_explicit_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Comma-delimited people lines as ``id, name, age``."""
+    return people.infos_from_lines(read_table(spark, root, "info_lines"))
+
+
+def delimited_record_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Pipe-delimited student lines as ``id, name, phone, email``."""
+    return _students(spark, root)
+
+
+def parquet_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Profiles' name and favourite colour, only those columns read."""
+    return read_parquet_columns(spark, table_path(root, "profiles"), ["name", "favorite_color"])
+
+
+def project_columns(spark: SparkSession, root: str) -> DataFrame:
+    """People's names."""
+    return people.names(_people(spark, root))
+
+
+def project_computed(spark: SparkSession, root: str) -> DataFrame:
+    """People's names with their age ten years on."""
+    return people.age_in_ten_years(_people(spark, root))
+
+
+def rename_column(spark: SparkSession, root: str) -> DataFrame:
+    """Student ids with the name column renamed."""
+    return people.rename_name(_students(spark, root))
+
+
+def filter_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """People older than nineteen."""
+    return people.older_than(_people(spark, root), 19)
+
+
+def filter_empty_string(spark: SparkSession, root: str) -> DataFrame:
+    """Students whose name is the empty string."""
+    return people.name_is_empty(_students(spark, root))
+
+
+def filter_missing_markers(spark: SparkSession, root: str) -> DataFrame:
+    """Students whose name is empty or the text NULL."""
+    return people.name_is_missing_marker(_students(spark, root))
+
+
+def filter_prefix(spark: SparkSession, root: str) -> DataFrame:
+    """Students whose name starts with upper-case B."""
+    return people.name_starts_with(_students(spark, root), "B")
+
+
+def group_count(spark: SparkSession, root: str) -> DataFrame:
+    """People per age, the missing age as its own group."""
+    return people.count_by_age(_people(spark, root))
+
+
+def sort_single_key(spark: SparkSession, root: str) -> DataFrame:
+    """Students by name descending."""
+    return people.by_name_descending(_students(spark, root))
+
+
+def sort_multi_key(spark: SparkSession, root: str) -> DataFrame:
+    """Students by name ascending, then id descending."""
+    return people.by_name_then_id_descending(_students(spark, root))
+
+
+def inner_self_join(spark: SparkSession, root: str) -> DataFrame:
+    """The student list joined to itself on id."""
+    return people.self_join_on_id(_students(spark, root))
+
+
+def temp_view_sql(spark: SparkSession, root: str) -> DataFrame:
+    """Comma-delimited people registered as a view; those over 30 selected in SQL."""
+    infos = people.infos_from_lines(read_table(spark, root, "info_lines"))
+    return people.older_than_30_in_sql(spark, infos)

@@ -234,3 +234,55 @@ JOIN (SELECT *, row_number() OVER () AS rid FROM ip_ranges WHERE ip_start <= ip_
       OR (a.ip_end = b.ip_end AND a.rid < b.rid))))
 UNION ALL
 SELECT ip_start, ip_end, NULL, NULL FROM ip_ranges WHERE ip_start > ip_end"""
+
+# ------------------------------------------------------- table programs
+
+_STRICT_INT = "CASE WHEN regexp_full_match({v}, '[+-]?[0-9]+') THEN TRY_CAST({v} AS {t}) END"
+
+PEOPLE_CTE_SQL = """WITH people AS (
+    SELECT json_extract_string(line, '$.name') AS name,
+           CASE WHEN json_type(line, '$.age') IN ('BIGINT', 'UBIGINT')
+                THEN TRY_CAST(json_extract(line, '$.age') AS BIGINT) END AS age
+    FROM people_lines WHERE json_valid(line) AND json_type(line) = 'OBJECT'
+  )"""
+
+STUDENTS_CTE_SQL = f"""WITH s AS (SELECT string_split(line, '|') AS f FROM student_lines),
+  students AS (
+    SELECT {_STRICT_INT.format(v='f[1]', t='BIGINT')} AS id, f[2] AS name, f[3] AS phone, f[4] AS email FROM s
+  )"""
+
+INFOS_CTE_SQL = f"""WITH s AS (SELECT string_split(line, ',') AS f FROM info_lines),
+  infos AS (
+    SELECT {_STRICT_INT.format(v='f[1]', t='BIGINT')} AS id, f[2] AS name,
+           {_STRICT_INT.format(v='f[3]', t='INTEGER')} AS age FROM s
+  )"""
+
+JSON_SCAN_SQL = PEOPLE_CTE_SQL + "\nSELECT name, age FROM people"
+PROJECT_COLUMNS_SQL = PEOPLE_CTE_SQL + "\nSELECT name FROM people"
+PROJECT_COMPUTED_SQL = PEOPLE_CTE_SQL + "\nSELECT name, age + 10 AS age2 FROM people"
+FILTER_COMPARISON_SQL = PEOPLE_CTE_SQL + "\nSELECT name, age FROM people WHERE age > 19"
+GROUP_COUNT_SQL = PEOPLE_CTE_SQL + '\nSELECT age, count(*) AS "count" FROM people GROUP BY age'
+
+DELIMITED_RECORD_SCHEMA_SQL = STUDENTS_CTE_SQL + "\nSELECT * FROM students"
+RENAME_COLUMN_SQL = STUDENTS_CTE_SQL + "\nSELECT id, name AS student_name FROM students"
+FILTER_EMPTY_STRING_SQL = STUDENTS_CTE_SQL + "\nSELECT * FROM students WHERE name = ''"
+FILTER_MISSING_MARKERS_SQL = STUDENTS_CTE_SQL + "\nSELECT * FROM students WHERE name IN ('', 'NULL')"
+FILTER_PREFIX_SQL = STUDENTS_CTE_SQL + "\nSELECT * FROM students WHERE starts_with(name, 'B')"
+SORT_SINGLE_KEY_SQL = STUDENTS_CTE_SQL + '\nSELECT * FROM students ORDER BY name COLLATE "binary" DESC NULLS LAST'
+SORT_MULTI_KEY_SQL = (
+    STUDENTS_CTE_SQL + '\nSELECT * FROM students ORDER BY name COLLATE "binary" ASC NULLS FIRST, id DESC NULLS LAST'
+)
+INNER_SELF_JOIN_SQL = STUDENTS_CTE_SQL + """
+SELECT l.id AS l_id, l.name AS l_name, l.phone AS l_phone, l.email AS l_email,
+       r.id AS r_id, r.name AS r_name, r.phone AS r_phone, r.email AS r_email
+FROM students l JOIN students r ON l.id = r.id"""
+
+DELIMITED_EXPLICIT_SCHEMA_SQL = INFOS_CTE_SQL + "\nSELECT * FROM infos"
+TEMP_VIEW_SQL_SQL = INFOS_CTE_SQL + "\nSELECT * FROM infos WHERE age > 30"
+
+PARQUET_SCAN_SQL = "SELECT name, favorite_color FROM profiles"
+JSON_SINK_SQL = PARQUET_SCAN_SQL
+CATALOG_SQL_SQL = "SELECT empno, ename, sal FROM employees"
+CATALOG_TABLE_SCAN_SQL = "SELECT * FROM employees"
+FEDERATED_JOIN_SQL = """
+SELECT e.empno, e.ename, e.deptno, d.dname FROM employees e JOIN departments d ON e.deptno = d.deptno"""
