@@ -286,3 +286,47 @@ CATALOG_SQL_SQL = "SELECT empno, ename, sal FROM employees"
 CATALOG_TABLE_SCAN_SQL = "SELECT * FROM employees"
 FEDERATED_JOIN_SQL = """
 SELECT e.empno, e.ename, e.deptno, d.dname FROM employees e JOIN departments d ON e.deptno = d.deptno"""
+
+TEXT_SCAN_SQL = "SELECT regexp_replace(line, '\\r$', '') AS value FROM access_lines"
+
+CSV_SCAN_INFER_SQL = """WITH p AS (
+    SELECT json_extract_string(line, '$.name') AS name,
+           CASE WHEN json_type(line, '$.age') IN ('BIGINT', 'UBIGINT')
+                THEN TRY_CAST(json_extract(line, '$.age') AS BIGINT) END AS age,
+           json_extract_string(line, '$.job') AS job
+    FROM people_lines WHERE json_valid(line) AND json_type(line) = 'OBJECT'
+  )
+SELECT name, CAST(age AS INTEGER) AS age, nullif(job, '') AS job FROM p
+WHERE name IS NOT NULL AND NOT regexp_matches(name, '[,"\\r\\n]')"""
+
+TYPED_VIEW_SQL = "WITH c AS (" + CSV_SCAN_INFER_SQL + ") SELECT name FROM c"
+
+PARTITIONED_SCAN_SQL = ACCESS_FACTS_SQL
+COMPRESSED_PARQUET_SINK_SQL = ACCESS_FACTS_SQL
+OVERWRITE_PARQUET_SINK_SQL = ACCESS_FACTS_SQL
+
+COMPACTED_PARQUET_SINK_SQL = ACCESS_FACTS_CTE_SQL + """
+SELECT day, CAST(1 AS INTEGER) AS files, count(*) AS rows FROM facts GROUP BY day"""
+
+REPLACE_FACT_DAYS_SQL = ACCESS_FACTS_CTE_SQL + """,
+  batch AS (
+    SELECT k.url, k.cms_type, k.cms_id, k.traffic, k.ip, coalesce(r.city, 'unknown') AS city, k.time, k.day
+    FROM kept k LEFT JOIN ip_ranges r ON k.ip_num BETWEEN r.ip_start AND r.ip_end
+    WHERE k.file_name LIKE '%-000' AND k.day = '20240315'
+  )
+SELECT * FROM facts WHERE day <> '20240315'
+UNION ALL
+SELECT * FROM batch"""
+
+DAILY_REPORTS_SQL = ACCESS_FACTS_CTE_SQL + """,
+  d AS (SELECT * FROM facts WHERE day = '20240315' AND cms_type = 'video'),
+  c AS (SELECT city, cms_id, count(*) AS times FROM d GROUP BY ALL)
+SELECT 'visits' AS report, '20240315' AS day, cms_id, CAST(NULL AS VARCHAR) AS city,
+       count(*) AS value, CAST(NULL AS INTEGER) AS rank
+FROM d GROUP BY cms_id
+UNION ALL
+SELECT 'traffic', '20240315', cms_id, NULL, CAST(sum(traffic) AS BIGINT), NULL FROM d GROUP BY cms_id
+UNION ALL
+SELECT 'city_top', '20240315', cms_id, city, times, rank FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY city ORDER BY times DESC, cms_id) AS INTEGER) AS rank FROM c
+) WHERE rank <= 3"""
