@@ -13,12 +13,13 @@ SITE_PREFIX = "http://www.course.example/"
 _P = SITE_PREFIX
 _PLEN = len(SITE_PREFIX)
 
-# Formatted lines with their parsed fields and first failing check.
-CLASSIFIED_FORMATTED_LINES_SQL = f"""
+# Formatted lines with their parsed fields and first failing check; the
+# source is a table or CTE with ``file_name, line_no, line``.
+_CLASSIFIED_TEMPLATE = f"""
   fl_split AS (
     SELECT file_name, line_no, line,
            string_split(regexp_replace(line, '\\t+$', ''), chr(9)) AS f
-    FROM formatted_lines
+    FROM @SOURCE@
   ),
   fl_fields AS (
     SELECT file_name, line_no, line, len(f) AS n,
@@ -50,6 +51,13 @@ CLASSIFIED_FORMATTED_LINES_SQL = f"""
     FROM fl_typed
   )"""
 
+
+def classified_sql(source: str) -> str:
+    return _CLASSIFIED_TEMPLATE.replace("@SOURCE@", source)
+
+
+CLASSIFIED_FORMATTED_LINES_SQL = classified_sql("formatted_lines")
+
 # Address text to number, null unless a dotted quad of octets 0-255.
 _IP_NUM = """CASE WHEN regexp_full_match({ip}, '[0-9]{{1,3}}\\.[0-9]{{1,3}}\\.[0-9]{{1,3}}\\.[0-9]{{1,3}}')
             AND CAST(split_part({ip}, '.', 1) AS BIGINT) <= 255 AND CAST(split_part({ip}, '.', 2) AS BIGINT) <= 255
@@ -62,8 +70,9 @@ def ip_number_sql(ip: str) -> str:
     return _IP_NUM.format(ip=ip)
 
 
-# The access fact table of the formatted log, city included.
-ACCESS_FACTS_CTE_SQL = f"""WITH {CLASSIFIED_FORMATTED_LINES_SQL},
+
+def _facts_cte(classified: str) -> str:
+    return f"""WITH {classified},
   kept AS (
     SELECT *, {ip_number_sql('ip')} AS ip_num FROM classified WHERE reason IS NULL
   ),
@@ -73,6 +82,10 @@ ACCESS_FACTS_CTE_SQL = f"""WITH {CLASSIFIED_FORMATTED_LINES_SQL},
     FROM kept k LEFT JOIN ip_ranges r ON k.ip_num BETWEEN r.ip_start AND r.ip_end
   )"""
 
+
+# The access fact table of the formatted log, city included.
+ACCESS_FACTS_CTE_SQL = _facts_cte(CLASSIFIED_FORMATTED_LINES_SQL)
+
 ACCESS_FACTS_SQL = ACCESS_FACTS_CTE_SQL + "\nSELECT * FROM facts"
 
 REJECTED_LOG_LINES_SQL = (
@@ -330,3 +343,31 @@ UNION ALL
 SELECT 'city_top', '20240315', cms_id, city, times, rank FROM (
   SELECT *, CAST(row_number() OVER (PARTITION BY city ORDER BY times DESC, cms_id) AS INTEGER) AS rank FROM c
 ) WHERE rank <= 3"""
+
+
+# Raw lines formatted and joined by tabs, as the clean step reads them.
+_RAW_AS_FORMATTED = _RAW_TOKENS_CTE + """,
+  raw_formatted AS (
+    SELECT file_name, line_no,
+           concat_ws(chr(9),
+             coalesce(strftime(timezone('Asia/Shanghai', ts), '%Y-%m-%d %H:%M:%S'), '1970-01-01 08:00:00'),
+             replace(t[12], '"', ''), t[10], t[1]) AS line
+    FROM raw_time
+  ),"""
+
+INGEST_RAW_FACTS_CTE_SQL = _facts_cte(_RAW_AS_FORMATTED + classified_sql("raw_formatted"))
+INGEST_RAW_ACCESS_LOG_SQL = INGEST_RAW_FACTS_CTE_SQL + "\nSELECT * FROM facts"
+
+# The same over the shipped lines with redelivered copies removed.
+_DEDUPED = "(SELECT DISTINCT ON (file_name, line_no) * FROM access_lines)"
+STREAM_FACTS_CTE_SQL = INGEST_RAW_FACTS_CTE_SQL.replace("FROM access_lines", f"FROM {_DEDUPED}")
+STREAM_INGEST_ACCESS_LOG_SQL = STREAM_FACTS_CTE_SQL + "\nSELECT * FROM facts"
+
+STREAM_CITY_TOP_VIDEOS_SQL = STREAM_FACTS_CTE_SQL + f""",
+  c AS (SELECT day, city, cms_id, count(*) AS times FROM facts WHERE {_V} GROUP BY ALL)
+SELECT day, city, cms_id, times,
+       CAST(row_number() OVER (PARTITION BY day, city ORDER BY times DESC, cms_id) AS INTEGER) AS times_rank
+FROM c QUALIFY times_rank <= 3"""
+
+STREAM_HOURLY_VISITS_SQL = STREAM_FACTS_CTE_SQL + f"""
+SELECT substr(time, 1, 13) || ':00:00' AS hour_start, count(*) AS visits FROM facts WHERE {_V} GROUP BY ALL"""
