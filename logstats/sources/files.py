@@ -23,22 +23,15 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_json_union(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
     """JSON Lines whose schema is the union of the fields of all records.
 
-    Spark infers the schema (a field seen with several types widens, e.g. to
-    string); the files are then read with that schema and lines that hold no
-    JSON object (empty, truncated, plain text, arrays of scalars) give no row.
-    Inference reads ``sampling_ratio`` of the input; lower it for very large
-    inputs whose fields appear often.
+    Spark's JSON reader infers the schema (a field seen with several types
+    widens, e.g. to string); the lines are then parsed with that schema and
+    lines that hold no JSON object (empty, truncated, plain text, arrays) give
+    no row. Inference reads ``sampling_ratio`` of the input; lower it for very
+    large inputs whose fields appear often.
     """
     inferred = spark.read.option("samplingRatio", sampling_ratio).json(path).schema
-    fields = [f for f in inferred.fields if f.name != _CORRUPT]
-    schema = T.StructType([*fields, T.StructField(_CORRUPT, T.StringType())])
-    df = (
-        spark.read.schema(schema)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", _CORRUPT)
-        .json(path)
-    )
-    return df.where(F.col(_CORRUPT).isNull()).select(*[f.name for f in fields])
+    schema = T.StructType([f for f in inferred.fields if f.name != _CORRUPT])
+    return parse_json_objects(spark.read.text(path), "value", schema)
 
 
 def parse_json_objects(df: DataFrame, line_col: str, schema: T.StructType) -> DataFrame:
