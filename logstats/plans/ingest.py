@@ -33,6 +33,7 @@ from logstats.functions.fields import (
 from logstats.functions.ipaddr import ipv4_to_number
 from logstats.functions.logtime import DEFAULT_ZONE, day_key, normalize_log_time
 from logstats.functions.urls import DEFAULT_SITE_PREFIX, content_path, content_type_and_id
+from logstats.operators.barrier import compute_once
 from logstats.operators.iprange import RangeTableStats, attach_city
 from logstats.schemas import ACCESS_FACT_COLUMNS
 
@@ -61,18 +62,34 @@ def format_raw_lines(
     ``reason`` is ``'short_line'`` for lines under 12 tokens (their four
     fields are null) and null otherwise. ``carry`` columns and the raw line
     (as ``line``) pass through.
+
+    The line is split once into a token array that the later projections
+    read, and the result passes through
+    :func:`~logstats.operators.barrier.compute_once`, so the split and the
+    time parse run once per line however often later steps use the fields.
     """
-    tokens = split_all(F.col(line_col), " ")
-    long_enough = F.size(tokens) >= RAW_MIN_TOKENS
-    raw_time = F.concat_ws(" ", field(tokens, 3), field(tokens, 4))
-    return lines.select(
-        *[F.col(c) for c in carry],
-        F.col(line_col).alias("line"),
-        F.when(long_enough, normalize_log_time(raw_time, zone)).alias("time"),
-        F.when(long_enough, strip_double_quotes(field(tokens, 11))).alias("url"),
-        F.when(long_enough, field(tokens, 9)).alias("traffic"),
-        F.when(long_enough, field(tokens, 0)).alias("ip"),
-        F.when(~long_enough, F.lit(SHORT_LINE)).alias("reason"),
+    keep = [F.col(c) for c in carry]
+    tokens = lines.select(*keep, F.col(line_col).alias("line"), split_all(F.col(line_col), " ").alias("_tok"))
+    picked = tokens.select(
+        *keep,
+        "line",
+        (F.size("_tok") >= RAW_MIN_TOKENS).alias("_ok"),
+        F.concat_ws(" ", field(F.col("_tok"), 3), field(F.col("_tok"), 4)).alias("_raw_time"),
+        strip_double_quotes(field(F.col("_tok"), 11)).alias("_url"),
+        field(F.col("_tok"), 9).alias("_traffic"),
+        field(F.col("_tok"), 0).alias("_ip"),
+    )
+    ok = F.col("_ok")
+    return compute_once(
+        picked.select(
+            *keep,
+            "line",
+            F.when(ok, normalize_log_time("_raw_time", zone)).alias("time"),
+            F.when(ok, F.col("_url")).alias("url"),
+            F.when(ok, F.col("_traffic")).alias("traffic"),
+            F.when(ok, F.col("_ip")).alias("ip"),
+            F.when(~ok, F.lit(SHORT_LINE)).alias("reason"),
+        )
     )
 
 
@@ -106,34 +123,51 @@ def classify_formatted_lines(
 
     Output columns: ``carry..., line, url, cms_type, cms_id, traffic, ip,
     time, day, reason``. The checks run in the order of :data:`REJECT_REASONS`
-    and the first failure wins.
+    and the first failure wins. As in :func:`format_raw_lines`, the split and
+    the URL path are computed once per line, also when later filters on
+    ``reason`` would otherwise repeat them.
     """
-    fields = split_dropping_trailing_empty(F.col(line_col), "\t")
-    n_fields = F.coalesce(F.size(fields), F.lit(0))
-    time = field(fields, 0)
-    url = field(fields, 1)
-    traffic = parse_long(field(fields, 2))
-    ip = field(fields, 3)
-    path = content_path(url, site_prefix)
+    keep = [F.col(c) for c in carry]
+    split = lines.select(
+        *keep,
+        F.col(line_col).alias("line"),
+        split_dropping_trailing_empty(F.col(line_col), "\t").alias("_f"),
+    )
+    fields = split.select(
+        *keep,
+        "line",
+        F.coalesce(F.size("_f"), F.lit(0)).alias("_n"),
+        field(F.col("_f"), 0).alias("time"),
+        field(F.col("_f"), 1).alias("url"),
+        parse_long(field(F.col("_f"), 2)).alias("traffic"),
+        field(F.col("_f"), 3).alias("ip"),
+    )
+    pathed = fields.select(
+        *keep, "line", "_n", "time", "url", "traffic", "ip",
+        content_path(F.col("url"), site_prefix).alias("_path"),
+    )
+    path = F.col("_path")
     cms_type, cms_id, id_ok = content_type_and_id(path)
     reason = (
-        F.when(n_fields < FORMATTED_MIN_FIELDS, F.lit(SHORT_LINE))
-        .when(traffic.isNull(), F.lit(BAD_TRAFFIC))
+        F.when(F.col("_n") < FORMATTED_MIN_FIELDS, F.lit(SHORT_LINE))
+        .when(F.col("traffic").isNull(), F.lit(BAD_TRAFFIC))
         .when(path.isNull(), F.lit(OFF_SITE_URL))
         .when(~id_ok, F.lit(BAD_CMS_ID))
-        .when(F.length(time) < 10, F.lit(BAD_TIME))
+        .when(F.length("time") < 10, F.lit(BAD_TIME))
     )
-    return lines.select(
-        *[F.col(c) for c in carry],
-        F.col(line_col).alias("line"),
-        url.alias("url"),
-        cms_type.alias("cms_type"),
-        cms_id.alias("cms_id"),
-        traffic.alias("traffic"),
-        ip.alias("ip"),
-        time.alias("time"),
-        day_key(time).alias("day"),
-        reason.alias("reason"),
+    return compute_once(
+        pathed.select(
+            *keep,
+            "line",
+            "url",
+            cms_type.alias("cms_type"),
+            cms_id.alias("cms_id"),
+            "traffic",
+            "ip",
+            "time",
+            day_key("time").alias("day"),
+            reason.alias("reason"),
+        )
     )
 
 
