@@ -101,19 +101,28 @@ def overlapping_range_flags(ranges: DataFrame, bucket_bits: int = DEFAULT_BUCKET
 
 def range_table_stats(ranges: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BITS) -> RangeTableStats:
     """Size and validity of a range table, measured with one small Spark job."""
-    flags = overlapping_range_flags(ranges, bucket_bits)
+    flags = overlapping_range_flags(ranges, bucket_bits).select(
+        "ip_start", "ip_end", "overlaps_earlier", F.lit(False).alias("inverted")
+    )
+    inverted_rows = ranges.where(F.col("ip_start") > F.col("ip_end")).select(
+        F.col("ip_start").cast("bigint").alias("ip_start"),
+        F.col("ip_end").cast("bigint").alias("ip_end"),
+        F.lit(False).alias("overlaps_earlier"),
+        F.lit(True).alias("inverted"),
+    )
+    valid = ~F.col("inverted")
     span = F.shiftright("ip_end", bucket_bits) - F.shiftright("ip_start", bucket_bits) + 1
-    row = flags.agg(
+    row = flags.unionByName(inverted_rows).agg(
         F.count(F.lit(1)).alias("ranges"),
-        F.coalesce(F.sum(span), F.lit(0)).alias("exploded_rows"),
+        F.coalesce(F.sum(F.when(valid, span)), F.lit(0)).alias("exploded_rows"),
         F.count_if(F.col("overlaps_earlier")).alias("overlapping"),
+        F.count_if(F.col("inverted")).alias("inverted"),
     ).first()
-    inverted = ranges.where(F.col("ip_start") > F.col("ip_end")).count()
     return RangeTableStats(
-        ranges=int(row["ranges"]) + inverted,
+        ranges=int(row["ranges"]),
         exploded_rows=int(row["exploded_rows"]),
         overlapping=int(row["overlapping"]),
-        inverted=inverted,
+        inverted=int(row["inverted"]),
     )
 
 
