@@ -312,3 +312,23 @@ def temp_view_sql(spark: SparkSession, root: str) -> DataFrame:
     """Comma-delimited people registered as a view; those over 30 selected in SQL."""
     infos = people.infos_from_lines(read_table(spark, root, "info_lines"))
     return people.older_than_30_in_sql(spark, infos)
+
+
+def filter_day_type(spark: SparkSession, root: str, day: str = REPORT_DAY) -> DataFrame:
+    """One day's video fact rows, the input of the daily reports."""
+    return reports.day_video_rows(access_facts(spark, root), day)
+
+
+def rank_by_measure(spark: SparkSession, root: str, day: str = REPORT_DAY) -> DataFrame:
+    """One day's video traffic ordered by traffic, largest first."""
+    traffic = reports.video_traffic(access_facts(spark, root), ordered=False)
+    return reports.rank_by_measure(traffic.where(F.col("day") == day), "traffics", ["cms_id"])
+
+
+def first_n_rows(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
+    """The first twenty students by name, then id (a top-k after a sort)."""
+    students = _students(spark, root).orderBy(
+        F.col("name").asc_nulls_first(), F.col("id").asc_nulls_first(),
+        F.col("phone").asc_nulls_first(), F.col("email").asc_nulls_first(),
+    )
+    return people.first_rows(students, n)

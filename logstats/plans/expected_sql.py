@@ -371,3 +371,25 @@ FROM c QUALIFY times_rank <= 3"""
 
 STREAM_HOURLY_VISITS_SQL = STREAM_FACTS_CTE_SQL + f"""
 SELECT substr(time, 1, 13) || ':00:00' AS hour_start, count(*) AS visits FROM facts WHERE {_V} GROUP BY ALL"""
+
+FILTER_DAY_TYPE_SQL = ACCESS_FACTS_CTE_SQL + f"""
+SELECT * FROM facts WHERE day = '20240315' AND {_V}"""
+
+RANK_BY_MEASURE_SQL = ACCESS_FACTS_CTE_SQL + f"""
+SELECT day, cms_id, CAST(sum(traffic) AS BIGINT) AS traffics FROM facts WHERE {_V} AND day = '20240315'
+GROUP BY ALL ORDER BY traffics DESC, cms_id"""
+
+FIRST_N_ROWS_SQL = STUDENTS_CTE_SQL + """
+SELECT * FROM students
+ORDER BY name COLLATE "binary" ASC NULLS FIRST, id ASC NULLS FIRST,
+         phone COLLATE "binary" ASC NULLS FIRST, email COLLATE "binary" ASC NULLS FIRST
+LIMIT 20"""
+
+PARTITIONED_PARQUET_SINK_SQL = ACCESS_FACTS_SQL
+
+TEXT_SINK_SQL = FORMAT_ACCESS_LOG_SQL.replace(
+    "SELECT coalesce(strftime", "SELECT regexp_replace(concat_ws(chr(9), coalesce(strftime", 1
+).replace(
+    "AS time,\n       replace(t[12], '\"', '') AS url, t[10] AS traffic, t[1] AS ip",
+    ",\n       replace(t[12], '\"', ''), t[10], t[1]), '\\r$', '') AS value",
+)

@@ -134,6 +134,11 @@ def by_name_then_id_descending(students: DataFrame) -> DataFrame:
     return students.orderBy(F.col("name").asc_nulls_first(), F.col("id").desc_nulls_last())
 
 
+def first_rows(df: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` rows of ``df`` in its order (after a sort, a top-k)."""
+    return df.limit(n)
+
+
 # ----------------------------------------------------------- typed records
 
 

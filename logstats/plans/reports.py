@@ -203,3 +203,13 @@ def top_visitors_by_traffic(facts: DataFrame, n: int = 10) -> DataFrame:
     return ranked.select(
         "day", F.col("rank").cast("int").alias("rank"), "ip", "traffic", "rows"
     )
+
+
+def rank_by_measure(report: DataFrame, measure: str, keys: list[str], limit: int | None = None) -> DataFrame:
+    """Order a report by its measure, largest first, ties by ``keys`` ascending.
+
+    ``limit`` keeps only the first rows (a top-k, planned as a per-task
+    partial sort); without it the whole report is sorted.
+    """
+    ordered = report.orderBy(F.desc(measure), *[F.asc(k) for k in keys])
+    return ordered.limit(limit) if limit is not None else ordered

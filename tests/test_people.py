@@ -13,7 +13,7 @@ PROGRAMS = [
     "json_scan", "project_columns", "project_computed", "filter_comparison", "group_count",
     "delimited_record_schema", "rename_column", "filter_empty_string", "filter_missing_markers",
     "filter_prefix", "sort_single_key", "sort_multi_key", "inner_self_join",
-    "delimited_explicit_schema", "temp_view_sql", "parquet_scan",
+    "delimited_explicit_schema", "temp_view_sql", "parquet_scan", "first_n_rows",
 ]
 
 

@@ -26,6 +26,8 @@ REPORT_QUERIES = [
     ("video_unique_visitors", E.VIDEO_UNIQUE_VISITORS_SQL),
     ("top_visitors_by_traffic", E.TOP_VISITORS_BY_TRAFFIC_SQL),
     ("ip_range_conflicts", E.IP_RANGE_CONFLICTS_SQL),
+    ("filter_day_type", E.FILTER_DAY_TYPE_SQL),
+    ("rank_by_measure", E.RANK_BY_MEASURE_SQL),
 ]
 
 
