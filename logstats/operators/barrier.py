@@ -15,10 +15,19 @@ whole-stage code generation and moves no data.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def compute_once(df: DataFrame) -> DataFrame:
-    """``df`` unchanged, with its columns computed once for all later uses."""
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+def compute_once(df: DataFrame, pass_through: Sequence[str] = ()) -> DataFrame:
+    """``df`` with the same columns, each computed once for all later uses.
+
+    ``pass_through`` names plain input columns (no computation) that go beside
+    the generator rather than into it, so a later step that does not use them
+    still drops them before they are copied.
+    """
+    computed = [c for c in df.columns if c not in pass_through]
+    out = df.select(*pass_through, F.inline(F.array(F.struct(*[F.col(c) for c in computed]))))
+    return out.select(*df.columns)

@@ -89,7 +89,8 @@ def format_raw_lines(
             F.when(ok, F.col("_traffic")).alias("traffic"),
             F.when(ok, F.col("_ip")).alias("ip"),
             F.when(~ok, F.lit(SHORT_LINE)).alias("reason"),
-        )
+        ),
+        pass_through=[*carry, "line"],
     )
 
 
@@ -167,7 +168,8 @@ def classify_formatted_lines(
             "time",
             day_key("time").alias("day"),
             reason.alias("reason"),
-        )
+        ),
+        pass_through=[*carry, "line"],
     )
 
 
