@@ -129,6 +129,51 @@ def url_content_id(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def split_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Every formatted line split on tabs: the field count (trailing empty
+    fields not counted) and the four fields by position, null when missing."""
+    parts = fl.split_dropping_trailing_empty(F.col("line"), "\t")
+    return read_table(spark, root, "formatted_lines").select(
+        "line",
+        F.size(parts).alias("n_fields"),
+        *[fl.field(parts, i).alias(name) for i, name in enumerate(["time", "url", "traffic", "ip"])],
+    )
+
+
+def concat_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Every kept raw line's four formatted fields joined by tabs."""
+    formatted = ingest.format_access_log(read_table(spark, root, "access_lines"))
+    return ingest.formatted_line(formatted).select("line")
+
+
+def strip_quotes(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct URL token of the raw lines with every double quote removed."""
+    tokens = fl.split_all(F.col("line"), " ")
+    raw = (
+        read_table(spark, root, "access_lines")
+        .where(F.size(tokens) >= ingest.RAW_MIN_TOKENS)
+        .select(fl.field(tokens, 11).alias("raw_url"))
+        .distinct()
+    )
+    return raw.select("raw_url", fl.strip_double_quotes("raw_url").alias("url"))
+
+
+def parse_integers(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct traffic text of the formatted log read as a strict 64-bit integer."""
+    return _formatted_field(spark, root, 2, "traffic_text").select(
+        "traffic_text", fl.parse_long("traffic_text").alias("traffic")
+    )
+
+
+def day_key(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct formatted time of at least ten characters with its day key."""
+    return (
+        _formatted_field(spark, root, 0, "time")
+        .where(F.length("time") >= 10)
+        .select("time", logtime.day_key("time").alias("day"))
+    )
+
+
 def ip_range_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Overlapping or inverted address ranges; empty when the table is valid."""
     return range_conflicts(read_table(spark, root, "ip_ranges"))

@@ -393,3 +393,30 @@ TEXT_SINK_SQL = FORMAT_ACCESS_LOG_SQL.replace(
     "AS time,\n       replace(t[12], '\"', '') AS url, t[10] AS traffic, t[1] AS ip",
     ",\n       replace(t[12], '\"', ''), t[10], t[1]), '\\r$', '') AS value",
 )
+
+_FIELDS = "string_split(regexp_replace(line, '\\t+$', ''), chr(9))"
+
+SPLIT_FIELDS_SQL = f"""
+SELECT line, CAST(len({_FIELDS}) AS INTEGER) AS n_fields, {_FIELDS}[1] AS time, {_FIELDS}[2] AS url,
+       {_FIELDS}[3] AS traffic, {_FIELDS}[4] AS ip
+FROM formatted_lines"""
+
+CONCAT_FIELDS_SQL = FORMAT_ACCESS_LOG_SQL.replace(
+    "SELECT coalesce(strftime", "SELECT concat_ws(chr(9), coalesce(strftime", 1
+).replace(
+    "AS time,\n       replace(t[12], '\"', '') AS url, t[10] AS traffic, t[1] AS ip",
+    ",\n       replace(t[12], '\"', ''), t[10], t[1]) AS line",
+)
+
+STRIP_QUOTES_SQL = """
+SELECT DISTINCT string_split(line, ' ')[12] AS raw_url, replace(string_split(line, ' ')[12], '"', '') AS url
+FROM access_lines WHERE len(string_split(line, ' ')) >= 12"""
+
+PARSE_INTEGERS_SQL = f"""
+SELECT DISTINCT {_FIELDS}[3] AS traffic_text,
+       CASE WHEN regexp_full_match({_FIELDS}[3], '[+-]?[0-9]+') THEN TRY_CAST({_FIELDS}[3] AS BIGINT) END AS traffic
+FROM formatted_lines WHERE len({_FIELDS}) >= 4"""
+
+DAY_KEY_SQL = f"""
+SELECT DISTINCT {_FIELDS}[1] AS time, replace(substr({_FIELDS}[1], 1, 10), '-', '') AS day
+FROM formatted_lines WHERE len({_FIELDS}) >= 4 AND length({_FIELDS}[1]) >= 10"""

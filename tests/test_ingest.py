@@ -123,6 +123,11 @@ INGEST_QUERIES = [
     ("log_time_to_epoch", E.LOG_TIME_TO_EPOCH_SQL),
     ("normalize_log_time", E.NORMALIZE_LOG_TIME_SQL),
     ("url_content_id", E.URL_CONTENT_ID_SQL),
+    ("split_fields", E.SPLIT_FIELDS_SQL),
+    ("concat_fields", E.CONCAT_FIELDS_SQL),
+    ("strip_quotes", E.STRIP_QUOTES_SQL),
+    ("parse_integers", E.PARSE_INTEGERS_SQL),
+    ("day_key", E.DAY_KEY_SQL),
 ]
 
 
