@@ -20,6 +20,7 @@ The day's city ranking is recomputed from the merged counts in the same step.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +35,7 @@ from logstats.operators.topk import top_n_per_group
 from logstats.plans.ingest import facts_with_city
 from logstats.plans.publish import CITY_TOP_N
 from logstats.sinks.files import replace_partitions
-from logstats.sinks.fs import path_exists
+from logstats.sinks.fs import path_exists, remove_tree
 from logstats.streaming.ingest import (
     DEFAULT_DEDUPE_DELAY,
     classified_stream,
@@ -72,17 +73,20 @@ def merge_counts(
     partition_col: str = "day",
 ) -> tuple[DataFrame, list[str]]:
     """Replace the updated keys' counts in the counts table; returns the merged
-    rows of the touched partitions (checkpointed) and the touched partition values.
+    rows of the touched partitions and the touched partition values.
 
     The touched values are few (a micro-batch spans a few days), so they are
-    brought to the driver to prune the read to those folders.
+    brought to the driver to prune the read to those folders. The merge reads
+    the folders it rewrites, so it is first written to a staging folder under
+    ``<counts_path>/_merge/`` (hidden from readers), swapped in from there, and
+    the staging folder is removed. The returned rows are read from the table.
     """
     names = [k for k, _ in keys]
     key_cols = [*names, _BUCKET]
+    schema = _counts_schema(keys)
     touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
     if not touched:
-        return updates, touched
-    schema = _counts_schema(keys)
+        return spark.createDataFrame([], schema), touched
     if path_exists(spark, counts_path):
         existing = (
             spark.read.schema(schema).parquet(counts_path)
@@ -92,9 +96,12 @@ def merge_counts(
         merged = kept.unionByName(updates.select(*schema.fieldNames()))
     else:
         merged = updates.select(*schema.fieldNames())
-    merged = merged.checkpoint(eager=True)
-    replace_partitions(merged, counts_path, partition_col=partition_col)
-    return merged, touched
+    staging = f"{counts_path.rstrip('/')}/_merge/{uuid.uuid4().hex}"
+    merged.write.partitionBy(partition_col).parquet(staging)
+    replace_partitions(spark.read.schema(schema).parquet(staging), counts_path, partition_col=partition_col)
+    remove_tree(spark, staging)
+    current = spark.read.schema(schema).parquet(counts_path).where(F.col(partition_col).isin(touched))
+    return current, touched
 
 
 def _start_counting(
