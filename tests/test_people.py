@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Row
 
 from logstats import jobs
 from logstats.plans import expected_sql as E
 from logstats.plans import people
+from logstats.sources import files as sources
 from tests.helpers import assert_same_rows, duckdb_rows, rows_of
 
 PROGRAMS = [
@@ -90,3 +92,35 @@ def test_json_objects_only(spark):
     )
     got = [tuple(r) for r in people.people_from_json(lines).collect()]
     assert got == [("A", 3), (" B ", None), (None, None), ("é", None)]
+
+
+def test_json_union_schema_from_ragged_lines(spark, workdir):
+    # made-up ragged records: missing keys, a number and a string for age, junk
+    lines = [
+        '{"name": "A", "age": 27, "tags": ["x", "y"]}',
+        '{"name": "B", "age": "27", "address": {"city": "C", "zip": "01"}}',
+        '{"age": 27.5, "job": null}',
+        "",
+        "[1, 2]",
+        "not json at all",
+        '{"name": "D", "age": ',
+        "{}",
+    ]
+    path = f"{workdir}/people.jsonl"
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines) + "\n")
+    df = sources.read_json_union(spark, path)
+    assert df.columns == ["address", "age", "job", "name", "tags"]
+    assert dict(df.dtypes)["age"] == "string"
+    got = sorted(
+        (tuple(tuple(v) if isinstance(v, Row) else v for v in r) for r in df.collect()), key=str
+    )
+    assert got == sorted(
+        [
+            (None, "27", None, "A", ["x", "y"]),
+            (("C", "01"), "27", None, "B", None),
+            (None, "27.5", None, None, None),
+            (None, None, None, None, None),
+        ],
+        key=str,
+    )

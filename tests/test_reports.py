@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -128,8 +130,6 @@ def test_approx_quantiles_within_rank_error(spark, sf_medium):
         values.setdefault(r["cms_id"], []).append(r["traffic"])
     got = {r["cms_id"]: (r["p50"], r["p95"]) for r in jobs.approx_traffic_quantiles(spark, sf_medium).collect()}
     assert set(got) == set(values)
-    import math
-
     for cms_id, vals in values.items():
         vals.sort()
         n = len(vals)
