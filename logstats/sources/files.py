@@ -37,14 +37,29 @@ def read_json_union(spark: SparkSession, path: str, sampling_ratio: float = 1.0)
 def parse_json_objects(df: DataFrame, line_col: str, schema: T.StructType) -> DataFrame:
     """Parse a column of JSON texts into ``schema``'s columns.
 
-    Only texts holding a JSON object give a row. A value of the wrong type
-    (a string or fraction where an integer is declared) is null and the rest
-    of the record is kept.
+    Only texts holding a JSON object give a row. An integer field takes only
+    a JSON integer number: a string (``"27"``), a fraction (``27.5``) or a
+    value out of range is null, and the rest of the record is kept. Integer
+    fields are read as ``VARIANT`` and typed explicitly, so no value can fail
+    the record and the result does not depend on the session's JSON settings.
     """
-    parsed = F.from_json(F.col(line_col), schema)
-    return df.where(F.json_object_keys(line_col).isNotNull()).select(
-        *[parsed[f.name].alias(f.name) for f in schema.fields]
+    integral = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+    read_schema = T.StructType(
+        [
+            T.StructField(f.name, T.VariantType()) if isinstance(f.dataType, integral) else f
+            for f in schema.fields
+        ]
     )
+    parsed = F.from_json(F.col(line_col), read_schema)
+
+    def typed(f: T.StructField):
+        value = parsed[f.name]
+        if isinstance(f.dataType, integral):
+            is_integer = F.schema_of_variant(value) == F.lit("BIGINT")
+            value = F.when(is_integer, F.try_variant_get(value, "$", f.dataType.simpleString()))
+        return value.alias(f.name)
+
+    return df.where(F.json_object_keys(line_col).isNotNull()).select(*[typed(f) for f in schema.fields])
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:

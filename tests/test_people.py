@@ -124,3 +124,19 @@ def test_json_union_schema_from_ragged_lines(spark, workdir):
         ],
         key=str,
     )
+
+
+def test_json_parse_ignores_partial_result_setting(spark):
+    # made-up records whose age is not an integer number
+    lines = spark.createDataFrame(
+        [('{"name": "A", "age": "27"}',), ('{"name": "B", "age": 27.5}',), ('{"name": "C", "age": 4}',)],
+        "line string",
+    )
+    before = spark.conf.get("spark.sql.json.enablePartialResults")
+    try:
+        for setting in ("true", "false"):
+            spark.conf.set("spark.sql.json.enablePartialResults", setting)
+            got = [tuple(r) for r in people.people_from_json(lines).collect()]
+            assert got == [("A", None), ("B", None), ("C", 4)], setting
+    finally:
+        spark.conf.set("spark.sql.json.enablePartialResults", before)
