@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logstats.schemas import ACCESS_FACT
+from logstats.schemas import ACCESS_FACT, ACCESS_FACT_COLUMNS
 
 
 def read_fact_table(spark: SparkSession, path: str, day: str | None = None) -> DataFrame:
@@ -13,9 +13,11 @@ def read_fact_table(spark: SparkSession, path: str, day: str | None = None) -> D
 
     The schema is given, so partition discovery does not turn ``20240315``
     into a number and no file footer is read to plan the query. With ``day``
-    only that folder is listed and read (partition pruning).
+    only that folder is listed and read (partition pruning). Exactly the eight
+    fact columns are returned, whatever folder levels a writer added below
+    ``day``.
     """
     df = spark.read.schema(ACCESS_FACT).parquet(path)
     if day is not None:
         df = df.where(F.col("day") == day)
-    return df
+    return df.select(*ACCESS_FACT_COLUMNS)
