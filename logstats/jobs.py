@@ -68,6 +68,11 @@ def late_lines_by_day(spark: SparkSession, root: str) -> DataFrame:
     return quality.late_lines_by_day(read_table(spark, root, "access_lines"))
 
 
+def status_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Per event day, kept raw lines by HTTP status class and their share."""
+    return quality.status_mix(read_table(spark, root, "access_lines"))
+
+
 def reject_reasons_by_file(spark: SparkSession, root: str) -> DataFrame:
     """Rejected formatted lines per input file and reason, with their share."""
     return quality.reject_reasons_by_file(read_table(spark, root, "formatted_lines"))

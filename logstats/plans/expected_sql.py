@@ -420,3 +420,15 @@ FROM formatted_lines WHERE len({_FIELDS}) >= 4"""
 DAY_KEY_SQL = f"""
 SELECT DISTINCT {_FIELDS}[1] AS time, replace(substr({_FIELDS}[1], 1, 10), '-', '') AS day
 FROM formatted_lines WHERE len({_FIELDS}) >= 4 AND length({_FIELDS}[1]) >= 10"""
+
+STATUS_MIX_SQL = f"""WITH {_RAW_TOKENS_CTE},
+  d AS (
+    SELECT DISTINCT ON (file_name, line_no) file_name, line_no,
+           replace(substr(coalesce(strftime(timezone('Asia/Shanghai', ts), '%Y-%m-%d %H:%M:%S'),
+                                   '1970-01-01 08:00:00'), 1, 10), '-', '') AS day,
+           CASE WHEN regexp_full_match(t[9], '[1-5][0-9]{{2}}') THEN substr(t[9], 1, 1) || 'xx' ELSE 'other' END
+             AS status_class
+    FROM raw_time
+  ),
+  c AS (SELECT day, status_class, count(*) AS lines FROM d GROUP BY ALL)
+SELECT day, status_class, lines, CAST(lines AS DOUBLE) / sum(lines) OVER (PARTITION BY day) AS share FROM c"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logstats.functions.fields import field, split_all
 from logstats.functions.logtime import DEFAULT_ZONE, day_key
 from logstats.functions.urls import DEFAULT_SITE_PREFIX
 from logstats.plans.ingest import classify_formatted_lines, format_raw_lines
@@ -68,3 +69,46 @@ def reject_reasons_by_file(
             (F.col("lines").cast("double") / F.col("_file_rows")).alias("share"),
         )
     )
+
+
+# Status class of a three-digit HTTP status: its first digit followed by 'xx'.
+_STATUS = r"^([1-5])[0-9]{2}\z"
+OTHER_STATUS = "other"
+
+
+def status_mix(
+    access_lines: DataFrame,
+    zone: str = DEFAULT_ZONE,
+) -> DataFrame:
+    """Per event day, kept raw lines by HTTP status class and their share.
+
+    One row per ``(day, status_class)``: ``status_class`` is ``1xx`` to
+    ``5xx`` for a three-digit status token (token 8), else ``other``;
+    ``lines`` counts distinct ``(file_name, line_no)``; ``share`` is
+    ``lines`` over the day's kept lines. Copies are identical, so the status
+    is read before the copies are removed and only three short columns are
+    shuffled; the day total is a window over the small per-class result.
+    """
+    tokens = split_all(F.col("line"), " ")
+    status = field(tokens, 8)
+    klass = F.regexp_extract(status, _STATUS, 1)
+    formatted = format_raw_lines(
+        access_lines.select("file_name", "line_no", "line"), zone=zone, carry=("file_name", "line_no")
+    )
+    per_line = (
+        formatted.where(F.col("reason").isNull())
+        .select(
+            "file_name",
+            "line_no",
+            day_key("time").alias("day"),
+            F.when(klass != "", F.concat(klass, F.lit("xx"))).otherwise(F.lit(OTHER_STATUS)).alias(
+                "status_class"
+            ),
+        )
+        .dropDuplicates(["file_name", "line_no"])
+    )
+    per_class = per_line.groupBy("day", "status_class").agg(F.count(F.lit(1)).alias("lines"))
+    day_total = F.sum("lines").over(Window.partitionBy("day"))
+    return per_class.select(
+        "day", "status_class", "lines", (F.col("lines").cast("double") / day_total).alias("share")
+    )

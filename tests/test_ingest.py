@@ -128,6 +128,7 @@ INGEST_QUERIES = [
     ("strip_quotes", E.STRIP_QUOTES_SQL),
     ("parse_integers", E.PARSE_INTEGERS_SQL),
     ("day_key", E.DAY_KEY_SQL),
+    ("status_mix", E.STATUS_MIX_SQL),
 ]
 
 
