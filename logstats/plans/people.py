@@ -124,14 +124,30 @@ def count_by_age(people: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------- sorts
 
 
+def _tie_breakers(df: DataFrame, used: list[str]) -> list:
+    """The remaining columns as ascending sort keys.
+
+    A global sort range-partitions its input, and rows with equal keys always
+    land in the same range; with one name on a third of all rows, that range
+    is a third of the data in one task. The order among equal names is free,
+    so the other columns are added as keys and the range boundaries can fall
+    inside a frequent name.
+    """
+    return [F.col(c).asc_nulls_last() for c in df.columns if c not in used]
+
+
 def by_name_descending(students: DataFrame) -> DataFrame:
     """Students by name descending (code point order), null names last."""
-    return students.orderBy(F.col("name").desc_nulls_last())
+    return students.orderBy(F.col("name").desc_nulls_last(), *_tie_breakers(students, ["name"]))
 
 
 def by_name_then_id_descending(students: DataFrame) -> DataFrame:
     """Students by name ascending (nulls first), then id descending (nulls last)."""
-    return students.orderBy(F.col("name").asc_nulls_first(), F.col("id").desc_nulls_last())
+    return students.orderBy(
+        F.col("name").asc_nulls_first(),
+        F.col("id").desc_nulls_last(),
+        *_tie_breakers(students, ["name", "id"]),
+    )
 
 
 def first_rows(df: DataFrame, n: int) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from logstats import jobs
 from logstats.plans import expected_sql as E
@@ -140,3 +141,21 @@ def test_json_parse_ignores_partial_result_setting(spark):
             assert got == [("A", None), ("B", None), ("C", 4)], setting
     finally:
         spark.conf.set("spark.sql.json.enablePartialResults", before)
+
+
+def test_sort_spreads_a_frequent_name_over_partitions(spark):
+    # made-up students: one name on a third of the rows
+    rows = [(i, "Hot" if i % 3 == 0 else f"N{i:05d}", f"p{i}", "") for i in range(30000)]
+    students = spark.createDataFrame(rows, "id long, name string, phone string, email string")
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sizes = (
+            people.by_name_descending(students)
+            .groupBy(F.spark_partition_id().alias("p"))
+            .count()
+            .collect()
+        )
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert max(r["count"] for r in sizes) < 0.25 * len(rows)
