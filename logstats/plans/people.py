@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logstats.operators.skewjoin import join_with_hot_keys
 from logstats.sources.delimited import parse_delimited, schema_of_record
 from logstats.sources.files import parse_json_objects
 
@@ -185,11 +186,13 @@ def map_to_name(records: DataFrame) -> DataFrame:
 def self_join_on_id(students: DataFrame) -> DataFrame:
     """Every pair of rows with equal, non-null ``id``, each row with itself too.
 
-    Columns of the left row are prefixed ``l_``, of the right row ``r_``.
+    Columns of the left row are prefixed ``l_``, of the right row ``r_``. An
+    id reused by many rows yields the square of its rows; such ids are salted
+    over many tasks (:mod:`logstats.operators.skewjoin`).
     """
     left = students.select(*[F.col(c).alias(f"l_{c}") for c in students.columns])
     right = students.select(*[F.col(c).alias(f"r_{c}") for c in students.columns])
-    return left.join(right, F.col("l_id") == F.col("r_id"), "inner")
+    return join_with_hot_keys(left, right, ["l_id"], ["r_id"])
 
 
 # Rows below which the departments side is broadcast to every task.
