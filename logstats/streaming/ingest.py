@@ -3,12 +3,12 @@
 Source: Parquet files of shipped lines (``file_name, line_no, line,
 shipped_at``) landing in a folder, picked up in arrival order.
 
-**Redelivered copies** share file name, line number, text and ship time. They
-are dropped with ``dropDuplicates`` keyed on ``(file_name, line_no,
-shipped_at)`` under a watermark on ``shipped_at``: because a copy carries
-the same ship time as the original, keys can be forgotten once the watermark
-passes, so the dedupe state holds only the last ``dedupe_delay`` of arrivals
-instead of every line ever seen.
+**Redelivered copies** share file name and line number (and, as shipped,
+text and ship time). They are dropped with ``dropDuplicatesWithinWatermark``
+keyed on ``(file_name, line_no)`` under a watermark on ``shipped_at``: a key
+is remembered until the watermark passes its first ship time plus
+``dedupe_delay``, so the dedupe state holds about ``dedupe_delay`` of
+arrivals instead of every line ever seen.
 
 **Exactly once.** Facts and rejects are written by Spark's file sink, whose
 commit log in ``<output>/_spark_metadata`` lists the files of every finished
@@ -51,8 +51,8 @@ def read_shipped_lines(
 
 def drop_redelivered(lines: DataFrame, dedupe_delay: str = DEFAULT_DEDUPE_DELAY) -> DataFrame:
     """Drop copies of a shipped line, keeping state for ``dedupe_delay`` of arrivals."""
-    return lines.withWatermark("shipped_at", dedupe_delay).dropDuplicates(
-        ["file_name", "line_no", "shipped_at"]
+    return lines.withWatermark("shipped_at", dedupe_delay).dropDuplicatesWithinWatermark(
+        ["file_name", "line_no"]
     )
 
 

@@ -103,3 +103,22 @@ def test_replayed_batch_leaves_counts_unchanged(spark, workdir):
     stream_reports.merge_counts(spark, later, path, keys)
     assert rows_of(stream_reports.read_counts(spark, path, keys)) == once
     assert once == {("20240315", "A", 1, 7): 1, ("20240316", "A", 1, 1): 1}
+
+
+def test_copy_shipped_again_later_is_dropped(spark, workdir):
+    # made-up shipped lines: the second file re-ships line 1 five minutes later
+    t0 = datetime.datetime(2024, 3, 15, 2, 0, 0)
+    line = '1.2.3.4 - - [15/Mar/2024:10:00:00 +0800] "GET /v HTTP/1.1" 200 7 "h" "http://www.course.example/video/7" "a"'
+    first = [("edge-01/access-20240315.log.0", 1, line, t0), ("edge-01/access-20240315.log.0", 2, line, t0)]
+    second = [
+        ("edge-01/access-20240315.log.0", 1, line, t0 + datetime.timedelta(minutes=5)),
+        ("edge-01/access-20240315.log.0", 3, line, t0 + datetime.timedelta(minutes=6)),
+    ]
+    schema = "file_name string, line_no long, line string, shipped_at timestamp"
+    ranges = spark.createDataFrame([(0, 1, "X")], "ip_start long, ip_end long, city string")
+    landing = f"{workdir}/landing"
+    for batch_rows in (first, second):
+        spark.createDataFrame(batch_rows, schema).coalesce(1).write.mode("append").parquet(landing)
+        _await(stream_ingest.start_ingest(
+            spark, landing, ranges, f"{workdir}/facts", f"{workdir}/rejects", f"{workdir}/ckpt"))
+    assert read_fact_table(spark, f"{workdir}/facts").count() == 3
