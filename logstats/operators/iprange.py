@@ -25,6 +25,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logstats.sinks.fs import file_signature
+
 # Width of the address buckets the ranges are exploded over (a /16 network).
 DEFAULT_BUCKET_BITS = 16
 # Exploded range rows below which the range side is broadcast; about 40 bytes
@@ -126,6 +128,33 @@ def range_table_stats(ranges: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BITS)
     )
 
 
+_MEASURED: dict[tuple, RangeTableStats] = {}
+
+
+def measured_range_table(ranges: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BITS) -> RangeTableStats:
+    """:func:`range_table_stats`, remembered for the session while the table's
+    files are unchanged.
+
+    An address-range table is reference data read by every fact query; the
+    key is the table's plan plus each input file's path, length and
+    modification time, so a rewritten table is measured again. Tables with no
+    input files (built in memory) are measured every time.
+    """
+    files = ranges.inputFiles()
+    if not files:
+        return range_table_stats(ranges, bucket_bits)
+    spark = ranges.sparkSession
+    key = (
+        spark.sparkContext.applicationId,
+        ranges.semanticHash(),
+        file_signature(spark, list(files)),
+        bucket_bits,
+    )
+    if key not in _MEASURED:
+        _MEASURED[key] = range_table_stats(ranges, bucket_bits)
+    return _MEASURED[key]
+
+
 def attach_city(
     df: DataFrame,
     ip_number: Column,
@@ -145,7 +174,7 @@ def attach_city(
     input row is kept exactly once. ``ranges`` has ``ip_start, ip_end, city``
     with inclusive bounds.
     """
-    stats = stats if stats is not None else range_table_stats(ranges, bucket_bits)
+    stats = stats if stats is not None else measured_range_table(ranges, bucket_bits)
     if fail_on_overlap and stats.overlapping:
         raise OverlappingRangesError(
             f"{stats.overlapping} address ranges overlap an earlier range; "

@@ -38,3 +38,14 @@ def list_data_files(spark: SparkSession, folder: str) -> list[str]:
         return []
     names = [s.getPath().getName() for s in fs.listStatus(p) if s.isFile()]
     return sorted(n for n in names if not n.startswith(("_", ".")))
+
+
+def file_signature(spark: SparkSession, paths: list[str]) -> tuple:
+    """``(path, length, modification time)`` of each file, to tell whether a
+    table's files changed."""
+    out = []
+    for path in sorted(paths):
+        fs, p = _fs_and_path(spark, path)
+        status = fs.getFileStatus(p)
+        out.append((path, int(status.getLen()), int(status.getModificationTime())))
+    return tuple(out)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from logstats.operators.iprange import (
     OverlappingRangesError,
     attach_city,
+    measured_range_table,
     range_conflicts,
     range_table_stats,
 )
@@ -116,3 +117,15 @@ def test_merge_matches_brute_force(spark):
     rng.shuffle(ranges)
     got = merge_adjacent_ranges(spark.createDataFrame(ranges, SCHEMA)).collect()
     assert sorted(tuple(r) for r in got) == _brute_merge(ranges)
+
+
+def test_measurement_is_redone_when_the_table_changes(spark, workdir):
+    path = f"{workdir}/ranges"
+    spark.createDataFrame([(0, 10, "a"), (20, 30, "b")], SCHEMA).write.parquet(path)
+    assert measured_range_table(spark.read.parquet(path)).overlapping == 0
+    assert measured_range_table(spark.read.parquet(path)).ranges == 2
+    spark.createDataFrame([(0, 10, "a"), (5, 30, "b"), (40, 50, "c")], SCHEMA).write.mode("overwrite").parquet(path)
+    again = measured_range_table(spark.read.parquet(path))
+    assert again.overlapping == 1 and again.ranges == 3
+    with pytest.raises(OverlappingRangesError):
+        attach_city(spark.createDataFrame([(5,)], "ip_num long"), F.col("ip_num"), spark.read.parquet(path))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-
 from logstats import jobs
 from logstats.plans import publish
 from logstats.sinks import files as sinks
