@@ -221,7 +221,7 @@ def classify_raw_lines(
     site_prefix: str = DEFAULT_SITE_PREFIX,
     carry: Sequence[str] = (),
 ) -> DataFrame:
-    """Raw lines run through format and then clean, in one narrow projection.
+    """Raw lines run through format and then clean in one narrow pass (no shuffle).
 
     The formatted fields are joined by tabs and parsed exactly as a formatted
     line would be, so the result equals running the two jobs one after the

@@ -178,3 +178,10 @@ def test_publish_failure_restores_previous_day(spark, fact_table, workdir, monke
 def test_publish_rejects_bad_days(spark, fact_table, workdir, day):
     with pytest.raises(publish.InvalidDayError):
         publish.publish_daily_reports(spark, fact_table, day, f"{workdir}/reports")
+
+
+def test_clustered_write_keeps_rows_and_layout(spark, facts, workdir):
+    sinks.write_partitioned_parquet(facts.repartition(6), f"{workdir}/k", cluster=True, compression="zstd")
+    parts = glob.glob(f"{workdir}/k/day=*/*.parquet")
+    assert parts and all(".zstd." in p for p in parts)
+    assert_same_rows(rows_of(read_fact_table(spark, f"{workdir}/k")), rows_of(facts))
