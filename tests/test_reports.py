@@ -136,4 +136,4 @@ def test_approx_quantiles_within_rank_error(spark, sf_medium):
         for q, v in zip((0.5, 0.95), got[cms_id]):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
-            assert ranks and min(abs(r - target) for r in ranks) <= max(0.01 * n, 1), (cms_id, q)
+            assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n, (cms_id, q, n)
