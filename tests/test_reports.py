@@ -137,3 +137,19 @@ def test_approx_quantiles_within_rank_error(spark, sf_medium):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n, (cms_id, q, n)
+
+
+def test_results_ignore_partitioning_and_session_zone(spark, sf_small):
+    conf = spark.conf
+    before = {k: conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.session.timeZone")}
+    results = []
+    try:
+        for partitions, zone in (("3", "UTC"), ("17", "America/New_York"), ("8", "Asia/Kolkata")):
+            conf.set("spark.sql.shuffle.partitions", partitions)
+            conf.set("spark.sql.session.timeZone", zone)
+            results.append((rows_of(jobs.city_top_videos(spark, sf_small)),
+                            rows_of(jobs.ingest_raw_access_log(spark, sf_small))))
+    finally:
+        for k, v in before.items():
+            conf.set(k, v)
+    assert all(r == results[0] for r in results[1:])
