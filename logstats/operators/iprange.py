@@ -144,12 +144,13 @@ def measured_range_table(ranges: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BI
     if not files:
         return range_table_stats(ranges, bucket_bits)
     spark = ranges.sparkSession
-    key = (
-        spark.sparkContext.applicationId,
-        ranges.semanticHash(),
-        file_signature(spark, list(files)),
-        bucket_bits,
-    )
+    try:
+        signature = file_signature(spark, list(files))
+        app = spark.sparkContext.applicationId
+    except AttributeError:
+        # no JVM gateway (a Spark Connect session): measure every time
+        return range_table_stats(ranges, bucket_bits)
+    key = (app, ranges.semanticHash(), signature, bucket_bits)
     if key not in _MEASURED:
         _MEASURED[key] = range_table_stats(ranges, bucket_bits)
     return _MEASURED[key]

@@ -3,7 +3,8 @@
 Spark's public Python API has no call to test for or remove a path, so this
 adapter goes through the session's JVM to Hadoop's ``FileSystem``, which
 resolves every scheme the cluster is configured for (HDFS, object stores,
-local files). It is the only module that touches the JVM directly.
+local files). It is the only module that touches the JVM directly; a Spark
+Connect session has no JVM gateway, so these calls need a classic session.
 """
 
 from __future__ import annotations
