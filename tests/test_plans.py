@@ -52,3 +52,12 @@ def test_parquet_scan_reads_two_columns(spark, sf_small):
 def test_dedupe_aggregates_before_the_shuffle(spark, sf_small):
     plan = _plan(jobs.dedupe_access_lines(spark, sf_small))
     assert plan.count("HashAggregate") >= 2 or plan.count("SortAggregate") >= 2
+
+
+def test_ingest_is_one_narrow_pass(spark, sf_small):
+    plan = _plan(jobs.ingest_raw_access_log(spark, sf_small))
+    # the only exchange is the broadcast of the range table: no shuffle
+    assert plan.count("Exchange ") == plan.count("BroadcastExchange") == 1
+    # the time is parsed once and the line split once per line
+    assert plan.count("to_timestamp") == 1
+    assert plan.count("split(line") == 1
