@@ -267,6 +267,16 @@ def approx_traffic_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_traffic_quantiles(access_facts(spark, root))
 
 
+def first_seen_visitors(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, client addresses seen for the first time that day."""
+    return reports.first_seen_visitors(access_facts(spark, root))
+
+
+def video_city_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and video, the number of distinct cities it was watched from."""
+    return reports.video_city_reach(access_facts(spark, root))
+
+
 def top_visitors_by_traffic(spark: SparkSession, root: str) -> DataFrame:
     """Per day, the ten client addresses with the most traffic."""
     return reports.top_visitors_by_traffic(access_facts(spark, root))

@@ -213,3 +213,24 @@ def rank_by_measure(report: DataFrame, measure: str, keys: list[str], limit: int
     """
     ordered = report.orderBy(F.desc(measure), *[F.asc(k) for k in keys])
     return ordered.limit(limit) if limit is not None else ordered
+
+
+def first_seen_visitors(facts: DataFrame) -> DataFrame:
+    """Per day, client addresses whose first visit (over all days) is that day.
+
+    ``day, new_visitors``. Each address is reduced to its first day in one
+    aggregation (partial per task, so a crawler's millions of rows become one
+    row per task), then the first days are counted.
+    """
+    first = facts.groupBy("ip").agg(F.min("day").alias("day"))
+    return first.groupBy("day").agg(F.count(F.lit(1)).alias("new_visitors"))
+
+
+def video_city_reach(facts: DataFrame) -> DataFrame:
+    """Per day and video, the number of distinct cities its visits came from
+    (``unknown`` counts as one)."""
+    return (
+        video_rows(facts)
+        .groupBy("day", "cms_id")
+        .agg(F.count_distinct("city").alias("cities"))
+    )

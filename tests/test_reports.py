@@ -30,6 +30,8 @@ REPORT_QUERIES = [
     ("ip_range_conflicts", E.IP_RANGE_CONFLICTS_SQL),
     ("filter_day_type", E.FILTER_DAY_TYPE_SQL),
     ("rank_by_measure", E.RANK_BY_MEASURE_SQL),
+    ("first_seen_visitors", E.FIRST_SEEN_VISITORS_SQL),
+    ("video_city_reach", E.VIDEO_CITY_REACH_SQL),
 ]
 
 
