@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from logstats.plans import ingest, reports
+from logstats.plans import ingest, publish, reports
+from logstats.sinks import files as sinks
 from logstats.sources.parquet import read_fact_table
 from logstats.streaming import ingest as stream_ingest
 from logstats.streaming import reports as stream_reports
@@ -122,3 +123,17 @@ def test_copy_shipped_again_later_is_dropped(spark, workdir):
         _await(stream_ingest.start_ingest(
             spark, landing, ranges, f"{workdir}/facts", f"{workdir}/rejects", f"{workdir}/ckpt"))
     assert read_fact_table(spark, f"{workdir}/facts").count() == 3
+
+
+def test_published_reports_from_the_streamed_table(spark, odd, chunks, workdir):
+    ranges = spark.read.parquet(f"{odd}/ip_ranges.parquet")
+    landing = f"{workdir}/landing"
+    _land(chunks, landing)
+    _await(stream_ingest.start_ingest(
+        spark, landing, ranges, f"{workdir}/facts", f"{workdir}/rejects", f"{workdir}/ckpt"))
+    sinks.write_partitioned_parquet(_expected_facts(spark, odd), f"{workdir}/batch_facts")
+    for facts_path, root in ((f"{workdir}/facts", f"{workdir}/r1"), (f"{workdir}/batch_facts", f"{workdir}/r2")):
+        publish.publish_daily_reports(spark, facts_path, "20240315", root)
+    assert rows_of(publish.published_day(spark, f"{workdir}/r1", "20240315")) == rows_of(
+        publish.published_day(spark, f"{workdir}/r2", "20240315")
+    )
