@@ -88,12 +88,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     elif args.command == "stream-ingest":
         from logstats.streaming import ingest
 
-        queries = ingest.start_ingest(
+        query = ingest.start_ingest(
             spark, args.landing, spark.read.parquet(args.ranges), args.facts, args.rejects,
             args.checkpoint, available_now=args.once, processing_time=args.trigger,
         )
-        for q in queries:
-            q.awaitTermination()
+        query.awaitTermination()
     return 0
 
 

@@ -10,11 +10,18 @@ is remembered until the watermark passes its first ship time plus
 ``dedupe_delay``, so the dedupe state holds about ``dedupe_delay`` of
 arrivals instead of every line ever seen.
 
-**Exactly once.** Facts and rejects are written by Spark's file sink, whose
-commit log in ``<output>/_spark_metadata`` lists the files of every finished
-micro-batch; progress (source offsets and dedupe state) is kept in the
-checkpoint folder. A query stopped or killed at any point resumes from its
-last committed batch, and readers of the output folder see each line once.
+**One query, one parse.** A single query deduplicates and parses each line
+once; ``foreachBatch`` keeps the parsed micro-batch (bounded by the trigger)
+for the two writes it feeds: facts partitioned by ``day`` and rejected lines.
+
+**Exactly once.** Every micro-batch writes below folders named for its batch
+id (``day=<d>/batch=<id>`` for facts, ``batch=<id>`` for rejects) with dynamic
+partition overwrite, so a batch replayed after a failure replaces its own
+folders instead of adding a second copy; no other batch's files are touched.
+Source offsets and dedupe state are kept in the checkpoint folder and are
+committed only after both writes finish, so a query stopped or killed at any
+point resumes at the first unfinished batch. Readers of the fact table
+(:func:`logstats.sources.parquet.read_fact_table`) ignore the ``batch`` level.
 
 **Late lines** (event time days before the ship time) go to their own
 ``day=`` folder: the partition value comes from the event time, not from the
@@ -25,18 +32,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logstats.functions.logtime import DEFAULT_ZONE
 from logstats.functions.urls import DEFAULT_SITE_PREFIX
-from logstats.operators.iprange import RangeTableStats, range_table_stats
+from logstats.operators.iprange import RangeTableStats, measured_range_table
 from logstats.plans.ingest import classify_raw_lines, facts_with_city
 from logstats.schemas import ACCESS_FACT_COLUMNS, ACCESS_LINES
 
 # How far behind the newest ship time a redelivered copy may still arrive.
 DEFAULT_DEDUPE_DELAY = "1 hour"
+# Folder level below ``day`` (facts) or at the top (rejects) naming the micro-batch.
+BATCH = "batch"
 
 
 def read_shipped_lines(
@@ -70,6 +80,37 @@ def classified_stream(
     )
 
 
+def write_ingest_batch(
+    batch: DataFrame,
+    batch_id: int,
+    ranges: DataFrame,
+    fact_path: str,
+    rejects_path: str,
+    range_stats: RangeTableStats,
+) -> None:
+    """Write one classified micro-batch: facts under ``day=<d>/batch=<id>``
+    and rejects under ``batch=<id>``, each replacing only its own folders."""
+    batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        tag = F.lit(batch_id).cast("long").alias(BATCH)
+        facts = facts_with_city(batch, ranges, range_stats=range_stats).select(*ACCESS_FACT_COLUMNS, tag)
+        (
+            facts.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("day", BATCH)
+            .parquet(fact_path)
+        )
+        rejects = batch.where(F.col("reason").isNotNull()).select("line", "reason", tag)
+        (
+            rejects.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BATCH)
+            .parquet(rejects_path)
+        )
+    finally:
+        batch.unpersist()
+
+
 def start_ingest(
     spark: SparkSession,
     source_path: str,
@@ -85,37 +126,28 @@ def start_ingest(
     site_prefix: str = DEFAULT_SITE_PREFIX,
     dedupe_delay: str = DEFAULT_DEDUPE_DELAY,
     range_stats: RangeTableStats | None = None,
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start the two ingest queries: facts by day, and rejected lines.
-
-    Each has its own checkpoint under ``checkpoint_path``. With
-    ``available_now`` they process what has landed and stop; otherwise they
-    run every ``processing_time``. The address ranges are checked once here
-    (overlaps fail the start) and joined to every micro-batch as a static,
-    size-checked table.
+) -> StreamingQuery:
+    """Start the ingest query writing facts by day and rejected lines.
+
+    With ``available_now`` it processes what has landed and stops; otherwise
+    it runs every ``processing_time``. The address ranges are checked once
+    here (overlaps fail the start) and joined to every micro-batch as a
+    static, size-checked table.
     """
-    stats = range_stats if range_stats is not None else range_table_stats(ranges)
+    stats = range_stats if range_stats is not None else measured_range_table(ranges)
     lines = read_shipped_lines(spark, source_path, max_files_per_trigger)
     classified = classified_stream(lines, zone, site_prefix, dedupe_delay=dedupe_delay)
-    facts = facts_with_city(classified, ranges, range_stats=stats).select(*ACCESS_FACT_COLUMNS)
-    rejects = classified.where(F.col("reason").isNotNull()).select("line", "reason")
-
-    def _start(df: DataFrame, path: str, name: str, partition_by: Sequence[str]) -> StreamingQuery:
-        writer = (
-            df.writeStream.format("parquet")
-            .option("path", path)
-            .option("checkpointLocation", f"{checkpoint_path.rstrip('/')}/{name}")
-            .outputMode("append")
-        )
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        if available_now:
-            writer = writer.trigger(availableNow=True)
-        elif processing_time is not None:
-            writer = writer.trigger(processingTime=processing_time)
-        return writer.start()
-
-    return (
-        _start(facts, fact_path, "facts", ["day"]),
-        _start(rejects, rejects_path, "rejects", []),
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        write_ingest_batch(batch, batch_id, ranges, fact_path, rejects_path, stats)
+
+    writer = (
+        classified.writeStream.outputMode("append")
+        .option("checkpointLocation", checkpoint_path)
+        .foreachBatch(on_batch)
     )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time is not None:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()

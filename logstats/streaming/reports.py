@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logstats.functions.logtime import DEFAULT_ZONE
 from logstats.functions.urls import DEFAULT_SITE_PREFIX
-from logstats.operators.iprange import RangeTableStats, range_table_stats
+from logstats.operators.iprange import RangeTableStats, measured_range_table
 from logstats.operators.topk import top_n_per_group
 from logstats.plans.ingest import facts_with_city
 from logstats.plans.publish import CITY_TOP_N
@@ -141,7 +141,7 @@ def _video_facts(
     max_files_per_trigger: int | None,
     range_stats: RangeTableStats | None,
 ) -> DataFrame:
-    stats = range_stats if range_stats is not None else range_table_stats(ranges)
+    stats = range_stats if range_stats is not None else measured_range_table(ranges)
     lines = read_shipped_lines(spark, source_path, max_files_per_trigger)
     classified = classified_stream(lines, zone, site_prefix, carry=("shipped_at",), dedupe_delay=dedupe_delay)
     facts = facts_with_city(classified, ranges, carry=("shipped_at",), range_stats=stats)

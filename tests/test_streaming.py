@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from logstats.operators.iprange import range_table_stats
 from logstats.plans import ingest, publish, reports
 from logstats.sinks import files as sinks
 from logstats.sources.parquet import read_fact_table
@@ -106,6 +107,21 @@ def test_replayed_batch_leaves_counts_unchanged(spark, workdir):
     assert once == {("20240315", "A", 1, 7): 1, ("20240316", "A", 1, 1): 1}
 
 
+def test_replayed_ingest_batch_is_written_once(spark, odd, workdir):
+    lines = spark.read.parquet(f"{odd}/access_lines.parquet").dropDuplicates(["file_name", "line_no"])
+    ranges = spark.read.parquet(f"{odd}/ip_ranges.parquet")
+    stats = range_table_stats(ranges)
+    even = F.col("line_no") % 2 == 0
+    first, second = lines.where(even), lines.where(~even)
+    facts, rejects = f"{workdir}/facts", f"{workdir}/rejects"
+    for batch_id, part in ((0, first), (1, second), (1, second)):
+        classified = ingest.classify_raw_lines(part)
+        stream_ingest.write_ingest_batch(classified, batch_id, ranges, facts, rejects, stats)
+    assert_same_rows(rows_of(read_fact_table(spark, facts)), rows_of(_expected_facts(spark, odd)))
+    expected_rejects = ingest.classify_raw_lines(lines).where("reason is not null").select("line", "reason")
+    assert_same_rows(rows_of(spark.read.parquet(rejects).select("line", "reason")), rows_of(expected_rejects))
+
+
 def test_copy_shipped_again_later_is_dropped(spark, workdir):
     # made-up shipped lines: the second file re-ships line 1 five minutes later
     t0 = datetime.datetime(2024, 3, 15, 2, 0, 0)
