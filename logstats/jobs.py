@@ -73,6 +73,11 @@ def status_mix(spark: SparkSession, root: str) -> DataFrame:
     return quality.status_mix(read_table(spark, root, "access_lines"))
 
 
+def edge_node_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per edge node and ship day, late lines and the median shipping delay."""
+    return quality.edge_node_lag(read_table(spark, root, "access_lines"))
+
+
 def reject_reasons_by_file(spark: SparkSession, root: str) -> DataFrame:
     """Rejected formatted lines per input file and reason, with their share."""
     return quality.reject_reasons_by_file(read_table(spark, root, "formatted_lines"))
@@ -282,6 +287,11 @@ def top_visitors_by_traffic(spark: SparkSession, root: str) -> DataFrame:
     return reports.top_visitors_by_traffic(access_facts(spark, root))
 
 
+def crawler_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, the share of requests and traffic from the ten busiest addresses."""
+    return reports.crawler_share(access_facts(spark, root))
+
+
 # ------------------------------------------------------- table programs
 
 

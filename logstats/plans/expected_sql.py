@@ -156,6 +156,20 @@ SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY traffic DESC, ip C
        ip, traffic, rows
 FROM t QUALIFY rank <= 10"""
 
+CRAWLER_SHARE_SQL = ACCESS_FACTS_CTE_SQL + """,
+  per_ip AS (SELECT day, ip, count(*) AS visits, sum(traffic) AS traffic FROM facts GROUP BY day, ip),
+  totals AS (SELECT day, CAST(sum(visits) AS BIGINT) AS visits, CAST(sum(traffic) AS BIGINT) AS traffic
+             FROM per_ip GROUP BY day),
+  ranked AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY visits DESC, ip COLLATE "binary" ASC NULLS FIRST) AS rn
+             FROM per_ip),
+  busiest AS (SELECT day, CAST(sum(visits) AS BIGINT) AS top_visits, CAST(sum(traffic) AS BIGINT) AS top_traffic
+              FROM ranked WHERE rn <= 10 GROUP BY day)
+SELECT t.day, t.visits, b.top_visits,
+       CASE WHEN t.visits <> 0 THEN CAST(b.top_visits AS DOUBLE) / t.visits END AS visit_share,
+       t.traffic, b.top_traffic,
+       CASE WHEN t.traffic <> 0 THEN CAST(b.top_traffic AS DOUBLE) / t.traffic END AS traffic_share
+FROM totals t JOIN busiest b USING (day)"""
+
 REJECT_REASONS_BY_FILE_SQL = f"""WITH {CLASSIFIED_FORMATTED_LINES_SQL},
   totals AS (SELECT file_name, count(*) AS file_rows FROM classified GROUP BY file_name)
 SELECT c.file_name, c.reason, count(*) AS lines, CAST(count(*) AS DOUBLE) / any_value(t.file_rows) AS share
@@ -227,6 +241,21 @@ LATE_LINES_BY_DAY_SQL = f"""WITH {_RAW_TOKENS_CTE},
 SELECT event_day, file_day, count(*) AS lines FROM d
 WHERE file_day <> '' AND file_day > event_day GROUP BY ALL"""
 
+EDGE_NODE_LAG_SQL = f"""WITH {_RAW_TOKENS_CTE},
+  f AS (SELECT file_name, line_no, split_part(file_name, '/', 1) AS edge_node,
+               regexp_extract(file_name, 'access-([0-9]{{8}})', 1) AS ship_day,
+               strftime(timezone('Asia/Shanghai', ts), '%Y%m%d') AS event_day,
+               CAST(floor(epoch(shipped_at)) AS BIGINT) - CAST(epoch(ts) AS BIGINT) AS delay
+        FROM raw_time WHERE ts IS NOT NULL),
+  d AS (SELECT file_name, line_no, any_value(edge_node) AS edge_node, any_value(ship_day) AS ship_day,
+               any_value(event_day) AS event_day, min(delay) AS delay
+        FROM f WHERE ship_day <> '' GROUP BY file_name, line_no),
+  r AS (SELECT *, row_number() OVER (PARTITION BY edge_node, ship_day ORDER BY delay) AS rn,
+               count(*) OVER (PARTITION BY edge_node, ship_day) AS n FROM d)
+SELECT edge_node, ship_day, any_value(n) AS lines, count(*) FILTER (WHERE ship_day > event_day) AS late_lines,
+       min(delay) FILTER (WHERE rn = (n + 1) // 2) AS median_delay_sec
+FROM r GROUP BY edge_node, ship_day"""
+
 MERGE_IP_RANGES_SQL = """WITH o AS (
     SELECT *, lag(ip_end) OVER (ORDER BY ip_start) AS prev_end,
               lag(city) OVER (ORDER BY ip_start) AS prev_city

@@ -31,7 +31,7 @@ from logstats.functions.fields import (
     strip_double_quotes,
 )
 from logstats.functions.ipaddr import ipv4_to_number
-from logstats.functions.logtime import DEFAULT_ZONE, day_key, normalize_log_time
+from logstats.functions.logtime import DEFAULT_ZONE, day_key, log_time_instant, normalize_log_time
 from logstats.functions.urls import DEFAULT_SITE_PREFIX, content_path, content_type_and_id
 from logstats.operators.barrier import compute_once
 from logstats.operators.iprange import RangeTableStats, attach_city
@@ -56,12 +56,15 @@ def format_raw_lines(
     line_col: str = "line",
     zone: str = DEFAULT_ZONE,
     carry: Sequence[str] = (),
+    with_event_seconds: bool = False,
 ) -> DataFrame:
     """Every raw line with ``time, url, traffic, ip`` and ``reason``.
 
     ``reason`` is ``'short_line'`` for lines under 12 tokens (their four
     fields are null) and null otherwise. ``carry`` columns and the raw line
-    (as ``line``) pass through.
+    (as ``line``) pass through. ``with_event_seconds`` adds ``event_seconds``,
+    the event instant in seconds since the epoch (null when the time does not
+    parse or the line is short).
 
     The line is split once into a token array that the later projections
     read, and the result passes through
@@ -80,6 +83,11 @@ def format_raw_lines(
         field(F.col("_tok"), 0).alias("_ip"),
     )
     ok = F.col("_ok")
+    extra = (
+        [F.when(ok, F.unix_seconds(log_time_instant("_raw_time"))).alias("event_seconds")]
+        if with_event_seconds
+        else []
+    )
     return compute_once(
         picked.select(
             *keep,
@@ -89,6 +97,7 @@ def format_raw_lines(
             F.when(ok, F.col("_traffic")).alias("traffic"),
             F.when(ok, F.col("_ip")).alias("ip"),
             F.when(~ok, F.lit(SHORT_LINE)).alias("reason"),
+            *extra,
         ),
         pass_through=[*carry, "line"],
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logstats.functions.fields import field, split_all
@@ -112,3 +112,77 @@ def status_mix(
     return per_class.select(
         "day", "status_class", "lines", (F.col("lines").cast("double") / day_total).alias("share")
     )
+
+
+def edge_node(file_name: Column | str) -> Column:
+    """The edge node of a log file name: the text before its first ``/``."""
+    c = F.col(file_name) if isinstance(file_name, str) else file_name
+    return F.substring_index(c, "/", 1)
+
+
+def edge_node_lag(
+    access_lines: DataFrame,
+    zone: str = DEFAULT_ZONE,
+    fallback_time: str = EPOCH_FALLBACK_TIME,
+) -> DataFrame:
+    """Per edge node and ship day, how far shipping trails the events.
+
+    Considers the distinct ``(file_name, line_no)`` lines that the format
+    step keeps, whose time parsed (not ``fallback_time``) and whose file name
+    carries a ship day. One row per ``(edge_node, ship_day)``: ``lines``,
+    ``late_lines`` (event day before the ship day, as in
+    :func:`late_lines_by_day`) and ``median_delay_sec``, the lower median
+    (the ``ceil(n/2)``-th smallest) of ship time minus event time in whole
+    seconds. A line shipped more than once counts with its first shipping.
+
+    The median is exact without gathering a group's lines: the lines are
+    first counted per ``(edge_node, ship_day, delay)`` (partial aggregation
+    before the shuffle), and a running count over those distinct delays finds
+    the middle one. A busy node's day therefore costs as many rows as it has
+    distinct delays, not as many as it has lines.
+    """
+    formatted = format_raw_lines(
+        access_lines.select("file_name", "line_no", "line", "shipped_at"),
+        zone=zone,
+        carry=("file_name", "line_no", "shipped_at"),
+        with_event_seconds=True,
+    )
+    per_copy = (
+        formatted.where(F.col("reason").isNull() & (F.col("time") != fallback_time))
+        .select(
+            "file_name",
+            "line_no",
+            day_key("time").alias("event_day"),
+            (F.unix_seconds("shipped_at") - F.col("event_seconds")).alias("delay"),
+        )
+        .withColumn("ship_day", F.regexp_extract("file_name", _FILE_DAY, 1))
+        .where(F.col("ship_day") != "")
+    )
+    per_line = per_copy.groupBy("file_name", "line_no").agg(
+        F.min("delay").alias("delay"),
+        F.any_value("event_day").alias("event_day"),
+        F.any_value("ship_day").alias("ship_day"),
+    )
+    keys = ["edge_node", "ship_day"]
+    histogram = (
+        per_line.withColumn("edge_node", edge_node("file_name"))
+        .groupBy(*keys, "delay")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(F.col("ship_day") > F.col("event_day")).alias("late"),
+        )
+    )
+    upto = Window.partitionBy(*keys).orderBy("delay").rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy(*keys)
+    ranked = histogram.select(
+        *keys,
+        "delay",
+        "late",
+        F.sum("n").over(upto).alias("_upto"),
+        F.sum("n").over(whole).alias("_lines"),
+    )
+    return ranked.groupBy(*keys).agg(
+        F.max("_lines").alias("lines"),
+        F.sum("late").alias("late_lines"),
+        F.min(F.when(F.col("_upto") * 2 >= F.col("_lines"), F.col("delay"))).alias("median_delay_sec"),
+    )

@@ -205,6 +205,43 @@ def top_visitors_by_traffic(facts: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
+def crawler_share(facts: DataFrame, n: int = 10) -> DataFrame:
+    """Per day, the share of requests and traffic from the ``n`` busiest
+    client addresses, to tell crawler load from real visitors.
+
+    The busiest addresses of a day are those with the most fact rows, ties to
+    the lower address text by code point. Columns: ``day``, ``visits`` and
+    ``traffic`` (all rows of the day), ``top_visits`` and ``top_traffic``
+    (rows and traffic of the busiest addresses) and the two shares (null
+    when the day's total is zero).
+
+    Both halves start from one per-(day, address) aggregate, whose shuffle
+    is reused. The day totals are a second, small aggregation; the busiest
+    addresses come from a per-task top-``n`` before the window shuffle, so no
+    task holds all addresses of a day.
+    """
+    per_ip = facts.groupBy("day", "ip").agg(
+        F.count(F.lit(1)).alias("visits"), F.sum("traffic").alias("traffic")
+    )
+    totals = per_ip.groupBy("day").agg(
+        F.sum("visits").alias("visits"), F.sum("traffic").alias("traffic")
+    )
+    busiest = (
+        top_n_per_group(per_ip, ["day"], [F.desc("visits"), F.asc("ip")], n)
+        .groupBy("day")
+        .agg(F.sum("visits").alias("top_visits"), F.sum("traffic").alias("top_traffic"))
+    )
+    return totals.join(busiest, "day").select(
+        "day",
+        "visits",
+        "top_visits",
+        F.try_divide(F.col("top_visits").cast("double"), F.col("visits")).alias("visit_share"),
+        "traffic",
+        "top_traffic",
+        F.try_divide(F.col("top_traffic").cast("double"), F.col("traffic")).alias("traffic_share"),
+    )
+
+
 def rank_by_measure(report: DataFrame, measure: str, keys: list[str], limit: int | None = None) -> DataFrame:
     """Order a report by its measure, largest first, ties by ``keys`` ascending.
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from logstats import jobs
 from logstats.plans import expected_sql as E
-from logstats.plans import ingest
+from logstats.plans import ingest, quality
 from logstats.operators.iprange import OverlappingRangesError
 from tests.helpers import assert_same_rows, duckdb_rows, rows_of
 
@@ -129,6 +131,7 @@ INGEST_QUERIES = [
     ("parse_integers", E.PARSE_INTEGERS_SQL),
     ("day_key", E.DAY_KEY_SQL),
     ("status_mix", E.STATUS_MIX_SQL),
+    ("edge_node_lag", E.EDGE_NODE_LAG_SQL),
 ]
 
 
@@ -144,3 +147,37 @@ def test_dedupe_keeps_one_row_per_position(spark, odd):
     deduped = jobs.dedupe_access_lines(spark, odd)
     assert deduped.count() == raw.select("file_name", "line_no").distinct().count()
     assert deduped.groupBy("file_name", "line_no").count().where(F.col("count") > 1).count() == 0
+
+
+def test_edge_node_lag_median_and_first_shipping(spark):
+    # made-up shipped lines on one node: delays 10 s and 30 s, a copy of the
+    # first line shipped an hour later, and one line late by a day
+    def line(ts):
+        return f'1.2.3.4 - - [{ts} +0800] "GET /v HTTP/1.1" 200 7 "h" "http://www.course.example/video/7" "a"'
+
+    def t(*parts):
+        return datetime.datetime(*parts, tzinfo=datetime.timezone.utc)
+
+    rows = [
+        ("edge-01/access-20240315.log.0", 1, line("15/Mar/2024:10:00:00"), t(2024, 3, 15, 2, 0, 10)),
+        ("edge-01/access-20240315.log.0", 1, line("15/Mar/2024:10:00:00"), t(2024, 3, 15, 3, 0, 10)),
+        ("edge-01/access-20240315.log.0", 2, line("15/Mar/2024:10:00:00"), t(2024, 3, 15, 2, 0, 30)),
+        ("edge-01/access-20240316.log.0", 1, line("15/Mar/2024:23:00:00"), t(2024, 3, 16, 15, 0, 0)),
+        ("edge-02/access-20240315.log.0", 1, line("15/Mar/2024:10:00:00"), t(2024, 3, 15, 2, 0, 5)),
+        ("edge-02/access-20240315.log.0", 2, "short line", t(2024, 3, 15, 2, 0, 5)),
+    ]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string, shipped_at timestamp")
+    got = rows_of(quality.edge_node_lag(lines))
+    assert got == {
+        ("edge-01", "20240315", 2, 0, 10): 1,
+        ("edge-01", "20240316", 1, 1, 24 * 3600): 1,
+        ("edge-02", "20240315", 1, 0, 5): 1,
+    }
+
+
+def test_edge_node_lag_late_lines_reconcile(spark, odd):
+    per_node = jobs.edge_node_lag(spark, odd).groupBy("ship_day").agg(F.sum("late_lines").alias("n"))
+    late = jobs.late_lines_by_day(spark, odd).groupBy(F.col("file_day").alias("ship_day")).agg(
+        F.sum("lines").alias("n")
+    )
+    assert rows_of(per_node.where("n > 0")) == rows_of(late)

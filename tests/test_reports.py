@@ -32,6 +32,7 @@ REPORT_QUERIES = [
     ("rank_by_measure", E.RANK_BY_MEASURE_SQL),
     ("first_seen_visitors", E.FIRST_SEEN_VISITORS_SQL),
     ("video_city_reach", E.VIDEO_CITY_REACH_SQL),
+    ("crawler_share", E.CRAWLER_SHARE_SQL),
 ]
 
 
