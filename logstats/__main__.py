@@ -3,6 +3,7 @@
     python -m logstats format  --input RAW --output TEXT --rejects REJ
     python -m logstats clean   --input TEXT --ranges RANGES --facts FACTS --rejects REJ
     python -m logstats ingest  --input RAW --ranges RANGES --facts FACTS --rejects REJ
+    python -m logstats ingest  --input RAW --ranges RANGES --outcomes OUT   (one pass)
     python -m logstats publish --facts FACTS --day 20240315 --reports REPORTS
     python -m logstats stream-ingest --landing DIR --ranges RANGES --facts FACTS \\
         --rejects REJ --checkpoint CKPT [--once]
@@ -42,8 +43,12 @@ def _parser() -> argparse.ArgumentParser:
         c.add_argument("--input", required=True)
         c.add_argument("--input-format", choices=["parquet", "text"], default="parquet")
         c.add_argument("--ranges", required=True, help="Parquet table ip_start, ip_end, city")
-        c.add_argument("--facts", required=True)
-        c.add_argument("--rejects", required=True)
+        c.add_argument("--facts")
+        c.add_argument("--rejects")
+        c.add_argument(
+            "--outcomes",
+            help="one scan of the input: facts under OUT/outcome=kept, rejects under OUT/outcome=rejected",
+        )
         c.add_argument("--gzip", action="store_true", help="compress the fact table with gzip")
         c.add_argument("--cluster-by-day", action="store_true", help="fewer, larger files per day")
         if name == "ingest":
@@ -66,13 +71,26 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command in ("clean", "ingest") and not args.outcomes and not (args.facts and args.rejects):
+        parser.error(f"{args.command} needs --facts and --rejects, or --outcomes")
     spark = spark or SparkSession.builder.appName(f"logstats-{args.command}").getOrCreate()
 
     from logstats.plans import batch, publish
 
     if args.command == "format":
         batch.run_format_job(spark, args.input, args.output, args.rejects, args.input_format, args.zone)
+    elif args.command == "clean" and args.outcomes:
+        batch.run_clean_job_one_pass(
+            spark, args.input, args.ranges, args.outcomes, args.input_format,
+            compression="gzip" if args.gzip else None, cluster_by_day=args.cluster_by_day,
+        )
+    elif args.command == "ingest" and args.outcomes:
+        batch.run_ingest_job_one_pass(
+            spark, args.input, args.ranges, args.outcomes, args.input_format, args.zone,
+            compression="gzip" if args.gzip else None, cluster_by_day=args.cluster_by_day,
+        )
     elif args.command == "clean":
         batch.run_clean_job(
             spark, args.input, args.ranges, args.facts, args.rejects, args.input_format,

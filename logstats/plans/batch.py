@@ -10,6 +10,14 @@ Rejected lines go to their own Parquet output as ``line, reason``. Each run
 makes two writes (kept rows, then rejects); both re-read the input, which
 costs a second scan but keeps no copy of the parsed input in memory or on
 local disk, so a lost executor only redoes its own tasks.
+
+The one-pass variants (:func:`run_clean_job_one_pass`,
+:func:`run_ingest_job_one_pass`) scan and parse the input once: one write,
+partitioned by ``outcome`` and ``day``, puts the fact table under
+``<output>/outcome=kept`` and the rejected lines under
+``<output>/outcome=rejected``. Kept rows carry a null ``line`` and rejected
+rows null fact columns, so each side's files hold the other's columns only
+as all-null columns, which readers never read.
 """
 
 from __future__ import annotations
@@ -99,3 +107,83 @@ def run_ingest_job(
         facts.select(*ACCESS_FACT_COLUMNS), fact_path, compression=compression, cluster=cluster_by_day
     )
     classified.where(F.col("reason").isNotNull()).select("line", "reason").write.parquet(rejects_path)
+
+
+def kept_path(output_path: str) -> str:
+    """The fact table written by a one-pass run into ``output_path``."""
+    return f"{output_path.rstrip('/')}/{ingest.OUTCOME}={ingest.KEPT}"
+
+
+def rejected_path(output_path: str) -> str:
+    """The rejected lines written by a one-pass run into ``output_path``."""
+    return f"{output_path.rstrip('/')}/{ingest.OUTCOME}={ingest.REJECTED}"
+
+
+def read_rejects(spark: SparkSession, output_path: str) -> DataFrame:
+    """``line, reason`` of the rejected lines of a one-pass run."""
+    folder = rejected_path(output_path)
+    return spark.read.schema("line string, reason string").parquet(folder).select("line", "reason")
+
+
+def write_outcomes(
+    outcomes: DataFrame,
+    output_path: str,
+    compression: str | None = None,
+    cluster_by_day: bool = False,
+) -> None:
+    """Write :func:`logstats.plans.ingest.outcomes_with_city` rows in one job,
+    one folder per outcome and day; fails if ``output_path`` exists."""
+    parts = [ingest.OUTCOME, "day"]
+    if cluster_by_day:
+        outcomes = outcomes.hint("rebalance", *parts)
+    writer = outcomes.write.mode("errorifexists").partitionBy(*parts)
+    if compression is not None:
+        writer = writer.option("compression", compression)
+    writer.parquet(output_path)
+
+
+def run_clean_job_one_pass(
+    spark: SparkSession,
+    input_path: str,
+    ranges_path: str,
+    output_path: str,
+    input_format: str = "parquet",
+    site_prefix: str = DEFAULT_SITE_PREFIX,
+    compression: str | None = None,
+    cluster_by_day: bool = False,
+) -> None:
+    """:func:`run_clean_job` with one scan of the input; outputs under
+    :func:`kept_path` and :func:`rejected_path` of ``output_path``."""
+    ranges = spark.read.parquet(ranges_path)
+    stats = range_table_stats(ranges)
+    classified = ingest.classify_formatted_lines(
+        read_lines(spark, input_path, input_format), site_prefix=site_prefix
+    )
+    write_outcomes(
+        ingest.outcomes_with_city(classified, ranges, range_stats=stats),
+        output_path, compression=compression, cluster_by_day=cluster_by_day,
+    )
+
+
+def run_ingest_job_one_pass(
+    spark: SparkSession,
+    input_path: str,
+    ranges_path: str,
+    output_path: str,
+    input_format: str = "parquet",
+    zone: str = DEFAULT_ZONE,
+    site_prefix: str = DEFAULT_SITE_PREFIX,
+    compression: str | None = None,
+    cluster_by_day: bool = False,
+) -> None:
+    """:func:`run_ingest_job` with one scan of the input; outputs under
+    :func:`kept_path` and :func:`rejected_path` of ``output_path``."""
+    ranges = spark.read.parquet(ranges_path)
+    stats = range_table_stats(ranges)
+    classified = ingest.classify_raw_lines(
+        read_lines(spark, input_path, input_format), zone=zone, site_prefix=site_prefix
+    )
+    write_outcomes(
+        ingest.outcomes_with_city(classified, ranges, range_stats=stats),
+        output_path, compression=compression, cluster_by_day=cluster_by_day,
+    )

@@ -45,6 +45,11 @@ BAD_CMS_ID = "bad_cms_id"
 BAD_TIME = "bad_time"
 REJECT_REASONS = (SHORT_LINE, BAD_TRAFFIC, OFF_SITE_URL, BAD_CMS_ID, BAD_TIME)
 
+# Top folder level of a one-pass output: kept fact rows or rejected lines.
+OUTCOME = "outcome"
+KEPT = "kept"
+REJECTED = "rejected"
+
 # A raw line needs tokens up to the URL at position 11.
 RAW_MIN_TOKENS = 12
 # A formatted line needs time, url, traffic and ip.
@@ -207,6 +212,31 @@ def facts_with_city(
     return with_city.select(*carry, *ACCESS_FACT_COLUMNS)
 
 
+def outcomes_with_city(
+    classified: DataFrame,
+    ranges: DataFrame,
+    range_stats: RangeTableStats | None = None,
+) -> DataFrame:
+    """Every classified row once, as a fact row or a rejected line.
+
+    Columns: ``outcome`` (:data:`KEPT` or :data:`REJECTED`), the fact columns
+    (null on rejected rows), then ``line`` and ``reason`` (null on kept
+    rows). Writing this one frame partitioned by ``outcome`` produces the
+    fact table and the rejects from a single scan and parse of the input.
+    Only kept rows carry an address into the city lookup.
+    """
+    kept = F.col("reason").isNull()
+    with_city = attach_city(
+        classified, F.when(kept, ipv4_to_number(F.col("ip"))), ranges, stats=range_stats
+    )
+    return with_city.select(
+        F.when(kept, F.lit(KEPT)).otherwise(F.lit(REJECTED)).alias(OUTCOME),
+        *[F.when(kept, F.col(c)).alias(c) for c in ACCESS_FACT_COLUMNS],
+        F.when(~kept, F.col("line")).alias("line"),
+        "reason",
+    )
+
+
 def clean_access_log(
     lines: DataFrame,
     ranges: DataFrame,

@@ -6,7 +6,7 @@ import pytest
 
 from logstats import jobs
 from logstats.__main__ import main
-from logstats.plans import publish
+from logstats.plans import batch, publish
 from logstats.sources.parquet import read_fact_table
 from tests.helpers import assert_same_rows, rows_of
 
@@ -29,3 +29,15 @@ def test_bad_day_is_refused(spark, workdir):
 def test_usage_errors_exit(spark):
     with pytest.raises(SystemExit):
         main(["clean", "--input", "x"], spark)
+
+
+def test_one_pass_ingest(spark, sf_small, workdir):
+    assert main(["ingest", "--input", f"{sf_small}/access_lines.parquet",
+                 "--ranges", f"{sf_small}/ip_ranges.parquet", "--outcomes", f"{workdir}/out"], spark) == 0
+    assert_same_rows(rows_of(read_fact_table(spark, batch.kept_path(f"{workdir}/out"))),
+                     rows_of(jobs.ingest_raw_access_log(spark, sf_small)))
+
+
+def test_facts_without_rejects_is_refused(spark, workdir):
+    with pytest.raises(SystemExit):
+        main(["ingest", "--input", "x", "--ranges", "y", "--facts", f"{workdir}/f"], spark)

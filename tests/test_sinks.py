@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logstats import jobs
-from logstats.plans import batch, publish
+from logstats.plans import batch, ingest, publish
 from logstats.sinks import files as sinks
 from logstats.sources import files as sources
 from logstats.sources.parquet import read_fact_table
@@ -113,6 +113,29 @@ def test_batch_jobs_write_facts_and_rejects(spark, sf_small, workdir):
     assert again.count() == jobs.format_access_log(spark, sf_small).count()
 
 
+def test_one_pass_jobs_match_the_two_pass_jobs(spark, odd, workdir):
+    batch.run_clean_job_one_pass(spark, f"{odd}/formatted_lines.parquet", f"{odd}/ip_ranges.parquet",
+                                 f"{workdir}/clean")
+    assert_same_rows(rows_of(read_fact_table(spark, batch.kept_path(f"{workdir}/clean"))),
+                     rows_of(jobs.access_facts(spark, odd)))
+    assert_same_rows(rows_of(batch.read_rejects(spark, f"{workdir}/clean")),
+                     rows_of(jobs.rejected_log_lines(spark, odd)))
+    batch.run_ingest_job_one_pass(spark, f"{odd}/access_lines.parquet", f"{odd}/ip_ranges.parquet",
+                                  f"{workdir}/ingest", cluster_by_day=True)
+    raw = spark.read.parquet(f"{odd}/access_lines.parquet").select("line")
+    assert_same_rows(rows_of(read_fact_table(spark, batch.kept_path(f"{workdir}/ingest"))),
+                     rows_of(jobs.ingest_raw_access_log(spark, odd)))
+    expected_rejects = ingest.classify_raw_lines(raw).where("reason is not null").select("line", "reason")
+    assert_same_rows(rows_of(batch.read_rejects(spark, f"{workdir}/ingest")), rows_of(expected_rejects))
+
+
+def test_one_pass_output_scans_the_input_once(spark, sf_small):
+    ranges = spark.read.parquet(f"{sf_small}/ip_ranges.parquet")
+    classified = ingest.classify_formatted_lines(spark.read.parquet(f"{sf_small}/formatted_lines.parquet"))
+    plan = ingest.outcomes_with_city(classified, ranges)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("formatted_lines.parquet") == 1
+
+
 # ---------------------------------------------------------------- publishing
 
 DAY = "20240315"
