@@ -89,20 +89,25 @@ def write_ingest_batch(
     range_stats: RangeTableStats,
 ) -> None:
     """Write one classified micro-batch: facts under ``day=<d>/batch=<id>``
-    and rejects under ``batch=<id>``, each replacing only its own folders."""
+    and rejects under ``batch=<id>``, each replacing only its own folders.
+
+    Facts are rebalanced by day before the write, so adaptive execution cuts
+    each day into a few files of its advisory size instead of one small file
+    per shuffle partition and day, and splits a day too large for one task.
+    """
     batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         tag = F.lit(batch_id).cast("long").alias(BATCH)
         facts = facts_with_city(batch, ranges, range_stats=range_stats).select(*ACCESS_FACT_COLUMNS, tag)
         (
-            facts.write.mode("overwrite")
+            facts.hint("rebalance", "day").write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("day", BATCH)
             .parquet(fact_path)
         )
         rejects = batch.where(F.col("reason").isNotNull()).select("line", "reason", tag)
         (
-            rejects.write.mode("overwrite")
+            rejects.hint("rebalance").write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BATCH)
             .parquet(rejects_path)
