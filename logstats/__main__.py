@@ -67,6 +67,8 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--checkpoint", required=True)
     s.add_argument("--trigger", default="1 minute", help="processing-time trigger interval")
     s.add_argument("--once", action="store_true", help="process what has landed, then stop")
+    s.add_argument("--max-files-per-trigger", type=int, default=None,
+                   help="landed files one micro-batch takes at most; files must land in ship-time order")
     return p
 
 
@@ -109,6 +111,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         query = ingest.start_ingest(
             spark, args.landing, spark.read.parquet(args.ranges), args.facts, args.rejects,
             args.checkpoint, available_now=args.once, processing_time=args.trigger,
+            max_files_per_trigger=args.max_files_per_trigger,
         )
         query.awaitTermination()
     return 0

@@ -135,9 +135,14 @@ def start_ingest(
     """Start the ingest query writing facts by day and rejected lines.
 
     With ``available_now`` it processes what has landed and stops; otherwise
-    it runs every ``processing_time``. The address ranges are checked once
-    here (overlaps fail the start) and joined to every micro-batch as a
-    static, size-checked table.
+    it runs every ``processing_time``. Each micro-batch takes at most
+    ``max_files_per_trigger`` landed files (``None``: all that are there).
+    A cap bounds what one micro-batch persists, but files are then taken in
+    landing order, so they must land in ship-time order: a line shipped more
+    than ``dedupe_delay`` before lines of an earlier batch is dropped as late.
+    Backfill a large backlog with the batch ingest instead.
+    The address ranges are checked once here (overlaps fail the start) and
+    joined to every micro-batch as a static, size-checked table.
     """
     stats = range_stats if range_stats is not None else measured_range_table(ranges)
     lines = read_shipped_lines(spark, source_path, max_files_per_trigger)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from logstats import jobs
 from logstats.__main__ import main
-from logstats.plans import batch, publish
+from logstats.plans import batch, ingest, publish
 from logstats.sources.parquet import read_fact_table
 from tests.helpers import assert_same_rows, rows_of
 
@@ -41,3 +43,18 @@ def test_one_pass_ingest(spark, sf_small, workdir):
 def test_facts_without_rejects_is_refused(spark, workdir):
     with pytest.raises(SystemExit):
         main(["ingest", "--input", "x", "--ranges", "y", "--facts", f"{workdir}/f"], spark)
+
+
+def test_stream_ingest_once(spark, odd, workdir):
+    landing = f"{workdir}/landing"
+    lines = spark.read.parquet(f"{odd}/access_lines.parquet")
+    # land three files in ship-time order, as collectors do
+    ranked = lines.withColumn("_part", F.ntile(3).over(Window.orderBy("shipped_at")))
+    for part in (1, 2, 3):
+        ranked.where(F.col("_part") == part).drop("_part").coalesce(1).write.mode("append").parquet(landing)
+    assert main(["stream-ingest", "--landing", landing, "--ranges", f"{odd}/ip_ranges.parquet",
+                 "--facts", f"{workdir}/facts", "--rejects", f"{workdir}/rejects",
+                 "--checkpoint", f"{workdir}/ckpt", "--once", "--max-files-per-trigger", "1"], spark) == 0
+    expected = ingest.ingest_raw_access_log(lines.dropDuplicates(["file_name", "line_no"]),
+                                            spark.read.parquet(f"{odd}/ip_ranges.parquet"))
+    assert_same_rows(rows_of(read_fact_table(spark, f"{workdir}/facts")), rows_of(expected))
