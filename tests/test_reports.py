@@ -156,3 +156,22 @@ def test_results_ignore_partitioning_and_session_zone(spark, sf_small):
         for k, v in before.items():
             conf.set(k, v)
     assert all(r == results[0] for r in results[1:])
+
+
+def test_crawler_share_ties_and_zero_traffic(spark):
+    # made-up fact rows: on day 1, eleven addresses with one visit each plus a
+    # busy one (the tie for tenth place goes to the lower address text); on
+    # day 2, traffic is zero
+    rows = [("20240101", "9.9.9.9", 5)] * 3
+    rows += [("20240101", f"10.0.0.{i:02d}", 1) for i in range(11)]
+    rows += [("20240102", "1.1.1.1", 0), ("20240102", "1.1.1.1", 0), ("20240102", "2.2.2.2", 0)]
+    facts = spark.createDataFrame(rows, "day string, ip string, traffic long")
+    got = {r["day"]: r for r in reports.crawler_share(facts).collect()}
+    day1 = got["20240101"]
+    # the busy address and the nine lowest of the eleven single-visit ones
+    assert (day1["visits"], day1["top_visits"]) == (14, 12)
+    assert (day1["traffic"], day1["top_traffic"]) == (26, 24)
+    assert math.isclose(day1["visit_share"], 12 / 14) and math.isclose(day1["traffic_share"], 24 / 26)
+    day2 = got["20240102"]
+    assert (day2["visits"], day2["top_visits"], day2["traffic"]) == (3, 3, 0)
+    assert day2["traffic_share"] is None and day2["visit_share"] == 1.0
