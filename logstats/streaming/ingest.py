@@ -11,8 +11,9 @@ is remembered until the watermark passes its first ship time plus
 arrivals instead of every line ever seen.
 
 **One query, one parse.** A single query deduplicates and parses each line
-once; ``foreachBatch`` keeps the parsed micro-batch (bounded by the trigger)
-for the two writes it feeds: facts partitioned by ``day`` and rejected lines.
+once; ``foreachBatch`` keeps the parsed micro-batch (what landed since the
+previous batch, or at most ``max_files_per_trigger`` files) for the two
+writes it feeds: facts partitioned by ``day`` and rejected lines.
 
 **Exactly once.** Every micro-batch writes below folders named for its batch
 id (``day=<d>/batch=<id>`` for facts, ``batch=<id>`` for rejects) with dynamic
