@@ -20,6 +20,7 @@ The result equals the plain join; only the work is laid out differently.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -32,11 +33,22 @@ DEFAULT_SALT_BUCKETS = 32
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], hot_fraction: float = DEFAULT_HOT_FRACTION) -> list[tuple]:
-    """Key values holding at least ``hot_fraction`` of the rows (at most ``1/hot_fraction``)."""
+    """Key values holding at least ``hot_fraction`` of the rows (at most ``1/hot_fraction``).
+
+    One job: rows are counted per key once, and both the total and the
+    ``ceil(1/hot_fraction)`` largest counts (a per-task top-k) are read from
+    that one aggregation, so no more than that many keys reach the driver.
+    No key outside them can be hot: with the threshold rounded up, at most
+    ``1/hot_fraction`` keys reach it.
+    """
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).first()[0] or 0
-    threshold = max(1, int(total * hot_fraction))
-    return [tuple(r[k] for k in keys) for r in counts.where(F.col("_n") >= threshold).select(*keys).collect()]
+    largest = counts.orderBy(F.desc("_n")).limit(math.ceil(1 / hot_fraction))
+    no_key = [F.lit(None).cast(df.schema[k].dataType).alias(k) for k in keys]
+    total = counts.agg(F.sum("_n").alias("_n")).select(*no_key, "_n", F.lit(True).alias("_total"))
+    rows = largest.withColumn("_total", F.lit(False)).unionByName(total).collect()
+    rows_in_all = next((r["_n"] for r in rows if r["_total"]), None) or 0
+    threshold = max(1, math.ceil(rows_in_all * hot_fraction))
+    return [tuple(r[k] for k in keys) for r in rows if not r["_total"] and r["_n"] >= threshold]
 
 
 def join_with_hot_keys(
