@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from logstats import jobs
@@ -181,3 +183,23 @@ def test_edge_node_lag_late_lines_reconcile(spark, odd):
         F.sum("lines").alias("n")
     )
     assert rows_of(per_node.where("n > 0")) == rows_of(late)
+
+
+@settings(max_examples=8, deadline=None)
+@given(
+    delays=st.lists(st.integers(min_value=-120, max_value=3 * 86400), min_size=1, max_size=40),
+    copies=st.integers(min_value=0, max_value=3),
+)
+def test_edge_node_lag_median_matches_sorting(spark, delays, copies):
+    # made-up lines of one node and file, each shipped `delay` seconds after
+    # its event; the first `copies` lines are shipped again an hour later
+    event = datetime.datetime(2024, 3, 15, 2, 0, 0, tzinfo=datetime.timezone.utc)
+    text = '1.2.3.4 - - [15/Mar/2024:10:00:00 +0800] "GET /v HTTP/1.1" 200 7 "h" "http://www.course.example/video/7" "a"'
+    name = "edge-05/access-20240315.log.0"
+    rows = [(name, i + 1, text, event + datetime.timedelta(seconds=d)) for i, d in enumerate(delays)]
+    rows += [(n, no, line, at + datetime.timedelta(hours=1)) for n, no, line, at in rows[:copies]]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string, shipped_at timestamp")
+    (got,) = quality.edge_node_lag(lines).collect()
+    ordered = sorted(delays)
+    assert got["lines"] == len(delays)
+    assert got["median_delay_sec"] == ordered[(len(ordered) + 1) // 2 - 1]
