@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from logstats import jobs
@@ -175,3 +177,29 @@ def test_crawler_share_ties_and_zero_traffic(spark):
     day2 = got["20240102"]
     assert (day2["visits"], day2["top_visits"], day2["traffic"]) == (3, 3, 0)
     assert day2["traffic_share"] is None and day2["visit_share"] == 1.0
+
+
+@settings(max_examples=8, deadline=None)
+@given(
+    rows=st.lists(
+        st.tuples(st.sampled_from(["20240101", "20240102"]), st.sampled_from([f"10.0.0.{i}" for i in range(15)]),
+                  st.integers(min_value=0, max_value=50)),
+        min_size=1, max_size=80,
+    )
+)
+def test_crawler_share_matches_brute_force(spark, rows):
+    # made-up fact rows over fifteen addresses, with repeats and ties
+    facts = spark.createDataFrame(rows, "day string, ip string, traffic long")
+    got = {r["day"]: (r["visits"], r["top_visits"], r["traffic"], r["top_traffic"])
+           for r in reports.crawler_share(facts).collect()}
+    want = {}
+    for day in {d for d, _, _ in rows}:
+        per_ip = {}
+        for d, ip, t in rows:
+            if d == day:
+                v, s = per_ip.get(ip, (0, 0))
+                per_ip[ip] = (v + 1, s + t)
+        top = sorted(per_ip.items(), key=lambda kv: (-kv[1][0], kv[0]))[:10]
+        want[day] = (sum(v for v, _ in per_ip.values()), sum(v for _, (v, _) in top),
+                     sum(s for _, s in per_ip.values()), sum(s for _, (_, s) in top))
+    assert got == want
