@@ -9,7 +9,9 @@ Each run takes its input and output locations as arguments:
 Rejected lines go to their own Parquet output as ``line, reason``. Each run
 makes two writes (kept rows, then rejects); both re-read the input, which
 costs a second scan but keeps no copy of the parsed input in memory or on
-local disk, so a lost executor only redoes its own tasks.
+local disk, so a lost executor only redoes its own tasks. The format job's
+second pass only counts tokens; the clean and ingest jobs' second pass parses
+again, which their one-pass variants avoid.
 
 The one-pass variants (:func:`run_clean_job_one_pass`,
 :func:`run_ingest_job_one_pass`) scan and parse the input once: one write,
@@ -53,10 +55,11 @@ def run_format_job(
 ) -> None:
     """Write kept raw lines as ``time<TAB>url<TAB>traffic<TAB>ip`` text and
     set short lines aside with reason ``short_line``."""
-    formatted = ingest.format_raw_lines(read_lines(spark, input_path, input_format), zone=zone)
-    kept = formatted.where(F.col("reason").isNull())
+    lines = read_lines(spark, input_path, input_format)
+    kept = ingest.format_raw_lines(lines, zone=zone).where(F.col("reason").isNull())
     write_text_lines(kept, ["time", "url", "traffic", "ip"], output_path)
-    formatted.where(F.col("reason").isNotNull()).select("line", "reason").write.parquet(rejects_path)
+    # the second pass only counts tokens; no time is parsed again
+    ingest.short_raw_lines(lines).write.parquet(rejects_path)
 
 
 def run_clean_job(

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logstats.functions.fields import (
@@ -81,7 +81,7 @@ def format_raw_lines(
     picked = tokens.select(
         *keep,
         "line",
-        (F.size("_tok") >= RAW_MIN_TOKENS).alias("_ok"),
+        _has_raw_fields(F.col("_tok")).alias("_ok"),
         F.concat_ws(" ", field(F.col("_tok"), 3), field(F.col("_tok"), 4)).alias("_raw_time"),
         strip_double_quotes(field(F.col("_tok"), 11)).alias("_url"),
         field(F.col("_tok"), 9).alias("_traffic"),
@@ -108,6 +108,21 @@ def format_raw_lines(
     )
 
 
+def _has_raw_fields(tokens: Column) -> Column:
+    """Whether a split raw line reaches the URL token."""
+    return F.size(tokens) >= RAW_MIN_TOKENS
+
+
+def short_raw_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """The raw lines the format step sets aside, as ``line, reason``.
+
+    The same rows as the rejects of :func:`format_raw_lines`, found by
+    splitting each line and counting its tokens only: no time is parsed.
+    """
+    ok = _has_raw_fields(split_all(F.col(line_col), " "))
+    return lines.where(~ok).select(F.col(line_col).alias("line"), F.lit(SHORT_LINE).alias("reason"))
+
+
 def format_access_log(lines: DataFrame, line_col: str = "line", zone: str = DEFAULT_ZONE) -> DataFrame:
     """Kept raw lines as ``time, url, traffic, ip`` text."""
     return (

@@ -111,6 +111,16 @@ def test_batch_jobs_write_facts_and_rejects(spark, sf_small, workdir):
     batch.run_format_job(spark, f"{sf_small}/access_lines.parquet", f"{workdir}/fmt", f"{workdir}/fmt_rejects")
     again = batch.read_lines(spark, f"{workdir}/fmt", "text")
     assert again.count() == jobs.format_access_log(spark, sf_small).count()
+    formatted = ingest.format_raw_lines(spark.read.parquet(f"{sf_small}/access_lines.parquet"))
+    assert_same_rows(rows_of(spark.read.parquet(f"{workdir}/fmt_rejects")),
+                     rows_of(formatted.where("reason is not null").select("line", "reason")))
+
+
+def test_short_raw_lines_are_the_format_rejects(spark, odd):
+    raw = spark.read.parquet(f"{odd}/access_lines.parquet")
+    formatted = ingest.format_raw_lines(raw)
+    assert_same_rows(rows_of(ingest.short_raw_lines(raw)),
+                     rows_of(formatted.where("reason is not null").select("line", "reason")))
 
 
 def test_one_pass_jobs_match_the_two_pass_jobs(spark, odd, workdir):
