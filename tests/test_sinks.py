@@ -139,6 +139,16 @@ def test_one_pass_jobs_match_the_two_pass_jobs(spark, odd, workdir):
     assert_same_rows(rows_of(batch.read_rejects(spark, f"{workdir}/ingest")), rows_of(expected_rejects))
 
 
+def test_one_pass_fact_files_hold_no_line_text(spark, sf_small, workdir):
+    batch.run_clean_job_one_pass(spark, f"{sf_small}/formatted_lines.parquet", f"{sf_small}/ip_ranges.parquet",
+                                 f"{workdir}/out")
+    kept = spark.read.parquet(batch.kept_path(f"{workdir}/out"))
+    assert kept.count() > 0
+    assert kept.where("line is not null or reason is not null").count() == 0
+    rejected = spark.read.parquet(batch.rejected_path(f"{workdir}/out"))
+    assert rejected.where("url is not null or city is not null or reason is null").count() == 0
+
+
 def test_one_pass_output_scans_the_input_once(spark, sf_small):
     ranges = spark.read.parquet(f"{sf_small}/ip_ranges.parquet")
     classified = ingest.classify_formatted_lines(spark.read.parquet(f"{sf_small}/formatted_lines.parquet"))
