@@ -33,6 +33,14 @@ def access_facts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def access_facts_without_city(spark: SparkSession, root: str) -> DataFrame:
+    """The access fact rows of the formatted log without the city lookup, for
+    the reports that never read the city (no range join, no range check)."""
+    return ingest.facts_without_city(
+        ingest.classify_formatted_lines(read_table(spark, root, "formatted_lines"))
+    )
+
+
 # ---------------------------------------------------------------- ingest
 
 
@@ -204,7 +212,7 @@ def city_top_videos(spark: SparkSession, root: str) -> DataFrame:
 
 def video_visits(spark: SparkSession, root: str) -> DataFrame:
     """Visits per day and video, most visited first."""
-    return reports.video_visits(access_facts(spark, root))
+    return reports.video_visits(access_facts_without_city(spark, root))
 
 
 def city_video_visits(spark: SparkSession, root: str) -> DataFrame:
@@ -214,32 +222,32 @@ def city_video_visits(spark: SparkSession, root: str) -> DataFrame:
 
 def video_traffic(spark: SparkSession, root: str) -> DataFrame:
     """Traffic per day and video, largest first."""
-    return reports.video_traffic(access_facts(spark, root))
+    return reports.video_traffic(access_facts_without_city(spark, root))
 
 
 def total_traffic(spark: SparkSession, root: str, day: str = REPORT_DAY) -> DataFrame:
     """One day's total video traffic."""
-    return reports.total_traffic(access_facts(spark, root), day)
+    return reports.total_traffic(access_facts_without_city(spark, root), day)
 
 
 def video_visits_sql(spark: SparkSession, root: str, day: str = REPORT_DAY) -> DataFrame:
     """One day's visits report as a parameterised SQL statement."""
-    return reports.video_visits_sql(spark, access_facts(spark, root), day)
+    return reports.video_visits_sql(spark, access_facts_without_city(spark, root), day)
 
 
 def top_videos_overall(spark: SparkSession, root: str) -> DataFrame:
     """The twenty most visited videos over the whole period."""
-    return reports.top_videos_overall(access_facts(spark, root))
+    return reports.top_videos_overall(access_facts_without_city(spark, root))
 
 
 def daily_traffic_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per day: visits, video visits, distinct addresses and traffic."""
-    return reports.daily_traffic_summary(access_facts(spark, root))
+    return reports.daily_traffic_summary(access_facts_without_city(spark, root))
 
 
 def content_type_mix(spark: SparkSession, root: str) -> DataFrame:
     """Visits and traffic per day and content type."""
-    return reports.content_type_mix(access_facts(spark, root))
+    return reports.content_type_mix(access_facts_without_city(spark, root))
 
 
 def city_traffic(spark: SparkSession, root: str) -> DataFrame:
@@ -249,7 +257,7 @@ def city_traffic(spark: SparkSession, root: str) -> DataFrame:
 
 def hourly_visits(spark: SparkSession, root: str) -> DataFrame:
     """Video visits per day and local hour."""
-    return reports.hourly_visits(access_facts(spark, root))
+    return reports.hourly_visits(access_facts_without_city(spark, root))
 
 
 def unknown_city_share(spark: SparkSession, root: str) -> DataFrame:
@@ -259,22 +267,22 @@ def unknown_city_share(spark: SparkSession, root: str) -> DataFrame:
 
 def video_unique_visitors(spark: SparkSession, root: str) -> DataFrame:
     """Exact distinct client addresses per day and video."""
-    return reports.video_unique_visitors(access_facts(spark, root))
+    return reports.video_unique_visitors(access_facts_without_city(spark, root))
 
 
 def approx_video_unique_visitors(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct client addresses per day and video."""
-    return reports.approx_video_unique_visitors(access_facts(spark, root))
+    return reports.approx_video_unique_visitors(access_facts_without_city(spark, root))
 
 
 def approx_traffic_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Estimated median and 95th-percentile traffic per video."""
-    return reports.approx_traffic_quantiles(access_facts(spark, root))
+    return reports.approx_traffic_quantiles(access_facts_without_city(spark, root))
 
 
 def first_seen_visitors(spark: SparkSession, root: str) -> DataFrame:
     """Per day, client addresses seen for the first time that day."""
-    return reports.first_seen_visitors(access_facts(spark, root))
+    return reports.first_seen_visitors(access_facts_without_city(spark, root))
 
 
 def video_city_reach(spark: SparkSession, root: str) -> DataFrame:
@@ -284,12 +292,12 @@ def video_city_reach(spark: SparkSession, root: str) -> DataFrame:
 
 def top_visitors_by_traffic(spark: SparkSession, root: str) -> DataFrame:
     """Per day, the ten client addresses with the most traffic."""
-    return reports.top_visitors_by_traffic(access_facts(spark, root))
+    return reports.top_visitors_by_traffic(access_facts_without_city(spark, root))
 
 
 def crawler_share(spark: SparkSession, root: str) -> DataFrame:
     """Per day, the share of requests and traffic from the ten busiest addresses."""
-    return reports.crawler_share(access_facts(spark, root))
+    return reports.crawler_share(access_facts_without_city(spark, root))
 
 
 # ------------------------------------------------------- table programs
@@ -391,7 +399,7 @@ def filter_day_type(spark: SparkSession, root: str, day: str = REPORT_DAY) -> Da
 
 def rank_by_measure(spark: SparkSession, root: str, day: str = REPORT_DAY) -> DataFrame:
     """One day's video traffic ordered by traffic, largest first."""
-    traffic = reports.video_traffic(access_facts(spark, root), ordered=False)
+    traffic = reports.video_traffic(access_facts_without_city(spark, root), ordered=False)
     return reports.rank_by_measure(traffic.where(F.col("day") == day), "traffics", ["cms_id"])
 
 

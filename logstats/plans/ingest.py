@@ -227,6 +227,17 @@ def facts_with_city(
     return with_city.select(*carry, *ACCESS_FACT_COLUMNS)
 
 
+def facts_without_city(classified: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Kept classified rows as fact rows without ``city``.
+
+    For reports that never read the city: the same rows as
+    :func:`facts_with_city`, with no address-range join to run.
+    """
+    return classified.where(F.col("reason").isNull()).select(
+        *carry, *[c for c in ACCESS_FACT_COLUMNS if c != "city"]
+    )
+
+
 def outcomes_with_city(
     classified: DataFrame,
     ranges: DataFrame,
