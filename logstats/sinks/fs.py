@@ -50,3 +50,13 @@ def file_signature(spark: SparkSession, paths: list[str]) -> tuple:
         status = fs.getFileStatus(p)
         out.append((path, int(status.getLen()), int(status.getModificationTime())))
     return tuple(out)
+
+
+def rename_path(spark: SparkSession, source: str, target: str) -> bool:
+    """Give ``source`` the name ``target``; False if that name is taken.
+
+    One step on HDFS and local disks, so readers see all of it or nothing.
+    """
+    fs, p = _fs_and_path(spark, source)
+    to = spark._jvm.org.apache.hadoop.fs.Path(target)
+    return not fs.exists(to) and bool(fs.rename(p, to))
