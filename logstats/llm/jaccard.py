@@ -25,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from logstats.llm.components import connected_components
 from logstats.llm.counting import corpus_counts
@@ -37,6 +38,10 @@ PERCENT = 75
 COUNTERS = 1 << 22
 #: Sets of this size and more are always large.
 LARGEST_SMALL = 128
+#: What writing and sorting a row costs, in comparisons of two members of a list.
+WRITE_COST = 8
+#: Rounds of comparing members of a list with a few others, if many pairs are left, before all of these are compared.
+ROUNDS = 1
 
 
 def needed(size: int, percent: int = PERCENT) -> int:
@@ -64,7 +69,8 @@ def choose_boundary(frequency: np.ndarray, sets_by_size: np.ndarray, percent: in
     list_length = max(0.0, (frequency.astype(float) ** 2).sum() / total - total / len(frequency) - 1)
     sizes = np.arange(LARGEST_SMALL)
     prefix = np.array([s - needed(s, percent) + 1 if s else 0 for s in sizes])
-    in_lists, as_pairs = sets_by_size[:-1] * prefix * (1 + list_length), sets_by_size[:-1] * prefix * (prefix + 1) / 2
+    in_lists = sets_by_size[:-1] * prefix * (WRITE_COST + list_length)
+    as_pairs = sets_by_size[:-1] * prefix * (prefix + 1) / 2 * WRITE_COST
     costs = [as_pairs[: b + 1].sum() + in_lists[needed(b + 1, percent) :].sum() for b in sizes]
     return int(np.argmin(costs))
 
@@ -72,7 +78,8 @@ def choose_boundary(frequency: np.ndarray, sets_by_size: np.ndarray, percent: in
 def _ranked_sets(texts: list[bytes], frequency_class: np.ndarray, width: int) -> list[np.ndarray]:
     """The set of each text in ascending order: frequency class in the upper four bits, hash in the others."""
     text, value = shingles_of(words_of(texts), width)
-    ranked = frequency_class[(value % np.uint64(COUNTERS)).astype(np.int64)] << np.uint64(60) | value >> np.uint64(4)
+    frequency = frequency_class[(value % np.uint64(COUNTERS)).astype(np.int64)].astype(np.uint64)
+    ranked = frequency << np.uint64(60) | value >> np.uint64(4)
     order = np.argsort(text, kind="stable")
     bounds = np.searchsorted(text[order], np.arange(1, len(texts)))
     return [np.unique(s) for s in np.split(ranked[order], bounds)]
@@ -115,54 +122,66 @@ def near_duplicate_components(
     """
     rows = documents.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("copy"), F.col(text).alias("text"))
     context = documents.sparkSession.sparkContext
-    counts = corpus_counts(rows.select("text"), COUNTERS + LARGEST_SMALL + 1, lambda total, batch: _count(total, batch, width))
-    boundary = choose_boundary(counts[:COUNTERS], counts[COUNTERS:], percent)
-    usual = 4 * counts[:COUNTERS].mean() + 4
-    frequency_class = np.clip(np.log2(np.maximum(counts[:COUNTERS], 1) / usual) + 1, 0, 15).astype(np.uint64)
-    classes = context.broadcast(frequency_class.astype(np.uint8))
-
-    def describe(texts: pa.Array) -> list[pa.Array]:
-        sets = _ranked_sets(byte_texts(texts), classes.value.astype(np.uint64, copy=False), width)
-        singles, pairs = zip(*(_signatures(s, boundary, percent) for s in sets), strict=True)
-        return [texts_as_int64(np.array([_set_hash(s) for s in sets], np.uint64)), pa.array([len(s) for s in sets], pa.int32()), _lists(singles), _lists(pairs)]
-
     with Scratch(documents.sparkSession) as scratch:
-        described = scratch.table(derive(rows, "text", "node long, size int, singles array<long>, pairs array<long>", describe, ("text",)))
+        texts = _distinct_texts(rows, scratch)
+        counts = corpus_counts(texts.select("text"), COUNTERS + LARGEST_SMALL + 1, lambda total, batch: _count(total, batch, width))
+        boundary = choose_boundary(counts[:COUNTERS], counts[COUNTERS:], percent)
+        usual = 4 * counts[:COUNTERS].mean() + 4
+        classes = context.broadcast(np.clip(np.log2(np.maximum(counts[:COUNTERS], 1) / usual) + 1, 0, 15).astype(np.uint8))
+
+        def describe(texts: pa.Array) -> list[pa.Array]:
+            sets = _ranked_sets(byte_texts(texts), classes.value, width)
+            singles, pairs = zip(*(_signatures(s, boundary, percent) for s in sets), strict=True)
+            hashes = np.array([_set_hash(s) for s in sets], np.uint64)
+            return [texts_as_int64(hashes), pa.array([len(s) for s in sets], pa.int32()), _lists(singles), _lists(pairs)]
+
+        described = scratch.table(derive(texts, "text", "node long, size int, singles array<long>, pairs array<long>", describe, ("text",)))
         lists = scratch.table(_shared_lists(described))
-        sets = _Sets(rows, described, classes, width, percent, scratch)
-
-        # first each member with the one before it and with one that many lists agree on
-        tries = [F.struct(F.col(f"{m}.node").alias("a"), F.col("node").alias("b"), F.col(f"{m}.size").alias("size")) for m in ("previous", "hub")]
-        first = lists.select("size", F.explode(F.array(*tries)).alias("pair")).where(f"pair.a is not null and pair.size * 100 >= size * {percent}")
-        first = first.select(F.least("pair.a", "pair.b").alias("a"), F.greatest("pair.a", "pair.b").alias("b")).where("a != b").distinct()
-        links = scratch.table(sets.alike(first))
-        groups = connected_components(links, scratch)
-
-        # then all pairs of a list whose components are still apart
-        rest = _pairs_apart(lists, groups, boundary, percent, scratch)
-        links = links.union(sets.alike(rest))
-        groups = connected_components(links, scratch)
-
-        members = described.select("doc_id", "size", "node").join(groups, "node", "left")
+        sets = _Sets(texts, described, classes, width, percent, scratch)
+
+        # each member with the one before it and with one that many lists agree on, both no larger
+        tries = lists.select(F.struct("node", "size", "place").alias("own"), F.explode(F.array("previous", "hub")).alias("other"))
+        links = sets.alike(_ordered(tries.where(_may_link("other", "own", boundary, percent)), "own.node", "other.node"))
+        for seed in range(ROUNDS):
+            groups = connected_components(links, scratch)
+            apart, n_members, n_pairs = _lists_apart(lists, groups, scratch)
+            if n_pairs <= 4 * n_members:
+                break
+            links = scratch.table(links.union(sets.alike(_some_pairs(apart, seed, boundary, percent))))
+        # then every pair of a list whose components are still apart
+        groups = connected_components(links.union(sets.alike(_all_pairs(apart, boundary, percent))), scratch)
+
+        members = rows.select("doc_id", "copy").join(described.select("copy", "size", "node").distinct(), "copy").join(groups, "node", "left")
         members = members.withColumn("component", F.coalesce("component", "node"))
         least = members.where("size > 0").groupBy("component").agg(F.min("doc_id").alias("least"))
         own = F.when(F.col("size") > 0, F.col("least")).otherwise(F.col("doc_id"))
         return scratch.table(members.join(least, "component", "left").select("doc_id", F.col("size").cast("long").alias("n_shingles"), own.alias("component_id")), keep=True)
 
 
+def _distinct_texts(rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """``copy`` and ``text`` of each distinct text; only texts that occur more than once are shuffled."""
+    repeated = scratch.table(rows.groupBy("copy").count().where("count > 1").select("copy"))
+    once = rows.join(counted_broadcast(repeated), "copy", "left_anti").select("copy", "text")
+    firsts = rows.join(counted_broadcast(repeated), "copy", "left_semi").select("copy", "text").dropDuplicates(["copy"])
+    return once.union(scratch.table(firsts))
+
+
+def _ordered(pairs: DataFrame, a: str, b: str) -> DataFrame:
+    """Distinct pairs of different nodes, the smaller one first."""
+    return pairs.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).where("a != b").distinct()
+
+
 def _shared_lists(described: DataFrame) -> DataFrame:
     """Lists with two members or more: each member with the one before it and with the least node so far.
 
     Members stand in order of their size, so neighbours are of similar size. ``place`` is
     the shingle's place in the set, or -1 for a pair of shingles.
     """
-    from pyspark.sql.window import Window
-
-    sets = described.where("size > 0").select("node", "size", "singles", "pairs").dropDuplicates(["node"])
+    sets = described.where("size > 0")
     singles = sets.select("node", "size", F.posexplode("singles").alias("place", "key"))
     pairs = sets.select("node", "size", F.lit(-1).alias("place"), F.explode("pairs").alias("key"))
-    order = Window.partitionBy("key", F.col("place") < 0).orderBy("size", "node")
-    member = F.struct("node", "size")
+    order = Window.partitionBy("key").orderBy("size", "node")
+    member = F.struct("node", "size", "place")
     found = singles.union(pairs).withColumns(
         {
             "previous": F.lag(member).over(order),
@@ -173,29 +192,48 @@ def _shared_lists(described: DataFrame) -> DataFrame:
     return found.where("previous is not null or next is not null").drop("next")
 
 
-def _pairs_apart(lists: DataFrame, groups: DataFrame, boundary: int, percent: int, scratch: Scratch) -> DataFrame:
+def _lists_apart(lists: DataFrame, groups: DataFrame, scratch: Scratch) -> tuple[DataFrame, int, int]:
+    """Lists whose members are in several components, their number of members, and the pairs that may have to be compared."""
+    members = lists.select("key", "node", "size", "place").join(groups, "node", "left")
+    members = members.withColumn("component", F.coalesce("component", "node"))
+    kinds = members.groupBy("key", "component").count().groupBy("key")
+    kinds = kinds.agg(F.count("*").alias("n"), F.sum("count").alias("members"), F.max("count").alias("most"), F.max_by("component", "count").alias("largest"))
+    kinds = scratch.table(kinds.where("n > 1").drop("n"))
+    n_members, n_pairs = kinds.agg(F.sum("members"), F.sum(F.expr("(members - most) * members"))).first()
+    return scratch.table(members.join(kinds.select("key", "largest"), "key")), n_members or 0, n_pairs or 0
+
+
+def _either_way(boundary: int, percent: int) -> Column:
+    """Whether members ``a`` and ``b`` of a list are in different components and may be alike."""
+    a_smaller = F.struct("a.size", "a.node") < F.struct("b.size", "b.node")
+    alike = F.when(a_smaller, _may_link("a", "b", boundary, percent)).otherwise(_may_link("b", "a", boundary, percent))
+    return (F.col("a.component") != F.col("b.component")) & alike
+
+
+def _some_pairs(members: DataFrame, seed: int, boundary: int, percent: int) -> DataFrame:
+    """Each member of a list with the first one and the one before it, in an order that ``seed`` shuffles."""
+    order = Window.partitionBy("key").orderBy(F.xxhash64("node", F.lit(seed)))
+    b = F.struct("node", "size", "place", "component")
+    tries = members.select(b.alias("b"), F.array(F.lag(b).over(order), F.first(b).over(order)).alias("others"))
+    return _ordered(tries.select("b", F.explode("others").alias("a")).where(_either_way(boundary, percent)), "a.node", "b.node")
+
+
+def _all_pairs(members: DataFrame, boundary: int, percent: int) -> DataFrame:
     """Pairs of nodes that share a list, may be alike and are in different components.
 
     In each list the largest component's members are only compared with the others, not among themselves.
     """
-    members = lists.select("key", "node", "size", "place").join(groups, "node", "left")
-    members = members.withColumn("component", F.coalesce("component", "node"))
-    kinds = members.groupBy("key", "component").count().groupBy("key").agg(F.count("*").alias("n"), F.max_by("component", "count").alias("largest"))
-    members = scratch.table(members.join(kinds.where("n > 1"), "key"))
     a, b = members.where("component != largest").alias("a"), members.alias("b")
-    apart = (F.col("a.component") != F.col("b.component")) & ((F.col("b.component") == F.col("b.largest")) | (F.col("a.node") < F.col("b.node")))
-    same_kind = (F.col("a.place") < 0) == (F.col("b.place") < 0)
-    a_smaller = F.struct("a.size", "a.node") < F.struct("b.size", "b.node")
-    alike = F.when(a_smaller, _may_link("a", "b", boundary, percent)).otherwise(_may_link("b", "a", boundary, percent))
-    pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & apart & same_kind & alike)
-    return pairs.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
+    once = (F.col("b.component") == F.col("b.largest")) | (F.col("a.node") < F.col("b.node"))
+    pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & once & _either_way(boundary, percent))
+    return _ordered(pairs, "a.node", "b.node")
 
 
 class _Sets:
     """Compares whole sets, which are built anew from the texts of just the nodes at hand."""
 
-    def __init__(self, rows: DataFrame, described: DataFrame, classes, width: int, percent: int, scratch: Scratch):
-        self._rows, self._classes, self._width, self._percent, self._scratch = rows, classes, width, percent, scratch
+    def __init__(self, texts: DataFrame, described: DataFrame, classes, width: int, percent: int, scratch: Scratch):
+        self._texts, self._classes, self._width, self._percent, self._scratch = texts, classes, width, percent, scratch
         self._copies = described.where("size > 0").groupBy("node").agg(F.min("copy").alias("copy"))
 
     def alike(self, pairs: DataFrame) -> DataFrame:
@@ -203,11 +241,11 @@ class _Sets:
         pairs = self._scratch.table(pairs)
         nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         wanted = self._scratch.table(self._copies.join(nodes, "node"))
-        texts = self._rows.select("copy", "text").join(counted_broadcast(wanted), "copy").dropDuplicates(["node"])
+        texts = self._texts.join(counted_broadcast(wanted), "copy")
         classes, width, percent = self._classes, self._width, self._percent
 
         def build(texts: pa.Array) -> list[pa.Array]:
-            sets = _ranked_sets(byte_texts(texts), classes.value.astype(np.uint64, copy=False), width)
+            sets = _ranked_sets(byte_texts(texts), classes.value, width)
             return [pa.array([s.tobytes() for s in sets], pa.binary())]
 
         sets = self._scratch.table(derive(texts.select("node", "text"), "text", "members binary", build, ("text",)))
@@ -219,7 +257,7 @@ class _Sets:
                 found = [_reaches(x, y, percent) for x, y in zip(batch.column("of_a").to_pylist(), batch.column("of_b").to_pylist(), strict=True)]
                 yield batch.select(["a", "b"]).filter(pa.array(found, pa.bool_()))
 
-        return pairs.join(a, "a").join(b, "b").select("a", "b", "of_a", "of_b").mapInArrow(compare, "a long, b long")
+        return a.join(counted_broadcast(pairs), "a").join(b, "b").select("a", "b", "of_a", "of_b").mapInArrow(compare, "a long, b long")
 
 
 def _reaches(a: bytes, b: bytes, percent: int) -> bool:
