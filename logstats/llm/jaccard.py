@@ -19,9 +19,8 @@ or null, has none and links with nothing. Repeated rows belong to one component.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +39,8 @@ COUNTERS = 1 << 22
 LARGEST_SMALL = 128
 #: What writing and sorting a row costs, in comparisons of two members of a list.
 WRITE_COST = 8
+#: Sets that a task holds at a time when it compares pairs, twice.
+BUCKET_SETS = 4096
 #: Rounds of comparing members of a list with a few others, if many pairs are left, before all of these are compared.
 ROUNDS = 1
 
@@ -249,15 +250,19 @@ class _Sets:
             return [pa.array([s.tobytes() for s in sets], pa.binary())]
 
         sets = self._scratch.table(derive(texts.select("node", "text"), "text", "members binary", build, ("text",)))
-        a = sets.select(F.col("node").alias("a"), F.col("members").alias("of_a"))
-        b = sets.select(F.col("node").alias("b"), F.col("members").alias("of_b"))
-
-        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                found = [_reaches(x, y, percent) for x, y in zip(batch.column("of_a").to_pylist(), batch.column("of_b").to_pylist(), strict=True)]
-                yield batch.select(["a", "b"]).filter(pa.array(found, pa.bool_()))
-
-        return a.join(counted_broadcast(pairs), "a").join(b, "b").select("a", "b", "of_a", "of_b").mapInArrow(compare, "a long, b long")
+        # nodes are dealt into buckets, and the pairs between two buckets form a cell: a set goes to
+        # each cell that needs it once, not to each pair
+        buckets = max(1, -(-(wanted.count()) // BUCKET_SETS))
+        bucket = {x: F.pmod(F.xxhash64(x), F.lit(buckets)).cast("int") for x in ("a", "b")}
+        pairs = pairs.withColumn("cell", bucket["a"] * buckets + bucket["b"])
+        places = pairs.select(F.col("cell").alias("place"), F.explode(F.array("a", "b")).alias("node")).distinct()
+
+        def compare(pairs: pd.DataFrame, sets: pd.DataFrame) -> pd.DataFrame:
+            members = dict(zip(sets["node"], sets["members"], strict=True))
+            alike = [_reaches(members[a], members[b], percent) for a, b in zip(pairs["a"], pairs["b"], strict=True)]
+            return pairs.loc[np.array(alike, bool), ["a", "b"]]
+
+        return pairs.groupBy("cell").cogroup(places.join(sets, "node").groupBy("place")).applyInPandas(compare, "a long, b long")
 
 
 def _reaches(a: bytes, b: bytes, percent: int) -> bool:
