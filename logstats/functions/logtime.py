@@ -1,4 +1,4 @@
-"""Column builders for the bracketed access-log time, e.g. ``[10/Nov/2016:00:01:02 +0800]``.
+"""Column builders for the bracketed access-log time, e.g. ``[07/Feb/2023:14:05:09 +0800]``.
 
 Results never depend on the session time zone: the text carries its own UTC
 offset, the instant is taken as epoch seconds, and local wall-clock text is
@@ -32,7 +32,8 @@ def log_time_instant(raw: Column | str) -> Column:
     Impossible dates such as 31 April count as unparsable.
     """
     inner = F.regexp_extract(_col(raw), _BRACKETED, 1)
-    return F.try_to_timestamp(inner, F.lit(LOG_TIME_PATTERN))
+    # the pattern alone would also take a day of three digits
+    return F.try_to_timestamp(F.when(inner.rlike(r"^[0-9]{1,2}/"), inner), F.lit(LOG_TIME_PATTERN))
 
 
 def log_time_to_epoch_millis(raw: Column | str) -> Column:

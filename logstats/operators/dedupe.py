@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 def dedupe_by_key(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per distinct ``key``; the rows sharing a key must be copies.
 
-    Spark plans this as a hash aggregate that keeps the first row per key in
-    each task before the shuffle, so a file redelivered many times is reduced
-    to one row per task before anything moves. No value is trimmed or folded.
+    Rows are shuffled by the key first: copies are rare, and sorting the text
+    columns to look for them before the shuffle costs more than it saves. No
+    value is trimmed or folded.
     """
-    return df.dropDuplicates(list(key))
+    return df.repartition(*key).dropDuplicates(list(key))

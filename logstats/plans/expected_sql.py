@@ -463,7 +463,7 @@ STATUS_MIX_SQL = f"""WITH {_RAW_TOKENS_CTE},
 SELECT day, status_class, lines, CAST(lines AS DOUBLE) / sum(lines) OVER (PARTITION BY day) AS share FROM c"""
 
 FIRST_SEEN_VISITORS_SQL = ACCESS_FACTS_CTE_SQL + """,
-  f AS (SELECT ip, min(day) AS day FROM facts GROUP BY ip)
+  f AS (SELECT ip, min(day) AS day FROM facts WHERE day <> '19700101' GROUP BY ip)
 SELECT day, count(*) AS new_visitors FROM f GROUP BY day"""
 
 VIDEO_CITY_REACH_SQL = ACCESS_FACTS_CTE_SQL + f"""

@@ -252,14 +252,19 @@ def rank_by_measure(report: DataFrame, measure: str, keys: list[str], limit: int
     return ordered.limit(limit) if limit is not None else ordered
 
 
+#: The day of rows whose log time did not parse.
+UNPARSED_DAY = "19700101"
+
+
 def first_seen_visitors(facts: DataFrame) -> DataFrame:
     """Per day, client addresses whose first visit (over all days) is that day.
 
     ``day, new_visitors``. Each address is reduced to its first day in one
     aggregation (partial per task, so a crawler's millions of rows become one
-    row per task), then the first days are counted.
+    row per task), then the first days are counted. Rows whose time did not
+    parse, which stand under the epoch day, do not count as visits.
     """
-    first = facts.groupBy("ip").agg(F.min("day").alias("day"))
+    first = facts.where(F.col("day") != UNPARSED_DAY).groupBy("ip").agg(F.min("day").alias("day"))
     return first.groupBy("day").agg(F.count(F.lit(1)).alias("new_visitors"))
 
 

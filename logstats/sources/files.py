@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logstats.operators.barrier import compute_once
+
 _CORRUPT = "_corrupt_record"
 
 
@@ -20,16 +22,15 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(F.regexp_replace("value", "\r\\z", "").alias("value"))
 
 
-def read_json_union(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
+def read_json_union(spark: SparkSession, path: str) -> DataFrame:
     """JSON Lines whose schema is the union of the fields of all records.
 
     Spark's JSON reader infers the schema (a field seen with several types
     widens, e.g. to string); the lines are then parsed with that schema and
     lines that hold no JSON object (empty, truncated, plain text, arrays) give
-    no row. Inference reads ``sampling_ratio`` of the input; lower it for very
-    large inputs whose fields appear often.
+    no row. Inference reads the whole input, so that no rare field is missed.
     """
-    inferred = spark.read.option("samplingRatio", sampling_ratio).json(path).schema
+    inferred = spark.read.json(path).schema
     schema = T.StructType([f for f in inferred.fields if f.name != _CORRUPT])
     return parse_json_objects(spark.read.text(path), "value", schema)
 
@@ -50,16 +51,17 @@ def parse_json_objects(df: DataFrame, line_col: str, schema: T.StructType) -> Da
             for f in schema.fields
         ]
     )
-    parsed = F.from_json(F.col(line_col), read_schema)
+    objects = df.where(F.json_object_keys(line_col).isNotNull())
+    records = compute_once(objects.select(F.from_json(line_col, read_schema).alias("record")))
 
     def typed(f: T.StructField):
-        value = parsed[f.name]
+        value = F.col("record")[f.name]
         if isinstance(f.dataType, integral):
             is_integer = F.schema_of_variant(value) == F.lit("BIGINT")
             value = F.when(is_integer, F.try_variant_get(value, "$", f.dataType.simpleString()))
         return value.alias(f.name)
 
-    return df.where(F.json_object_keys(line_col).isNotNull()).select(*[typed(f) for f in schema.fields])
+    return records.select(*[typed(f) for f in schema.fields])
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:

@@ -1,26 +1,14 @@
 """Reports kept up to date while shipped lines stream in.
 
-Counting runs as a Structured Streaming aggregation in update mode. Each
-count is keyed by the report's keys (which hold the line's own event day or
-hour) plus a one-day window of the line's *arrival* time. The watermark on
-arrival time, which the dedupe step already keeps, lets Spark drop a window's
-state soon after that day of arrivals ends, so state holds about a day of
-keys, not the whole history. Because the window follows arrival and not the
-event, no line is dropped for being late: a line shipped days after its event
-(or one whose time did not parse and falls on the epoch day) is still counted
-under its own day.
-
-Every micro-batch emits the new absolute counts of the keys it touched.
-``foreachBatch`` merges them into a counts table partitioned by day: the
-touched days are read, the touched keys replaced, and those days rewritten
-with dynamic partition overwrite. Writing absolute values makes the merge
-idempotent, so a micro-batch replayed after a failure leaves the same table.
-The day's city ranking is recomputed from the merged counts in the same step.
+Each micro-batch counts the lines that no earlier batch has taken (see
+:func:`logstats.streaming.ingest.take_new_lines`) and writes the counts to a folder of
+its own below each day. A replayed batch replaces its own folders, and no batch
+rewrites what another one wrote. Readers add the counts up, so a line counts
+under its own event day or hour whenever it arrives.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,98 +20,59 @@ from logstats.functions.logtime import DEFAULT_ZONE
 from logstats.functions.urls import DEFAULT_SITE_PREFIX
 from logstats.operators.iprange import RangeTableStats, measured_range_table
 from logstats.operators.topk import top_n_per_group
-from logstats.plans.ingest import facts_with_city
+from logstats.plans.ingest import classify_raw_lines, facts_with_city, facts_without_city
 from logstats.plans.publish import CITY_TOP_N
-from logstats.sinks.files import replace_partitions
-from logstats.sinks.fs import path_exists, remove_tree
-from logstats.streaming.ingest import (
-    DEFAULT_DEDUPE_DELAY,
-    classified_stream,
-    read_shipped_lines,
-)
-
-_BUCKET = "_bucket"
-
-
-def _counts_schema(keys: Sequence[tuple[str, T.DataType]]) -> T.StructType:
-    return T.StructType(
-        [T.StructField(k, t) for k, t in keys]
-        + [T.StructField(_BUCKET, T.TimestampType()), T.StructField("count", T.LongType())]
+from logstats.sinks.fs import path_exists
+from logstats.streaming.ingest import BATCH, KEY_COLUMNS, read_shipped_lines, stream_name, take_new_lines, write_keys
+
+Keys = Sequence[tuple[str, T.DataType]]
+CITY_VIDEO_KEYS: Keys = (("day", T.StringType()), ("city", T.StringType()), ("cms_id", T.LongType()))
+HOUR_KEYS: Keys = (("day", T.StringType()), ("hour_start", T.StringType()))
+
+
+def write_counts(facts: DataFrame, batch: str, counts_path: str, keys: Keys) -> None:
+    """Count the facts of one micro-batch by ``keys`` into the batch's own folders."""
+    counts = facts.groupBy(*(k for k, _ in keys)).agg(F.count(F.lit(1)).alias("count")).withColumn(BATCH, F.lit(batch))
+    (
+        counts.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("day", BATCH)
+        .parquet(counts_path)
     )
 
 
-def read_counts(spark: SparkSession, counts_path: str, keys: Sequence[tuple[str, T.DataType]]) -> DataFrame:
-    """The counts table summed over arrival buckets: keys and ``count``."""
-    schema = _counts_schema(keys)
-    names = [k for k, _ in keys]
-    if not path_exists(spark, counts_path):
-        return spark.createDataFrame([], schema).groupBy(*names).agg(F.sum("count").alias("count"))
-    return (
-        spark.read.schema(schema).parquet(counts_path)
-        .groupBy(*names)
-        .agg(F.sum("count").alias("count"))
-    )
-
-
-def merge_counts(
-    spark: SparkSession,
-    updates: DataFrame,
-    counts_path: str,
-    keys: Sequence[tuple[str, T.DataType]],
-    partition_col: str = "day",
-) -> tuple[DataFrame, list[str]]:
-    """Replace the updated keys' counts in the counts table; returns the merged
-    rows of the touched partitions and the touched partition values.
-
-    The touched values are few (a micro-batch spans a few days), so they are
-    brought to the driver to prune the read to those folders. The merge reads
-    the folders it rewrites, so it is first written to a staging folder under
-    ``<counts_path>/_merge/`` (hidden from readers), swapped in from there, and
-    the staging folder is removed. The returned rows are read from the table.
-    """
-    names = [k for k, _ in keys]
-    key_cols = [*names, _BUCKET]
-    schema = _counts_schema(keys)
-    touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
-    if not touched:
-        return spark.createDataFrame([], schema), touched
-    if path_exists(spark, counts_path):
-        existing = (
-            spark.read.schema(schema).parquet(counts_path)
-            .where(F.col(partition_col).isin(touched))
-        )
-        kept = existing.join(updates.select(*key_cols), key_cols, "left_anti")
-        merged = kept.unionByName(updates.select(*schema.fieldNames()))
-    else:
-        merged = updates.select(*schema.fieldNames())
-    staging = f"{counts_path.rstrip('/')}/_merge/{uuid.uuid4().hex}"
-    merged.write.partitionBy(partition_col).parquet(staging)
-    replace_partitions(spark.read.schema(schema).parquet(staging), counts_path, partition_col=partition_col)
-    remove_tree(spark, staging)
-    current = spark.read.schema(schema).parquet(counts_path).where(F.col(partition_col).isin(touched))
-    return current, touched
+def read_counts(spark: SparkSession, counts_path: str, keys: Keys) -> DataFrame:
+    """The counts of all micro-batches added up: keys and ``count``."""
+    schema = T.StructType([*(T.StructField(k, t) for k, t in keys), T.StructField("count", T.LongType())])
+    found = path_exists(spark, counts_path)
+    counts = spark.read.schema(schema).parquet(counts_path) if found else spark.createDataFrame([], schema)
+    return counts.groupBy(*(k for k, _ in keys)).agg(F.sum("count").alias("count"))
 
 
 def _start_counting(
     spark: SparkSession,
-    facts: DataFrame,
-    keys: Sequence[tuple[str, T.DataType]],
-    on_batch: Callable[[DataFrame, int], None],
+    source_path: str,
+    video_facts: Callable[[DataFrame], DataFrame],
+    keys: Keys,
+    counts_path: str,
     checkpoint_path: str,
     available_now: bool,
     processing_time: str | None,
+    max_files_per_trigger: int | None,
+    zone: str,
+    site_prefix: str,
 ) -> StreamingQuery:
-    names = [k for k, _ in keys]
-    counted = (
-        facts.groupBy(*names, F.window("shipped_at", "1 day").alias("_w"))
-        .agg(F.count(F.lit(1)).alias("count"))
-        .select(*names, F.col("_w.start").alias(_BUCKET), "count")
-    )
-    writer = (
-        counted.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(on_batch)
-    )
+    name, keys_path = stream_name(spark, checkpoint_path), f"{counts_path.rstrip('/')}_keys"
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        tag = f"{name}-{batch_id}"
+        fresh = take_new_lines(batch, tag, keys_path)
+        classified = classify_raw_lines(fresh, zone=zone, site_prefix=site_prefix)
+        write_counts(video_facts(classified).where(F.col("cms_type") == "video"), tag, counts_path, keys)
+        write_keys(take_new_lines(batch.select(*KEY_COLUMNS), tag, keys_path), tag, keys_path)
+
+    lines = read_shipped_lines(spark, source_path, max_files_per_trigger)
+    writer = lines.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(on_batch)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time is not None:
@@ -131,94 +80,36 @@ def _start_counting(
     return writer.start()
 
 
-def _video_facts(
-    spark: SparkSession,
-    source_path: str,
-    ranges: DataFrame,
-    zone: str,
-    site_prefix: str,
-    dedupe_delay: str,
-    max_files_per_trigger: int | None,
-    range_stats: RangeTableStats | None,
-) -> DataFrame:
-    stats = range_stats if range_stats is not None else measured_range_table(ranges)
-    lines = read_shipped_lines(spark, source_path, max_files_per_trigger)
-    classified = classified_stream(lines, zone, site_prefix, carry=("shipped_at",), dedupe_delay=dedupe_delay)
-    facts = facts_with_city(classified, ranges, carry=("shipped_at",), range_stats=stats)
-    return facts.where(F.col("cms_type") == "video")
-
-
-CITY_VIDEO_KEYS = (("day", T.StringType()), ("city", T.StringType()), ("cms_id", T.LongType()))
-
-
 def start_city_top_videos(
     spark: SparkSession,
     source_path: str,
     ranges: DataFrame,
     counts_path: str,
-    ranking_path: str,
     checkpoint_path: str,
     *,
-    n: int = CITY_TOP_N,
     available_now: bool = True,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
     zone: str = DEFAULT_ZONE,
     site_prefix: str = DEFAULT_SITE_PREFIX,
-    dedupe_delay: str = DEFAULT_DEDUPE_DELAY,
     range_stats: RangeTableStats | None = None,
 ) -> StreamingQuery:
-    """Keep per-day city video counts and each day's city top-``n`` ranking current.
-
-    ``ranking_path`` holds ``day, city, cms_id, times, times_rank`` partitioned
-    by day; only the days a micro-batch touched are rewritten.
-    """
-    facts = _video_facts(spark, source_path, ranges, zone, site_prefix, dedupe_delay,
-                         max_files_per_trigger, range_stats)
-
-    def on_batch(updates: DataFrame, batch_id: int) -> None:
-        updates = updates.persist()
-        try:
-            merged, touched = merge_counts(spark, updates, counts_path, CITY_VIDEO_KEYS)
-        finally:
-            updates.unpersist()
-        if not touched:
-            return
-        per_video = merged.groupBy("day", "city", "cms_id").agg(F.sum("count").alias("times"))
-        ranked = top_n_per_group(
-            per_video, ["day", "city"], [F.desc("times"), F.asc("cms_id")], n, rank_col="times_rank"
-        ).select("city", "cms_id", "times", F.col("times_rank").cast("int").alias("times_rank"), "day")
-        replace_partitions(ranked, ranking_path)
-
-    return _start_counting(spark, facts, CITY_VIDEO_KEYS, on_batch, checkpoint_path,
-                           available_now, processing_time)
-
-
-RANKING_SCHEMA = T.StructType(
-    [
-        T.StructField("day", T.StringType()),
-        T.StructField("city", T.StringType()),
-        T.StructField("cms_id", T.LongType()),
-        T.StructField("times", T.LongType()),
-        T.StructField("times_rank", T.IntegerType()),
-    ]
-)
-
-
-def read_city_ranking(spark: SparkSession, ranking_path: str) -> DataFrame:
-    """The current city ranking: ``day, city, cms_id, times, times_rank``."""
-    if not path_exists(spark, ranking_path):
-        return spark.createDataFrame([], RANKING_SCHEMA)
-    return spark.read.schema(RANKING_SCHEMA).parquet(ranking_path).select(*RANKING_SCHEMA.fieldNames())
+    """Keep the video visits of each day and city current in ``counts_path``."""
+    stats = range_stats if range_stats is not None else measured_range_table(ranges)
+    return _start_counting(spark, source_path, lambda x: facts_with_city(x, ranges, range_stats=stats), CITY_VIDEO_KEYS, counts_path,
+                           checkpoint_path, available_now, processing_time, max_files_per_trigger, zone, site_prefix)
 
 
-HOUR_KEYS = (("day", T.StringType()), ("hour_start", T.StringType()))
+def read_city_ranking(spark: SparkSession, counts_path: str, n: int = CITY_TOP_N) -> DataFrame:
+    """The current top ``n`` videos: ``day, city, cms_id, times, times_rank``."""
+    times = read_counts(spark, counts_path, CITY_VIDEO_KEYS).withColumnRenamed("count", "times")
+    ranked = top_n_per_group(times, ["day", "city"], [F.desc("times"), F.asc("cms_id")], n, rank_col="times_rank")
+    return ranked.select("day", "city", "cms_id", "times", F.col("times_rank").cast("int").alias("times_rank"))
 
 
 def start_hourly_visits(
     spark: SparkSession,
     source_path: str,
-    ranges: DataFrame,
     counts_path: str,
     checkpoint_path: str,
     *,
@@ -227,29 +118,16 @@ def start_hourly_visits(
     max_files_per_trigger: int | None = None,
     zone: str = DEFAULT_ZONE,
     site_prefix: str = DEFAULT_SITE_PREFIX,
-    dedupe_delay: str = DEFAULT_DEDUPE_DELAY,
-    range_stats: RangeTableStats | None = None,
 ) -> StreamingQuery:
     """Keep video visits per local event hour current in ``counts_path``."""
-    facts = _video_facts(spark, source_path, ranges, zone, site_prefix, dedupe_delay,
-                         max_files_per_trigger, range_stats)
-    hourly = facts.withColumn(
-        "hour_start", F.concat(F.substring("time", 1, 13), F.lit(":00:00"))
-    )
 
-    def on_batch(updates: DataFrame, batch_id: int) -> None:
-        updates = updates.persist()
-        try:
-            merge_counts(spark, updates, counts_path, HOUR_KEYS)
-        finally:
-            updates.unpersist()
+    def hourly(classified: DataFrame) -> DataFrame:
+        return facts_without_city(classified).withColumn("hour_start", F.concat(F.substring("time", 1, 13), F.lit(":00:00")))
 
-    return _start_counting(spark, hourly, HOUR_KEYS, on_batch, checkpoint_path,
-                           available_now, processing_time)
+    return _start_counting(spark, source_path, hourly, HOUR_KEYS, counts_path, checkpoint_path, available_now,
+                           processing_time, max_files_per_trigger, zone, site_prefix)
 
 
 def read_hourly_visits(spark: SparkSession, counts_path: str) -> DataFrame:
     """Current video visits per hour: ``hour_start, visits``."""
-    return read_counts(spark, counts_path, HOUR_KEYS).select(
-        "hour_start", F.col("count").alias("visits")
-    )
+    return read_counts(spark, counts_path, HOUR_KEYS).select("hour_start", F.col("count").alias("visits"))

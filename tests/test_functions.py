@@ -27,12 +27,13 @@ def _one_col(spark, values, expr, dtype="string"):
 
 
 TIME_CASES = [
-    ("[10/Nov/2016:00:01:02 +0800]", "2016-11-10 00:01:02"),
+    ("[07/Feb/2023:14:05:09 +0800]", "2023-02-07 14:05:09"),
     ("[10/Nov/2016:20:00:00 +0000]", "2016-11-11 04:00:00"),
     ("[10/Mar/2024:20:00:00 +0000]", "2024-03-11 04:00:00"),
     ("[1/Nov/2016:00:01:02 +0800]", "2016-11-01 00:01:02"),
-    ("10/Nov/2016:00:01:02 +0800]", "2016-11-10 00:01:02"),
-    ("[10/Nov/2016:00:01:02 +0800", "1970-01-01 08:00:00"),
+    ("07/Feb/2023:14:05:09 +0800]", "2023-02-07 14:05:09"),
+    ("[07/Feb/2023:14:05:09 +0800", "1970-01-01 08:00:00"),
+    ("[015/Mar/2024:10:00:00 +0800]", "1970-01-01 08:00:00"),
     ("[bad +0800]", "1970-01-01 08:00:00"),
     ("[31/Apr/2024:10:00:00 +0800]", "1970-01-01 08:00:00"),
     ("[31/Nov/2016:00:01:02 +0800]", "1970-01-01 08:00:00"),

@@ -81,13 +81,13 @@ def test_total_traffic_is_null_without_rows(spark, sf_small):
 # The golden ranking: made-up visit counts whose expected top three per city
 # are fixed below, with a fourth video per city, article rows and another day.
 GOLDEN = {
-    ("北京市", 14540): 22270, ("北京市", 4600): 11271, ("北京市", 14390): 11175, ("北京市", 14322): 5000,
-    ("广东省", 14540): 22115, ("广东省", 14623): 11226, ("广东省", 14704): 11216, ("广东省", 14390): 100,
+    ("Aberfels", 901): 640, ("Aberfels", 77): 512, ("Aberfels", 305): 511, ("Aberfels", 12): 90,
+    ("Südhafen", 305): 700, ("Südhafen", 901): 44, ("Südhafen", 8): 43, ("Südhafen", 77): 2,
 }
 GOLDEN_TOP = [
-    ("20170511", "北京市", 14540, 22270, 1), ("20170511", "北京市", 4600, 11271, 2),
-    ("20170511", "北京市", 14390, 11175, 3), ("20170511", "广东省", 14540, 22115, 1),
-    ("20170511", "广东省", 14623, 11226, 2), ("20170511", "广东省", 14704, 11216, 3),
+    ("20240207", "Aberfels", 901, 640, 1), ("20240207", "Aberfels", 77, 512, 2),
+    ("20240207", "Aberfels", 305, 511, 3), ("20240207", "Südhafen", 305, 700, 1),
+    ("20240207", "Südhafen", 901, 44, 2), ("20240207", "Südhafen", 8, 43, 3),
 ]
 
 
@@ -98,15 +98,15 @@ def test_golden_city_ranking(spark):
     facts = base.select(
         F.lit("http://www.course.example/video/1").alias("url"), F.lit("video").alias("cms_type"),
         "cms_id", F.lit(1).cast("long").alias("traffic"), F.lit("1.1.1.1").alias("ip"), "city",
-        F.lit("2017-05-11 10:00:00").alias("time"), F.lit("20170511").alias("day"),
+        F.lit("2017-05-11 10:00:00").alias("time"), F.lit("20240207").alias("day"),
         F.explode(F.sequence(F.lit(1), F.col("n"))).alias("_k"),
     ).drop("_k")
     extra = spark.createDataFrame(
-        [("u", "article", 14540, 1, "ip", "北京市", "t", "20170511")] * 30000
-        + [("u", "video", 99, 1, "ip", "北京市", "t", "20170512")] * 3,
+        [("u", "article", 14540, 1, "ip", "Aberfels", "t", "20240207")] * 30000
+        + [("u", "video", 99, 1, "ip", "Aberfels", "t", "20170512")] * 3,
         facts.schema,
     )
-    got = reports.city_top_videos(facts.unionByName(extra)).where(F.col("day") == "20170511")
+    got = reports.city_top_videos(facts.unionByName(extra)).where(F.col("day") == "20240207")
     assert sorted(tuple(r) for r in got.collect()) == sorted(GOLDEN_TOP)
 
 
@@ -203,3 +203,10 @@ def test_crawler_share_matches_brute_force(spark, rows):
         want[day] = (sum(v for v, _ in per_ip.values()), sum(v for _, (v, _) in top),
                      sum(s for _, s in per_ip.values()), sum(s for _, (_, s) in top))
     assert got == want
+
+
+def test_first_visits_ignore_unparsed_times(spark):
+    # made-up rows: the first address also has a row whose time did not parse
+    rows = [("a", "19700101"), ("a", "20240302"), ("a", "20240305"), ("b", "20240302"), ("c", "20240305"), ("d", "19700101")]
+    found = reports.first_seen_visitors(spark.createDataFrame(rows, "ip string, day string"))
+    assert {tuple(r) for r in found.collect()} == {("20240302", 2), ("20240305", 1)}

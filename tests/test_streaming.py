@@ -76,14 +76,14 @@ def test_stream_city_ranking_and_hourly(spark, odd, chunks, workdir):
     _land(chunks[:3], landing)
     for rnd in range(2):
         _await(stream_reports.start_city_top_videos(
-            spark, landing, ranges, f"{workdir}/counts", f"{workdir}/ranking", f"{workdir}/ckpt",
+            spark, landing, ranges, f"{workdir}/counts", f"{workdir}/ckpt",
             max_files_per_trigger=1))
         _await(stream_reports.start_hourly_visits(
-            spark, landing, ranges, f"{workdir}/hourly", f"{workdir}/ckpt_h", max_files_per_trigger=2))
+            spark, landing, f"{workdir}/hourly", f"{workdir}/ckpt_h", max_files_per_trigger=2))
         if rnd == 0:
             _land(chunks[3:], landing)
     facts = _expected_facts(spark, odd)
-    assert_same_rows(rows_of(stream_reports.read_city_ranking(spark, f"{workdir}/ranking")),
+    assert_same_rows(rows_of(stream_reports.read_city_ranking(spark, f"{workdir}/counts")),
                      rows_of(reports.city_top_videos(facts)))
     hourly = (reports.video_rows(facts)
               .groupBy(F.concat(F.substring("time", 1, 13), F.lit(":00:00")).alias("hour_start"))
@@ -92,19 +92,21 @@ def test_stream_city_ranking_and_hourly(spark, odd, chunks, workdir):
 
 
 def test_replayed_batch_leaves_counts_unchanged(spark, workdir):
-    keys = stream_reports.CITY_VIDEO_KEYS
-    schema = "day string, city string, cms_id long, _bucket timestamp, count long"
-    b1 = datetime.datetime(2024, 3, 15)
-    b2 = datetime.datetime(2024, 3, 16)
-    first = spark.createDataFrame([("20240315", "A", 1, b1, 3), ("20240316", "A", 1, b1, 1)], schema)
-    later = spark.createDataFrame([("20240315", "A", 1, b1, 5), ("20240315", "A", 1, b2, 2)], schema)
-    path = f"{workdir}/counts"
-    stream_reports.merge_counts(spark, first, path, keys)
-    stream_reports.merge_counts(spark, later, path, keys)
-    once = rows_of(stream_reports.read_counts(spark, path, keys))
-    stream_reports.merge_counts(spark, later, path, keys)
-    assert rows_of(stream_reports.read_counts(spark, path, keys)) == once
-    assert once == {("20240315", "A", 1, 7): 1, ("20240316", "A", 1, 1): 1}
+    facts = spark.createDataFrame([("20240315", "A", 1)] * 3 + [("20240316", "A", 1)], "day string, city string, cms_id long")
+    keys, path = stream_reports.CITY_VIDEO_KEYS, f"{workdir}/counts"
+    for batch in ("s-0", "s-1", "s-1"):
+        stream_reports.write_counts(facts, batch, path, keys)
+    assert rows_of(stream_reports.read_counts(spark, path, keys)) == {("20240315", "A", 1, 6): 1, ("20240316", "A", 1, 2): 1}
+
+
+def test_lines_landing_out_of_order_from_two_streams_are_all_kept(spark, odd, chunks, workdir):
+    ranges = spark.read.parquet(f"{odd}/ip_ranges.parquet")
+    for landing, landed in (("a", [chunks[3], chunks[0]]), ("b", [chunks[2], chunks[1], chunks[3]])):
+        for chunk in landed:
+            _land([chunk], f"{workdir}/{landing}")
+            _await(stream_ingest.start_ingest(
+                spark, f"{workdir}/{landing}", ranges, f"{workdir}/facts", f"{workdir}/rejects", f"{workdir}/ckpt_{landing}"))
+    assert_same_rows(rows_of(read_fact_table(spark, f"{workdir}/facts")), rows_of(_expected_facts(spark, odd)))
 
 
 def test_replayed_ingest_batch_is_written_once(spark, odd, workdir):
