@@ -121,10 +121,12 @@ def draw_mixture(documents: DataFrame, mixture: Mixture | None = None, doc_id: s
 
     with Scratch(documents.sparkSession) as scratch:
         measured = scratch.table(derive(documents.select("source", "lang", F.col(text).alias("text")), "text", "n_tokens long, word_use array<double>", measure, ("text",)))
-        vectors = measured.where("n_tokens > 0").select(array_to_vector("word_use").alias("features"))
+        worded = measured.where("n_tokens > 0")
+        different = worded.agg(F.count_distinct(F.xxhash64("word_use"))).first()[0]
         centres = np.zeros((1, FEATURES))
-        if not vectors.isEmpty():
-            centres = np.array(KMeans(k=N_TOPICS, seed=7, maxIter=10).fit(vectors).clusterCenters())
+        if different > 1:  # k-means takes no more clusters than there are different points
+            clusters = KMeans(k=min(N_TOPICS, different), seed=7, maxIter=10)
+            centres = np.array(clusters.fit(worded.select(array_to_vector("word_use").alias("features"))).clusterCenters())
 
         def nearest(use: np.ndarray) -> np.ndarray:
             return ((centres**2).sum(axis=1) - 2 * use @ centres.T).argmin(axis=1).astype(np.int32)
