@@ -90,6 +90,12 @@ def _set_hash(s: np.ndarray) -> np.ndarray:
     return mix(s).sum(dtype=np.uint64) + np.uint64(len(s))
 
 
+def _outline(s: np.ndarray) -> np.ndarray:
+    """1024 bits: whether an odd number of members hashes to each. Two outlines differ in no more bits than their sets in members."""
+    odd = np.bincount((mix(s) & np.uint64(1023)).astype(np.int64), minlength=1024) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
+
+
 def _signatures(s: np.ndarray, boundary: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Single shingles for the inverted lists, and hashed pairs, by which a set is looked up."""
     prefix = len(s) - needed(len(s), percent) + 1 if len(s) else 0
@@ -134,9 +140,9 @@ def near_duplicate_components(
             sets = _ranked_sets(byte_texts(texts), classes.value, width)
             singles, pairs = zip(*(_signatures(s, boundary, percent) for s in sets), strict=True)
             hashes = np.array([_set_hash(s) for s in sets], np.uint64)
-            return [texts_as_int64(hashes), pa.array([len(s) for s in sets], pa.int32()), _lists(singles), _lists(pairs)]
+            return [texts_as_int64(hashes), pa.array([len(s) for s in sets], pa.int32()), _lists(singles), _lists(pairs), _lists([_outline(s) for s in sets])]
 
-        described = scratch.table(derive(texts, "text", "node long, size int, singles array<long>, pairs array<long>", describe, ("text",)))
+        described = scratch.table(derive(texts, "text", "node long, size int, singles array<long>, pairs array<long>, outline array<long>", describe, ("text",)))
         lists = scratch.table(_shared_lists(described))
         sets = _Sets(texts, described, classes, width, percent, scratch)
 
@@ -236,10 +242,11 @@ class _Sets:
     def __init__(self, texts: DataFrame, described: DataFrame, classes, width: int, percent: int, scratch: Scratch):
         self._texts, self._classes, self._width, self._percent, self._scratch = texts, classes, width, percent, scratch
         self._copies = described.where("size > 0").groupBy("node").agg(F.min("copy").alias("copy"))
+        self._outlines = described.where("size > 0").select("node", "size", "outline").dropDuplicates(["node"])
 
     def alike(self, pairs: DataFrame) -> DataFrame:
         """The pairs (``a``, ``b``) whose sets reach the threshold."""
-        pairs = self._scratch.table(pairs)
+        pairs = self._scratch.table(self._not_ruled_out(pairs))
         nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         wanted = self._scratch.table(self._copies.join(nodes, "node"))
         texts = self._texts.join(counted_broadcast(wanted), "copy")
@@ -249,12 +256,12 @@ class _Sets:
             sets = _ranked_sets(byte_texts(texts), classes.value, width)
             return [pa.array([s.tobytes() for s in sets], pa.binary())]
 
-        sets = self._scratch.table(derive(texts.select("node", "text"), "text", "members binary", build, ("text",)))
+        sets = derive(texts.select("node", "text"), "text", "members binary", build, ("text",))
         # nodes are dealt into buckets, and the pairs between two buckets form a cell: a set goes to
         # each cell that needs it once, not to each pair
         buckets = max(1, -(-(wanted.count()) // BUCKET_SETS))
         bucket = {x: F.pmod(F.xxhash64(x), F.lit(buckets)).cast("int") for x in ("a", "b")}
-        pairs = pairs.withColumn("cell", bucket["a"] * buckets + bucket["b"])
+        pairs = pairs.withColumn("cell", F.least(*bucket.values()) * buckets + F.greatest(*bucket.values()))
         places = pairs.select(F.col("cell").alias("place"), F.explode(F.array("a", "b")).alias("node")).distinct()
 
         def compare(pairs: pd.DataFrame, sets: pd.DataFrame) -> pd.DataFrame:
@@ -262,7 +269,17 @@ class _Sets:
             alike = [_reaches(members[a], members[b], percent) for a, b in zip(pairs["a"], pairs["b"], strict=True)]
             return pairs.loc[np.array(alike, bool), ["a", "b"]]
 
-        return pairs.groupBy("cell").cogroup(places.join(sets, "node").groupBy("place")).applyInPandas(compare, "a long, b long")
+        return pairs.groupBy("cell").cogroup(sets.join(counted_broadcast(places), "node").groupBy("place")).applyInPandas(compare, "a long, b long")
+
+
+    def _not_ruled_out(self, pairs: DataFrame) -> DataFrame:
+        """The pairs that the outlines of their sets leave possible; outlines are far smaller than sets."""
+        a = self._outlines.select(F.col("node").alias("a"), F.col("size").alias("size_a"), F.col("outline").alias("outline_a"))
+        b = self._outlines.select(F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("outline").alias("outline_b"))
+        differing = sum(F.bit_count(F.col("outline_a")[i].bitwiseXOR(F.col("outline_b")[i])) for i in range(16))
+        total = F.col("size_a") + F.col("size_b")
+        possible = (100 + self._percent) * (total - differing) >= 2 * self._percent * total
+        return pairs.join(a, "a").join(b, "b").where(possible).select("a", "b")
 
 
 def _reaches(a: bytes, b: bytes, percent: int) -> bool:
