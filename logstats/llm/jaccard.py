@@ -43,6 +43,8 @@ WRITE_COST = 8
 BUCKET_SETS = 4096
 #: Rounds of comparing members of a list with a few others, if many pairs are left, before all of these are compared.
 ROUNDS = 1
+#: Members of a list up to which its pairs are written before their outlines are looked at.
+SHORT_LIST = 16
 
 
 def needed(size: int, percent: int = PERCENT) -> int:
@@ -156,7 +158,7 @@ def near_duplicate_components(
                 break
             links = scratch.table(links.union(sets.alike(_some_pairs(apart, seed, boundary, percent))))
         # then every pair of a list whose components are still apart
-        groups = connected_components(links.union(sets.alike(_all_pairs(apart, boundary, percent))), scratch)
+        groups = connected_components(links.union(sets.alike(_all_pairs(apart, sets.outlines, boundary, percent))), scratch)
 
         members = rows.select("doc_id", "copy").join(described.select("copy", "size", "node").distinct(), "copy").join(groups, "node", "left")
         members = members.withColumn("component", F.coalesce("component", "node"))
@@ -207,7 +209,7 @@ def _lists_apart(lists: DataFrame, groups: DataFrame, scratch: Scratch) -> tuple
     kinds = kinds.agg(F.count("*").alias("n"), F.sum("count").alias("members"), F.max("count").alias("most"), F.max_by("component", "count").alias("largest"))
     kinds = scratch.table(kinds.where("n > 1").drop("n"))
     n_members, n_pairs = kinds.agg(F.sum("members"), F.sum(F.expr("(members - most) * members"))).first()
-    return scratch.table(members.join(kinds.select("key", "largest"), "key")), n_members or 0, n_pairs or 0
+    return scratch.table(members.join(kinds.select("key", "largest", "members"), "key")), n_members or 0, n_pairs or 0
 
 
 def _either_way(boundary: int, percent: int) -> Column:
@@ -217,6 +219,13 @@ def _either_way(boundary: int, percent: int) -> Column:
     return (F.col("a.component") != F.col("b.component")) & alike
 
 
+def _outlines_allow(a: str, b: str, percent: int) -> Column:
+    """Whether the outlines of ``a`` and ``b`` leave it possible that their sets reach the threshold."""
+    differing = sum(F.bit_count(F.col(f"{a}.outline")[i].bitwiseXOR(F.col(f"{b}.outline")[i])) for i in range(16))
+    total = F.col(f"{a}.size") + F.col(f"{b}.size")
+    return (100 + percent) * (total - differing) >= 2 * percent * total
+
+
 def _some_pairs(members: DataFrame, seed: int, boundary: int, percent: int) -> DataFrame:
     """Each member of a list with the first one and the one before it, in an order that ``seed`` shuffles."""
     order = Window.partitionBy("key").orderBy(F.xxhash64("node", F.lit(seed)))
@@ -225,15 +234,23 @@ def _some_pairs(members: DataFrame, seed: int, boundary: int, percent: int) -> D
     return _ordered(tries.select("b", F.explode("others").alias("a")).where(_either_way(boundary, percent)), "a.node", "b.node")
 
 
-def _all_pairs(members: DataFrame, boundary: int, percent: int) -> DataFrame:
+def _all_pairs(members: DataFrame, outlines: DataFrame, boundary: int, percent: int) -> DataFrame:
     """Pairs of nodes that share a list, may be alike and are in different components.
 
     In each list the largest component's members are only compared with the others, not among themselves.
+    In long lists the join itself looks at the outlines, so that a large group just below the
+    threshold gives no pairs; members of short lists, which are most, travel without them.
     """
-    a, b = members.where("component != largest").alias("a"), members.alias("b")
     once = (F.col("b.component") == F.col("b.largest")) | (F.col("a.node") < F.col("b.node"))
-    pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & once & _either_way(boundary, percent))
-    return _ordered(pairs, "a.node", "b.node")
+    possible = (F.col("a.key") == F.col("b.key")) & once & _either_way(boundary, percent)
+
+    def joined(members: DataFrame, possible: Column) -> DataFrame:
+        a, b = members.where("component != largest").alias("a"), members.alias("b")
+        return a.join(b, possible).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+
+    short = members.where(F.col("members") <= SHORT_LIST)
+    long = members.where(F.col("members") > SHORT_LIST).join(outlines.select("node", "outline"), "node")
+    return _ordered(joined(short, possible).union(joined(long, possible & _outlines_allow("a", "b", percent))), "a", "b")
 
 
 class _Sets:
@@ -242,7 +259,7 @@ class _Sets:
     def __init__(self, texts: DataFrame, described: DataFrame, classes, width: int, percent: int, scratch: Scratch):
         self._texts, self._classes, self._width, self._percent, self._scratch = texts, classes, width, percent, scratch
         self._copies = described.where("size > 0").groupBy("node").agg(F.min("copy").alias("copy"))
-        self._outlines = described.where("size > 0").select("node", "size", "outline").dropDuplicates(["node"])
+        self.outlines = described.where("size > 0").select("node", "size", "outline").dropDuplicates(["node"])
 
     def alike(self, pairs: DataFrame) -> DataFrame:
         """The pairs (``a``, ``b``) whose sets reach the threshold."""
@@ -271,15 +288,10 @@ class _Sets:
 
         return pairs.groupBy("cell").cogroup(sets.join(counted_broadcast(places), "node").groupBy("place")).applyInPandas(compare, "a long, b long")
 
-
     def _not_ruled_out(self, pairs: DataFrame) -> DataFrame:
         """The pairs that the outlines of their sets leave possible; outlines are far smaller than sets."""
-        a = self._outlines.select(F.col("node").alias("a"), F.col("size").alias("size_a"), F.col("outline").alias("outline_a"))
-        b = self._outlines.select(F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("outline").alias("outline_b"))
-        differing = sum(F.bit_count(F.col("outline_a")[i].bitwiseXOR(F.col("outline_b")[i])) for i in range(16))
-        total = F.col("size_a") + F.col("size_b")
-        possible = (100 + self._percent) * (total - differing) >= 2 * self._percent * total
-        return pairs.join(a, "a").join(b, "b").where(possible).select("a", "b")
+        a, b = (self.outlines.select(F.col("node").alias(x), F.struct("size", "outline").alias(f"set_{x}")) for x in ("a", "b"))
+        return pairs.join(a, "a").join(b, "b").where(_outlines_allow("set_a", "set_b", self._percent)).select("a", "b")
 
 
 def _reaches(a: bytes, b: bytes, percent: int) -> bool:
