@@ -202,10 +202,10 @@ def shared_passages(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
 
     with Scratch(documents.sparkSession) as scratch:
         seeds = scratch.table(rows.mapInArrow(seed, "seed long, doc_id long, place int"))
-        firsts = seeds.groupBy("seed").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id").drop("last_id")
-        shared = scratch.table(seeds.join(firsts, "seed"))
-        firsts = shared.where("doc_id = first_id").groupBy("seed").agg(F.min("place").alias("first_place"))
-        matches = shared.where("doc_id > first_id").join(firsts, "seed").select("doc_id", "first_id", "place", "first_place")
+        firsts = seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last_id"))
+        # written, so that the join reads both sides from shuffles and Spark can split a seed that very many documents have
+        firsts = scratch.table(firsts.where("first.doc_id < last_id").select("seed", F.col("first.doc_id").alias("first_id"), F.col("first.place").alias("first_place")))
+        matches = seeds.join(firsts, "seed").where("doc_id > first_id").select("doc_id", "first_id", "place", "first_place")
         matches = matches.repartition("doc_id", "first_id").sortWithinPartitions("doc_id", "first_id", "place", "first_place")
         found = scratch.table(matches.mapInArrow(_chained, _CHAIN))
 
