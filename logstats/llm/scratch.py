@@ -7,11 +7,15 @@ executors, because the table lies in storage that all of them share.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from logstats.sinks.fs import remove_tree
 
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder; without one, a folder in the warehouse."""
@@ -20,6 +24,23 @@ def shared_folder(spark: SparkSession) -> str:
     return found or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_scratch"
 
 
+@contextmanager
+def _shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """Lets Spark delete a query's shuffle files when it ends, not when the JVM next collects garbage.
+
+    A job of many steps otherwise holds the shuffles of all of them on disk.
+    """
+    before = spark.conf.get(_DROP_SHUFFLES, None)
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_DROP_SHUFFLES)
+        else:
+            spark.conf.set(_DROP_SHUFFLES, before)
+
+
 class Scratch:
     """Tables written by one operator; those not kept are removed on leaving the ``with`` block.
 
@@ -44,7 +65,8 @@ class Scratch:
         path = f"{self._root}/{uuid.uuid4().hex}"
         if not keep:
             self._made.append(path)
-        df.write.parquet(path)
+        with _shuffles_dropped(self.spark):
+            df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
 
