@@ -7,8 +7,8 @@ several of them, so few unlike sets meet. A large set would have too many subset
 is found through the inverted lists of its rarest single shingles. The size where one
 way gives over to the other is the one with the least estimated cost.
 
-Large groups never become all pairs. Members of a list are first compared with one
-or two others each; what proves alike forms components, and further pairs are
+Large groups never become all pairs. Each set is first compared with the one or two
+that it meets in most lists; what proves alike forms components, and further pairs are
 compared only where a list holds members of different components. As every
 remaining pair is compared, no connection is lost.
 
@@ -148,9 +148,7 @@ def near_duplicate_components(
         lists = scratch.table(_shared_lists(described))
         sets = _Sets(texts, described, classes, width, percent, scratch)
 
-        # each member with the one before it and with one that many lists agree on, both no larger
-        tries = lists.select(F.struct("node", "size", "place").alias("own"), F.explode(F.array("previous", "hub")).alias("other"))
-        links = sets.alike(_ordered(tries.where(_may_link("other", "own", boundary, percent)), "own.node", "other.node"))
+        links = sets.alike(_first_pairs(lists, boundary, percent))
         for seed in range(ROUNDS):
             groups = connected_components(links, scratch)
             apart, n_members, n_pairs = _lists_apart(lists, groups, scratch)
@@ -201,6 +199,17 @@ def _shared_lists(described: DataFrame) -> DataFrame:
     return found.where("previous is not null or next is not null").drop("next")
 
 
+def _first_pairs(lists: DataFrame, boundary: int, percent: int) -> DataFrame:
+    """At most two pairs for each node: with the set that most often stands before it, and with its most frequent hub.
+
+    Sets that are alike meet in many lists, unlike ones in few, so these pairs already join most of a group.
+    """
+    tries = lists.select(F.struct("node", "size", "place").alias("own"), F.posexplode(F.array("previous", "hub")).alias("way", "other"))
+    tries = tries.where(_may_link("other", "own", boundary, percent)).select("way", F.col("own.node").alias("node"), F.col("other.node").alias("other"))
+    most = tries.groupBy("node", "way", "other").count().groupBy("node", "way").agg(F.max(F.struct("count", "other")).alias("most"))
+    return _ordered(most, "node", "most.other")
+
+
 def _lists_apart(lists: DataFrame, groups: DataFrame, scratch: Scratch) -> tuple[DataFrame, int, int]:
     """Lists whose members are in several components, their number of members, and the pairs that may have to be compared."""
     members = lists.select("key", "node", "size", "place").join(groups, "node", "left")
