@@ -7,7 +7,7 @@ The three reports are
   (``day, cms_id, city, times, times_rank``);
 * ``video_traffic``: traffic per video (``day, cms_id, traffics``);
 
-each a Parquet table partitioned by ``day`` under one reports folder.
+each read with :func:`read_report` from one reports folder.
 
 **One aggregation feeds all three.** The day's video rows are aggregated once
 to ``(city, cms_id) -> visits, traffic``; visits and traffic per video are
@@ -15,12 +15,13 @@ sums over cities and the city ranking is a top-3 over the same rows. The raw
 slice is read once and only the aggregate, whose size is bounded by cities
 times videos rather than by visits, is kept for the three reports.
 
-**Republishing is all or nothing per day.** The reports are first written to
-a staging folder; a failure there publishes nothing. The current contents of
-the day are then copied aside, and each table's day folder is replaced from
-staging. If any replacement fails, every table's day is restored from the copy
-and the error is raised. A rerun leaves identical contents, other days are
-never touched, and a day with no rows is cleared.
+**A day's three reports change in one step.** Each publish writes them to a new
+folder ``versions/<day>-<id>``, then creates one empty file in ``current/<day>``
+whose name holds a running number and that id. Readers follow the file with the
+greatest name, so they see either all old or all new reports, even if the
+publishing job is killed at any point. A rerun gives identical reports, other days are
+never touched, and a day with no rows reads as empty. Earlier versions stay for
+readers that still use them, until whoever keeps the folder removes them.
 """
 
 from __future__ import annotations
@@ -32,13 +33,11 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from logstats.operators.topk import top_n_per_group
 from logstats.plans.reports import day_video_rows
 from logstats.schemas import DAY_CITY_TOP_VIDEOS, DAY_VIDEO_TRAFFIC, DAY_VIDEO_VISITS
-from logstats.sinks.files import partition_path, replace_one_partition
-from logstats.sinks.fs import path_exists, remove_tree
+from logstats.sinks.fs import create_file, list_data_files, list_folders, remove_tree
 from logstats.sources.parquet import read_fact_table
 
 VISITS_TABLE = "video_visits"
@@ -59,10 +58,6 @@ class InvalidDayError(ValueError):
     """The day is not eight digits."""
 
 
-class PublishError(RuntimeError):
-    """Replacing the day failed; the previous contents were restored."""
-
-
 @dataclass(frozen=True)
 class DayReports:
     video_visits: DataFrame
@@ -113,21 +108,25 @@ def day_reports(per_city: DataFrame, n: int = CITY_TOP_N) -> DayReports:
     )
 
 
-def _table_path(reports_root: str, table: str) -> str:
-    return f"{reports_root.rstrip('/')}/{table}"
+def _pointers(reports_root: str) -> str:
+    return f"{reports_root.rstrip('/')}/current"
 
 
-def _read_day_folder(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """One day's folder of a report table (no ``day`` column), read with the
-    table's schema so that an empty folder reads as zero rows."""
-    schema = T.StructType([f for f in REPORT_TABLES[table].fields if f.name != "day"])
-    return spark.read.schema(schema).parquet(path)
+def _version_path(reports_root: str, day: str, version: str) -> str:
+    return f"{reports_root.rstrip('/')}/versions/{day}-{version}"
 
 
 def read_report(spark: SparkSession, reports_root: str, table: str, day: str | None = None) -> DataFrame:
     """A published report table, ``day`` as text; one day only when given."""
-    df = spark.read.schema(REPORT_TABLES[table]).parquet(_table_path(reports_root, table))
-    return df.where(F.col("day") == day) if day is not None else df
+    pointers = _pointers(reports_root)
+    paths = []
+    for d in [day] if day is not None else list_folders(spark, pointers):
+        published = list_data_files(spark, f"{pointers}/{d}")
+        if published:
+            paths.append(f"{_version_path(reports_root, d, published[-1].split('-')[1])}/{table}")
+    if not paths:
+        return spark.createDataFrame([], REPORT_TABLES[table])
+    return spark.read.schema(REPORT_TABLES[table]).parquet(*paths)
 
 
 def publish_daily_reports(
@@ -140,41 +139,22 @@ def publish_daily_reports(
     """
     check_day(day)
     facts = read_fact_table(spark, facts_path, day).select("day", "cms_type", "city", "cms_id", "traffic")
-    run = f"{reports_root.rstrip('/')}/_runs/{day}-{uuid.uuid4().hex}"
+    version = uuid.uuid4().hex
+    target = _version_path(reports_root, day, version)
     per_city = city_video_aggregate(facts, day).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        staged = {}
         for table, df in day_reports(per_city, n).as_tables().items():
-            path = f"{run}/staged/{table}"
-            df.drop("day").write.parquet(path)
-            staged[table] = path
+            df.write.parquet(f"{target}/{table}")
+    except BaseException:
+        remove_tree(spark, target)
+        raise
     finally:
         per_city.unpersist(blocking=True)
 
-    backups: dict[str, str | None] = {}
-    for table in REPORT_TABLES:
-        current = partition_path(_table_path(reports_root, table), day)
-        if path_exists(spark, current):
-            backup = f"{run}/backup/{table}"
-            _read_day_folder(spark, current, table).write.parquet(backup)
-            backups[table] = backup
-        else:
-            backups[table] = None
-
-    try:
-        for table, path in staged.items():
-            replace_one_partition(
-                _read_day_folder(spark, path, table), _table_path(reports_root, table), day
-            )
-    except Exception as err:
-        for table, backup in backups.items():
-            target = _table_path(reports_root, table)
-            if backup is None:
-                remove_tree(spark, partition_path(target, day))
-            else:
-                replace_one_partition(_read_day_folder(spark, backup, table), target, day)
-        raise PublishError(f"republishing day {day} failed; previous reports restored") from err
-    remove_tree(spark, run)
+    pointers = f"{_pointers(reports_root)}/{day}"
+    published = list_data_files(spark, pointers)
+    number = int(published[-1].split("-")[0]) + 1 if published else 1
+    create_file(spark, f"{pointers}/{number:010d}-{version}")
 
 
 def published_day(spark: SparkSession, reports_root: str, day: str) -> DataFrame:

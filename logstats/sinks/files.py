@@ -112,20 +112,6 @@ def replace_partitions(
     writer.parquet(path)
 
 
-def partition_path(table_path: str, value: str, partition_col: str = DAY) -> str:
-    return f"{table_path.rstrip('/')}/{partition_col}={value}"
-
-
-def replace_one_partition(df: DataFrame, table_path: str, value: str, partition_col: str = DAY) -> None:
-    """Replace the single folder ``<table>/<partition_col>=<value>`` with ``df``.
-
-    Unlike :func:`replace_partitions` this clears the folder even when ``df``
-    is empty, which is what republishing a day that lost all its rows needs.
-    ``df`` must not carry the partition column.
-    """
-    df.write.mode("overwrite").parquet(partition_path(table_path, value, partition_col))
-
-
 def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """One JSON object per line; null fields are left out of their object."""
     df.write.mode(mode).option("ignoreNullFields", True).json(path)

@@ -41,6 +41,20 @@ def list_data_files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(n for n in names if not n.startswith(("_", ".")))
 
 
+def list_folders(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders directly in ``folder``."""
+    fs, p = _fs_and_path(spark, folder)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
+def create_file(spark: SparkSession, path: str) -> None:
+    """Create an empty file, with the folders above it; fails if it exists."""
+    fs, p = _fs_and_path(spark, path)
+    fs.create(p, False).close()
+
+
 def file_signature(spark: SparkSession, paths: list[str]) -> tuple:
     """``(path, length, modification time)`` of each file, to tell whether a
     table's files changed."""

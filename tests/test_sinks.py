@@ -181,7 +181,9 @@ def test_publish_matches_reports_and_reruns_identically(spark, facts, fact_table
     assert {(k[2], k[4]) for k in first if k[0] == "visits"} == visits
     publish.publish_daily_reports(spark, fact_table, DAY, root)
     assert _published(spark, root) == first
-    assert not os.path.exists(f"{root}/_runs") or not os.listdir(f"{root}/_runs")
+    assert rows_of(publish.read_report(spark, root, publish.VISITS_TABLE)) == rows_of(
+        publish.read_report(spark, root, publish.VISITS_TABLE, DAY)
+    )
 
 
 def test_publish_leaves_other_days_and_clears_an_empty_day(spark, facts, fact_table, workdir):
@@ -196,25 +198,26 @@ def test_publish_leaves_other_days_and_clears_an_empty_day(spark, facts, fact_ta
     assert _published(spark, root, "20240316") == other
 
 
-def test_publish_failure_restores_previous_day(spark, fact_table, workdir, monkeypatch):
+@pytest.mark.parametrize("step", ["day_reports", "list_data_files", "create_file"])
+def test_interrupted_publish_shows_all_previous_reports(spark, fact_table, workdir, monkeypatch, step):
     root = f"{workdir}/reports"
     publish.publish_daily_reports(spark, fact_table, DAY, root)
     before = _published(spark, root)
-    calls = {"n": 0}
-    real = publish.replace_one_partition
 
-    def failing(df, table_path, value, partition_col="day"):
-        calls["n"] += 1
-        if calls["n"] == 2:
-            raise OSError("simulated write failure")
-        return real(df, table_path, value, partition_col)
+    def interrupted(*_):
+        raise KeyboardInterrupt
 
-    monkeypatch.setattr(publish, "replace_one_partition", failing)
     # A top-1 run would change the city report, so a leftover would show.
-    with pytest.raises(publish.PublishError):
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(publish, step, interrupted)
         publish.publish_daily_reports(spark, fact_table, DAY, root, n=1)
-    monkeypatch.setattr(publish, "replace_one_partition", real)
     assert _published(spark, root) == before
+    publish.publish_daily_reports(spark, fact_table, DAY, root, n=1)
+    assert _published(spark, root) != before
+
+
+def test_unpublished_day_reads_as_empty(spark, workdir):
+    assert publish.published_day(spark, f"{workdir}/none", DAY).count() == 0
 
 
 @pytest.mark.parametrize("day", ["2024031", "2024-03-15", "abcdefgh", "202403150"])
