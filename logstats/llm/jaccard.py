@@ -148,7 +148,7 @@ def near_duplicate_components(
         lists = scratch.table(_shared_lists(described))
         sets = _Sets(texts, described, classes, width, percent, scratch)
 
-        links = sets.alike(_first_pairs(lists, boundary, percent))
+        links = scratch.table(sets.alike(_first_pairs(lists, boundary, percent)))
         for seed in range(ROUNDS):
             groups = connected_components(links, scratch)
             apart, n_members, n_pairs = _lists_apart(lists, groups, scratch)
