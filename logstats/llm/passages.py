@@ -4,9 +4,9 @@ Every document gives seeds: hashes of six words, thinned so that any run of
 twenty-one words keeps at least one. A seed that several documents have ties each of them
 to the first document with it, so a passage in many documents gives as many ties as it
 has copies, not as many as it has pairs. The seeds that two documents share are joined
-into fragments and chained in order by a Fenwick tree, with a cost for gaps. Each
-chain is then aligned word by word, which bridges small edits and finds where
-the passage really begins and ends.
+into fragments and chained in order by a Fenwick tree, with a cost for gaps. From the best
+chain on, the documents are aligned word by word at each fragment that no alignment has
+reached yet, which bridges small edits and finds where the passages really begin and end.
 
 Documents are ordered by id. A document without an id takes no part, and rows with
 the same id count as one document. Null, empty and short texts share no passage, and one word repeated over and over is none.
@@ -14,7 +14,7 @@ the same id count as one document. Null, empty and short texts share no passage,
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +33,7 @@ MAX_GAP = 16
 #: Share of a passage's words that both documents must have.
 LEAST_ALIKE = 0.8
 
-_CHAIN = "doc_id long, first_id long, start int, stop int, first_start int"
+_CHAIN = "doc_id long, first_id long, starts array<int>, first_starts array<int>"
 PASSAGE = "doc_id long, start_word int, end_word int, n_words int, first_id long, first_start_word int, matching_words int"
 
 
@@ -78,8 +78,10 @@ class Fenwick:
         return found
 
 
-def chains(at: np.ndarray, first_at: np.ndarray) -> list[tuple[int, int, int]]:
-    """Chains of shared seeds, given their places in both documents in ascending order: start, stop, start in the first.
+def chains(at: np.ndarray, first_at: np.ndarray) -> list[list[tuple[int, int]]]:
+    """Chains of shared seeds, given their places in both documents in ascending order, best chain first.
+
+    A chain is a list of where its fragments begin in both documents.
 
     A chain's score is the number of words its fragments cover less half a word for each
     word of a gap; a fragment joins the chain before it only if that raises its score.
@@ -91,7 +93,7 @@ def chains(at: np.ndarray, first_at: np.ndarray) -> list[tuple[int, int, int]]:
     tails = np.append(heads[1:], len(at)) - 1
     x1, x2, y1, y2 = at[heads], at[tails], first_at[heads], first_at[tails]
     if len(heads) == 1:
-        return [(int(x1[0]), int(x2[0]) + SEED_WORDS, int(y1[0]))]
+        return [[(int(x1[0]), int(y1[0]))]] if x2[0] > x1[0] else []
     rank = {y: i for i, y in enumerate(np.unique(np.concatenate([y1, y2])).tolist())}
     tree, score, back = Fenwick(len(rank)), np.zeros(len(heads)), np.full(len(heads), -1)
     waiting = iter(np.argsort(x2, kind="stable").tolist())
@@ -106,11 +108,13 @@ def chains(at: np.ndarray, first_at: np.ndarray) -> list[tuple[int, int, int]]:
         back[i] = j if gain > 0 else -1
     out, used = [], np.zeros(len(heads), bool)
     for last in np.argsort(-score, kind="stable").tolist():
-        i, begin = last, last
+        i, chain = last, []
         while i >= 0 and not used[i]:
-            used[i], begin, i = True, i, back[i]
-        if used[last] and (begin != last or i != last):
-            out.append((int(x1[begin]), int(x2[last]) + SEED_WORDS, int(y1[begin])))
+            used[i] = True
+            chain.append((int(x1[i]), int(y1[i])))
+            i = back[i]
+        if len(chain) > 1 or chain and x2[last] > x1[last]:
+            out.append(chain[::-1])
     return out
 
 
@@ -131,11 +135,13 @@ def _chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _chain_batch(rows: np.ndarray, edges: np.ndarray) -> pa.RecordBatch:
     out = []
     for a, b in zip([0, *edges.tolist()], [*edges.tolist(), rows.shape[1]], strict=True):
-        if b - a > 1:
-            out += [(rows[0, a], rows[1, a], *c) for c in chains(rows[2, a:b], rows[3, a:b]) if c[1] - c[0] > SEED_WORDS]
-    columns = np.array(out, np.int64).reshape(-1, 5).T
-    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32()]
-    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["doc_id", "first_id", "start", "stop", "first_start"])
+        fragments = [f for chain in chains(rows[2, a:b], rows[3, a:b]) for f in chain]
+        if fragments:
+            out.append((int(rows[0, a]), int(rows[1, a]), *map(list, zip(*fragments, strict=True))))
+    names = ["doc_id", "first_id", "starts", "first_starts"]
+    kinds = [pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32())]
+    columns = zip(*out, strict=True) if out else [[]] * len(names)
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
 
 def _extend(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
@@ -160,11 +166,24 @@ def _extend(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
         i, j = i + int(step[0]), j + int(step[1])
 
 
-def align(a: np.ndarray, b: np.ndarray, start: int, first_start: int) -> tuple[int, int, int, int]:
-    """The passage around an equal seed: start and stop in ``a``, start in ``b``, matching words."""
-    right, _, more = _extend(a[start:], b[first_start:])
+def align(a: np.ndarray, b: np.ndarray, start: int, first_start: int) -> tuple[int, int, int, int, int]:
+    """The passage around an equal seed: start and stop in ``a``, start and stop in ``b``, matching words."""
+    right, first_right, more = _extend(a[start:], b[first_start:])
     left, first_left, less = _extend(a[:start][::-1], b[:first_start][::-1])
-    return start - left, start + right, first_start - first_left, more + less
+    return start - left, start + right, first_start - first_left, first_start + first_right, more + less
+
+
+def passages_at(a: np.ndarray, b: np.ndarray, fragments: Iterable[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
+    """Passages around ``fragments`` (places in ``a`` and ``b``), each as start and stop in ``a``, start in ``b`` and matching words."""
+    found, reached = [], []
+    for start, first_start in fragments:
+        if any(x <= start < x_stop and y <= first_start < y_stop for x, x_stop, y, y_stop in reached):
+            continue
+        begin, stop, first_begin, first_stop, matching = align(a, b, start, first_start)
+        reached.append((begin, stop, first_begin, first_stop))
+        if stop - begin >= MIN_WORDS and matching >= LEAST_ALIKE * (stop - begin):
+            found.append((begin, stop, first_begin, matching))
+    return found
 
 
 def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,10 +191,9 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kinds = [pa.int64(), *[pa.int32()] * 3, pa.int64(), *[pa.int32()] * 2]
     for batch in batches:
         out = []
-        for doc_id, first_id, start, first_start, words, first_words in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            a, b, c, n = align(np.frombuffer(words, np.uint32), np.frombuffer(first_words, np.uint32), start, first_start)
-            if b - a >= MIN_WORDS and n >= LEAST_ALIKE * (b - a):
-                out.append((doc_id, a, b, b - a, first_id, c, n))
+        for doc_id, first_id, starts, first_starts, words, first_words in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            found = passages_at(np.frombuffer(words, np.uint32), np.frombuffer(first_words, np.uint32), zip(starts, first_starts, strict=True))
+            out += [(doc_id, a, b, b - a, first_id, c, n) for a, b, c, n in found]
         columns = zip(*out, strict=True) if out else [[]] * len(names)
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
@@ -213,7 +231,7 @@ def shared_passages(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
         texts = rows.join(counted_broadcast(involved), "doc_id").dropDuplicates(["doc_id"])
         numbered = scratch.table(derive(texts, "text", "words binary", number_words, ("text",)))
         first_numbered = numbered.select(F.col("doc_id").alias("first_id"), F.col("words").alias("first_words"))
-        pairs = found.join(numbered, "doc_id").join(first_numbered, "first_id").select("doc_id", "first_id", "start", "first_start", "words", "first_words")
+        pairs = found.join(numbered, "doc_id").join(first_numbered, "first_id").select("doc_id", "first_id", "starts", "first_starts", "words", "first_words")
         return scratch.table(pairs.mapInArrow(_aligned, PASSAGE).distinct(), keep=True)
 
 

@@ -176,6 +176,17 @@ def test_shared_passages_are_found_and_cut(spark):
     assert all(left[i] == t for i, t in texts if i not in (2, 3))
 
 
+def _shared(spark, *texts):
+    """Start, end and first document of each passage that the last of ``texts`` shares with the others."""
+    docs = _documents(spark, [(i, " ".join(words)) for i, words in enumerate(texts, 1)])
+    return {(r["start_word"], r["end_word"], r["first_id"]) for r in passages.shared_passages(docs).where(F.col("doc_id") == len(texts)).collect()}
+
+
+def test_both_passages_around_unshared_words_are_found(spark):
+    one, two = _words("one", 100, 10**9), _words("two", 100, 10**9)
+    assert _shared(spark, one + _words(5, 30, 10**9) + two, one + _words(6, 30, 10**9) + two) == {(0, 100, 1), (130, 230, 1)}
+
+
 def test_raking_meets_every_margin():
     tokens = np.array([50.0, 30.0, 15.0, 5.0])
     members = [np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1])]
