@@ -144,46 +144,87 @@ def _chain_batch(rows: np.ndarray, edges: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
 
-def _extend(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
-    """How far two word sequences stay alike from their starts: words of each, and matching ones.
+def _extend(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int]]:
+    """Runs of equal words from the starts of two word sequences on: where each begins in both, and its length.
 
     After a difference, three equal words within the next ``MAX_GAP`` words take up the thread.
     """
-    i = j = matching = 0
+    i, j, runs = 0, 0, []
     while True:
         n = min(len(a) - i, len(b) - j)
         differing = np.flatnonzero(a[i : i + n] != b[j : j + n])
         run = int(differing[0]) if len(differing) else n
-        i, j, matching = i + run, j + run, matching + run
+        if run:
+            runs.append((i, j, run))
+        i, j = i + run, j + run
         x, y = a[i : i + MAX_GAP + 2], b[j : j + MAX_GAP + 2]
         if len(x) < 3 or len(y) < 3:
-            return i, j, matching
+            return runs
         equal = x[:, None] == y
         again = np.argwhere(equal[:-2, :-2] & equal[1:-1, 1:-1] & equal[2:, 2:])
         if not len(again):
-            return i, j, matching
-        step = again[np.argmin(again.sum(axis=1))]
-        i, j = i + int(step[0]), j + int(step[1])
+            return runs
+        step, first_step = again[np.argmin(again.sum(axis=1))].tolist()
+        if step == first_step:  # words were replaced one for one; some between may be equal
+            runs += [(i + k, j + k, 1) for k in np.flatnonzero(equal.diagonal()[:step]).tolist()]
+        i, j = i + step, j + first_step
 
 
-def align(a: np.ndarray, b: np.ndarray, start: int, first_start: int) -> tuple[int, int, int, int, int]:
-    """The passage around an equal seed: start and stop in ``a``, start and stop in ``b``, matching words."""
-    right, first_right, more = _extend(a[start:], b[first_start:])
-    left, first_left, less = _extend(a[:start][::-1], b[:first_start][::-1])
-    return start - left, start + right, first_start - first_left, first_start + first_right, more + less
+def align(a: np.ndarray, b: np.ndarray, start: int, first_start: int) -> np.ndarray:
+    """Runs of equal words around an equal seed, in order: a row each with its places in ``a`` and ``b`` and its length."""
+    left = [(start - i - n, first_start - j - n, n) for i, j, n in _extend(a[:start][::-1], b[:first_start][::-1])]
+    right = [(start + i, first_start + j, n) for i, j, n in _extend(a[start:], b[first_start:])]
+    return np.array(left[::-1] + right, np.int64)
+
+
+def alike_parts(runs: np.ndarray) -> list[tuple[int, int, int, int, int]]:
+    """The parts of an alignment that are passages: start and stop in ``a``, start and stop in ``b``, matching words.
+
+    A part scores its matching words less the words of its gaps, and no part keeps an end that lowers its
+    score. Where the best part is not alike enough, its longest stretch that is takes its place.
+    What lies beside a part is searched in the same way.
+    """
+    at, first_at, length = runs.T
+    stop, first_stop = at + length, first_at + length
+    matching = np.concatenate([[0], np.cumsum(length)])
+    gap = np.zeros(len(runs), np.int64)
+    gap[1:] = np.cumsum(np.maximum(at[1:] - stop[:-1], first_at[1:] - first_stop[:-1]))
+    found, waiting = [], [(0, len(runs))]
+    while waiting:
+        low, high = waiting.pop()
+        if matching[high] - matching[low] < LEAST_ALIKE * MIN_WORDS:
+            continue
+        before, after = matching[low:high] - gap[low:high], matching[low + 1 : high + 1] - gap[low:high]
+        rise = after - np.minimum.accumulate(before)
+        j = high - int(np.argmax(rise[::-1]))
+        i = low + int(np.argmin(before[: j - low]))
+        if (i, j) == (low, high):
+            words, same = int(stop[j - 1] - at[i]), int(matching[j] - matching[i])
+            if same >= LEAST_ALIKE * words:
+                if words >= MIN_WORDS:
+                    found.append((int(at[i]), int(stop[j - 1]), int(first_at[i]), int(first_stop[j - 1]), same))
+                continue
+            before, after = matching[low:high] - LEAST_ALIKE * at[low:high], matching[low + 1 : high + 1] - LEAST_ALIKE * stop[low:high]
+            begins = np.searchsorted(-np.minimum.accumulate(before), -after - 1e-6)
+            longest = int(np.argmax(stop[low:high] - at[low:high][begins]))
+            i, j = low + int(begins[longest]), low + longest + 1
+        waiting += [(low, i), (i, j), (j, high)]
+    return found
 
 
 def passages_at(a: np.ndarray, b: np.ndarray, fragments: Iterable[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
     """Passages around ``fragments`` (places in ``a`` and ``b``), each as start and stop in ``a``, start in ``b`` and matching words."""
-    found, reached = [], []
+    found, walked = [], {}
     for start, first_start in fragments:
-        if any(x <= start < x_stop and y <= first_start < y_stop for x, x_stop, y, y_stop in reached):
+        if any(x <= start < x_stop and y <= first_start < y_stop for x, x_stop, y, y_stop, _ in found):
             continue
-        begin, stop, first_begin, first_stop, matching = align(a, b, start, first_start)
-        reached.append((begin, stop, first_begin, first_stop))
-        if stop - begin >= MIN_WORDS and matching >= LEAST_ALIKE * (stop - begin):
-            found.append((begin, stop, first_begin, matching))
-    return found
+        if any(x <= start < x_stop for x, x_stop in walked.get(start - first_start, ())):
+            continue
+        runs = align(a, b, start, first_start)
+        for x, y, n in runs.tolist():
+            walked.setdefault(x - y, []).append((x, x + n))
+        found += alike_parts(runs)
+    return [(x, x_stop, y, matching) for x, x_stop, y, _, matching in found]
 
 
 def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

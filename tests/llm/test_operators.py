@@ -187,6 +187,12 @@ def test_both_passages_around_unshared_words_are_found(spark):
     assert _shared(spark, one + _words(5, 30, 10**9) + two, one + _words(6, 30, 10**9) + two) == {(0, 100, 1), (130, 230, 1)}
 
 
+def test_passage_ends_before_unshared_words_and_chance_matches(spark):
+    passage, chance = _words("p", 50, 10**9), ["of", "the", "same"]
+    texts = [_words(i, 20, 10**9) + passage + _words(i + 2, 15, 10**9) + chance + _words(i + 4, 30, 10**9) for i in (10, 11)]
+    assert _shared(spark, *texts) == {(20, 70, 1)}
+
+
 def test_raking_meets_every_margin():
     tokens = np.array([50.0, 30.0, 15.0, 5.0])
     members = [np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1])]
