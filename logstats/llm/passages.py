@@ -47,15 +47,20 @@ def seeds_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     if n < WINDOW:
         return text[:0], text[:0], value[:0]
     bits = np.uint64(n.bit_length())
-    ranked = (value >> bits << bits) | np.arange(n, dtype=np.uint64)
+    begins = np.flatnonzero(words.text[: len(words.text) - SEED_WORDS + 1] == words.text[SEED_WORDS - 1 :])
+    one_word = np.ones(n, bool)  # one word over and over: no seed, and the last choice of its window
+    for i in range(1, SEED_WORDS):
+        one_word &= words.hash[begins + i] == words.hash[begins]
+    ranked = (np.where(one_word, ~np.uint64(0), value) >> bits << bits) | np.arange(n, dtype=np.uint64)
     two = np.minimum(ranked[:-1], ranked[1:])
     four = np.minimum(two[:-2], two[2:])
     eight = np.minimum(four[:-4], four[4:])
     least = np.minimum(eight[:-8], eight[8:])
     within = text[: n - WINDOW + 1] == text[WINDOW - 1 :]
     chosen = np.unique(least[within] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
-    begins = np.cumsum(counts) - counts
-    return text[chosen], chosen - begins[text[chosen]], value[chosen]
+    chosen = chosen[~one_word[chosen]]
+    before = np.cumsum(counts) - counts
+    return text[chosen], chosen - before[text[chosen]], value[chosen]
 
 
 class Fenwick:
@@ -93,7 +98,7 @@ def chains(at: np.ndarray, first_at: np.ndarray) -> list[list[tuple[int, int]]]:
     tails = np.append(heads[1:], len(at)) - 1
     x1, x2, y1, y2 = at[heads], at[tails], first_at[heads], first_at[tails]
     if len(heads) == 1:
-        return [[(int(x1[0]), int(y1[0]))]] if x2[0] > x1[0] else []
+        return [[(int(x1[0]), int(y1[0]))]]
     rank = {y: i for i, y in enumerate(np.unique(np.concatenate([y1, y2])).tolist())}
     tree, score, back = Fenwick(len(rank)), np.zeros(len(heads)), np.full(len(heads), -1)
     waiting = iter(np.argsort(x2, kind="stable").tolist())
@@ -113,7 +118,7 @@ def chains(at: np.ndarray, first_at: np.ndarray) -> list[list[tuple[int, int]]]:
             used[i] = True
             chain.append((int(x1[i]), int(y1[i])))
             i = back[i]
-        if len(chain) > 1 or chain and x2[last] > x1[last]:
+        if chain:
             out.append(chain[::-1])
     return out
 

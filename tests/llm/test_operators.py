@@ -193,6 +193,12 @@ def test_passage_ends_before_unshared_words_and_chance_matches(spark):
     assert _shared(spark, *texts) == {(20, 70, 1)}
 
 
+def test_repeated_line_is_a_passage_and_repeated_word_is_none(spark):
+    line = _words("line", 12, 10**9)
+    assert _shared(spark, _words(20, 20, 10**9) + line * 5 + _words(21, 20, 10**9), _words(22, 30, 10**9) + line * 5 + _words(23, 30, 10**9)) == {(30, 90, 1)}
+    assert _shared(spark, ["so"] * 80 + _words(24, 20, 10**9), _words(25, 20, 10**9) + ["so"] * 80) == set()
+
+
 def test_raking_meets_every_margin():
     tokens = np.array([50.0, 30.0, 15.0, 5.0])
     members = [np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1])]
