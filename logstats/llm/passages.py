@@ -1,7 +1,8 @@
 """Passages that documents share, found by chaining seeds collinearly.
 
-Every document gives seeds: hashes of six words, thinned so that any run of
-twenty-one words keeps at least one. A seed that several documents have ties each of them
+Every document gives seeds: hashes of four words, thinned so that any run of
+seven words keeps at least one. They are this short and dense because a passage with one
+word in five changed has no longer run of equal words. One shared seed is enough to compare two documents. A seed that several documents have ties each of them
 to the first document with it, so a passage in many documents gives as many ties as it
 has copies, not as many as it has pairs. The seeds that two documents share are joined
 into fragments and chained in order by a Fenwick tree, with a cost for gaps. From the best
@@ -25,9 +26,9 @@ from logstats.llm.scratch import Scratch, counted_broadcast
 from logstats.llm.textblocks import byte_texts, derive, shingles_of, slices, texts_as_int64, words_of
 
 MIN_WORDS = 50
-SEED_WORDS = 6
-#: Of this many successive runs of words, the one with the smallest hash is a seed.
-WINDOW = 16
+SEED_WORDS = 4
+#: Of this many successive runs of words (a power of two), the one with the smallest hash is a seed.
+WINDOW = 4
 #: Words that an edit inside a passage may span on either side.
 MAX_GAP = 16
 #: Share of a passage's words that both documents must have.
@@ -52,10 +53,9 @@ def seeds_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     for i in range(1, SEED_WORDS):
         one_word &= words.hash[begins + i] == words.hash[begins]
     ranked = (np.where(one_word, ~np.uint64(0), value) >> bits << bits) | np.arange(n, dtype=np.uint64)
-    two = np.minimum(ranked[:-1], ranked[1:])
-    four = np.minimum(two[:-2], two[2:])
-    eight = np.minimum(four[:-4], four[4:])
-    least = np.minimum(eight[:-8], eight[8:])
+    least, width = ranked, 1
+    while width < WINDOW:
+        least, width = np.minimum(least[:-width], least[width:]), 2 * width
     within = text[: n - WINDOW + 1] == text[WINDOW - 1 :]
     chosen = np.unique(least[within] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
     chosen = chosen[~one_word[chosen]]

@@ -199,6 +199,12 @@ def test_repeated_line_is_a_passage_and_repeated_word_is_none(spark):
     assert _shared(spark, ["so"] * 80 + _words(24, 20, 10**9), _words(25, 20, 10**9) + ["so"] * 80) == set()
 
 
+def test_passage_with_one_word_in_five_changed_is_found(spark):
+    passage = _words("edited", 60, 10**9)
+    edited = [f"changed{i}" if i % 5 == 4 else word for i, word in enumerate(passage)]
+    assert _shared(spark, _words(30, 40, 10**9) + passage + _words(31, 40, 10**9), _words(32, 40, 10**9) + edited + _words(33, 40, 10**9)) == {(40, 99, 1)}
+
+
 def test_raking_meets_every_margin():
     tokens = np.array([50.0, 30.0, 15.0, 5.0])
     members = [np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1])]
