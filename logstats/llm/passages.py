@@ -2,7 +2,8 @@
 
 Every document gives seeds: hashes of four words, thinned so that any run of
 seven words keeps at least one. They are this short and dense because a passage with one
-word in five changed has no longer run of equal words. One shared seed is enough to compare two documents. A seed that several documents have ties each of them
+word in five changed has no longer run of equal words. One shared seed is enough to compare two documents. Two seeds in a row
+are one more seed: a phrase of a passage may stand in other documents before, two phrases in a row seldom do. A seed that several documents have ties each of them
 to the first document with it, so a passage in many documents gives as many ties as it
 has copies, not as many as it has pairs. The seeds that two documents share are joined
 into fragments and chained in order by a Fenwick tree, with a cost for gaps. From the best
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logstats.llm.scratch import Scratch, counted_broadcast
-from logstats.llm.textblocks import byte_texts, derive, shingles_of, slices, texts_as_int64, words_of
+from logstats.llm.textblocks import byte_texts, derive, mix, shingles_of, slices, texts_as_int64, words_of
 
 MIN_WORDS = 50
 SEED_WORDS = 4
@@ -39,7 +40,7 @@ PASSAGE = "doc_id long, start_word int, end_word int, n_words int, first_id long
 
 
 def seeds_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, word position and hash of each seed."""
+    """Text number, word position and hash of each seed, then of each two seeds in a row."""
     words = words_of(texts)
     text, value = shingles_of(words, SEED_WORDS)
     counts = np.maximum(np.diff(words.first) - SEED_WORDS + 1, 0)
@@ -60,7 +61,10 @@ def seeds_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     chosen = np.unique(least[within] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
     chosen = chosen[~one_word[chosen]]
     before = np.cumsum(counts) - counts
-    return text[chosen], chosen - before[text[chosen]], value[chosen]
+    text, place, value = text[chosen], chosen - before[text[chosen]], value[chosen]
+    row = np.flatnonzero(text[1:] == text[:-1])
+    both = mix(value[row] + mix(value[row + 1]))
+    return np.concatenate([text, text[row]]), np.concatenate([place, place[row]]), np.concatenate([value, both])
 
 
 class Fenwick:
