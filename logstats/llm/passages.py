@@ -269,13 +269,14 @@ def shared_passages(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
         return [pa.array([w.tobytes() for w in np.split(numbers, words.first[1:-1])], pa.binary())]
 
     with Scratch(documents.sparkSession) as scratch:
-        seeds = scratch.table(rows.mapInArrow(seed, "seed long, doc_id long, place int"))
-        firsts = seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last_id"))
-        # written, so that the join reads both sides from shuffles and Spark can split a seed that very many documents have
-        firsts = scratch.table(firsts.where("first.doc_id < last_id").select("seed", F.col("first.doc_id").alias("first_id"), F.col("first.place").alias("first_place")))
-        matches = seeds.join(firsts, "seed").where("doc_id > first_id").select("doc_id", "first_id", "place", "first_place")
-        matches = matches.repartition("doc_id", "first_id").sortWithinPartitions("doc_id", "first_id", "place", "first_place")
-        found = scratch.table(matches.mapInArrow(_chained, _CHAIN))
+        with Scratch(documents.sparkSession) as early:  # seeds take more room than the texts and are gone before those are joined
+            seeds = early.table(rows.mapInArrow(seed, "seed long, doc_id long, place int"))
+            firsts = seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last_id"))
+            # written, so that the join reads both sides from shuffles and Spark can split a seed that very many documents have
+            firsts = early.table(firsts.where("first.doc_id < last_id").select("seed", F.col("first.doc_id").alias("first_id"), F.col("first.place").alias("first_place")))
+            matches = seeds.join(firsts, "seed").where("doc_id > first_id").select("doc_id", "first_id", "place", "first_place")
+            matches = matches.repartition("doc_id", "first_id").sortWithinPartitions("doc_id", "first_id", "place", "first_place")
+            found = scratch.table(matches.mapInArrow(_chained, _CHAIN))
 
         involved = scratch.table(found.select(F.explode(F.array("doc_id", "first_id")).alias("doc_id")).distinct())
         texts = rows.join(counted_broadcast(involved), "doc_id").dropDuplicates(["doc_id"])
