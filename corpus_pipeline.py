@@ -42,7 +42,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw documents so that sources, languages and topics come closer to each other in tokens."""
-    return mixing.draw_mixture(docs, keep_text=True).where("sampled").select(docs.columns)
+    ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    return mixing.draw_mixture(docs, ranks, keep_text=True).where("sampled").select(docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

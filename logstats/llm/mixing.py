@@ -8,8 +8,9 @@ that keep the wanted number of tokens.
 
 Topics are clusters of word use, found by k-means over all documents. Whether a document
 is drawn depends on its id and text, so a repeated run draws the same ones.
-Null sources and languages are values of their own. A text without words has no
-tokens and is drawn with the probability of its cell.
+Null sources and languages are values of their own. Tokens are those of a byte-level BPE
+vocabulary, so texts in scripts without spaces weigh what they cost in training. An empty or
+null text has no tokens and is drawn with the probability of its cell.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logstats.llm.bpe import codec_of
 from logstats.llm.scratch import Scratch
 from logstats.llm.textblocks import byte_texts, derive, words_of
 
@@ -44,14 +46,14 @@ class Mixture:
     shares: dict[str, dict] = field(default_factory=dict)
 
 
-def word_use(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Number of words of each text, and its word use: signed hashed counts of unit length."""
+def word_use(texts: list[bytes]) -> np.ndarray:
+    """The word use of each text: signed hashed counts of unit length."""
     words = words_of(texts)
     place = words.text * FEATURES + (words.hash % np.uint64(FEATURES)).astype(np.int64)
     sign = 1.0 - 2.0 * ((words.hash >> np.uint64(40)) & np.uint64(1)).astype(float)
     use = np.bincount(place, sign, len(texts) * FEATURES).reshape(-1, FEATURES)
     use = np.sign(use) * np.sqrt(np.abs(use))
-    return np.diff(words.first), use / np.maximum(np.linalg.norm(use, axis=1, keepdims=True), 1e-12)
+    return use / np.maximum(np.linalg.norm(use, axis=1, keepdims=True), 1e-12)
 
 
 def rake(tokens: np.ndarray, members: list[np.ndarray], targets: list[np.ndarray], rounds: int = 200, tolerance: float = 1e-9) -> np.ndarray:
@@ -104,8 +106,10 @@ def calibrate(cells: pd.DataFrame, mixture: Mixture) -> pd.DataFrame:
     return cells.assign(weight=weight, probability=probabilities(tokens, weight, mixture.keep))
 
 
-def draw_mixture(documents: DataFrame, mixture: Mixture | None = None, doc_id: str = "doc_id", text: str = "text", keep_text: bool = False) -> DataFrame:
-    """``documents`` with ``topic``, ``n_tokens`` (words), ``weight``, ``probability`` and ``sampled``.
+def draw_mixture(
+    documents: DataFrame, rank_file: bytes, mixture: Mixture | None = None, doc_id: str = "doc_id", text: str = "text", keep_text: bool = False
+) -> DataFrame:
+    """``documents`` with ``topic``, ``n_tokens`` (by the vocabulary in ``rank_file``), ``weight``, ``probability`` and ``sampled``.
 
     ``documents`` has the columns ``source`` and ``lang``. Raises ``ValueError`` if there are more
     combinations of source, language and topic than ``MOST_CELLS``; group the sources then.
@@ -114,14 +118,17 @@ def draw_mixture(documents: DataFrame, mixture: Mixture | None = None, doc_id: s
     from pyspark.ml.functions import array_to_vector
 
     mixture = mixture or Mixture()
+    shared = documents.sparkSession.sparkContext.broadcast(rank_file)
 
     def measure(texts: pa.Array) -> list[pa.Array]:
-        counts, use = word_use(byte_texts(texts))
-        return [pa.array(counts, pa.int64()), pa.array(list(use), pa.list_(pa.float64()))]
+        encode = codec_of(shared.value).encode
+        counts = [len(encode(t or "")) for t in texts.to_pylist()]
+        return [pa.array(counts, pa.int64()), pa.array(list(word_use(byte_texts(texts))), pa.list_(pa.float64()))]
 
     with Scratch(documents.sparkSession) as scratch:
-        measured = scratch.table(derive(documents.select("source", "lang", F.col(text).alias("text")), "text", "n_tokens long, word_use array<double>", measure, ("text",)))
-        worded = measured.where("n_tokens > 0")
+        # kept for the result, so that texts are encoded once
+        measured = scratch.table(derive(documents, text, "n_tokens long, word_use array<double>", measure, () if keep_text else (text,)), keep=True)
+        worded = measured.where(F.exists("word_use", lambda x: x != 0))
         different = worded.agg(F.count_distinct(F.xxhash64("word_use"))).first()[0]
         centres = np.zeros((1, FEATURES))
         if different > 1:  # k-means takes no more clusters than there are different points
@@ -135,18 +142,14 @@ def draw_mixture(documents: DataFrame, mixture: Mixture | None = None, doc_id: s
         def topic(use: pd.Series) -> pd.Series:
             return pd.Series(nearest(np.stack(use)))
 
-        cells = measured.withColumn("topic", topic("word_use")).groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("n_tokens"))
+        made = ("topic", "n_tokens", "word_use", "weight", "probability", "sampled")
+        placed = measured.select(*(c for c in measured.columns if c not in made), topic("word_use").alias("topic"), "n_tokens")
+        cells = placed.groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("n_tokens"))
         cells = scratch.table(cells)
         if (n := cells.count()) > MOST_CELLS:
             raise ValueError(f"{n} combinations of source, language and topic; at most {MOST_CELLS} can be raked")
         cells = calibrate(cells.toPandas(), mixture)
 
-    def place(texts: pa.Array) -> list[pa.Array]:
-        counts, use = word_use(byte_texts(texts))
-        return [pa.array(nearest(use), pa.int32()), pa.array(counts, pa.int64())]
-
-    placed = derive(documents, text, "topic int, n_tokens long", place, () if keep_text else (text,))
-    placed = placed.drop("weight", "probability", "sampled")
     rows = [tuple(None if pd.isna(v) else v for v in r) for r in cells[[*DIMENSIONS, "weight", "probability"]].itertuples(index=False)]
     kinds = dict(documents.dtypes)
     table = documents.sparkSession.createDataFrame(rows, f"_source {kinds['source']}, _lang {kinds['lang']}, _topic int, weight double, probability double")

@@ -77,4 +77,5 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def mixture_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its sampling probability under flattened source, language and topic shares."""
     documents = _table(spark, folder, "documents").select("doc_id", "source", "lang", "text")
-    return mixing.draw_mixture(documents)
+    ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    return mixing.draw_mixture(documents, ranks)

@@ -222,11 +222,17 @@ def test_raking_meets_every_margin():
     assert p.max() <= 1 and np.isclose((p * tokens).sum(), 50)
 
 
-def test_mixture_of_odd_rows(spark):
-    drawn = mixing.draw_mixture(_documents(spark, ODD_TEXTS))
+def test_mixture_of_odd_rows(spark, ranks):
+    drawn = mixing.draw_mixture(_documents(spark, ODD_TEXTS), ranks)
     assert drawn.count() == len(ODD_TEXTS) and drawn.where("probability is null").count() == 0
 
 
+def test_mixture_counts_tokens_of_texts_without_spaces(spark, ranks):
+    texts = [(1, "漢字仮名交じり文" * 200), (2, "plain words " * 20), (3, None)]
+    drawn = {r["doc_id"]: r["n_tokens"] for r in mixing.draw_mixture(_documents(spark, texts), ranks).collect()}
+    assert drawn == {i: len(bpe.codec_of(ranks).encode(t or "")) for i, t in texts} and drawn[1] > 200
+
+
 def test_regression_separates_classes():
     examples = [(np.array([i % 2, 2 + i % 3]), np.ones(2)) for i in range(200)]
     labels = np.arange(200) % 2
