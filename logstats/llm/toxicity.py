@@ -45,11 +45,12 @@ LETTERS = np.zeros(256, bool)
 LETTERS[97:123] = LETTERS[128:] = True
 
 _SIGNS = re.escape("".join(DISGUISES)).encode()
-#: A letter beside a sign, a letter three times in a row, or three letters apart from each other.
-_SUSPECT = re.compile(rb"[a-z][" + _SIGNS + rb"]+[a-z]|(?<![^\s])[" + _SIGNS + rb"]{1,2}[a-z]|([a-z])\1\1|(?<![^\W_])[a-z]([ ._-])[a-z](?:\2[a-z])+(?![^\W_])")
+#: A letter before a sign, a word that begins with signs, a letter three times in a row, or three letters apart from each other.
+_SUSPECT = re.compile(rb"[a-z][" + _SIGNS + rb"]|(?<![^\s])[" + _SIGNS + rb"]{1,2}[a-z]|([a-z])\1\1|(?<![^\W_])[a-z]([ ._-])[a-z](?:\2[a-z])+(?![^\W_])")
 _WORD = re.compile(rb"[a-z" + _SIGNS + rb"]+")
 _SPACED = re.compile(rb"(?<![^\W_])[a-z]([ ._-])[a-z" + _SIGNS + rb"](?:\1[a-z" + _SIGNS + rb"])+(?![^\W_])")
 _RUN_OF_SIGNS = re.compile(rb"([^a-z\s])\1\1+")
+_DRAWN_OUT_LETTER = re.compile(rb"([a-z])\1{3,}")
 #: Longer strings of letters and signs are keys or encoded data, not spelling.
 LONGEST_WORD = 30
 
@@ -141,7 +142,7 @@ def restored_words(text: bytes, characters: CharacterModel) -> bytes:
         out.append(characters.restore(found[0][::2].decode()))
     for chunk in text.split():
         if _SUSPECT.search(chunk):
-            for word in _WORD.findall(_RUN_OF_SIGNS.sub(b" ", chunk)):
+            for word in _WORD.findall(_DRAWN_OUT_LETTER.sub(rb"\1\1\1", _RUN_OF_SIGNS.sub(b" ", chunk))):
                 if len(word) <= LONGEST_WORD and not word.isdigit() and _SUSPECT.search(word):
                     out.append(characters.restore(word.decode()))
     return " ".join(out).encode()

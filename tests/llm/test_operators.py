@@ -233,6 +233,12 @@ def test_mixture_counts_tokens_of_texts_without_spaces(spark, ranks):
     assert drawn == {i: len(bpe.codec_of(ranks).encode(t or "")) for i, t in texts} and drawn[1] > 200
 
 
+def test_words_ending_in_signs_or_drawn_out_far_are_restored():
+    characters = toxicity.CharacterModel(np.full((27,) * 4, -3.0))
+    # insults made up for the test
+    assert toxicity.restored_words(b"you a55, what an idi" + b"o" * 40 + b"t", characters).split() == [b"ass", b"idiot"]
+
+
 def test_regression_separates_classes():
     examples = [(np.array([i % 2, 2 + i % 3]), np.ones(2)) for i in range(200)]
     labels = np.arange(200) % 2
