@@ -80,7 +80,7 @@ def fit_language_model(
     """Learn from the rows of ``labelled`` that have a text and a language.
 
     The sample takes about ``texts_per_language`` texts of each language by a
-    hash of the text, all of them where there are fewer. Without any labelled
+    hash of the text, all of them where there are fewer; copies count once. Without any labelled
     row the model knows no language and answers ``und``.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
@@ -104,7 +104,7 @@ def fit_language_model(
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
     share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, texts_per_language / counts[k]))])
     number = F.create_map(*[F.lit(x) for i, k in enumerate(languages) for x in (k, i)])
-    sample = rows.where(place < share[F.col("lang")]).select("text", number[F.col("lang")].alias("label"), place.alias("place"))
+    sample = rows.where(place < share[F.col("lang")]).select("text", number[F.col("lang")].alias("label"), place.alias("place")).distinct()
 
     def featurise(texts: pa.Array) -> list[pa.Array]:
         grams, bounds = _grams(texts.to_pylist())

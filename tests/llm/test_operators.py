@@ -239,6 +239,14 @@ def test_words_ending_in_signs_or_drawn_out_far_are_restored():
     assert toxicity.restored_words(b"you a55, what an idi" + b"o" * 40 + b"t", characters).split() == [b"ass", b"idiot"]
 
 
+def test_language_model_learns_from_copies_once(spark, monkeypatch):
+    learnt, fit = [], ftrl.fit
+    monkeypatch.setattr(ftrl, "fit", lambda examples, *a, **b: learnt.extend(examples) or fit(examples, *a, **b))
+    rows = [("the same text again", "en")] * 300 + [(f"text number {i}", "en") for i in range(10)] + [(f"ein Satz {i}", "de") for i in range(10)]
+    language.fit_language_model(spark.createDataFrame(rows, "text string, lang string"))
+    assert len(learnt) == 17  # four fifths of 21 different texts
+
+
 def test_regression_separates_classes():
     examples = [(np.array([i % 2, 2 + i % 3]), np.ones(2)) for i in range(200)]
     labels = np.arange(200) % 2
