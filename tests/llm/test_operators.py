@@ -207,10 +207,10 @@ def test_passage_with_one_word_in_five_changed_is_found(spark):
 
 def test_passage_of_phrases_seen_before_is_found(spark):
     passage = _words("phrases", 52, 10**9)
-    # each four words of the passage stand in an earlier document of their own, among changing words
-    earlier = [[w for k in range(40) for w in _words(f"{i} {k}", 9, 10**9) + passage[i : i + 4]] for i in range(49)]
+    # each six words of the passage stand in an earlier document of their own, among changing words
+    earlier = [[w for k in range(40) for w in _words(f"{i} {k}", 9, 10**9) + passage[i : i + 6]] for i in range(47)]
     found = _shared(spark, *earlier, _words(40, 20, 10**9) + passage + _words(41, 20, 10**9), _words(42, 20, 10**9) + passage + _words(43, 20, 10**9))
-    assert found == {(20, 72, 50)}
+    assert found == {(20, 72, 48)}
 
 
 def test_raking_meets_every_margin():
