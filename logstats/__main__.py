@@ -5,8 +5,9 @@
     python -m logstats ingest  --input RAW --ranges RANGES --facts FACTS --rejects REJ
     python -m logstats ingest  --input RAW --ranges RANGES --outcomes OUT   (one pass)
     python -m logstats publish --facts FACTS --day 20240315 --reports REPORTS
-    python -m logstats stream-ingest --landing DIR --ranges RANGES --facts FACTS \\
-        --rejects REJ --checkpoint CKPT [--once]
+    python -m logstats stream-ingest --landing DIR --ranges RANGES --facts LIVE --checkpoint CKPT [--once]
+    python -m logstats add     --input RAW --ranges RANGES --facts LIVE [--reports REPORTS]
+    python -m logstats compact --facts LIVE --first-open-day 20240329
 
 On a cluster, submit this file with the package shipped alongside, e.g.
 ``spark-submit --py-files logstats.zip logstats/__main__.py clean ...``.
@@ -62,13 +63,22 @@ def _parser() -> argparse.ArgumentParser:
     s = sub.add_parser("stream-ingest", help="ingest shipped lines continuously")
     s.add_argument("--landing", required=True, help="folder where Parquet files of shipped lines land")
     s.add_argument("--ranges", required=True)
-    s.add_argument("--facts", required=True)
-    s.add_argument("--rejects", required=True)
+    s.add_argument("--facts", required=True, help="the live fact table")
     s.add_argument("--checkpoint", required=True)
     s.add_argument("--trigger", default="1 minute", help="processing-time trigger interval")
     s.add_argument("--once", action="store_true", help="process what has landed, then stop")
     s.add_argument("--max-files-per-trigger", type=int, default=None,
-                   help="landed files one micro-batch takes at most; files must land in ship-time order")
+                   help="landed files one micro-batch takes at most")
+
+    a = sub.add_parser("add", help="add shipped raw lines to the live fact table, each line once")
+    a.add_argument("--input", required=True, help="Parquet table file_name, line_no, line")
+    a.add_argument("--ranges", required=True)
+    a.add_argument("--facts", required=True)
+    a.add_argument("--reports", help="then republish the reports of every day whose facts changed")
+
+    k = sub.add_parser("compact", help="merge the data files of closed days in the live fact table")
+    k.add_argument("--facts", required=True)
+    k.add_argument("--first-open-day", required=True, help="yyyyMMdd; earlier days are closed")
     return p
 
 
@@ -79,7 +89,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         parser.error(f"{args.command} needs --facts and --rejects, or --outcomes")
     spark = spark or SparkSession.builder.appName(f"logstats-{args.command}").getOrCreate()
 
-    from logstats.plans import batch, publish
+    from logstats.plans import batch, livefacts, publish
 
     if args.command == "format":
         batch.run_format_job(spark, args.input, args.output, args.rejects, args.input_format, args.zone)
@@ -109,11 +119,17 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         from logstats.streaming import ingest
 
         query = ingest.start_ingest(
-            spark, args.landing, spark.read.parquet(args.ranges), args.facts, args.rejects,
+            spark, args.landing, spark.read.parquet(args.ranges), args.facts,
             args.checkpoint, available_now=args.once, processing_time=args.trigger,
             max_files_per_trigger=args.max_files_per_trigger,
         )
         query.awaitTermination()
+    elif args.command == "add":
+        livefacts.add_lines(spark, args.facts, spark.read.parquet(args.input), spark.read.parquet(args.ranges))
+        if args.reports:
+            publish.publish_changed_days(spark, args.facts, args.reports)
+    elif args.command == "compact":
+        livefacts.compact_days(spark, args.facts, args.first_open_day)
     return 0
 
 

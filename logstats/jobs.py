@@ -18,7 +18,7 @@ from logstats.functions import ipaddr, logtime, urls
 from logstats.operators.dedupe import dedupe_by_key
 from logstats.operators.iprange import attach_city, range_conflicts
 from logstats.operators.ranges import merge_adjacent_ranges
-from logstats.plans import ingest, people, quality, reports
+from logstats.plans import ingest, people, quality, reports, visitors
 from logstats.sources.files import read_parquet_columns
 from logstats.sources.tables import read_table, table_path
 
@@ -41,6 +41,16 @@ def access_facts_without_city(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def shipped_facts(spark: SparkSession, root: str) -> DataFrame:
+    """The facts of the shipped raw log, each line once, without the city lookup.
+
+    Lines are parsed before redelivered copies are dropped, so only the parsed fields are shuffled.
+    """
+    key = ["file_name", "line_no"]
+    classified = ingest.classify_raw_lines(read_table(spark, root, "access_lines"), carry=key)
+    return dedupe_by_key(ingest.facts_without_city(classified, carry=key), key).drop(*key)
+
+
 # ---------------------------------------------------------------- ingest
 
 
@@ -300,6 +310,29 @@ def crawler_share(spark: SparkSession, root: str) -> DataFrame:
     return reports.crawler_share(access_facts_without_city(spark, root))
 
 
+# ------------------------------------------------------------ visitors
+
+
+def visitor_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Every visitor's sessions on the site."""
+    return visitors.visitor_sessions(shipped_facts(spark, root))
+
+
+def visitor_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many visitors of each first day came back later."""
+    return visitors.visitor_retention(shipped_facts(spark, root))
+
+
+def video_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Which video visitors open after which, and where they leave."""
+    return visitors.video_paths(shipped_facts(spark, root))
+
+
+def trending_videos(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's videos with the largest rise over the week before."""
+    return visitors.trending_videos(shipped_facts(spark, root))
+
+
 # ------------------------------------------------------- table programs
 
 

@@ -468,3 +468,49 @@ SELECT day, count(*) AS new_visitors FROM f GROUP BY day"""
 
 VIDEO_CITY_REACH_SQL = ACCESS_FACTS_CTE_SQL + f"""
 SELECT day, cms_id, count(DISTINCT city) AS cities FROM facts WHERE {_V} GROUP BY ALL"""
+
+# ------------------------------------------------------------ visitors
+
+# Facts whose time is known, with that time, and the number of the visitor's session.
+_SESSIONS_CTE_SQL = STREAM_FACTS_CTE_SQL + """,
+  timed AS (SELECT *, CAST(time AS TIMESTAMP) AS t FROM facts WHERE day <> '19700101'),
+  gaps AS (SELECT *, coalesce(t - lag(t) OVER (PARTITION BY ip ORDER BY t) > INTERVAL 30 MINUTE, true) AS begins FROM timed),
+  visits AS (SELECT *, sum(CAST(begins AS INTEGER)) OVER (PARTITION BY ip ORDER BY t RANGE UNBOUNDED PRECEDING) AS session FROM gaps)"""
+
+VISITOR_SESSIONS_SQL = _SESSIONS_CTE_SQL + f"""
+SELECT ip, min(time) AS session_start, max(time) AS session_end,
+       date_diff('second', min(t), max(t)) AS duration_s, count(*) AS requests,
+       count(DISTINCT cms_id) FILTER (WHERE {_V}) AS videos, CAST(sum(traffic) AS BIGINT) AS traffic
+FROM visits GROUP BY ip, session"""
+
+VIDEO_PATHS_SQL = _SESSIONS_CTE_SQL + f""",
+  opened AS (SELECT ip, session, cms_id, lead(cms_id) OVER (PARTITION BY ip, session ORDER BY t, cms_id) AS next_id FROM visits WHERE {_V}),
+  steps AS (SELECT cms_id, next_id, count(*) AS times FROM opened WHERE next_id IS DISTINCT FROM cms_id GROUP BY ALL)
+SELECT cms_id, next_id, times, times / sum(times) OVER (PARTITION BY cms_id) AS share FROM steps"""
+
+VISITOR_RETENTION_SQL = STREAM_FACTS_CTE_SQL + """,
+  active AS (SELECT DISTINCT ip, strptime(day, '%Y%m%d') AS d FROM facts WHERE day <> '19700101'),
+  cohorts AS (SELECT d, min(d) OVER (PARTITION BY ip) AS first FROM active),
+  sizes AS (SELECT first, count(*) AS cohort_size FROM cohorts WHERE d = first GROUP BY ALL)
+SELECT strftime(first, '%Y%m%d') AS cohort_day, CAST(date_diff('day', first, d) AS INTEGER) AS days_after,
+       count(*) AS visitors, cohort_size, count(*) / cohort_size AS share
+FROM cohorts JOIN sizes USING (first) GROUP BY first, d, cohort_size"""
+
+TRENDING_VIDEOS_SQL = STREAM_FACTS_CTE_SQL + f""",
+  v AS (SELECT day, strptime(day, '%Y%m%d') AS d, cms_id, count(*) AS visits FROM facts WHERE day <> '19700101' AND {_V} GROUP BY ALL),
+  w AS (SELECT a.day, a.d, a.cms_id, a.visits, CAST(coalesce(sum(b.visits), 0) AS BIGINT) AS week_before
+        FROM v a LEFT JOIN v b ON a.cms_id = b.cms_id AND b.d < a.d AND b.d >= a.d - INTERVAL 7 DAY GROUP BY ALL)
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY 7 * visits - week_before DESC, cms_id) AS INTEGER) AS rank,
+       cms_id, visits, week_before, (7 * visits - week_before) / 7 AS rise
+FROM w WHERE 7 * visits > week_before AND d >= (SELECT min(d) FROM v) + INTERVAL 7 DAY QUALIFY rank <= 10"""
+
+RELATED_VIDEOS_SQL = STREAM_FACTS_CTE_SQL + f""",
+  opened AS (SELECT DISTINCT ip, cms_id FROM facts WHERE {_V}),
+  sizes AS (SELECT cms_id, count(*) AS n FROM opened GROUP BY ALL),
+  pairs AS (SELECT a.cms_id, b.cms_id AS related_id, count(*) AS shared
+            FROM opened a JOIN opened b ON a.ip = b.ip AND a.cms_id <> b.cms_id GROUP BY ALL),
+  alike AS (SELECT p.cms_id, related_id, shared, shared / (x.n + y.n - shared) AS similarity
+            FROM pairs p JOIN sizes x ON x.cms_id = p.cms_id JOIN sizes y ON y.cms_id = related_id)
+SELECT cms_id, CAST(row_number() OVER (PARTITION BY cms_id ORDER BY similarity DESC, related_id) AS INTEGER) AS rank,
+       related_id, shared, similarity
+FROM alike QUALIFY rank <= 10"""

@@ -242,12 +242,13 @@ def outcomes_with_city(
     classified: DataFrame,
     ranges: DataFrame,
     range_stats: RangeTableStats | None = None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Every classified row once, as a fact row or a rejected line.
 
     Columns: ``outcome`` (:data:`KEPT` or :data:`REJECTED`), the fact columns
     (null on rejected rows), then ``line`` and ``reason`` (null on kept
-    rows). Writing this one frame partitioned by ``outcome`` produces the
+    rows), then the ``carry`` columns. Writing this one frame partitioned by ``outcome`` produces the
     fact table and the rejects from a single scan and parse of the input.
     Only kept rows carry an address into the city lookup.
     """
@@ -260,6 +261,7 @@ def outcomes_with_city(
         *[F.when(kept, F.col(c)).alias(c) for c in ACCESS_FACT_COLUMNS],
         F.when(~kept, F.col("line")).alias("line"),
         "reason",
+        *carry,
     )
 
 

@@ -22,6 +22,18 @@ from logstats.operators.skewjoin import join_with_hot_keys
 from logstats.sources.delimited import parse_delimited, schema_of_record
 from logstats.sources.files import parse_json_objects
 
+# All fields of the people export; age is text because its values mix numbers and strings.
+EXPORT_SCHEMA = T.StructType(
+    [
+        T.StructField("address", T.StructType([T.StructField("city", T.StringType()), T.StructField("zip", T.StringType())])),
+        T.StructField("age", T.StringType()),
+        T.StructField("email", T.StringType()),
+        T.StructField("job", T.StringType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("tags", T.ArrayType(T.StringType())),
+    ]
+)
+
 # People records as read from JSON: age is an integer number or null.
 PEOPLE_SCHEMA = T.StructType(
     [T.StructField("name", T.StringType()), T.StructField("age", T.LongType())]

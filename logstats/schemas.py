@@ -34,6 +34,29 @@ REJECTED_LINE = T.StructType(
     [T.StructField("line", T.StringType()), T.StructField("reason", T.StringType())]
 )
 
+# Rows of a live table: facts with the place of their line, or rejected lines.
+LIVE_ROWS = T.StructType(
+    [
+        *ACCESS_FACT.fields,
+        *REJECTED_LINE.fields,
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("outcome", T.StringType()),
+        T.StructField("batch", T.StringType()),
+    ]
+)
+
+# Runs of line numbers that a live table has taken from each log file.
+TAKEN_LINES = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("first", T.LongType()),
+        T.StructField("last", T.LongType()),
+        T.StructField("day", T.StringType()),
+        T.StructField("batch", T.StringType()),
+    ]
+)
+
 # Address ranges to city; bounds inclusive, addresses as unsigned 32-bit numbers.
 IP_RANGES = T.StructType(
     [

@@ -55,6 +55,31 @@ def create_file(spark: SparkSession, path: str) -> None:
     fs.create(p, False).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file, with the folders above it; fails if it exists."""
+    fs, p = _fs_and_path(spark, path)
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    fs, p = _fs_and_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def count_files(spark: SparkSession, folders: list[str]) -> list[int]:
+    """How many data files lie directly in each folder."""
+    return [len(list_data_files(spark, folder)) for folder in folders]
+
+
 def file_signature(spark: SparkSession, paths: list[str]) -> tuple:
     """``(path, length, modification time)`` of each file, to tell whether a
     table's files changed."""

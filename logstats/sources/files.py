@@ -22,8 +22,10 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(F.regexp_replace("value", "\r\\z", "").alias("value"))
 
 
-def read_json_union(spark: SparkSession, path: str) -> DataFrame:
-    """JSON Lines whose schema is the union of the fields of all records.
+def read_json_union(spark: SparkSession, path: str, stated: T.StructType | None = None) -> DataFrame:
+    """JSON Lines whose schema is the union of the fields of all records, in order of their names.
+
+    ``stated`` fields are always there, with their stated types, also where no record has them.
 
     Spark's JSON reader infers the schema (a field seen with several types
     widens, e.g. to string); the lines are then parsed with that schema and
@@ -31,7 +33,9 @@ def read_json_union(spark: SparkSession, path: str) -> DataFrame:
     no row. Inference reads the whole input, so that no rare field is missed.
     """
     inferred = spark.read.json(path).schema
-    schema = T.StructType([f for f in inferred.fields if f.name != _CORRUPT])
+    fields = {f.name: f for f in inferred.fields if f.name != _CORRUPT}
+    fields |= {f.name: f for f in (stated.fields if stated else [])}
+    schema = T.StructType([fields[name] for name in sorted(fields)])
     return parse_json_objects(spark.read.text(path), "value", schema)
 
 

@@ -3,25 +3,11 @@
 Source: Parquet files of shipped lines (``file_name, line_no, line,
 shipped_at``) landing in a folder, picked up in arrival order.
 
-**Redelivered copies** share file name and line number. The keys of all ingested
-lines are kept in a table beside the facts, partitioned by the day in the file
-name. Each micro-batch drops its own copies and every line whose key an
-earlier batch has written, reading only the file days that it touches. No line is
-dropped for its age: files may land in any order, days apart.
-
-**One query, one parse.** A single query deduplicates and parses each line
-once; ``foreachBatch`` keeps the parsed micro-batch (what landed since the
-previous batch, or at most ``max_files_per_trigger`` files) for the two
-writes it feeds: facts partitioned by ``day`` and rejected lines.
-
-**Exactly once.** Every micro-batch writes below folders named for its stream and
-batch id, so several streams can feed one table (``day=<d>/batch=<id>`` for facts, ``batch=<id>`` for rejects) with dynamic
-partition overwrite, so a batch replayed after a failure replaces its own
-folders instead of adding a second copy; no other batch's files are touched.
-Source offsets are kept in the checkpoint folder and are
-committed only after all writes finish, so a query stopped or killed at any
-point resumes at the first unfinished batch. Readers of the fact table
-(:func:`logstats.sources.parquet.read_fact_table`) ignore the ``batch`` level.
+Each micro-batch is added to the live fact table by
+:func:`logstats.plans.livefacts.add_lines`, which knows the lines that the table has taken.
+A micro-batch that is repeated after a stop therefore adds only what is still missing, redelivered
+copies are written once however late they come, and several streams, backfills and
+nightly loads can feed the same table. Source offsets are kept in the checkpoint folder.
 
 **Late lines** (event time days before the ship time) go to their own
 ``day=`` folder: the partition value comes from the event time, not from the
@@ -30,121 +16,50 @@ arrival.
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logstats.functions.logtime import DEFAULT_ZONE
 from logstats.functions.urls import DEFAULT_SITE_PREFIX
 from logstats.operators.iprange import RangeTableStats, measured_range_table
-from logstats.plans.ingest import classify_raw_lines, facts_with_city
-from logstats.schemas import ACCESS_FACT_COLUMNS, ACCESS_LINES
-from logstats.sinks.fs import path_exists
+from logstats.plans.livefacts import add_lines
+from logstats.schemas import ACCESS_LINES
 
-# Folder level below ``day`` (facts) or at the top (rejects) naming the micro-batch.
-BATCH = "batch"
 
+def start_batches(
+    spark: SparkSession,
+    source_path: str,
+    take: Callable[[DataFrame], None],
+    checkpoint_path: str,
+    available_now: bool = True,
+    processing_time: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Start a query that hands shipped lines landing under ``source_path`` to ``take``, batch by batch.
 
-def read_shipped_lines(
-    spark: SparkSession, source_path: str, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """A stream of shipped lines from Parquet files landing under ``source_path``."""
+    With ``available_now`` it processes what has landed and stops; otherwise
+    it runs every ``processing_time``. Each micro-batch takes at most
+    ``max_files_per_trigger`` landed files (``None``: all that are there).
+    """
     reader = spark.readStream.schema(ACCESS_LINES)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_path)
-
-
-KEY_COLUMNS = ["file_name", "line_no"]
-_KEYS_SCHEMA = f"file_name string, line_no long, file_day string, {BATCH} string"
-
-
-def stream_name(spark: SparkSession, checkpoint_path: str) -> str:
-    """A name for the stream that lasts as long as its checkpoint folder."""
-    path = f"{checkpoint_path.rstrip('/')}/stream-name"
-    if not path_exists(spark, path):
-        spark.createDataFrame([(uuid.uuid4().hex[:12],)], "name string").coalesce(1).write.text(path)
-    return spark.read.text(path).first()[0]
-
-
-def take_new_lines(lines: DataFrame, batch: str, keys_path: str) -> DataFrame:
-    """The lines of a micro-batch that no other batch has ingested, each once, with their ``file_day``.
-
-    Keys that the same batch wrote before it was replayed do not count. The days
-    in the file names of one micro-batch are few and are brought to the driver, so
-    that only their keys are read.
-    """
-    file_day = F.coalesce(F.nullif(F.regexp_extract("file_name", r"([0-9]{8})", 1), F.lit("")), F.lit("none"))
-    fresh = lines.dropDuplicates(KEY_COLUMNS).withColumn("file_day", file_day)
-    spark = lines.sparkSession
-    if not path_exists(spark, keys_path):
-        return fresh
-    days = [r[0] for r in lines.select(file_day).distinct().collect()]
-    known = spark.read.schema(_KEYS_SCHEMA).parquet(keys_path).where(F.col("file_day").isin(days) & (F.col(BATCH) != batch))
-    known = known.select(*(F.col(c).alias(f"_{c}") for c in KEY_COLUMNS))
-    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in KEY_COLUMNS]
-    return fresh.join(known, same, "left_anti")
-
-
-def write_keys(lines: DataFrame, batch: str, keys_path: str) -> None:
-    """Note the lines' keys as ingested by ``batch``; writing them again replaces them."""
-    keys = lines.select(*KEY_COLUMNS, "file_day", F.lit(batch).alias(BATCH))
-    (
-        keys.hint("rebalance", "file_day").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("file_day", BATCH)
-        .parquet(keys_path)
-    )
-
-
-def write_ingest_batch(
-    batch: DataFrame,
-    batch_id: int | str,
-    ranges: DataFrame,
-    fact_path: str,
-    rejects_path: str,
-    range_stats: RangeTableStats,
-    keys_path: str | None = None,
-) -> None:
-    """Write one classified micro-batch: facts under ``day=<d>/batch=<id>``
-    and rejects under ``batch=<id>``, each replacing only its own folders.
-
-    Facts are rebalanced by day before the write, so adaptive execution cuts
-    each day into a few files of its advisory size instead of one small file
-    per shuffle partition and day, and splits a day too large for one task.
-    """
-    batch.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        tag = F.lit(str(batch_id)).alias(BATCH)
-        facts = facts_with_city(batch, ranges, range_stats=range_stats).select(*ACCESS_FACT_COLUMNS, tag)
-        (
-            facts.hint("rebalance", "day").write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day", BATCH)
-            .parquet(fact_path)
-        )
-        rejects = batch.where(F.col("reason").isNotNull()).select("line", "reason", tag)
-        (
-            rejects.hint("rebalance").write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH)
-            .parquet(rejects_path)
-        )
-        if keys_path is not None:  # last, so that a batch cut short is taken again
-            write_keys(batch, str(batch_id), keys_path)
-    finally:
-        batch.unpersist()
+    writer = reader.parquet(source_path).writeStream.option("checkpointLocation", checkpoint_path)
+    writer = writer.foreachBatch(lambda batch, _: take(batch))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time is not None:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()
 
 
 def start_ingest(
     spark: SparkSession,
     source_path: str,
     ranges: DataFrame,
-    fact_path: str,
-    rejects_path: str,
+    table_path: str,
     checkpoint_path: str,
     *,
     available_now: bool = True,
@@ -154,30 +69,14 @@ def start_ingest(
     site_prefix: str = DEFAULT_SITE_PREFIX,
     range_stats: RangeTableStats | None = None,
 ) -> StreamingQuery:
-    """Start the ingest query writing facts by day and rejected lines.
+    """Start the query that adds shipped lines to the live fact table in ``table_path``.
 
-    With ``available_now`` it processes what has landed and stops; otherwise
-    it runs every ``processing_time``. Each micro-batch takes at most
-    ``max_files_per_trigger`` landed files (``None``: all that are there).
-    The keys of ingested lines lie in ``<fact_path>_keys``. Streams that share a fact
-    table share them too; run such streams one after another if the same line may
-    reach both.
     The address ranges are checked once here (overlaps fail the start) and
     joined to every micro-batch as a static, size-checked table.
     """
     stats = range_stats if range_stats is not None else measured_range_table(ranges)
-    lines = read_shipped_lines(spark, source_path, max_files_per_trigger)
-    name, keys_path = stream_name(spark, checkpoint_path), f"{fact_path.rstrip('/')}_keys"
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        tag = f"{name}-{batch_id}"
-        fresh = take_new_lines(batch, tag, keys_path)
-        classified = classify_raw_lines(fresh, zone=zone, site_prefix=site_prefix, carry=(*KEY_COLUMNS, "file_day"))
-        write_ingest_batch(classified, tag, ranges, fact_path, rejects_path, stats, keys_path)
+    def take(batch: DataFrame) -> None:
+        add_lines(spark, table_path, batch, ranges, zone, site_prefix, stats)
 
-    writer = lines.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(on_batch)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time is not None:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    return start_batches(spark, source_path, take, checkpoint_path, available_now, processing_time, max_files_per_trigger)

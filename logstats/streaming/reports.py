@@ -1,10 +1,9 @@
 """Reports kept up to date while shipped lines stream in.
 
-Each micro-batch counts the lines that no earlier batch has taken (see
-:func:`logstats.streaming.ingest.take_new_lines`) and writes the counts to a folder of
-its own below each day. A replayed batch replaces its own folders, and no batch
-rewrites what another one wrote. Readers add the counts up, so a line counts
-under its own event day or hour whenever it arrives.
+Each micro-batch counts the lines that no earlier batch has taken and adds the counts
+to a live table (see :func:`logstats.plans.livefacts.take_lines`), so a batch that is repeated after
+a stop counts nothing twice. Readers add the counts up: a line counts under its own
+event day or hour whenever it arrives.
 """
 
 from __future__ import annotations
@@ -20,64 +19,43 @@ from logstats.functions.logtime import DEFAULT_ZONE
 from logstats.functions.urls import DEFAULT_SITE_PREFIX
 from logstats.operators.iprange import RangeTableStats, measured_range_table
 from logstats.operators.topk import top_n_per_group
-from logstats.plans.ingest import classify_raw_lines, facts_with_city, facts_without_city
+from logstats.plans.ingest import KEPT, classify_raw_lines, facts_with_city, facts_without_city
+from logstats.plans.livefacts import take_lines
 from logstats.plans.publish import CITY_TOP_N
-from logstats.sinks.fs import path_exists
-from logstats.streaming.ingest import BATCH, KEY_COLUMNS, read_shipped_lines, stream_name, take_new_lines, write_keys
+from logstats.plans.reports import video_rows
+from logstats.sinks import live
+from logstats.streaming.ingest import start_batches
 
 Keys = Sequence[tuple[str, T.DataType]]
 CITY_VIDEO_KEYS: Keys = (("day", T.StringType()), ("city", T.StringType()), ("cms_id", T.LongType()))
 HOUR_KEYS: Keys = (("day", T.StringType()), ("hour_start", T.StringType()))
 
 
-def write_counts(facts: DataFrame, batch: str, counts_path: str, keys: Keys) -> None:
-    """Count the facts of one micro-batch by ``keys`` into the batch's own folders."""
-    counts = facts.groupBy(*(k for k, _ in keys)).agg(F.count(F.lit(1)).alias("count")).withColumn(BATCH, F.lit(batch))
-    (
-        counts.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day", BATCH)
-        .parquet(counts_path)
-    )
-
-
 def read_counts(spark: SparkSession, counts_path: str, keys: Keys) -> DataFrame:
     """The counts of all micro-batches added up: keys and ``count``."""
-    schema = T.StructType([*(T.StructField(k, t) for k, t in keys), T.StructField("count", T.LongType())])
-    found = path_exists(spark, counts_path)
-    counts = spark.read.schema(schema).parquet(counts_path) if found else spark.createDataFrame([], schema)
+    fields = [*keys, ("count", T.LongType()), (live.BATCH, T.StringType())]
+    schema = T.StructType([T.StructField(name, kind) for name, kind in fields])
+    counts = live.read_rows(spark, counts_path, schema, live.read_version(spark, counts_path).of(KEPT))
     return counts.groupBy(*(k for k, _ in keys)).agg(F.sum("count").alias("count"))
 
 
-def _start_counting(
+def add_counts(
     spark: SparkSession,
-    source_path: str,
-    video_facts: Callable[[DataFrame], DataFrame],
-    keys: Keys,
     counts_path: str,
-    checkpoint_path: str,
-    available_now: bool,
-    processing_time: str | None,
-    max_files_per_trigger: int | None,
-    zone: str,
-    site_prefix: str,
-) -> StreamingQuery:
-    name, keys_path = stream_name(spark, checkpoint_path), f"{counts_path.rstrip('/')}_keys"
+    lines: DataFrame,
+    facts: Callable[[DataFrame], DataFrame],
+    keys: Keys,
+    zone: str = DEFAULT_ZONE,
+    site_prefix: str = DEFAULT_SITE_PREFIX,
+) -> None:
+    """Count by ``keys`` the video visits in those lines that ``counts_path`` has not counted yet."""
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        tag = f"{name}-{batch_id}"
-        fresh = take_new_lines(batch, tag, keys_path)
-        classified = classify_raw_lines(fresh, zone=zone, site_prefix=site_prefix)
-        write_counts(video_facts(classified).where(F.col("cms_type") == "video"), tag, counts_path, keys)
-        write_keys(take_new_lines(batch.select(*KEY_COLUMNS), tag, keys_path), tag, keys_path)
+    def counts(new: DataFrame) -> DataFrame:
+        found = video_rows(facts(classify_raw_lines(new, zone=zone, site_prefix=site_prefix)))
+        counted = found.groupBy(*(k for k, _ in keys)).agg(F.count(F.lit(1)).alias("count"))
+        return counted.withColumn(live.OUTCOME, F.lit(KEPT))
 
-    lines = read_shipped_lines(spark, source_path, max_files_per_trigger)
-    writer = lines.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(on_batch)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time is not None:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    take_lines(spark, counts_path, lines, counts)
 
 
 def start_city_top_videos(
@@ -96,8 +74,11 @@ def start_city_top_videos(
 ) -> StreamingQuery:
     """Keep the video visits of each day and city current in ``counts_path``."""
     stats = range_stats if range_stats is not None else measured_range_table(ranges)
-    return _start_counting(spark, source_path, lambda x: facts_with_city(x, ranges, range_stats=stats), CITY_VIDEO_KEYS, counts_path,
-                           checkpoint_path, available_now, processing_time, max_files_per_trigger, zone, site_prefix)
+
+    def take(batch: DataFrame) -> None:
+        add_counts(spark, counts_path, batch, lambda x: facts_with_city(x, ranges, range_stats=stats), CITY_VIDEO_KEYS, zone, site_prefix)
+
+    return start_batches(spark, source_path, take, checkpoint_path, available_now, processing_time, max_files_per_trigger)
 
 
 def read_city_ranking(spark: SparkSession, counts_path: str, n: int = CITY_TOP_N) -> DataFrame:
@@ -124,8 +105,10 @@ def start_hourly_visits(
     def hourly(classified: DataFrame) -> DataFrame:
         return facts_without_city(classified).withColumn("hour_start", F.concat(F.substring("time", 1, 13), F.lit(":00:00")))
 
-    return _start_counting(spark, source_path, hourly, HOUR_KEYS, counts_path, checkpoint_path, available_now,
-                           processing_time, max_files_per_trigger, zone, site_prefix)
+    def take(batch: DataFrame) -> None:
+        add_counts(spark, counts_path, batch, hourly, HOUR_KEYS, zone, site_prefix)
+
+    return start_batches(spark, source_path, take, checkpoint_path, available_now, processing_time, max_files_per_trigger)
 
 
 def read_hourly_visits(spark: SparkSession, counts_path: str) -> DataFrame:

@@ -53,8 +53,13 @@ def test_stream_ingest_once(spark, odd, workdir):
     for part in (1, 2, 3):
         ranked.where(F.col("_part") == part).drop("_part").coalesce(1).write.mode("append").parquet(landing)
     assert main(["stream-ingest", "--landing", landing, "--ranges", f"{odd}/ip_ranges.parquet",
-                 "--facts", f"{workdir}/facts", "--rejects", f"{workdir}/rejects",
-                 "--checkpoint", f"{workdir}/ckpt", "--once", "--max-files-per-trigger", "1"], spark) == 0
+                 "--facts", f"{workdir}/facts", "--checkpoint", f"{workdir}/ckpt", "--once", "--max-files-per-trigger", "1"], spark) == 0
     expected = ingest.ingest_raw_access_log(lines.dropDuplicates(["file_name", "line_no"]),
                                             spark.read.parquet(f"{odd}/ip_ranges.parquet"))
     assert_same_rows(rows_of(read_fact_table(spark, f"{workdir}/facts")), rows_of(expected))
+    # adding the same lines again and merging the days' files change no row
+    assert main(["add", "--input", f"{odd}/access_lines.parquet", "--ranges", f"{odd}/ip_ranges.parquet",
+                 "--facts", f"{workdir}/facts", "--reports", f"{workdir}/reports"], spark) == 0
+    assert publish.published_day(spark, f"{workdir}/reports", "20240315").count() > 0
+    assert main(["compact", "--facts", f"{workdir}/facts", "--first-open-day", "20240401"], spark) == 0
+    assert_same_rows(rows_of(read_fact_table(spark, f"{workdir}/facts")), rows_of(expected))

@@ -38,7 +38,7 @@ def test_top_videos_overall_limits_before_ranking(spark, sf_small):
 def test_daily_slice_is_pruned_and_pushed(spark, sf_small, workdir):
     sinks.write_partitioned_parquet(jobs.access_facts(spark, sf_small), f"{workdir}/f")
     facts = read_fact_table(spark, f"{workdir}/f", "20240315").select("day", "cms_type", "city", "cms_id", "traffic")
-    plan = _plan(publish.city_video_aggregate(facts, "20240315"))
+    plan = _plan(publish.city_video_aggregate(facts.where("day = '20240315'")))
     assert "PartitionFilters: [isnotnull(day" in plan and "20240315" in plan
     assert "PushedFilters: [IsNotNull(cms_type), EqualTo(cms_type,video)]" in plan
     assert "ReadSchema: struct<cms_type:string,cms_id:bigint,traffic:bigint,city:string>" in plan

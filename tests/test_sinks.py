@@ -231,3 +231,24 @@ def test_clustered_write_keeps_rows_and_layout(spark, facts, workdir):
     parts = glob.glob(f"{workdir}/k/day=*/*.parquet")
     assert parts and all(".zstd." in p for p in parts)
     assert_same_rows(rows_of(read_fact_table(spark, f"{workdir}/k")), rows_of(facts))
+
+
+def test_catalog_day_is_replaced_cleared_and_kept_on_failure(spark, facts, workdir):
+    tables = {report: f"{report}_by_day" for report in publish.REPORT_TABLES}
+    for report, df in publish.day_reports(publish.city_video_aggregate(facts)).as_tables().items():
+        df.write.partitionBy("day").option("path", f"{workdir}/{report}").saveAsTable(tables[report])
+
+    def stored(day_filter):
+        return rows_of(publish.tag_reports({r: spark.table(t) for r, t in tables.items()}).where(day_filter))
+
+    day, others = f"day = '{DAY}'", f"day != '{DAY}'"
+    before, kept = stored(day), stored(others)
+    known = facts.where("city != 'unknown'")
+    with pytest.raises(Exception):
+        publish.replace_catalog_day(spark, known, DAY, {**tables, publish.TRAFFIC_TABLE: "no_such_table"}, f"{workdir}/days")
+    assert stored(day) == before
+    for _ in range(2):
+        publish.replace_catalog_day(spark, known, DAY, tables, f"{workdir}/days")
+        assert stored(day) == rows_of(publish.tag_reports(publish.day_reports(publish.city_video_aggregate(known.where(day))).as_tables()))
+    publish.replace_catalog_day(spark, facts.where(others), DAY, tables, f"{workdir}/days")
+    assert not stored(day) and stored(others) == kept

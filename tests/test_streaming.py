@@ -7,9 +7,9 @@ import datetime
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from logstats.operators.iprange import range_table_stats
-from logstats.plans import ingest, publish, reports
+from logstats.plans import ingest, livefacts, publish, reports
 from logstats.sinks import files as sinks
 from logstats.sources.parquet import read_fact_table
 from logstats.streaming import ingest as stream_ingest
@@ -52,7 +52,7 @@ def test_stream_ingest_resumes_and_writes_once(spark, odd, chunks, workdir):
 
     def start():
         return stream_ingest.start_ingest(
-            spark, landing, ranges, f"{workdir}/facts", f"{workdir}/rejects", f"{workdir}/ckpt",
+            spark, landing, ranges, f"{workdir}/facts", f"{workdir}/ckpt",
             max_files_per_trigger=1,
         )
 
@@ -65,7 +65,7 @@ def test_stream_ingest_resumes_and_writes_once(spark, odd, chunks, workdir):
     _await(start())
     got = read_fact_table(spark, f"{workdir}/facts")
     assert_same_rows(rows_of(got), rows_of(_expected_facts(spark, odd)))
-    rejects = spark.read.parquet(f"{workdir}/rejects")
+    rejects = livefacts.read_rejects(spark, f"{workdir}/facts")
     deduped = spark.read.parquet(f"{odd}/access_lines.parquet").dropDuplicates(["file_name", "line_no"])
     assert rejects.count() + got.count() == deduped.count()
 
@@ -91,12 +91,13 @@ def test_stream_city_ranking_and_hourly(spark, odd, chunks, workdir):
     assert_same_rows(rows_of(stream_reports.read_hourly_visits(spark, f"{workdir}/hourly")), rows_of(hourly))
 
 
-def test_replayed_batch_leaves_counts_unchanged(spark, workdir):
-    facts = spark.createDataFrame([("20240315", "A", 1)] * 3 + [("20240316", "A", 1)], "day string, city string, cms_id long")
-    keys, path = stream_reports.CITY_VIDEO_KEYS, f"{workdir}/counts"
-    for batch in ("s-0", "s-1", "s-1"):
-        stream_reports.write_counts(facts, batch, path, keys)
-    assert rows_of(stream_reports.read_counts(spark, path, keys)) == {("20240315", "A", 1, 6): 1, ("20240316", "A", 1, 2): 1}
+def test_replayed_batch_leaves_counts_unchanged(spark, odd, workdir):
+    lines = spark.read.parquet(f"{odd}/access_lines.parquet")
+    keys, path = (("day", T.StringType()), ("cms_id", T.LongType())), f"{workdir}/counts"
+    for part in (lines.where("line_no % 2 = 0"), lines, lines):
+        stream_reports.add_counts(spark, path, part, ingest.facts_without_city, keys)
+    facts = reports.video_rows(_expected_facts(spark, odd))
+    assert rows_of(stream_reports.read_counts(spark, path, keys)) == rows_of(facts.groupBy("day", "cms_id").count())
 
 
 def test_lines_landing_out_of_order_from_two_streams_are_all_kept(spark, odd, chunks, workdir):
@@ -105,23 +106,20 @@ def test_lines_landing_out_of_order_from_two_streams_are_all_kept(spark, odd, ch
         for chunk in landed:
             _land([chunk], f"{workdir}/{landing}")
             _await(stream_ingest.start_ingest(
-                spark, f"{workdir}/{landing}", ranges, f"{workdir}/facts", f"{workdir}/rejects", f"{workdir}/ckpt_{landing}"))
+                spark, f"{workdir}/{landing}", ranges, f"{workdir}/facts", f"{workdir}/ckpt_{landing}"))
     assert_same_rows(rows_of(read_fact_table(spark, f"{workdir}/facts")), rows_of(_expected_facts(spark, odd)))
 
 
 def test_replayed_ingest_batch_is_written_once(spark, odd, workdir):
-    lines = spark.read.parquet(f"{odd}/access_lines.parquet").dropDuplicates(["file_name", "line_no"])
+    lines = spark.read.parquet(f"{odd}/access_lines.parquet")
     ranges = spark.read.parquet(f"{odd}/ip_ranges.parquet")
-    stats = range_table_stats(ranges)
-    even = F.col("line_no") % 2 == 0
-    first, second = lines.where(even), lines.where(~even)
-    facts, rejects = f"{workdir}/facts", f"{workdir}/rejects"
-    for batch_id, part in ((0, first), (1, second), (1, second)):
-        classified = ingest.classify_raw_lines(part)
-        stream_ingest.write_ingest_batch(classified, batch_id, ranges, facts, rejects, stats)
-    assert_same_rows(rows_of(read_fact_table(spark, facts)), rows_of(_expected_facts(spark, odd)))
-    expected_rejects = ingest.classify_raw_lines(lines).where("reason is not null").select("line", "reason")
-    assert_same_rows(rows_of(spark.read.parquet(rejects).select("line", "reason")), rows_of(expected_rejects))
+    even, table = F.col("line_no") % 2 == 0, f"{workdir}/facts"
+    for part in (lines.where(even), lines.where(~even), lines.where(~even)):
+        livefacts.add_lines(spark, table, part, ranges)
+    assert_same_rows(rows_of(read_fact_table(spark, table)), rows_of(_expected_facts(spark, odd)))
+    classified = ingest.classify_raw_lines(lines.dropDuplicates(["file_name", "line_no"]), carry=["file_name", "line_no"])
+    expected_rejects = classified.where("reason is not null").select("file_name", "line_no", "line", "reason")
+    assert_same_rows(rows_of(livefacts.read_rejects(spark, table)), rows_of(expected_rejects))
 
 
 def test_copy_shipped_again_later_is_dropped(spark, workdir):
@@ -139,7 +137,7 @@ def test_copy_shipped_again_later_is_dropped(spark, workdir):
     for batch_rows in (first, second):
         spark.createDataFrame(batch_rows, schema).coalesce(1).write.mode("append").parquet(landing)
         _await(stream_ingest.start_ingest(
-            spark, landing, ranges, f"{workdir}/facts", f"{workdir}/rejects", f"{workdir}/ckpt"))
+            spark, landing, ranges, f"{workdir}/facts", f"{workdir}/ckpt"))
     assert read_fact_table(spark, f"{workdir}/facts").count() == 3
 
 
@@ -148,7 +146,7 @@ def test_published_reports_from_the_streamed_table(spark, odd, chunks, workdir):
     landing = f"{workdir}/landing"
     _land(chunks, landing)
     _await(stream_ingest.start_ingest(
-        spark, landing, ranges, f"{workdir}/facts", f"{workdir}/rejects", f"{workdir}/ckpt"))
+        spark, landing, ranges, f"{workdir}/facts", f"{workdir}/ckpt"))
     sinks.write_partitioned_parquet(_expected_facts(spark, odd), f"{workdir}/batch_facts")
     for facts_path, root in ((f"{workdir}/facts", f"{workdir}/r1"), (f"{workdir}/batch_facts", f"{workdir}/r2")):
         publish.publish_daily_reports(spark, facts_path, "20240315", root)
