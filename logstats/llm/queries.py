@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logstats.llm import bpe, fingerprints, jaccard, language, licenses, mixing, neighbours, passages, toxicity
+from logstats.llm import bpe, collocations, fingerprints, jaccard, language, licenses, mixing, neighbours, passages, scoring, toxicity
+from logstats.llm.scratch import Scratch
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -79,3 +80,17 @@ def mixture_sample(spark: SparkSession, folder: str) -> DataFrame:
     documents = _table(spark, folder, "documents").select("doc_id", "source", "lang", "text")
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     return mixing.draw_mixture(documents, ranks)
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The two thousand best collocations of each language."""
+    return collocations.find_collocations(_table(spark, folder, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is under a language model learnt from nine tenths of them."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(_fold(10) == 0, F.lit(False))
+    with Scratch(spark) as scratch:
+        model = scoring.fit_language_model(documents.where(~held_out), scratch)
+        return scoring.score_texts(documents.select("doc_id", held_out.alias("held_out"), "text"), model, scratch)

@@ -123,6 +123,13 @@ def _span_hash(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarr
     return mix((sums[end] - sums[start]) * _power_tables(len(sums))[1][start])
 
 
+def span_hashes(raw: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of the bytes ``start[i]`` to ``end[i]`` of ``raw``."""
+    sums = np.zeros(len(raw) + 1, np.uint64)
+    np.cumsum(_BYTE[raw] * _power_tables(len(raw) + 1)[0][: len(raw)], out=sums[1:])
+    return _span_hash(sums, start, end)
+
+
 def words_of(texts: list[bytes], word_bytes: np.ndarray = SPACED_WORD) -> Words:
     """The lower-cased (A to Z) words of ``texts``: longest runs of the bytes in ``word_bytes``.
 
