@@ -33,12 +33,12 @@ NO_LANGUAGE = "und"
 
 _ENDS_PIECE = np.array([b in b".,;:!?" or 10 <= b <= 13 for b in range(256)])
 _WORD = np.array([b not in b" \t" and not _ENDS_PIECE[b] for b in range(256)])
-_SLICE = 1 << 22
+_SLICE = 1 << 21
 _MAP_BITS = 26
 _RANGES = 64
 _SALTS = 16
 # Phrases a task holds before it passes their counts on.
-_HELD = 500_000
+_HELD = 200_000
 
 _AUTOMATON = "lang string, range int, counts array<long>, edge array<int>, words array<string>, targets array<int>"
 
