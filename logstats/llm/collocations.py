@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logstats.llm.automaton import CountAutomaton, Phrase, build, compose, union
+from logstats.llm.counting import is_marked, marked_hashes
 from logstats.llm.scratch import Scratch
 from logstats.llm.textblocks import Words, byte_texts, mix, slices, texts_as_int64, words_of
 from logstats.operators.topk import top_n_per_group
@@ -67,21 +68,7 @@ def _count_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _frequent(texts: DataFrame, at_least: int) -> np.ndarray:
     """A map of 2**26 bits in which the hashes of all frequent words and word pairs are marked."""
     counts = texts.mapInArrow(_count_hashes, "hash long, count long").groupBy("hash").agg(F.sum("count").alias("count"))
-    place = F.col("hash").bitwiseAND(F.lit((1 << _MAP_BITS) - 1))
-    marked = counts.where(F.col("count") >= at_least).select(place.alias("place"))
-    # Spark's bitmap functions number the buckets from 1 and give each 32768 bits
-    blocks = marked.groupBy(F.bitmap_bucket_number(F.col("place") + 1).alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(F.col("place") + 1)).alias("bits"))
-    out = np.zeros(1 << (_MAP_BITS - 3), np.uint8)
-    for row in blocks.toLocalIterator():
-        first = (row["bucket"] - 1) * 4096
-        out[first : first + 4096] = np.frombuffer(row["bits"], np.uint8)
-    return out
-
-
-def _is_marked(frequent: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    place = (hashes & np.uint64((1 << _MAP_BITS) - 1)).astype(np.int64)
-    return (frequent[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
+    return marked_hashes(counts.where(F.col("count") >= at_least).select("hash"), _MAP_BITS)
 
 
 def range_of(word: str) -> int:
@@ -100,8 +87,8 @@ def _add_phrases(counts: dict[tuple[str, Phrase], int], texts: list[bytes], lang
     """Add to ``counts`` the words and phrases of ``texts`` whose words and pairs are all marked as frequent."""
     words = words_of(texts, _WORD)
     one, two, together = _hashed(words, languages)
-    linked = together & _is_marked(frequent, two)
-    starts, key = np.flatnonzero(_is_marked(frequent, one)), one
+    linked = together & is_marked(frequent, two)
+    starts, key = np.flatnonzero(is_marked(frequent, one)), one
     for width in range(1, LONGEST + 1):
         if width > 1:
             starts = starts[starts + width - 1 < len(one)]

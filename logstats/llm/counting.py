@@ -15,6 +15,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 BLOCK = 1 << 16
 _SALTS = 32
@@ -49,6 +50,27 @@ def corpus_counts(df: DataFrame, size: int, add: Callable[[np.ndarray, pa.Record
     return out
 
 
+def marked_hashes(hashes: DataFrame, bits: int) -> np.ndarray:
+    """A map of 2**``bits`` bits in which the 64-bit ``hashes`` (one column) are marked by their lowest bits.
+
+    Spark fills the map in pieces, so its size is all that reaches the driver.
+    """
+    # Spark's bitmap functions number places and buckets from 1; a bucket has 32768 bits
+    place = F.col(hashes.columns[0]).bitwiseAND(F.lit((1 << bits) - 1)) + 1
+    pieces = hashes.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    out = np.zeros(1 << (bits - 3), np.uint8)
+    for row in pieces.toLocalIterator():
+        first = (row["bucket"] - 1) * 4096
+        out[first : first + 4096] = np.frombuffer(row["bits"], np.uint8)
+    return out
+
+
+def is_marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes are marked; one that was never marked may be taken for another that was."""
+    place = (hashes & np.uint64(8 * len(marks) - 1)).astype(np.int64)
+    return (marks[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
+
+
 def _pack(counts: np.ndarray) -> bytes:
     """Compressed counts in the narrowest type that holds them, led by the type's size."""
     kind = np.min_scalar_type(int(counts.max(initial=0)))

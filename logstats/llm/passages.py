@@ -5,10 +5,16 @@ seven words keeps at least one. They are this short and dense because a passage
 word in five changed has no longer run of equal words. One shared seed is enough to compare two documents. Two seeds in a row
 are one more seed: a phrase of a passage may stand in other documents before, two phrases in a row seldom do. A seed that several documents have ties each of them
 to the first document with it, so a passage in many documents gives as many ties as it
-has copies, not as many as it has pairs. The seeds that two documents share are joined
-into fragments and chained in order by a Fenwick tree, with a cost for gaps. From the best
-chain on, the documents are aligned word by word at each fragment that no alignment has
-reached yet, which bridges small edits and finds where the passages really begin and end.
+has copies, not as many as it has pairs.
+
+Most seeds stand in one document only. A bit map of fixed size tells every task which ones may be
+repeated, and only those move. Each brings an outline of the words on either side, as most
+repeated seeds are common phrases: two documents are compared at a seed only if the outlines agree on one side.
+
+The seeds that two documents share are joined into fragments and chained in order by a Fenwick tree, with a cost for
+gaps. From the best chain on, the documents are aligned word by word at each fragment, which bridges
+small edits and finds where the passages really begin and end. A passage that a better chain has placed in the
+earlier document is not placed there again.
 
 Documents are ordered by id. A document without an id takes no part, and rows with
 the same id count as one document. Null, empty and short texts share no passage, and one word repeated over and over is none.
@@ -16,15 +22,17 @@ the same id count as one document. Null, empty and short texts share no passage,
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logstats.llm.counting import is_marked, marked_hashes
 from logstats.llm.scratch import Scratch, counted_broadcast
-from logstats.llm.textblocks import byte_texts, derive, mix, shingles_of, slices, texts_as_int64, words_of
+from logstats.llm.textblocks import Words, byte_texts, derive, mix, shingles_of, slices, texts_as_int64, words_of
 
 MIN_WORDS = 50
 SEED_WORDS = 4
@@ -35,13 +43,27 @@ MAX_GAP = 16
 #: Share of a passage's words that both documents must have.
 LEAST_ALIKE = 0.8
 
+#: Words on either side of a seed in its outline: a passage with the seed in its middle has this many on both.
+OUTLINE_WORDS = (MIN_WORDS - SEED_WORDS) // 2
+
 _CHAIN = "doc_id long, first_id long, starts array<int>, first_starts array<int>"
 PASSAGE = "doc_id long, start_word int, end_word int, n_words int, first_id long, first_start_word int, matching_words int"
 
 
-def seeds_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def outlines(words: Words, text: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Outlines of the words before and after seeds: a word sets one of 64 bits."""
+    at, first, stop = words.first[text] + place, words.first[text], words.first[text + 1]
+    bits = np.uint64(1) << (words.hash & np.uint64(63))
+    left, right = np.zeros(len(at), np.uint64), np.zeros(len(at), np.uint64)
+    for step in range(1, OUTLINE_WORDS + 1):
+        before, after = at - step, at + SEED_WORDS - 1 + step
+        left |= np.where(before >= first, bits[np.maximum(before, 0)], 0).astype(np.uint64)
+        right |= np.where(after < stop, bits[np.minimum(after, len(bits) - 1)], 0).astype(np.uint64)
+    return left, right
+
+
+def seeds_of(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text number, word position and hash of each seed, then of each two seeds in a row."""
-    words = words_of(texts)
     text, value = shingles_of(words, SEED_WORDS)
     counts = np.maximum(np.diff(words.first) - SEED_WORDS + 1, 0)
     n = int(counts.sum())  # shingles of texts shorter than a seed stand after the others
@@ -232,7 +254,8 @@ def passages_at(a: np.ndarray, b: np.ndarray, fragments: Iterable[tuple[int, int
         runs = align(a, b, start, first_start)
         for x, y, n in runs.tolist():
             walked.setdefault(x - y, []).append((x, x + n))
-        found += alike_parts(runs)
+        # a passage that better chains have placed elsewhere in the earlier document is not reported again
+        found += [part for part in alike_parts(runs) if not any(x <= part[0] and part[1] <= x_stop for x, x_stop, *_ in found)]
     return [(x, x_stop, y, matching) for x, x_stop, y, _, matching in found]
 
 
@@ -248,6 +271,17 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
 
+_FIRST = {"doc_id": "first_id", "place": "first_place", "left": "first_left", "right": "first_right"}
+_SLICE = 1 << 21
+_MAP_BITS = 27
+
+
+def _outlines_agree(one: str, other: str) -> Column:
+    """Whether two outlines have more than half of their bits in common."""
+    common = F.bit_count(F.col(one).bitwiseAND(F.col(other)))
+    return 2 * common > F.greatest(F.bit_count(one), F.bit_count(other))
+
+
 def shared_passages(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Passages of fifty words or more that a document shares with an earlier one.
 
@@ -257,11 +291,25 @@ def shared_passages(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     """
     rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null")
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text", _SLICE):
+                value, times = np.unique(seeds_of(words_of(byte_texts(part.column("text"))))[2], return_counts=True)
+                yield pa.RecordBatch.from_arrays([texts_as_int64(value), pa.array(np.minimum(times, 2), pa.int32())], ["seed", "times"])
+
+    counts = rows.mapInArrow(count, "seed long, times int").groupBy("seed").agg(F.sum("times").alias("times"))
+    repeated = documents.sparkSession.sparkContext.broadcast(marked_hashes(counts.where("times > 1").select("seed"), _MAP_BITS))
+
     def seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["seed", "doc_id", "place", "left", "right"]
         for batch in batches:
             for part in slices(batch, "text"):
-                number, place, value = seeds_of(byte_texts(part.column("text")))
-                yield pa.RecordBatch.from_arrays([texts_as_int64(value), part.column("doc_id").take(pa.array(number)), pa.array(place, pa.int32())], ["seed", "doc_id", "place"])
+                words = words_of(byte_texts(part.column("text")))
+                number, place, value = seeds_of(words)
+                again = is_marked(repeated.value, value)
+                number, place, value = number[again], place[again], value[again]
+                left, right = outlines(words, number, place)
+                yield pa.RecordBatch.from_arrays([texts_as_int64(value), part.column("doc_id").take(pa.array(number)), pa.array(place, pa.int32()), texts_as_int64(left), texts_as_int64(right)], names)
 
     def number_words(texts: pa.Array) -> list[pa.Array]:
         words = words_of(byte_texts(texts))
@@ -269,12 +317,13 @@ def shared_passages(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
         return [pa.array([w.tobytes() for w in np.split(numbers, words.first[1:-1])], pa.binary())]
 
     with Scratch(documents.sparkSession) as scratch:
-        with Scratch(documents.sparkSession) as early:  # seeds take more room than the texts and are gone before those are joined
-            seeds = early.table(rows.mapInArrow(seed, "seed long, doc_id long, place int"))
-            firsts = seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last_id"))
+        with Scratch(documents.sparkSession) as early:  # seeds are gone before texts are joined
+            seeds = early.table(rows.mapInArrow(seed, "seed long, doc_id long, place int, left long, right long"))
+            firsts = seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "place", "left", "right")).alias("first"), F.max("doc_id").alias("last_id"))
             # written, so that the join reads both sides from shuffles and Spark can split a seed that very many documents have
-            firsts = early.table(firsts.where("first.doc_id < last_id").select("seed", F.col("first.doc_id").alias("first_id"), F.col("first.place").alias("first_place")))
-            matches = seeds.join(firsts, "seed").where("doc_id > first_id").select("doc_id", "first_id", "place", "first_place")
+            firsts = early.table(firsts.where("first.doc_id < last_id").select("seed", *(F.col(f"first.{c}").alias(n) for c, n in _FIRST.items())))
+            agree = _outlines_agree("left", "first_left") | _outlines_agree("right", "first_right")
+            matches = seeds.join(firsts, "seed").where("doc_id > first_id").where(agree).select("doc_id", "first_id", "place", "first_place")
             matches = matches.repartition("doc_id", "first_id").sortWithinPartitions("doc_id", "first_id", "place", "first_place")
             found = scratch.table(matches.mapInArrow(_chained, _CHAIN))
 
@@ -291,19 +340,20 @@ def remove_passages(documents: DataFrame, passages: DataFrame, text: str = "text
 
     Other documents and the white space around the remaining words stay as they are.
     """
-    spans = passages.groupBy("doc_id").agg(F.collect_list(F.struct("start_word", "end_word")).alias("_spans"))
-    marked = documents.join(counted_broadcast(spans), "doc_id", "left")
+    spans_of = f"spans-{uuid.uuid4().hex}"
+    spans = passages.groupBy(F.col("doc_id").alias(f"{spans_of}-id")).agg(F.collect_list(F.struct("start_word", "end_word")).alias(spans_of))
+    marked = documents.join(counted_broadcast(spans, counted=passages), F.col("doc_id") == F.col(f"{spans_of}-id"), "left")
     columns = documents.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, spans = batch.column(text).to_pylist(), batch.column("_spans").to_pylist()
+            texts, spans = batch.column(text).to_pylist(), batch.column(spans_of).to_pylist()
             left = [_without(t, s) if s else t for t, s in zip(texts, spans, strict=True)]
             keep = pa.array([not s or bool(t.strip()) for t, s in zip(left, spans, strict=True)], pa.bool_())
             arrays = [pa.array(left, pa.string()) if c == text else batch.column(c) for c in columns]
             yield pa.RecordBatch.from_arrays(arrays, columns).filter(keep)
 
-    return marked.select(*columns, "_spans").mapInArrow(cut, documents.schema)
+    return marked.select(*columns, spans_of).mapInArrow(cut, documents.schema)
 
 
 def _without(text: str, spans: list[dict]) -> str:

@@ -74,9 +74,11 @@ class Scratch:
 BROADCAST_ROWS = 2_000_000
 
 
-def counted_broadcast(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
+def counted_broadcast(df: DataFrame, limit: int = BROADCAST_ROWS, counted: DataFrame | None = None) -> DataFrame:
     """``df`` with a broadcast hint if it has ``limit`` rows at most, else as it is.
 
+    Where ``df`` gathers the rows of another table in lists, that table is ``counted`` in its place.
     Joins give the same rows either way; beyond the limit both sides are shuffled.
     """
-    return df.hint("broadcast") if df.limit(limit + 1).count() <= limit else df
+    counted = df if counted is None else counted
+    return df.hint("broadcast") if counted.limit(limit + 1).count() <= limit else df

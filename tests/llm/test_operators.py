@@ -252,3 +252,20 @@ def test_regression_separates_classes():
     labels = np.arange(200) % 2
     weights = ftrl.fit(examples, labels, 5, 2)
     assert all((x @ weights[f]).argmax() == y for (f, x), y in zip(examples, labels, strict=True))
+
+
+def test_best_chain_decides_where_a_passage_is_placed():
+    fragments = passages.chains(np.array([0, 0, 30, 60]), np.array([0, 300, 330, 360]))
+    assert fragments[0][0] == (0, 300)
+    shared = np.arange(1, 61, dtype=np.uint32)
+    twice = np.concatenate([shared, np.arange(100, 150, dtype=np.uint32), shared])
+    for order, place in (([(0, 110), (0, 0)], 110), ([(0, 0), (0, 110)], 0)):
+        assert passages.passages_at(shared, twice, order) == [(0, 60, place, 60)]
+
+
+def test_words_of_passages_are_cut_whatever_the_columns_are_called(spark):
+    passage = " ".join(_words("p", 60, 10**9))
+    docs = _documents(spark, [(1, passage), (2, "rest " + passage)]).withColumn("_spans", F.lit(7)).withColumn("spans", F.lit("x"))
+    left = passages.remove_passages(docs, passages.shared_passages(docs))
+    assert left.columns == docs.columns and [(r["doc_id"], r["text"].strip(), r["_spans"]) for r in left.orderBy("doc_id").collect()] == [(1, passage, 7), (2, "rest", 7)]
+    assert passages.shared_passages(docs.limit(0)).collect() == []
