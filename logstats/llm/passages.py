@@ -27,7 +27,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logstats.llm.counting import is_marked, marked_hashes
@@ -271,15 +271,34 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
 
-_FIRST = {"doc_id": "first_id", "place": "first_place", "left": "first_left", "right": "first_right"}
 _SLICE = 1 << 21
 _MAP_BITS = 27
 
 
-def _outlines_agree(one: str, other: str) -> Column:
-    """Whether two outlines have more than half of their bits in common."""
-    common = F.bit_count(F.col(one).bitwiseAND(F.col(other)))
-    return 2 * common > F.greatest(F.bit_count(one), F.bit_count(other))
+def _matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Ties of seeds, sorted by seed, document and place, to the first document with each; a seed may go on in the next batch."""
+    names = ["doc_id", "first_id", "place", "first_place"]
+    head = None
+    for batch in batches:
+        rows = [c.to_numpy() for c in batch.columns]
+        if head is not None:
+            rows = [np.concatenate([[h], c]) for h, c in zip(head, rows, strict=True)]
+        seed, doc_id, place, left, right = rows
+        begins = np.ones(len(seed), bool)
+        begins[1:] = seed[1:] != seed[:-1]
+        first = np.maximum.accumulate(np.where(begins, np.arange(len(seed)), 0))
+        head = [c[first[-1]] for c in rows] if len(seed) else head
+        tied = np.flatnonzero(doc_id > doc_id[first])
+        first = first[tied]
+        agree = _outlines_agree(left[tied], left[first]) | _outlines_agree(right[tied], right[first])
+        tied, first = tied[agree], first[agree]
+        columns = doc_id[tied], doc_id[first], place[tied].astype(np.int32), place[first].astype(np.int32)
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+
+
+def _outlines_agree(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Whether outlines have more than half of their bits in common."""
+    return 2 * np.bitwise_count(one.view(np.uint64) & other.view(np.uint64)) > np.maximum(np.bitwise_count(one.view(np.uint64)), np.bitwise_count(other.view(np.uint64)))
 
 
 def shared_passages(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -297,8 +316,9 @@ def shared_passages(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
                 value, times = np.unique(seeds_of(words_of(byte_texts(part.column("text"))))[2], return_counts=True)
                 yield pa.RecordBatch.from_arrays([texts_as_int64(value), pa.array(np.minimum(times, 2), pa.int32())], ["seed", "times"])
 
-    counts = rows.mapInArrow(count, "seed long, times int").groupBy("seed").agg(F.sum("times").alias("times"))
-    repeated = documents.sparkSession.sparkContext.broadcast(marked_hashes(counts.where("times > 1").select("seed"), _MAP_BITS))
+    with Scratch(documents.sparkSession) as early:  # written, so that the counts' shuffle goes before seeds move
+        counts = rows.mapInArrow(count, "seed long, times int").groupBy("seed").agg(F.sum("times").alias("times"))
+        repeated = documents.sparkSession.sparkContext.broadcast(marked_hashes(early.table(counts.where("times > 1").select("seed")), _MAP_BITS))
 
     def seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["seed", "doc_id", "place", "left", "right"]
@@ -317,15 +337,10 @@ def shared_passages(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
         return [pa.array([w.tobytes() for w in np.split(numbers, words.first[1:-1])], pa.binary())]
 
     with Scratch(documents.sparkSession) as scratch:
-        with Scratch(documents.sparkSession) as early:  # seeds are gone before texts are joined
-            seeds = early.table(rows.mapInArrow(seed, "seed long, doc_id long, place int, left long, right long"))
-            firsts = seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "place", "left", "right")).alias("first"), F.max("doc_id").alias("last_id"))
-            # written, so that the join reads both sides from shuffles and Spark can split a seed that very many documents have
-            firsts = early.table(firsts.where("first.doc_id < last_id").select("seed", *(F.col(f"first.{c}").alias(n) for c, n in _FIRST.items())))
-            agree = _outlines_agree("left", "first_left") | _outlines_agree("right", "first_right")
-            matches = seeds.join(firsts, "seed").where("doc_id > first_id").where(agree).select("doc_id", "first_id", "place", "first_place")
-            matches = matches.repartition("doc_id", "first_id").sortWithinPartitions("doc_id", "first_id", "place", "first_place")
-            found = scratch.table(matches.mapInArrow(_chained, _CHAIN))
+        seeds = rows.mapInArrow(seed, "seed long, doc_id long, place int, left long, right long")
+        matches = seeds.repartition("seed").sortWithinPartitions("seed", "doc_id", "place").mapInArrow(_matched, "doc_id long, first_id long, place int, first_place int")
+        matches = matches.repartition("doc_id", "first_id").sortWithinPartitions("doc_id", "first_id", "place", "first_place")
+        found = scratch.table(matches.mapInArrow(_chained, _CHAIN))
 
         involved = scratch.table(found.select(F.explode(F.array("doc_id", "first_id")).alias("doc_id")).distinct())
         texts = rows.join(counted_broadcast(involved), "doc_id").dropDuplicates(["doc_id"])

@@ -255,8 +255,9 @@ def test_regression_separates_classes():
 
 
 def test_best_chain_decides_where_a_passage_is_placed():
-    fragments = passages.chains(np.array([0, 0, 30, 60]), np.array([0, 300, 330, 360]))
-    assert fragments[0][0] == (0, 300)
+    # the longest run of seeds in line comes first
+    best = passages.chains(np.array([0, 20, 50, 80]), np.array([300, 320, 350, 0]))[0]
+    assert best == [(0, 300)]
     shared = np.arange(1, 61, dtype=np.uint32)
     twice = np.concatenate([shared, np.arange(100, 150, dtype=np.uint32), shared])
     for order, place in (([(0, 110), (0, 0)], 110), ([(0, 0), (0, 110)], 0)):
