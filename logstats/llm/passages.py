@@ -153,7 +153,7 @@ def _chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Chains of rows sorted by both documents and place; a pair of documents may go on in the next batch."""
     held = None
     for batch in batches:
-        rows = np.stack([c.to_numpy() for c in batch.columns])
+        rows = np.stack([c.to_numpy(zero_copy_only=False).astype(np.int64) for c in batch.columns])
         held = rows if held is None else np.concatenate([held, rows], axis=1)
         edges = np.flatnonzero((held[0, 1:] != held[0, :-1]) | (held[1, 1:] != held[1, :-1])) + 1
         if len(edges):
@@ -164,8 +164,11 @@ def _chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _chain_batch(rows: np.ndarray, edges: np.ndarray) -> pa.RecordBatch:
+    """Chains of each pair of documents; a few seeds between outlines that hardly agree are common phrases."""
     out = []
     for a, b in zip([0, *edges.tolist()], [*edges.tolist(), rows.shape[1]], strict=True):
+        if b - a < 3 and not rows[4, a:b].any():
+            continue
         fragments = [f for chain in chains(rows[2, a:b], rows[3, a:b]) for f in chain]
         if fragments:
             out.append((int(rows[0, a]), int(rows[1, a]), *map(list, zip(*fragments, strict=True))))
@@ -277,7 +280,7 @@ _MAP_BITS = 27
 
 def _matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Ties of seeds, sorted by seed, document and place, to the first document with each; a seed may go on in the next batch."""
-    names = ["doc_id", "first_id", "place", "first_place"]
+    names = ["doc_id", "first_id", "place", "first_place", "sure"]
     head = None
     for batch in batches:
         rows = [c.to_numpy() for c in batch.columns]
@@ -290,15 +293,17 @@ def _matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         head = [c[first[-1]] for c in rows] if len(seed) else head
         tied = np.flatnonzero(doc_id > doc_id[first])
         first = first[tied]
-        agree = _outlines_agree(left[tied], left[first]) | _outlines_agree(right[tied], right[first])
+        agreement = np.maximum(_agreement(left[tied], left[first]), _agreement(right[tied], right[first]))
+        agree = agreement > 0.5
         tied, first = tied[agree], first[agree]
-        columns = doc_id[tied], doc_id[first], place[tied].astype(np.int32), place[first].astype(np.int32)
+        columns = doc_id[tied], doc_id[first], place[tied].astype(np.int32), place[first].astype(np.int32), agreement[agree] > 0.6
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
 
 
-def _outlines_agree(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Whether outlines have more than half of their bits in common."""
-    return 2 * np.bitwise_count(one.view(np.uint64) & other.view(np.uint64)) > np.maximum(np.bitwise_count(one.view(np.uint64)), np.bitwise_count(other.view(np.uint64)))
+def _agreement(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The share of bits that outlines have in common. Unrelated words share about a third, half at most."""
+    one, other = one.view(np.uint64), other.view(np.uint64)
+    return np.bitwise_count(one & other) / np.maximum(np.maximum(np.bitwise_count(one), np.bitwise_count(other)), 1)
 
 
 def shared_passages(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -338,7 +343,7 @@ def shared_passages(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
 
     with Scratch(documents.sparkSession) as scratch:
         seeds = rows.mapInArrow(seed, "seed long, doc_id long, place int, left long, right long")
-        matches = seeds.repartition("seed").sortWithinPartitions("seed", "doc_id", "place").mapInArrow(_matched, "doc_id long, first_id long, place int, first_place int")
+        matches = seeds.repartition("seed").sortWithinPartitions("seed", "doc_id", "place").mapInArrow(_matched, "doc_id long, first_id long, place int, first_place int, sure boolean")
         matches = matches.repartition("doc_id", "first_id").sortWithinPartitions("doc_id", "first_id", "place", "first_place")
         found = scratch.table(matches.mapInArrow(_chained, _CHAIN))
 
