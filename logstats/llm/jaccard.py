@@ -39,8 +39,8 @@ COUNTERS = 1 << 22
 LARGEST_SMALL = 128
 #: What writing and sorting a row costs, in comparisons of two members of a list.
 WRITE_COST = 8
-#: Sets that a task holds at a time when it compares pairs, twice.
-BUCKET_SETS = 4096
+#: Sets in a bucket, on average; a task holds two buckets at a time when it compares pairs.
+BUCKET_SETS = 1024
 #: Rounds of comparing members of a list with a few others, if many pairs are left, before all of these are compared.
 ROUNDS = 1
 #: Members of a list up to which its pairs are written before their outlines are looked at.
@@ -142,9 +142,10 @@ def near_duplicate_components(
             sets = _ranked_sets(byte_texts(texts), classes.value, width)
             singles, pairs = zip(*(_signatures(s, boundary, percent) for s in sets), strict=True)
             hashes = np.array([_set_hash(s) for s in sets], np.uint64)
-            return [texts_as_int64(hashes), pa.array([len(s) for s in sets], pa.int32()), _lists(singles), _lists(pairs), _lists([_outline(s) for s in sets])]
+            least = np.array([mix(s).min() if len(s) else 0 for s in sets], np.uint64)
+            return [texts_as_int64(hashes), texts_as_int64(least), pa.array([len(s) for s in sets], pa.int32()), _lists(singles), _lists(pairs), _lists([_outline(s) for s in sets])]
 
-        described = scratch.table(derive(texts, "text", "node long, size int, singles array<long>, pairs array<long>, outline array<long>", describe, ("text",)))
+        described = scratch.table(derive(texts, "text", "node long, least long, size int, singles array<long>, pairs array<long>, outline array<long>", describe, ("text",)))
         lists = scratch.table(_shared_lists(described))
         sets = _Sets(texts, described, classes, width, percent, scratch)
 
@@ -268,12 +269,12 @@ class _Sets:
     def __init__(self, texts: DataFrame, described: DataFrame, classes, width: int, percent: int, scratch: Scratch):
         self._texts, self._classes, self._width, self._percent, self._scratch = texts, classes, width, percent, scratch
         self._copies = described.where("size > 0").groupBy("node").agg(F.min("copy").alias("copy"))
-        self.outlines = described.where("size > 0").select("node", "size", "outline").dropDuplicates(["node"])
+        self.outlines = described.where("size > 0").select("node", "least", "size", "outline").dropDuplicates(["node"])
 
     def alike(self, pairs: DataFrame) -> DataFrame:
         """The pairs (``a``, ``b``) whose sets reach the threshold."""
         pairs = self._scratch.table(self._not_ruled_out(pairs))
-        nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        nodes = pairs.select(F.explode(F.array(*(F.struct(F.col(x).alias("node"), F.col(f"least_{x}").alias("least")) for x in ("a", "b")))).alias("n")).select("n.*").distinct()
         wanted = self._scratch.table(self._copies.join(nodes, "node"))
         texts = self._texts.join(counted_broadcast(wanted), "copy")
         classes, width, percent = self._classes, self._width, self._percent
@@ -283,11 +284,17 @@ class _Sets:
             return [pa.array([s.tobytes() for s in sets], pa.binary())]
 
         sets = derive(texts.select("node", "text"), "text", "members binary", build, ("text",))
-        # nodes are dealt into buckets, and the pairs between two buckets form a cell: a set goes to
-        # each cell that needs it once, not to each pair
+        # Nodes are dealt into buckets by their smallest shingle, which sets that are alike mostly share, and
+        # the pairs between two buckets form a cell: a set goes to each cell that needs it once, not to
+        # each pair. A shingle that is the smallest of very many sets has several buckets.
         buckets = max(1, -(-(wanted.count()) // BUCKET_SETS))
-        bucket = {x: F.pmod(F.xxhash64(x), F.lit(buckets)).cast("int") for x in ("a", "b")}
-        pairs = pairs.withColumn("cell", F.least(*bucket.values()) * buckets + F.greatest(*bucket.values()))
+        split = self._scratch.table(wanted.groupBy("least").count().where(F.col("count") > BUCKET_SETS))
+        for x in ("a", "b"):
+            parts = split.select(F.col("least").alias(f"least_{x}"), F.ceil(F.col("count") / BUCKET_SETS).alias(f"parts_{x}"))
+            pairs = pairs.join(counted_broadcast(parts), f"least_{x}", "left")
+        part = {x: F.pmod(F.xxhash64(x), F.coalesce(f"parts_{x}", F.lit(1))) for x in ("a", "b")}
+        bucket = [F.pmod(F.xxhash64(f"least_{x}", part[x]), F.lit(buckets)) for x in ("a", "b")]
+        pairs = pairs.select("a", "b", (F.least(*bucket) * buckets + F.greatest(*bucket)).alias("cell"))
         places = pairs.select(F.col("cell").alias("place"), F.explode(F.array("a", "b")).alias("node")).distinct()
 
         def compare(pairs: pd.DataFrame, sets: pd.DataFrame) -> pd.DataFrame:
@@ -299,8 +306,8 @@ class _Sets:
 
     def _not_ruled_out(self, pairs: DataFrame) -> DataFrame:
         """The pairs that the outlines of their sets leave possible; outlines are far smaller than sets."""
-        a, b = (self.outlines.select(F.col("node").alias(x), F.struct("size", "outline").alias(f"set_{x}")) for x in ("a", "b"))
-        return pairs.join(a, "a").join(b, "b").where(_outlines_allow("set_a", "set_b", self._percent)).select("a", "b")
+        a, b = (self.outlines.select(F.col("node").alias(x), F.struct("size", "outline").alias(f"set_{x}"), F.col("least").alias(f"least_{x}")) for x in ("a", "b"))
+        return pairs.join(a, "a").join(b, "b").where(_outlines_allow("set_a", "set_b", self._percent)).select("a", "b", "least_a", "least_b")
 
 
 def _reaches(a: bytes, b: bytes, percent: int) -> bool:
