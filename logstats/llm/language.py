@@ -12,11 +12,11 @@ decides: equal texts get equal answers.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +29,7 @@ N_FEATURES = 1 << 16
 TEXTS_PER_LANGUAGE = 800
 UNDETERMINED = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 #: Makes TF-IDF values, which shrink with the number of n-grams, of order one.
 _SCALE = 30.0
 

@@ -23,6 +23,7 @@ from logstats.llm.textblocks import LOWER_ASCII, byte_texts, derive
 
 #: Notices that every scan counts and places.
 BASE_PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
+RESERVED = "proprietary"
 #: Further notices, which add labels only.
 MORE_PHRASES = {
     "bsd license": "bsd",
@@ -31,7 +32,7 @@ MORE_PHRASES = {
     "creative commons": "cc",
     "under cc by": "cc",
     "boost software license": "bsl",
-    "all rights reserved": "proprietary",
+    "all rights reserved": RESERVED,
 }
 TAG = "spdx license identifier"
 PERMITTED = ("mit", "apache", "bsd", "isc", "bsl", "zlib", "unlicense", "cc0", "0bsd")
@@ -110,16 +111,20 @@ def scan_text(text: bytes, permitted: frozenset[str]) -> tuple:
     words = text.translate(_WORDS_ONLY).split()
     line = (b" " + b" ".join(words) + b" ").decode("latin-1")
     starts, base, labels, tagged = [], set(), set(), False
-    for end, phrase in _automaton().iter(line):
+    read = words_read = 0
+    for end, phrase in _automaton().iter(line):  # in order of their ends
+        words_read += line.count(" ", read, end)
+        read = end
         if phrase in BASE_PHRASES:
-            starts.append(line.count(" ", 0, end - len(phrase) - 1))
+            starts.append(words_read - phrase.count(" ") - 1)
             base.add(BASE_PHRASES[phrase])
         elif phrase == TAG:
             tagged = True
         else:
             labels.add(MORE_PHRASES[phrase])
     labels |= base
-    allowed = labels <= permitted if labels else None
+    # licences reserve all rights too, so the reservation only counts where it stands alone
+    allowed = (labels - {RESERVED} or labels) <= permitted if labels else None
     stated = 0
     for found in _TAG_LINE.findall(text) if tagged else ():
         named, met = evaluate(found.decode("latin-1"), permitted)

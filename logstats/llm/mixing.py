@@ -15,6 +15,7 @@ null text has no tokens and is drawn with the probability of its cell.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -111,7 +112,7 @@ def draw_mixture(
 ) -> DataFrame:
     """``documents`` with ``topic``, ``n_tokens`` (by the vocabulary in ``rank_file``), ``weight``, ``probability`` and ``sampled``.
 
-    ``documents`` has the columns ``source`` and ``lang``. Raises ``ValueError`` if there are more
+    ``documents`` has the columns ``source`` and ``lang``; columns with the added names are replaced. Raises ``ValueError`` if there are more
     combinations of source, language and topic than ``MOST_CELLS``; group the sources then.
     """
     from pyspark.ml.clustering import KMeans
@@ -151,10 +152,10 @@ def draw_mixture(
         cells = calibrate(cells.toPandas(), mixture)
 
     rows = [tuple(None if pd.isna(v) else v for v in r) for r in cells[[*DIMENSIONS, "weight", "probability"]].itertuples(index=False)]
-    kinds = dict(documents.dtypes)
-    table = documents.sparkSession.createDataFrame(rows, f"_source {kinds['source']}, _lang {kinds['lang']}, _topic int, weight double, probability double")
-    same = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in DIMENSIONS]
+    kinds, of_cell = dict(documents.dtypes), f"{uuid.uuid4().hex}-"
+    table = documents.sparkSession.createDataFrame(rows, f"`{of_cell}source` {kinds['source']}, `{of_cell}lang` {kinds['lang']}, `{of_cell}topic` int, weight double, probability double")
+    same = [F.col(name).eqNullSafe(F.col(f"{of_cell}{name}")) for name in DIMENSIONS]
     # as many rows as there are cells, which is checked above
-    joined = placed.join(F.broadcast(table), same, "left").drop(*(f"_{name}" for name in DIMENSIONS))
+    joined = placed.join(F.broadcast(table), same, "left").drop(*(f"{of_cell}{name}" for name in DIMENSIONS))
     chance = F.pmod(F.xxhash64(F.lit("draw"), F.col(doc_id), F.col("n_tokens")), F.lit(1 << 40)) / float(1 << 40)
     return joined.withColumn("sampled", chance < F.col("probability"))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from logstats.llm.bpe import codec_of
 from logstats.llm.textblocks import derive
-from logstats.sinks.fs import path_exists, rename_path
+from logstats.sinks.fs import list_folders, path_exists, rename_path
 
 GROUP = ["source", "lang", "tokenizer"]
 
@@ -42,12 +42,13 @@ def signed_amounts(changes: DataFrame) -> DataFrame:
 
     ``changes`` has the group's columns, ``change`` (``insert``, ``delete`` or
     ``revise``), ``n_tokens`` (the count inserted, deleted or now valid) and
-    ``old_tokens`` (the count that a revision replaces).
+    ``old_tokens`` (the count that a revision replaces). Any other kind of change fails the batch.
     """
     now, old = F.coalesce("n_tokens", F.lit(0)), F.coalesce("old_tokens", F.lit(0))
     kind = F.col("change")
     documents = F.when(kind == "insert", 1).when(kind == "delete", -1).otherwise(0)
-    tokens = F.when(kind == "insert", now).when(kind == "delete", -now).when(kind == "revise", now - old).otherwise(0)
+    unknown = F.raise_error(F.concat(F.lit("unknown kind of change: "), F.coalesce(kind, F.lit("null"))))
+    tokens = F.when(kind == "insert", now).when(kind == "delete", -now).when(kind == "revise", now - old).otherwise(unknown)
     return changes.groupBy(*GROUP).agg(F.sum(documents).alias("n_documents"), F.sum(tokens).alias("n_tokens"))
 
 
@@ -62,7 +63,9 @@ def commit_batch(spark: SparkSession, ledger: str, batch_id: str, changes: DataF
 
 
 def token_totals(spark: SparkSession, ledger: str) -> DataFrame:
-    """Current documents and tokens of each group over all committed batches."""
-    batches = spark.read.schema("source string, lang string, tokenizer string, n_documents long, n_tokens long").parquet(f"{ledger.rstrip('/')}/batch=*")
+    """Current documents and tokens of each group over all committed batches; a ledger without any has no groups."""
+    schema = "source string, lang string, tokenizer string, n_documents long, n_tokens long"
+    committed = [f"{ledger.rstrip('/')}/{name}" for name in list_folders(spark, ledger) if name.startswith("batch=")]
+    batches = spark.read.schema(schema).parquet(*committed) if committed else spark.createDataFrame([], schema)
     totals = batches.groupBy(*GROUP).agg(F.sum("n_documents").alias("n_documents"), F.sum("n_tokens").alias("n_tokens"))
     return totals.where("n_documents != 0 or n_tokens != 0")

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass, field
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -51,8 +52,6 @@ _WORD = re.compile(rb"[a-z" + _SIGNS + rb"]+")
 _SPACED = re.compile(rb"(?<![^\W_])[a-z]([ ._-])[a-z" + _SIGNS + rb"](?:\1[a-z" + _SIGNS + rb"])+(?![^\W_])")
 _RUN_OF_SIGNS = re.compile(rb"([^a-z\s])\1\1+")
 _DRAWN_OUT_LETTER = re.compile(rb"([a-z])\1{3,}")
-#: Longer strings of letters and signs are keys or encoded data, not spelling.
-LONGEST_WORD = 30
 
 _SYMBOLS = 27
 _ORDER = 4
@@ -75,23 +74,27 @@ class CharacterModel:
         return found
 
     def _viterbi(self, word: str) -> str:
-        # a path's state is its last three symbols; its value the log-probability and letters
-        paths: dict[tuple[int, int, int], tuple[float, str]] = {(0, 0, 0): (0.0, "")}
+        # a path's state is its last three symbols; its value the log-probability and, linked from the last one back, the letters
+        paths: dict[tuple[int, int, int], tuple[float, tuple]] = {(0, 0, 0): (0.0, ())}
         for i, sign in enumerate(word):
-            reached: dict[tuple[int, int, int], tuple[float, str]] = {}
+            reached: dict[tuple[int, int, int], tuple[float, tuple]] = {}
             repeated = word[max(0, i - 1) : i] == sign
             run = word[max(0, i - 2) : i + 3]
             drawn_out = _DRAWN_OUT if sign * 3 in run else _DOUBLED
             options = [(sign, 0.0)] if sign.isalpha() else [(c, _DISGUISED) for c in DISGUISES[sign]]
             for (a, b, c), (p, letters) in paths.items():
-                steps = [((b, c, ord(x) - 96), p + cost + self.log_p[a, b, c, ord(x) - 96], letters + x) for x, cost in options]
+                steps = [((b, c, ord(x) - 96), p + cost + self.log_p[a, b, c, ord(x) - 96], (letters, x)) for x, cost in options]
                 if repeated:
                     steps.append(((a, b, c), p + drawn_out, letters))
                 for state, q, read in steps:
                     if state not in reached or q > reached[state][0]:
                         reached[state] = (q, read)
             paths = reached
-        return max((p + self.log_p[a, b, c, 0], letters) for (a, b, c), (p, letters) in paths.items())[1]
+        link, out = max(((p + self.log_p[a, b, c, 0], letters) for (a, b, c), (p, letters) in paths.items()), key=itemgetter(0))[1], []
+        while link:
+            link, letter = link
+            out.append(letter)
+        return "".join(reversed(out))
 
 
 @dataclass
@@ -143,7 +146,7 @@ def restored_words(text: bytes, characters: CharacterModel) -> bytes:
     for chunk in text.split():
         if _SUSPECT.search(chunk):
             for word in _WORD.findall(_DRAWN_OUT_LETTER.sub(rb"\1\1\1", _RUN_OF_SIGNS.sub(b" ", chunk))):
-                if len(word) <= LONGEST_WORD and not word.isdigit() and _SUSPECT.search(word):
+                if not word.isdigit() and _SUSPECT.search(word):
                     out.append(characters.restore(word.decode()))
     return " ".join(out).encode()
 
@@ -208,7 +211,7 @@ def fit_toxicity_model(
         .agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
         .where((F.col("n") >= LEAST_TEXTS) & (F.col("n_toxic") >= LEAST_SHARE * F.col("n")))
     )
-    features = np.sort(telling.orderBy(F.desc("n_toxic"), "feature").limit(50_000).toPandas()["feature"].to_numpy(np.int64).view(np.uint64))
+    features = np.sort(telling.toPandas()["feature"].to_numpy(np.int64).view(np.uint64))
     shared_features = context.broadcast(features)
 
     def matches(texts: pa.Array) -> list[pa.Array]:
@@ -238,9 +241,8 @@ def _weigh(table, n_features: int) -> np.ndarray:
     examples, labels = [], []
     for found, toxic, count in sorted(zip(table["found"].map(lambda x: sorted(x)), table["toxic"], table["count"], strict=True)):
         f = np.array([*found, n_features], np.int64)
-        repeats = min(int(count), 2000)
-        examples += [(f, np.ones(len(f)))] * repeats
-        labels += [int(toxic)] * repeats
+        examples += [(f, np.ones(len(f)))] * int(count)
+        labels += [int(toxic)] * int(count)
     if not examples:
         return np.zeros(n_features + 1)
     w = ftrl.fit(examples, np.array(labels), n_features + 1, 2, alpha=1.0, l1=0.05, l2=0.001, epochs=10)
