@@ -9,6 +9,7 @@ one replaces the text by its token ids.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +21,9 @@ from logstats.llm.scratch import Scratch, counted_broadcast
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without any language (null or without a letter) and fill in languages that are missing."""
     model = language.fit_language_model(docs)
-    found = language.identify_languages(docs, model, lang="_found", score="_score", keep_text=True).where(F.col("_found") != language.UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "_found")).select(docs.columns)
+    name = f"found-{uuid.uuid4().hex}"
+    found = language.identify_languages(docs, model, lang=name, score=f"{name}-score", keep_text=True).where(F.col(name) != language.UNDETERMINED)
+    return found.withColumn("lang", F.coalesce("lang", name)).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
