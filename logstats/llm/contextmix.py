@@ -1,8 +1,8 @@
 """A language model that predicts text bit by bit and mixes the predictions of several contexts.
 
 Texts are lower-cased words with one space between them and a line feed at the end. Each byte is a path
-through a binary code tree, short for common bytes. Every context (the last two, three and four bytes, the
-word so far, and that with the word before) predicts every turn of the path from how often either turn was
+through a binary code tree, short for common bytes. Every context (the last three and four bytes, the word so
+far, and that with the word before) predicts every turn of the path from how often either turn was
 taken after it in the training texts. These counts lie in hashed tables.
 
 The predictions are weighed and added in the logistic domain. Each document starts with the same sets of
@@ -26,15 +26,15 @@ CONTEXTS = 4
 SLOT_BITS = 20
 _SLOTS = 1 << SLOT_BITS
 _GATES = 4  # sets of weights, by the cost of the last block in steps of a fifth of a bit
-_BLOCK_BITS = 256
-_LEVELS = 24  # steps of the table that corrects mixed predictions
+_BLOCK_BITS = 1024
+_LEVELS = 48  # steps of the table that corrects mixed predictions
 _PAD = b"\0" * 4
 _FACTORS = mix(np.arange(1, CONTEXTS + 1, dtype=np.uint64)) | np.uint64(1)
 #: Texts are worked on in groups of about this many bytes; a longer text takes several.
-GROUP_BYTES = 1 << 18
+GROUP_BYTES = 1 << 19
 
 _FIRST_WEIGHT = 0.35
-_WEIGHT_RATE = 0.004
+_WEIGHT_RATE = 0.002
 _LEVEL_PRIOR = 50.0
 
 
@@ -132,7 +132,8 @@ def count_turns(total: np.ndarray, texts: list[bytes], tree: CodeTree) -> None:
     for _, pieces in groups(texts):
         bits = bits_of(pieces, tree)
         for i, slots in enumerate(bits.slots):
-            np.add.at(total, 2 * (slots.astype(np.int64) + i * _SLOTS) + bits.turn, 1)
+            table = total[2 * i * _SLOTS : 2 * (i + 1) * _SLOTS]
+            table += np.bincount(2 * slots + bits.turn, minlength=len(table))
 
 
 def evidence(total: np.ndarray) -> np.ndarray:
@@ -160,7 +161,7 @@ def log10_probabilities(texts: list[bytes], tree: CodeTree, tables: np.ndarray)
         known = np.zeros((CONTEXTS, shape[0] * shape[1]), np.float32)
         turn, real = np.zeros(shape[0] * shape[1], np.float32), np.zeros(shape[0] * shape[1], np.float32)
         for i, slots in enumerate(bits.slots):
-            known[i, cell] = tables[i][slots]
+            known[i, cell] = tables[i].take(slots)
         turn[cell], real[cell] = bits.turn, 1
         known, turn, real = known.reshape(CONTEXTS, *shape), turn.reshape(shape), real.reshape(shape)
 
@@ -169,8 +170,8 @@ def log10_probabilities(texts: list[bytes], tree: CodeTree, tables: np.ndarray)
             x, y, is_bit, w = known[:, row], turn[row], real[row], weights[text, gate[text]]
             mixed = np.clip(np.einsum("ctb,tc->tb", x, w), -11, 11)
             p = 1 / (1 + np.exp(-mixed))
-            level = (2 * mixed + _LEVELS / 2).clip(0, _LEVELS - 1).astype(np.int64) + _LEVELS * np.arange(len(text))[:, None]
-            final = (p + (hits[text] / tries[text]).astype(np.float32).ravel()[level]) / 2
+            level = (2 * mixed + np.float32(_LEVELS / 2)).astype(np.int32) + (_LEVELS * np.arange(len(text), dtype=np.int32))[:, None]
+            final = (p + (hits[text] / tries[text]).astype(np.float32).take(level)) / 2
             cost = -(np.log2(1 - y + (2 * y - 1) * final) * is_bit).sum(axis=1, dtype=np.float64)
             out[text] -= cost
             weights[text, gate[text]] += _WEIGHT_RATE * np.einsum("ctb,tb->tc", x, (y - p) * is_bit)

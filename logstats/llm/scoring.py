@@ -3,8 +3,8 @@
 Two scores for every document, as log10 probabilities of the same tokens: one from exact counts of
 single words, one from the bit-wise model in :mod:`logstats.llm.contextmix`.
 
-The word counts grow with the corpus, so they stay in a table. Words that make up more than a hundred
-thousandth of it, of which there can only be a hundred thousand, go to every task; the others are joined to
+The word counts grow with the corpus, so they stay in a table. Words that make up more than one in
+300,000 tokens, of which there can only be as many, go to every task; the others are joined to
 the documents that hold them. The model's tables have a fixed size, but every training text is counted in them.
 """
 
@@ -28,7 +28,7 @@ from logstats.llm.textblocks import byte_texts, slices
 
 #: The token at the end of every document; no word holds a line feed.
 END = b"\n"
-_COMMON = 100_000
+_COMMON = 300_000
 _SMOOTHING = 0.1
 _SLICE = 1 << 21
 # Distinct words that a task holds before it passes their counts on.
