@@ -40,7 +40,7 @@ LARGEST_SMALL = 128
 #: What writing and sorting a row costs, in comparisons of two members of a list.
 WRITE_COST = 8
 #: Sets in a bucket, on average; a task holds two buckets at a time when it compares pairs.
-BUCKET_SETS = 1024
+BUCKET_SETS = 2048
 #: Rounds of comparing members of a list with a few others, if many pairs are left, before all of these are compared.
 ROUNDS = 1
 #: Members of a list up to which its pairs are written before their outlines are looked at.
@@ -281,7 +281,7 @@ class _Sets:
 
         def build(texts: pa.Array) -> list[pa.Array]:
             sets = _ranked_sets(byte_texts(texts), classes.value, width)
-            return [pa.array([s.tobytes() for s in sets], pa.binary())]
+            return [pa.array([_packed(s) for s in sets], pa.binary())]
 
         sets = derive(texts.select("node", "text"), "text", "members binary", build, ("text",))
         # Nodes are dealt into buckets by their smallest shingle, which sets that are alike mostly share, and
@@ -298,7 +298,7 @@ class _Sets:
         places = pairs.select(F.col("cell").alias("place"), F.explode(F.array("a", "b")).alias("node")).distinct()
 
         def compare(pairs: pd.DataFrame, sets: pd.DataFrame) -> pd.DataFrame:
-            members = dict(zip(sets["node"], sets["members"], strict=True))
+            members = {node: _unpacked(packed) for node, packed in zip(sets["node"], sets["members"], strict=True)}
             alike = [_reaches(members[a], members[b], percent) for a, b in zip(pairs["a"], pairs["b"], strict=True)]
             return pairs.loc[np.array(alike, bool), ["a", "b"]]
 
@@ -310,8 +310,18 @@ class _Sets:
         return pairs.join(a, "a").join(b, "b").where(_outlines_allow("set_a", "set_b", self._percent)).select("a", "b", "least_a", "least_b")
 
 
-def _reaches(a: bytes, b: bytes, percent: int) -> bool:
-    x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+def _packed(s: np.ndarray) -> bytes:
+    """A set's members as hashes of five bytes, of which even a hundred thousand hardly ever hold two alike."""
+    return np.unique(mix(s) >> np.uint64(24)).view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    members = np.zeros((len(packed) // 5, 8), np.uint8)
+    members[:, :5] = np.frombuffer(packed, np.uint8).reshape(-1, 5)
+    return members.view(np.uint64).ravel()
+
+
+def _reaches(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
     both = np.sort(np.concatenate([x, y]))
     shared = np.count_nonzero(both[1:] == both[:-1])
     return 100 * shared >= percent * (len(both) - shared)
