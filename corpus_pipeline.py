@@ -21,8 +21,8 @@ from logstats.llm.scratch import Scratch, counted_broadcast
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without any language (null or without a letter) and fill in languages that are missing."""
     model = language.fit_language_model(docs)
-    name = f"found-{uuid.uuid4().hex}"
-    found = language.identify_languages(docs, model, lang=name, score=f"{name}-score", keep_text=True).where(F.col(name) != language.UNDETERMINED)
+    name = f"found_{uuid.uuid4().hex}"
+    found = language.identify_languages(docs, model, lang=name, score=f"{name}_score", keep_text=True).where(F.col(name) != language.UNDETERMINED)
     return found.withColumn("lang", F.coalesce("lang", name)).select(docs.columns)
 
 
