@@ -19,6 +19,8 @@ or null, has none and links with nothing. Repeated rows belong to one component.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -98,6 +100,21 @@ def _outline(s: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.uint64)
 
 
+def _fine_outline(s: np.ndarray) -> bytes:
+    """An outline that grows with the set, of at least one and a half bits a member; nothing where 1024 bits are as many."""
+    bits = 1 << (3 * len(s) // 2).bit_length()
+    if bits <= 1024:
+        return b""
+    odd = np.bincount((mix(s) & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+def _differing_bits(a: bytes, b: bytes) -> int:
+    """Bits in which two fine outlines differ; the longer one is folded to the length of the other."""
+    x, y = sorted((np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)), key=len)
+    return int(np.bitwise_count(x ^ np.bitwise_xor.reduce(y.reshape(-1, len(x)), axis=0)).sum()) if len(x) else 0
+
+
 def _signatures(s: np.ndarray, boundary: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Single shingles for the inverted lists, and hashed pairs, by which a set is looked up."""
     prefix = len(s) - needed(len(s), percent) + 1 if len(s) else 0
@@ -143,9 +160,9 @@ def near_duplicate_components(
             singles, pairs = zip(*(_signatures(s, boundary, percent) for s in sets), strict=True)
             hashes = np.array([_set_hash(s) for s in sets], np.uint64)
             least = np.array([mix(s).min() if len(s) else 0 for s in sets], np.uint64)
-            return [texts_as_int64(hashes), texts_as_int64(least), pa.array([len(s) for s in sets], pa.int32()), _lists(singles), _lists(pairs), _lists([_outline(s) for s in sets])]
+            return [texts_as_int64(hashes), texts_as_int64(least), pa.array([len(s) for s in sets], pa.int32()), _lists(singles), _lists(pairs), _lists([_outline(s) for s in sets]), pa.array([_fine_outline(s) for s in sets], pa.binary())]
 
-        described = scratch.table(derive(texts, "text", "node long, least long, size int, singles array<long>, pairs array<long>, outline array<long>", describe, ("text",)))
+        described = scratch.table(derive(texts, "text", "node long, least long, size int, singles array<long>, pairs array<long>, outline array<long>, fine binary", describe, ("text",)))
         lists = scratch.table(_shared_lists(described))
         sets = _Sets(texts, described, classes, width, percent, scratch)
 
@@ -270,6 +287,7 @@ class _Sets:
         self._texts, self._classes, self._width, self._percent, self._scratch = texts, classes, width, percent, scratch
         self._copies = described.where("size > 0").groupBy("node").agg(F.min("copy").alias("copy"))
         self.outlines = described.where("size > 0").select("node", "least", "size", "outline").dropDuplicates(["node"])
+        self._fine = described.where("length(fine) > 0").select("node", "fine").dropDuplicates(["node"])
 
     def alike(self, pairs: DataFrame) -> DataFrame:
         """The pairs (``a``, ``b``) whose sets reach the threshold."""
@@ -305,9 +323,23 @@ class _Sets:
         return pairs.groupBy("cell").cogroup(sets.join(counted_broadcast(places), "node").groupBy("place")).applyInPandas(compare, "a long, b long")
 
     def _not_ruled_out(self, pairs: DataFrame) -> DataFrame:
-        """The pairs that the outlines of their sets leave possible; outlines are far smaller than sets."""
+        """The pairs that the outlines of their sets leave possible; outlines are far smaller than sets.
+
+        Sets of more than a few hundred members fill the short outlines, so what these leave is looked at in the fine ones.
+        """
         a, b = (self.outlines.select(F.col("node").alias(x), F.struct("size", "outline").alias(f"set_{x}"), F.col("least").alias(f"least_{x}")) for x in ("a", "b"))
-        return pairs.join(a, "a").join(b, "b").where(_outlines_allow("set_a", "set_b", self._percent)).select("a", "b", "least_a", "least_b")
+        left = pairs.join(a, "a").join(b, "b").where(_outlines_allow("set_a", "set_b", self._percent))
+        left = self._scratch.table(left.select("a", "b", "least_a", "least_b", (F.col("set_a.size") + F.col("set_b.size")).alias("total")))
+        a, b = (self._fine.select(F.col("node").alias(x), F.col("fine").alias(f"fine_{x}")) for x in ("a", "b"))
+        percent = self._percent
+
+        def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                differing = [_differing_bits(x or b"", y or b"") for x, y in zip(batch.column("fine_a").to_pylist(), batch.column("fine_b").to_pylist(), strict=True)]
+                total = batch.column("total").to_numpy()
+                yield batch.select(["a", "b", "least_a", "least_b"]).filter(pa.array((100 + percent) * (total - np.array(differing, np.int64)) >= 2 * percent * total))
+
+        return left.join(a, "a", "left").join(b, "b", "left").select("a", "b", "least_a", "least_b", "total", "fine_a", "fine_b").mapInArrow(possible, "a long, b long, least_a long, least_b long")
 
 
 def _packed(s: np.ndarray) -> bytes:
