@@ -143,6 +143,21 @@ def test_unusable_vectors_take_no_part(spark):
     assert [tuple(r) for r in found.orderBy("rank").collect()] == [(0, 1, 1, 2.0), (0, 2, 2, 2.0)]
 
 
+def _near_duplicates(spark, texts):
+    return {(row["doc_id"], row["component_id"]) for row in jaccard.near_duplicate_components(_documents(spark, texts)).collect()}
+
+
+def _linked(texts):
+    """Each document with its component, by comparing all pairs of sets."""
+    sets = [(i, {tuple(w[j : j + 5]) for j in range(max(1, len(w) - 4))} if (w := (t or "").lower().split()) else set()) for i, t in texts]
+    links = [(i, j) for i, a in sets for j, b in sets if a and b and Fraction(len(a & b), len(a | b)) >= Fraction(3, 4)]
+    component = {i: i for i, _ in sets}
+    for _ in sets:
+        for i, j in links:
+            component[i] = component[j] = min(component[i], component[j])
+    return set(component.items())
+
+
 def test_near_duplicates_equal_brute_force(spark):
     texts, r = [], random.Random(9)
     for group in range(12):
@@ -153,15 +168,33 @@ def test_near_duplicates_equal_brute_force(spark):
                 copy[r.randrange(len(copy))] = f"new{r.random()}"
             texts.append((len(texts) + 10, " ".join(copy)))
     texts += ODD_TEXTS[1:]
-    got = {(row["doc_id"], row["component_id"]) for row in jaccard.near_duplicate_components(_documents(spark, texts)).collect()}
-    sets = [(i, {tuple(w[j : j + 5]) for j in range(max(1, len(w) - 4))} if (w := (t or "").lower().split()) else set()) for i, t in texts]
-    component = {i: i for i, _ in sets}
-    for _ in sets:
-        for i, a in sets:
-            for j, b in sets:
-                if a and b and Fraction(len(a & b), len(a | b)) >= Fraction(3, 4):
-                    component[i] = component[j] = min(component[i], component[j])
-    assert got == set(component.items())
+    assert _near_duplicates(spark, texts) == _linked(texts)
+
+
+def test_long_near_duplicates_equal_brute_force(spark):
+    texts, r = [], random.Random(4)
+    for group, size in enumerate([600, 1500, 4000]):
+        base = _words(group, size, 10**6)
+        for share in (50, 40, 37, 34, 31, 25):  # one word in 35 changed is about the threshold
+            copy = list(base)
+            for at in r.sample(range(size), size // share):
+                copy[at] = f"new{r.random()}"
+            texts.append((len(texts), " ".join(copy)))
+        texts.append((len(texts), " ".join(base)))
+    got = _near_duplicates(spark, texts)
+    assert got == _linked(texts)
+    assert len({component for _, component in got}) > 3
+
+
+def test_fine_outlines_never_differ_more_than_their_sets():
+    r = np.random.default_rng(1)
+    for n, k, both in [(900, 800, 0), (900, 700, 650), (5000, 4000, 3000), (3000, 3000, 3000), (3000, 9000, 1000), (20, 3000, 20)]:
+        members = r.integers(0, 1 << 63, n + k, dtype=np.uint64)
+        a, b = members[:n], np.concatenate([members[:both], members[n : n + k - both]])
+        differing = jaccard._differing_bits(jaccard._fine_outline(a), jaccard._fine_outline(b))
+        assert differing <= n + k - 2 * both
+        if both == 0:
+            assert differing > (n + k) / 7  # enough to rule the pair out
 
 
 def test_shared_passages_are_found_and_cut(spark):
