@@ -167,10 +167,10 @@ def near_duplicate_components(
         sets = _Sets(texts, described, classes, width, percent, scratch)
 
         links = scratch.table(sets.alike(_first_pairs(lists, boundary, percent)))
-        for seed in range(ROUNDS):
+        for seed in range(ROUNDS + 1):
             groups = connected_components(links, scratch)
             apart, n_members, n_pairs = _lists_apart(lists, groups, scratch)
-            if n_pairs <= 4 * n_members:
+            if seed == ROUNDS or n_pairs <= 4 * n_members:
                 break
             links = scratch.table(links.union(sets.alike(_some_pairs(apart, seed, boundary, percent))))
         # then every pair of a list whose components are still apart
