@@ -116,9 +116,13 @@ def trending_videos(facts: DataFrame, n: int = 10) -> DataFrame:
     return ranked.select("day", "rank", "cms_id", "visits", "week_before", (F.col("rise7") / 7).alias("rise"))
 
 
-# Visitors of more videos than this are compared by whole audiences, not by listing their pairs of videos.
+# Visitors of more videos than this are compared block by block, not by listing their pairs of videos.
 BUSY_VISITOR_VIDEOS = 200
-_CELL = 2000
+# Sides of a block: kinds of videos, and crawlers.
+_CELL = 1000
+_CRAWLERS = 2048
+# Videos with two numbers each that fit into every executor's memory several times over.
+_BROADCAST_VIDEOS = 1_000_000
 
 
 def related_videos(facts: DataFrame, n: int = 10, busy: int = BUSY_VISITOR_VIDEOS) -> DataFrame:
@@ -127,59 +131,89 @@ def related_videos(facts: DataFrame, n: int = 10, busy: int = BUSY_VISITOR_VIDEO
     ``shared`` counts visitors of both videos, ``similarity`` divides it by the visitors of either.
 
     A visitor of at most ``busy`` videos gives every pair of them one shared visitor. For the few busier
-    ones, crawlers above all, each video keeps the set of those that opened it. Videos with equal
-    sets differ only in the size of their audience, so just the ``n + 1`` with the smallest can be among
-    another video's best; all videos are compared with these, block by block. Needs a checkpoint folder.
+    ones, crawlers above all, videos opened by the same crawlers are of one kind, and crawlers are counted once for
+    each two kinds. Videos of a kind differ only in the size of their audience, so just the ``n + 1`` with the
+    smallest can be among another video's best by crawlers alone. Needs a checkpoint folder.
     """
     opened = video_rows(facts).select("ip", "cms_id").distinct().checkpoint()
     lists = opened.groupBy("ip").agg(F.count(F.lit(1)).alias("videos"))
-    crawlers = lists.where(F.col("videos") > busy).select("ip")
+    crawlers = lists.where(F.col("videos") > busy).select("ip", F.monotonically_increasing_id().alias("crawler")).checkpoint()
+    crawled = opened.join(crawlers, "ip").select("cms_id", "crawler")
+
+    # equal sets of crawlers have equal marks of 128 bits
+    marks = [F.bit_xor(F.xxhash64("crawler")).alias("mark"), F.bit_xor(F.xxhash64("crawler", F.lit("again"))).alias("mark_again")]
+    marked = crawled.groupBy("cms_id").agg(*marks)
+    kinds = marked.groupBy("mark", "mark_again").agg(F.min("cms_id").alias("kind"))
     audience = opened.groupBy("cms_id").agg(F.count(F.lit(1)).alias("visitors"))
-    crawled = opened.join(crawlers, "ip").groupBy("cms_id").agg(F.array_sort(F.collect_set("ip")).alias("crawlers"))
-    videos = audience.join(crawled, "cms_id", "left").withColumn("crawlers", F.coalesce("crawlers", F.array().cast("array<string>"))).checkpoint()
+    videos = audience.join(marked.join(kinds, ["mark", "mark_again"]).select("cms_id", "kind"), "cms_id", "left").checkpoint()
+    both = _shared_crawlers(crawled.join(videos.where("cms_id = kind").select("cms_id", "kind"), "cms_id"), crawlers.count()).checkpoint()
+
+    small = videos.count() <= _BROADCAST_VIDEOS
+    one = F.broadcast(videos) if small else videos
+    other = one.select(F.col("cms_id").alias("related_id"), F.col("visitors").alias("related_visitors"), F.col("kind").alias("related_kind"))
 
     ordinary = opened.join(crawlers, "ip", "left_anti").groupBy("ip").agg(F.collect_set("cms_id").alias("ids"))
-    one = ordinary.select("ids", F.explode("ids").alias("cms_id"))
-    pairs = one.select("cms_id", F.explode("ids").alias("related_id")).where("cms_id != related_id")
-    pairs = pairs.groupBy("cms_id", "related_id").agg(F.count(F.lit(1)).alias("by_ordinary"))
-    other = videos.select(F.col("cms_id").alias("related_id"), F.col("visitors").alias("related_visitors"), F.col("crawlers").alias("related_crawlers"))
-    pairs = pairs.join(videos, "cms_id").join(other, "related_id")
-    both = F.size(F.array_intersect("crawlers", "related_crawlers"))
-    linked = pairs.select("cms_id", "related_id", "visitors", "related_visitors", (F.col("by_ordinary") + both).alias("shared"))
-
-    seen = videos.where(F.size("crawlers") > 0)
-    smallest = top_n_per_group(seen, ["crawlers"], [F.asc("visitors"), F.asc("cms_id")], n + 1).drop("rank")
-    across, down = (-(-df.count() // _CELL) or 1 for df in (seen, smallest))
-    left = seen.withColumn("row", F.pmod(F.hash("cms_id"), F.lit(across))).withColumn("column", F.explode(F.sequence(F.lit(0), F.lit(down - 1))))
-    right = smallest.withColumn("column", F.pmod(F.hash("cms_id"), F.lit(down))).withColumn("row", F.explode(F.sequence(F.lit(0), F.lit(across - 1))))
-    schema = "cms_id long, related_id long, visitors long, related_visitors long, shared long"
-    crawled_both = left.groupBy("row", "column").cogroup(right.groupBy("row", "column")).applyInPandas(lambda a, b: _most_alike(a, b, n), schema)
-
-    found = linked.unionByName(crawled_both).groupBy("cms_id", "related_id").agg(
-        F.max("shared").alias("shared"), F.first(F.col("visitors") + F.col("related_visitors")).alias("total"))
-    alike = found.withColumn("similarity", F.col("shared") / (F.col("total") - F.col("shared")))
-    ranked = top_n_per_group(alike, ["cms_id"], [F.desc("similarity"), F.asc("related_id")], n)
-    return ranked.select("cms_id", "rank", "related_id", "shared", "similarity")
-
-
-def _most_alike(videos: pd.DataFrame, others: pd.DataFrame, n: int) -> pd.DataFrame:
-    """For each of ``videos``, the ``n`` of ``others`` most alike by shared crawlers alone."""
-    others = others.sort_values("cms_id", ignore_index=True)
-    names, codes = np.unique(np.concatenate([*videos["crawlers"], *others["crawlers"]]).astype(str) if len(videos) and len(others) else np.array([], str), return_inverse=True)
-    marks = np.zeros((len(videos) + len(others), len(names)), np.float32)
-    sizes = [len(c) for c in (*videos["crawlers"], *others["crawlers"])]
-    if len(names):
-        marks[np.repeat(np.arange(len(sizes)), sizes), codes] = 1
-    shared = marks[: len(videos)] @ marks[len(videos) :].T
-    total = videos["visitors"].to_numpy()[:, None] + others["visitors"].to_numpy()[None, :]
-    likeness = np.where(videos["cms_id"].to_numpy()[:, None] == others["cms_id"].to_numpy()[None, :], 0, shared / (total - shared))
-    best = np.argsort(-likeness, axis=1, kind="stable")[:, :n]
-    row = np.repeat(np.arange(len(videos)), best.shape[1])
-    column = best.ravel()
-    keep = likeness[row, column] > 0
-    row, column = row[keep], column[keep]
-    return pd.DataFrame({
-        "cms_id": videos["cms_id"].to_numpy()[row], "related_id": others["cms_id"].to_numpy()[column],
-        "visitors": videos["visitors"].to_numpy()[row], "related_visitors": others["visitors"].to_numpy()[column],
-        "shared": shared[row, column].astype(np.int64),
-    })
+    pairs = ordinary.select("ids", F.explode("ids").alias("cms_id")).select("cms_id", F.explode("ids").alias("related_id")).where("cms_id < related_id")
+    pairs = pairs.groupBy("cms_id", "related_id").agg(F.count(F.lit(1)).alias("by_ordinary")).join(one, "cms_id").join(other, "related_id")
+    # without crawlers on both sides there is no upper kind; such pairs are spread by their video
+    crawled_both = F.col("kind").isNotNull() & F.col("related_kind").isNotNull()
+    low, high = F.least("kind", "related_kind"), F.greatest("kind", "related_kind")
+    pairs = pairs.withColumns({"low": F.when(crawled_both, low).otherwise(F.col("cms_id")), "high": F.when(crawled_both, high)}).join(both, ["low", "high"], "left")
+    shared = F.col("by_ordinary") + F.coalesce("crawlers", F.lit(0))
+    linked = _both_ways(pairs.select("cms_id", "related_id", shared.alias("shared"), (F.col("visitors") + F.col("related_visitors")).alias("total")), "cms_id", "related_id")
+
+    smallest = top_n_per_group(videos.where("kind is not null"), ["kind"], [F.asc("visitors"), F.asc("cms_id")], n + 1)
+    smallest = smallest.select(F.col("kind").alias("high"), F.col("cms_id").alias("related_id"), F.col("visitors").alias("related_visitors"))
+    each_way = _both_ways(both.where("low < high"), "low", "high").unionByName(both.where("low = high"))
+    alike = each_way.join(F.broadcast(smallest) if small else smallest, "high").join(one.withColumnRenamed("kind", "low"), "low").where("cms_id != related_id")
+    by_crawlers = alike.select("cms_id", "related_id", F.col("crawlers").alias("shared"), (F.col("visitors") + F.col("related_visitors")).alias("total"))
+
+    # a pair may be in both lists; the one by crawlers alone then has fewer shared visitors
+    best = _most_similar(linked, n).unionByName(_most_similar(by_crawlers, n))
+    best = best.groupBy("cms_id", "related_id").agg(F.max("shared").alias("shared"), F.first("total").alias("total"))
+    return _most_similar(best, n).select("cms_id", "rank", "related_id", "shared", "similarity")
+
+
+def _most_similar(pairs: DataFrame, n: int) -> DataFrame:
+    """The ``n`` best of each video's pairs; ``total`` adds up the visitors of both videos."""
+    alike = pairs.withColumn("similarity", F.col("shared") / (F.col("total") - F.col("shared")))
+    return top_n_per_group(alike, ["cms_id"], [F.desc("similarity"), F.asc("related_id")], n)
+
+
+def _both_ways(pairs: DataFrame, a: str, b: str) -> DataFrame:
+    """Every pair as it is and turned round."""
+    ways = F.array(F.struct(F.col(a).alias(a), F.col(b).alias(b)), F.struct(F.col(b).alias(a), F.col(a).alias(b)))
+    return pairs.select(*(c for c in pairs.columns if c not in (a, b)), F.inline(ways))
+
+
+def _shared_crawlers(crawled: DataFrame, n_crawlers: int) -> DataFrame:
+    """``low, high, crawlers``: how many crawlers opened both of two kinds of videos, for all kinds that share any.
+
+    Kinds are dealt into blocks and crawlers into groups; a task counts one group for two blocks.
+    """
+    blocks = -(-crawled.select("kind").distinct().count() // _CELL) or 1
+    groups = -(-n_crawlers // _CRAWLERS) or 1
+    dealt = crawled.select("kind", "crawler", F.pmod(F.hash("kind"), F.lit(blocks)).alias("block"), F.pmod(F.hash("crawler"), F.lit(groups)).alias("group"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    cells = dealt.select("group", F.least("block", "other").alias("row"), F.greatest("block", "other").alias("column"), "block", "kind", "crawler")
+    counted = cells.groupBy("group", "row", "column").applyInPandas(_count_cell, "low long, high long, crawlers long")
+    return counted.groupBy("low", "high").agg(F.sum("crawlers").alias("crawlers"))
+
+
+def _count_cell(seen: pd.DataFrame) -> pd.DataFrame:
+    """Crawlers shared by each kind of the cell's row and each of its column."""
+    crawler, names = pd.factorize(seen["crawler"])
+
+    def marks(side: str) -> tuple[np.ndarray, np.ndarray]:
+        here = (seen["block"] == seen[side]).to_numpy()
+        kinds, place = np.unique(seen["kind"].to_numpy()[here], return_inverse=True)
+        opened = np.zeros((len(kinds), len(names)), np.float32)
+        opened[place, crawler[here]] = 1
+        return kinds, opened
+
+    (rows, left), (columns, right) = marks("row"), marks("column")
+    shared = left @ right.T
+    if seen["row"].iloc[0] == seen["column"].iloc[0]:
+        shared = np.triu(shared)  # both sides are the same kinds
+    i, j = np.nonzero(shared)
+    return pd.DataFrame({"low": np.minimum(rows[i], columns[j]), "high": np.maximum(rows[i], columns[j]), "crawlers": shared[i, j].astype(np.int64)})

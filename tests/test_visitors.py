@@ -50,6 +50,22 @@ def test_visitor_of_every_video_links_them_all(spark):
     assert [found[5, rank][0] for rank in range(1, 11)] == [2, 3, 4, 6, 7, 8, 9, 10, 11, 12]
 
 
+def test_crawlers_counted_in_parts(spark, monkeypatch):
+    # made up: 40 crawlers open 30 of 60 videos each, and 20 people open two or three
+    monkeypatch.setattr(visitors, "_CELL", 7)
+    monkeypatch.setattr(visitors, "_CRAWLERS", 9)
+    seen = {f"crawler {i}": {(i * 7 + j * (1 + i % 3)) % 60 for j in range(30)} for i in range(40)} | {f"person {i}": {i, i + 1, 3 * i} for i in range(20)}
+    facts = spark.createDataFrame([_visit(ip, "2024-03-15 10:00:00", video) for ip, videos in seen.items() for video in videos], SCHEMA)
+    report = visitors.related_videos(facts, busy=10)
+    assert "array_intersect" not in report._jdf.queryExecution().analyzed().toString()  # pairs of videos do not carry who opened them
+    audience = {video: {ip for ip, videos in seen.items() if video in videos} for video in range(60)}
+    expected = {}
+    for one in audience:
+        alike = [(-len(audience[one] & audience[x]) / len(audience[one] | audience[x]), x) for x in audience if x != one and audience[one] & audience[x]]
+        expected |= {(one, rank): (x, len(audience[one] & audience[x]), -likeness) for rank, (likeness, x) in enumerate(sorted(alike)[:10], 1)}
+    assert {(r["cms_id"], r["rank"]): (r["related_id"], r["shared"], r["similarity"]) for r in report.collect()} == expected
+
+
 def test_no_facts(spark):
     none = spark.createDataFrame([], SCHEMA)
     for report in (visitors.visitor_sessions, visitors.visitor_retention, visitors.video_paths, visitors.trending_videos, visitors.related_videos):
