@@ -27,6 +27,9 @@ from logstats.llm.textblocks import derive
 #: The split pattern that belongs to the byte-level rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: The same pieces found faster: letters, most pieces, are tried first, and a run never gives characters back.
+_FAST_SPLIT_PATTERN = r""" ?\p{L}++| ?\p{N}++|'(?:[stmd]|re|ve|ll)| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"""
+
 #: Bytes up to which a part is merged directly; parts this short recur in many words.
 LEAF_BYTES = 6
 #: Bytes from which a window is merged with a heap of its pairs.
@@ -42,7 +45,7 @@ class Codec:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks = ranks
         self.token = {rank: token for token, rank in ranks.items()}
-        self._split = regex.compile(pattern).findall
+        self._split = regex.compile(_FAST_SPLIT_PATTERN if pattern == SPLIT_PATTERN else pattern).findall
         self._pieces = _Pieces(self)
         self._stable: dict[tuple[int, int], bool] = {}
         self._parts: dict[bytes, list[int]] = {}

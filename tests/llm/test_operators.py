@@ -8,6 +8,7 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 
@@ -43,6 +44,14 @@ def test_encoding_equals_direct_merging_and_decodes(ranks):
         assert codec.decode(ids) == text.encode()
 
 
+def test_pieces_found_faster_are_those_of_the_split_pattern(ranks):
+    codec, r = bpe.codec_of(ranks), random.Random(5)
+    parts = ["'", "'s", "'ll", "'re", "'S", "’t", "we", "é", "e\u0301", "漢", "7", "½", " ", "  ", "\n", "\t", "\x1c", "\x85", "\u3000", "-", "_", "😀"]
+    texts = ["".join(r.choice(parts) for _ in range(r.randrange(16))) for _ in range(20000)]
+    assert codec._split.__self__.pattern != bpe.SPLIT_PATTERN
+    assert [codec._split(t) for t in texts] == [regex.findall(bpe.SPLIT_PATTERN, t) for t in texts]
+
+
 def test_encoded_table_round_trips_odd_rows(spark, ranks):
     docs = _documents(spark, ODD_TEXTS)
     back = bpe.decode_ids(bpe.encode_texts(docs, ranks), ranks)
