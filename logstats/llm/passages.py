@@ -305,6 +305,22 @@ def _agreement(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return np.bitwise_count(one & other) / np.maximum(np.maximum(np.bitwise_count(one), np.bitwise_count(other)), 1)
 
 
+def _count_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slices(batch, "text"):
+            value, times = np.unique(seeds_of(words_of(byte_texts(part.column("text"))))[2], return_counts=True)
+            yield pa.RecordBatch.from_arrays([texts_as_int64(value), pa.array(np.minimum(times, 2), pa.int32())], ["seed", "times"])
+
+
+def count_seeds(rows: DataFrame) -> DataFrame:
+    """How often each seed occurs in the column ``text``; a count from two on may be too low, but stays above one.
+
+    Nearly all seeds of a task differ, so they are dealt out first and counted then: a table of
+    counts in each task that reads texts would take hundreds of megabytes and save no rows.
+    """
+    return rows.mapInArrow(_count_seeds, "seed long, times int").repartition("seed").groupBy("seed").agg(F.sum("times").alias("times"))
+
+
 def shared_passages(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Passages of fifty words or more that a document shares with an earlier one.
 
@@ -314,15 +330,8 @@ def shared_passages(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     """
     rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null")
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                value, times = np.unique(seeds_of(words_of(byte_texts(part.column("text"))))[2], return_counts=True)
-                yield pa.RecordBatch.from_arrays([texts_as_int64(value), pa.array(np.minimum(times, 2), pa.int32())], ["seed", "times"])
-
     with Scratch(documents.sparkSession) as early:  # written, so that the counts' shuffle goes before seeds move
-        counts = rows.mapInArrow(count, "seed long, times int").groupBy("seed").agg(F.sum("times").alias("times"))
-        repeated = documents.sparkSession.sparkContext.broadcast(marked_hashes(early.table(counts.where("times > 1").select("seed")), _MAP_BITS))
+        repeated = documents.sparkSession.sparkContext.broadcast(marked_hashes(early.table(count_seeds(rows).where("times > 1").select("seed")), _MAP_BITS))
 
     def seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["seed", "doc_id", "place", "left", "right"]

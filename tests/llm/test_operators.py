@@ -224,6 +224,14 @@ def _shared(spark, *texts):
     return {(r["start_word"], r["end_word"], r["first_id"]) for r in passages.shared_passages(docs).where(F.col("doc_id") == len(texts)).collect()}
 
 
+def test_seeds_are_dealt_out_before_they_are_counted(spark):
+    text = " ".join(f"w{i}" for i in range(30))
+    counts = passages.count_seeds(spark.createDataFrame([(text,), (text,), (None,)], "text string"))
+    plan = counts._jdf.queryExecution().sparkPlan().toString()
+    assert plan.rindex("HashAggregate") < plan.index("MapInArrow") and plan.rindex("HashAggregate") < plan.index("REPARTITION_BY_COL")
+    assert {r["times"] for r in counts.collect()} == {2}
+
+
 def test_both_passages_around_unshared_words_are_found(spark):
     one, two = _words("one", 100, 10**9), _words("two", 100, 10**9)
     assert _shared(spark, one + _words(5, 30, 10**9) + two, one + _words(6, 30, 10**9) + two) == {(0, 100, 1), (130, 230, 1)}
