@@ -1,8 +1,8 @@
 """Phrases that occur far more often than their parts would by chance, for each language.
 
 1. Words and word pairs are counted by their hashes. Those with enough occurrences are marked in a bit
-   map of fixed size, which every task gets. As a phrase is never more frequent than a pair in it, phrases with
-   an unmarked pair need no counting. A full map only lets more phrases through; none is lost.
+   map of fixed size, which every task gets; then three words in a row, if both their pairs are marked. As a phrase is never
+   more frequent than a part of it, phrases with an unmarked part need no counting. A full map only lets more phrases through; none is lost.
 2. Each task counts the remaining phrases of its texts in automata, one for each language and
    range of first words (:mod:`logstats.llm.automaton`). The automata of a range are then added up.
 3. The count of a phrase's first words lies on its own path. Its last words are looked up in
@@ -34,7 +34,7 @@ NO_LANGUAGE = "und"
 
 _ENDS_PIECE = np.array([b in b".,;:!?" or 10 <= b <= 13 for b in range(256)])
 _WORD = np.array([b not in b" \t" and not _ENDS_PIECE[b] for b in range(256)])
-_SLICE = 1 << 21
+_SLICE = 1 << 19
 _MAP_BITS = 26
 _RANGES = 64
 _SALTS = 16
@@ -65,42 +65,71 @@ def _count_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays([texts_as_int64(values), pa.array(counts, pa.int64())], ["hash", "count"])
 
 
-def _frequent(texts: DataFrame, at_least: int) -> np.ndarray:
-    """A map of 2**26 bits in which the hashes of all frequent words and word pairs are marked."""
-    counts = texts.mapInArrow(_count_hashes, "hash long, count long").groupBy("hash").agg(F.sum("count").alias("count"))
-    return marked_hashes(counts.where(F.col("count") >= at_least).select("hash"), _MAP_BITS)
+def _triples(words: Words, two: np.ndarray, linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where three words in a row begin whose pairs are both ``linked``, and their hashes."""
+    starts = np.flatnonzero(linked[:-1] & linked[1:])
+    return starts, mix(two[starts] * np.uint64(7) + words.hash[starts + 2])
+
+
+def _frequent(texts: DataFrame, at_least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Maps of 2**26 bits in which the hashes of all frequent words and word pairs, and of three frequent words in a row, are marked."""
+
+    def marked(hashes: DataFrame) -> np.ndarray:
+        counts = hashes.groupBy("hash").agg(F.sum("count").alias("count"))
+        return marked_hashes(counts.where(F.col("count") >= at_least).select("hash"), _MAP_BITS)
+
+    pairs = marked(texts.mapInArrow(_count_hashes, "hash long, count long"))
+    shared = texts.sparkSession.sparkContext.broadcast(pairs)
+
+    def count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text", _SLICE):
+                words = words_of(byte_texts(part.column("text")), _WORD)
+                _, two, together = _hashed(words, _languages(part.column("lang")))
+                values, counts = np.unique(_triples(words, two, together & is_marked(shared.value, two))[1], return_counts=True)
+                yield pa.RecordBatch.from_arrays([texts_as_int64(values), pa.array(counts, pa.int64())], ["hash", "count"])
+
+    return pairs, marked(texts.mapInArrow(count_triples, "hash long, count long"))
 
 
 def range_of(word: str) -> int:
     return zlib.crc32(word.encode()) % _RANGES
 
 
-def _automata(counts: dict[tuple[str, Phrase], int]) -> Iterator[tuple[str, int, CountAutomaton]]:
-    by_range: dict[tuple[str, int], list[tuple[Phrase, int]]] = {}
-    for (lang, phrase), count in counts.items():
-        by_range.setdefault((lang, range_of(phrase[0])), []).append((phrase, count))
-    for (lang, number), phrases in by_range.items():
-        yield lang, number, build(sorted(phrases))
+def _automata(counts: dict[str, dict[bytes, int]]) -> Iterator[tuple[str, int, CountAutomaton]]:
+    for lang, phrases in counts.items():
+        by_range: dict[int, list[bytes]] = {}
+        for phrase in phrases:
+            by_range.setdefault(zlib.crc32(phrase.partition(b" ")[0]) % _RANGES, []).append(phrase)
+        for number, own in by_range.items():
+            yield lang, number, build(sorted((tuple(phrase.decode().split(" ")), phrases[phrase]) for phrase in own))
 
 
-def _add_phrases(counts: dict[tuple[str, Phrase], int], texts: list[bytes], languages: list[str], frequent: np.ndarray) -> None:
-    """Add to ``counts`` the words and phrases of ``texts`` whose words and pairs are all marked as frequent."""
+def _add_phrases(counts: dict[str, dict[bytes, int]], texts: list[bytes], languages: list[str], frequent: tuple[np.ndarray, np.ndarray]) -> None:
+    """Add to ``counts`` of each language the words and phrases of ``texts`` whose parts of up to three words are all marked as frequent.
+
+    A phrase is held as its bytes with single spaces, which takes a fraction of the memory of separate words.
+    """
     words = words_of(texts, _WORD)
     one, two, together = _hashed(words, languages)
-    linked = together & is_marked(frequent, two)
-    starts, key = np.flatnonzero(is_marked(frequent, one)), one
+    linked = together & is_marked(frequent[0], two)
+    three, value = _triples(words, two, linked)
+    tripled = np.zeros(len(one), bool)
+    tripled[three[is_marked(frequent[1], value)]] = True
+    starts, key = np.flatnonzero(is_marked(frequent[0], one)), one
     for width in range(1, LONGEST + 1):
         if width > 1:
             starts = starts[starts + width - 1 < len(one)]
-            starts = starts[linked[starts + width - 2]]
+            starts = starts[linked[starts + width - 2] if width == 2 else tripled[starts + width - 3]]
             longer = np.zeros_like(key)
             longer[starts] = mix(key[starts] * np.uint64(7) + words.hash[starts + width - 1])
             key = longer
         _, first, repeats = np.unique(key[starts], return_index=True, return_counts=True)
-        for i, count in zip(starts[first].tolist(), repeats.tolist(), strict=True):
-            phrase = tuple(words.buffer[a:b].decode() for a, b in zip(words.start[i : i + width].tolist(), words.end[i : i + width].tolist(), strict=True))
-            place = languages[words.text[i]], phrase
-            counts[place] = counts.get(place, 0) + count
+        first = starts[first]
+        spans = words.text[first].tolist(), words.start[first].tolist(), words.end[first + width - 1].tolist()
+        for text, start, end, count in zip(*spans, repeats.tolist(), strict=True):
+            phrase, own = b" ".join(words.buffer[start:end].split()), counts.setdefault(languages[text], {})
+            own[phrase] = own.get(phrase, 0) + count
 
 
 def count_phrases(texts: DataFrame, at_least: int) -> DataFrame:
@@ -111,21 +140,22 @@ def count_phrases(texts: DataFrame, at_least: int) -> DataFrame:
     frequent = texts.sparkSession.sparkContext.broadcast(_frequent(texts, at_least))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[tuple[str, Phrase], int] = {}
+        counts: dict[str, dict[bytes, int]] = {}
         for batch in batches:
             for part in slices(batch, "text", _SLICE):
                 _add_phrases(counts, byte_texts(part.column("text")), _languages(part.column("lang")), frequent.value)
-                if len(counts) > _HELD:
-                    yield packed(counts)
+                if sum(map(len, counts.values())) > _HELD:
+                    yield from packed(counts)
                     counts = {}
-        yield packed(counts)
+        yield from packed(counts)
 
-    def packed(counts: dict[tuple[str, Phrase], int]) -> pa.RecordBatch:
-        rows, salt = list(_automata(counts)), TaskContext.get().partitionId() % _SALTS
-        columns = [[r[0] for r in rows], [r[1] for r in rows], *([getattr(r[2], c) for r in rows] for c in ("counts", "edge", "words", "targets")), [salt] * len(rows)]
+    def packed(counts: dict[str, dict[bytes, int]]) -> Iterator[pa.RecordBatch]:
+        salt = TaskContext.get().partitionId() % _SALTS
         kinds = pa.string(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.string()), pa.list_(pa.int32()), pa.int32()
         names = "lang", "range", "counts", "edge", "words", "targets", "salt"
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
+        for lang, number, a in _automata(counts):  # one at a time, as a built automaton takes more memory than its counts
+            row = lang, number, a.counts, a.edge, a.words, a.targets, salt
+            yield pa.RecordBatch.from_arrays([pa.array([c], k) for c, k in zip(row, kinds, strict=True)], names)
 
     def added(least: int):
         def add(frame: pd.DataFrame) -> pd.DataFrame:

@@ -6,6 +6,7 @@ import hashlib
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 from fractions import Fraction
 
@@ -98,6 +99,26 @@ def test_collocations_equal_brute_force(spark):
     assert collocations.find_collocations(spark.createDataFrame([], "lang string, text string")).collect() == []
 
 
+def test_rare_phrases_of_frequent_pairs_are_not_counted(spark):
+    texts = spark.createDataFrame([("en", "a b x. b c. a b. b c d")] * 5 + [("en", "a b c d")], "lang string, text string")
+    counts = {}
+    collocations._add_phrases(counts, [b"a b c d"], ["en"], collocations._frequent(texts, 5))
+    assert counts == {"en": {b"a": 1, b"b": 1, b"c": 1, b"d": 1, b"a b": 1, b"b c": 1, b"c d": 1, b"b c d": 1}}
+
+
+def test_counted_phrases_take_little_memory():
+    r = random.Random(5)
+    texts = [" ".join(f"word{r.randrange(10**6)}" for _ in range(4000)).encode()]
+    everything = np.full((2, 1 << 10), 255, np.uint8)
+    collocations._add_phrases({}, texts, ["en"], everything)  # fills tables that are kept for all texts
+    counts = {}
+    tracemalloc.start()
+    collocations._add_phrases(counts, texts, ["en"], everything)
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 250 * 5 * 4000
+
+
 def test_likelihoods(spark):
     r = random.Random(4)
     texts = [" ".join(r.choices(["the", "Cat", "sat", "on", "mats"], [9, 3, 2, 2, 1], k=60)) for _ in range(200)]
