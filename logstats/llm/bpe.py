@@ -8,6 +8,9 @@ of that token and its new neighbour gives back just these two. A sequence whose
 neighbours are all stable is the encoding of its bytes, so tokens outside the
 window never change.
 
+In tables, many texts are split at once by array operations. Most pieces are short
+and have been met before; new short ones are merged together, a step in all of them at a time.
+
 A null text is encoded as an empty one. Repeated rows give equal results.
 """
 
@@ -22,7 +25,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from logstats.llm.textblocks import derive
+from logstats.llm.textblocks import byte_texts, derive, span_hashes
 
 #: The split pattern that belongs to the byte-level rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -34,9 +37,17 @@ _FAST_SPLIT_PATTERN = r""" ?\p{L}++| ?\p{N}++|'(?:[stmd]|re|ve|ll)| ?[^\s\p{L}\p
 LEAF_BYTES = 6
 #: Bytes from which a window is merged with a heap of its pairs.
 LONG_BYTES = 100
-#: Pieces whose ids a task remembers, and as many short parts; when full, it starts anew.
-REMEMBERED_PIECES = 1 << 19
+#: Parts of long pieces whose ids a task remembers; when full, it starts anew.
+REMEMBERED_PARTS = 1 << 16
+#: Places for the pieces that a task remembers, each by its hash; a new piece takes the place of an old one.
+PLACE_BITS = 20
+#: Ids of remembered pieces that a task holds; when full, it starts anew.
+REMEMBERED_IDS = 1 << 22
+#: Lengths up to which pieces are merged together.
+TOGETHER_BYTES = (8, 14, 32)
 _NONE = 1 << 40
+_NO_TOKEN = np.int32((1 << 31) - 1)
+_LETTER, _NUMBER, _SPACE, _OTHER, _END = range(5)
 
 
 class Codec:
@@ -46,14 +57,24 @@ class Codec:
         self.ranks = ranks
         self.token = {rank: token for token, rank in ranks.items()}
         self._split = regex.compile(_FAST_SPLIT_PATTERN if pattern == SPLIT_PATTERN else pattern).findall
-        self._pieces = _Pieces(self)
         self._stable: dict[tuple[int, int], bool] = {}
         self._parts: dict[bytes, list[int]] = {}
-        self.packed = {rank: rank.to_bytes(4, "little") for rank in self.token}
+        self._known: _KnownPieces | None = None
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a whole text."""
-        return np.frombuffer(b"".join(map(self._pieces.__getitem__, self._split(text))), "<u4")
+        return np.array([i for piece in self._split(text) for i in self.encode_piece(piece.encode())], "<u4")
+
+    def encode_all(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of many whole texts, split by ``SPLIT_PATTERN``, one after the other, and where each text begins and ends."""
+        if self._known is None:
+            self._known = _KnownPieces(self)
+        buffer = b"\0".join(texts) + b"\0"
+        ends = np.cumsum([len(t) + 1 for t in texts]) - 1
+        start, stop = split_pieces(buffer, ends)
+        ids, sizes = self._known.ids_of(buffer, start, stop)
+        until = np.concatenate([[0], np.cumsum(sizes)])
+        return ids, until[np.concatenate([[0], np.searchsorted(start, ends)])]
 
     def decode(self, ids: list[int]) -> bytes:
         """The bytes of the tokens, halves joined up the tree."""
@@ -86,7 +107,7 @@ class Codec:
     def _is_stable(self, a: int, b: int) -> bool:
         known = self._stable.get((a, b))
         if known is None:
-            if len(self._stable) > REMEMBERED_PIECES:
+            if len(self._stable) > REMEMBERED_PARTS:
                 self._stable.clear()
             known = self._stable[a, b] = self._merge(self.token[a] + self.token[b]) == [a, b]
         return known
@@ -109,7 +130,7 @@ class Codec:
                 pairs[i] = rank(parts[i] + parts[i + 1], _NONE)
             if i:
                 pairs[i - 1] = rank(parts[i - 1] + parts[i], _NONE)
-        if len(self._parts) > REMEMBERED_PIECES:
+        if len(self._parts) > REMEMBERED_PARTS:
             self._parts.clear()
         found = self._parts[piece] = [self.ranks[p] for p in parts]
         return found
@@ -139,20 +160,174 @@ class Codec:
         return out
 
 
-class _Pieces(dict):
-    """Little-endian ids of each piece met so far."""
+@lru_cache(maxsize=1)
+def _kinds() -> np.ndarray:
+    """Whether each code point is a letter, a number, white space or something else."""
+    points = np.arange(0x110000, dtype="<u4")
+    points[0xD800:0xE000] = 0  # surrogates are no characters
+    text, kinds = points.tobytes().decode("utf-32-le"), np.full(0x110000, _OTHER, np.uint8)
+    for kind, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_SPACE, r"\s+")):
+        for run in regex.finditer(pattern, text):
+            kinds[run.start() : run.end()] = kind
+    return kinds
+
+
+def split_pieces(buffer: bytes, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the pieces of ``SPLIT_PATTERN`` start and stop in ``buffer``, in which a byte at each of ``ends`` closes a text."""
+    raw, kinds = np.frombuffer(buffer, np.uint8), _kinds()
+    kind = kinds[:256][raw]
+    wide = np.flatnonzero(raw >= 0xC0)
+    if len(wide):
+        points = np.frombuffer(buffer.decode().encode("utf-32-le"), "<u4")
+        of_wide = kinds[points[points >= 0x80]]
+        for i, least in enumerate((0xC0, 0xC0, 0xE0, 0xF0)):
+            there = raw[wide] >= least
+            kind[wide[there] + i] = of_wide[there]
+    kind[ends] = _END
+
+    begins = np.ones(len(raw), bool)
+    np.not_equal(kind[1:], kind[:-1], out=begins[1:])
+    # the last space before other characters leaves its run; a plain one joins them
+    after = np.flatnonzero(begins[1:] & (kind[:-1] == _SPACE) & (kind[1:] != _END)) + 1
+    last = after - 1
+    for _ in range(3):
+        last = last - (raw[last] & 0xC0 == 0x80)
+    begins[last] = True
+    begins[after[raw[last] == 32]] = False
+    # an apostrophe that begins a piece takes one of a few endings with it
+    marks = np.flatnonzero((raw == 39) & begins)
+    if len(marks):
+        following = raw[np.minimum(marks + 1, len(raw) - 1)], raw[np.minimum(marks + 2, len(raw) - 1)]
+        short = np.isin(following[0], list(b"stmd"))
+        long = np.isin(following[0].astype(int) << 8 | following[1], [int.from_bytes(e) for e in (b"re", b"ve", b"ll")])
+        begins[marks[short | long] + 1] = False
+        begins[marks[short] + 2] = True
+        begins[marks[long] + 3] = True
+    start = np.flatnonzero(begins)
+    stop = np.append(start[1:], len(raw))
+    real = kind[start] != _END
+    return start[real], stop[real]
+
+
+class _KnownPieces:
+    """Token ids of the pieces met so far, in arrays of bounded size."""
 
     def __init__(self, codec: Codec):
-        super().__init__()
         self._codec = codec
-
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= REMEMBERED_PIECES:
-            self.clear()
-        ids = b"".join(map(self._codec.packed.__getitem__, self._codec.encode_piece(piece.encode())))
-        if len(piece) < 200:
-            self[piece] = ids
-        return ids
+        self._pairs = _Pairs(codec.ranks)
+        self._bytes = np.array([codec.ranks.get(bytes([b]), 0) for b in range(256)], np.int32)
+        self._of_bytes = self._pairs.tokens(np.repeat(self._bytes, 256), np.tile(self._bytes, 256))
+        self._forget()
+
+    def _forget(self) -> None:
+        self._hash = np.zeros(1 << PLACE_BITS, np.uint64)
+        self._hash[0] = 1 << 63  # no hash belongs here that is not its own
+        self._at, self._size = np.zeros(1 << PLACE_BITS, np.int32), np.zeros(1 << PLACE_BITS, np.int32)
+        self._ids, self._used = np.zeros(REMEMBERED_IDS, "<u4"), 0
+
+    def ids_of(self, buffer: bytes, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the pieces of ``buffer``, one after the other, and how many each has."""
+        if self._used > REMEMBERED_IDS // 2:
+            self._forget()
+        hashes = span_hashes(np.frombuffer(buffer, np.uint8), start, stop)
+        place = (hashes >> np.uint64(64 - PLACE_BITS)).astype(np.int64)
+        at, size = self._at[place], self._size[place]
+        new = np.flatnonzero(self._hash[place] != hashes)
+        if len(new):
+            _, first, which = np.unique(hashes[new], return_index=True, return_inverse=True)
+            first = new[first]
+            ids, sizes = self._encode([buffer[a:b] for a, b in zip(start[first].tolist(), stop[first].tolist(), strict=True)])
+            if self._used + len(ids) > len(self._ids):
+                self._ids = np.concatenate([self._ids[: self._used], ids])
+            self._ids[self._used : self._used + len(ids)] = ids
+            begin = self._used + np.cumsum(sizes) - sizes
+            self._used += len(ids)
+            at[new], size[new] = begin[which], sizes[which]
+            at_place = place[first]
+            self._at[at_place], self._size[at_place], self._hash[at_place] = begin, sizes, hashes[first]
+        before = np.cumsum(size) - size
+        return self._ids[np.repeat(at - before, size) + np.arange(size.sum())], size
+
+    def _encode(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of different pieces, one after the other, and how many each has."""
+        lengths = np.array([len(p) for p in pieces])
+        whole = np.array([self._codec.ranks.get(p, -1) for p in pieces])
+        found, sizes, order = [], [], [np.flatnonzero(whole >= 0)]
+        found.append(whole[order[0]])
+        sizes.append(np.ones(len(order[0]), np.int64))
+        for least, most in zip((0, *TOGETHER_BYTES), TOGETHER_BYTES, strict=False):
+            order.append(np.flatnonzero((whole < 0) & (lengths > least) & (lengths <= most)))
+            ids = self._merge([pieces[i] for i in order[-1]], most)
+            found.append(ids[ids >= 0])
+            sizes.append((ids >= 0).sum(axis=1))
+        order.append(np.flatnonzero((whole < 0) & (lengths > TOGETHER_BYTES[-1])))
+        for i in order[-1]:
+            found.append(np.array(self._codec.encode_piece(pieces[i])))
+            sizes.append(np.array([len(found[-1])]))
+        # from groups of like length back to the order of the pieces
+        ids, sizes, order = np.concatenate(found), np.concatenate(sizes), np.concatenate(order)
+        begin, size = np.zeros(len(pieces), np.int64), np.zeros(len(pieces), np.int64)
+        begin[order], size[order] = np.cumsum(sizes) - sizes, sizes
+        return ids[np.repeat(begin - np.cumsum(size) + size, size) + np.arange(len(ids))], size
+
+    def _merge(self, pieces: list[bytes], width: int) -> np.ndarray:
+        """A row for each piece with its ids, in order, and -1 elsewhere.
+
+        In every round, each piece merges its neighbours of lowest rank, leftmost first. A row has an empty place at either end.
+        """
+        width += 2
+        raw = np.frombuffer(b"".join([b"\0" + p.ljust(width - 1, b"\0") for p in pieces]), np.uint8).reshape(-1, width)
+        column, last = np.arange(width), np.array([len(p) for p in pieces], int)[:, None]
+        ids = np.where((column > 0) & (column <= last), self._bytes[raw], np.int32(-1)).ravel()
+        ranks = np.full(raw.shape, _NO_TOKEN)
+        ranks[:, :-1] = self._of_bytes[raw[:, :-1].astype(np.int32) << 8 | raw[:, 1:]]
+        ranks[(column == 0) | (column >= last)] = _NO_TOKEN
+        flat, after, before = ranks.ravel(), np.arange(1, raw.size + 1), np.arange(-1, raw.size - 1)
+        row = np.arange(len(pieces))
+        while len(row):
+            at = ranks[row].argmin(axis=1) + row * width
+            token = flat[at]
+            going = token != _NO_TOKEN
+            row, at, token = row[going], at[going], token[going]
+            gone, left = after[at], before[at]
+            right = after[gone]
+            ids[at], ids[gone], flat[gone] = token, -1, _NO_TOKEN
+            after[at], before[right] = right, at
+            flat[at] = self._pairs.tokens(token, ids[right])
+            flat[left] = self._pairs.tokens(ids[left], token)
+        return ids.reshape(raw.shape)
+
+
+class _Pairs:
+    """Hashed tables of the tokens that two others make together; what finds its place taken in one goes to the next."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self._width = max(ranks.values()) + 2
+        found = [(a * self._width + b, r) for t, r in ranks.items() for i in range(1, len(t)) if (a := ranks.get(t[:i])) is not None and (b := ranks.get(t[i:])) is not None]
+        pairs, made = np.array(found, np.int64).reshape(-1, 2).T
+        self._tables = []
+        while len(pairs):
+            bits = max(4, int(4 * len(pairs)).bit_length())
+            _, first = np.unique(self._places(pairs, bits), return_index=True)
+            place = self._places(pairs[first], bits)
+            keys, tokens = np.full(1 << bits, -1 << 62), np.full(1 << bits, _NO_TOKEN)
+            keys[place], tokens[place] = pairs[first], made[first]
+            self._tables.append((bits, keys, tokens))
+            pairs, made = np.delete(pairs, first), np.delete(made, first)
+
+    @staticmethod
+    def _places(pairs: np.ndarray, bits: int) -> np.ndarray:
+        return ((pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)).view(np.int64)
+
+    def tokens(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The token of each ``a`` with the ``b`` after it, or ``_NO_TOKEN``."""
+        pairs = a.astype(np.int64) * self._width + b
+        out = np.full(len(pairs), _NO_TOKEN)
+        for bits, keys, tokens in self._tables:
+            place = self._places(pairs, bits)
+            same = np.flatnonzero(keys[place] == pairs)
+            out[same] = tokens[place[same]]
+        return out
 
 
 def read_ranks(path: str) -> bytes:
@@ -172,10 +347,8 @@ def encode_texts(documents: DataFrame, rank_file: bytes, text: str = "text", ids
     shared = documents.sparkSession.sparkContext.broadcast(rank_file)
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        codec = codec_of(shared.value)
-        found = [codec.encode(t or "") for t in texts.to_pylist()]
-        ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-        return [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found).astype(np.int32)))]
+        found, ends = codec_of(shared.value).encode_all(byte_texts(texts))
+        return [pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(found.astype(np.int32)))]
 
     return derive(documents, text, f"{ids} array<int>", compute, () if keep_text else (text,))
 
@@ -207,8 +380,8 @@ def digest_round_trip(documents: DataFrame, rank_file: bytes, text: str = "text"
 
     def compute(texts: pa.Array) -> list[pa.Array]:
         codec, rows = codec_of(shared.value), []
-        for t in texts.to_pylist():
-            ids = codec.encode(t or "")
+        found, ends = codec.encode_all(byte_texts(texts))
+        for ids in np.split(found, ends[1:-1]):
             rows.append((len(ids), sha256(ids).hexdigest(), sha256(codec.decode(ids.tolist())).hexdigest()))
         counts, of_ids, of_bytes = zip(*rows, strict=True)
         return [pa.array(counts, pa.int64()), pa.array(of_ids), pa.array(of_bytes)]

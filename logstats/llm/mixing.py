@@ -122,9 +122,9 @@ def draw_mixture(
     shared = documents.sparkSession.sparkContext.broadcast(rank_file)
 
     def measure(texts: pa.Array) -> list[pa.Array]:
-        encode = codec_of(shared.value).encode
-        counts = [len(encode(t or "")) for t in texts.to_pylist()]
-        return [pa.array(counts, pa.int64()), pa.array(list(word_use(byte_texts(texts))), pa.list_(pa.float64()))]
+        texts = byte_texts(texts)
+        _, ends = codec_of(shared.value).encode_all(texts)
+        return [pa.array(np.diff(ends), pa.int64()), pa.array(list(word_use(texts)), pa.list_(pa.float64()))]
 
     with Scratch(documents.sparkSession) as scratch:
         # kept for the result, so that texts are encoded once

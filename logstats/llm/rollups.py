@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logstats.llm.bpe import codec_of
-from logstats.llm.textblocks import derive
+from logstats.llm.textblocks import byte_texts, derive
 from logstats.sinks.fs import list_folders, path_exists, rename_path
 
 GROUP = ["source", "lang", "tokenizer"]
@@ -31,8 +31,8 @@ def count_tokens(documents: DataFrame, rank_file: bytes, text: str = "text", n_t
     shared = documents.sparkSession.sparkContext.broadcast(rank_file)
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        encode = codec_of(shared.value).encode
-        return [pa.array(np.array([len(encode(t or "")) for t in texts.to_pylist()], np.int64))]
+        _, ends = codec_of(shared.value).encode_all(byte_texts(texts))
+        return [pa.array(np.diff(ends), pa.int64())]
 
     return derive(documents, text, f"{n_tokens} long", compute, (text,))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 from fractions import Fraction
 
 import numpy as np
@@ -52,6 +53,31 @@ def test_pieces_found_faster_are_those_of_the_split_pattern(ranks):
     assert [codec._split(t) for t in texts] == [regex.findall(bpe.SPLIT_PATTERN, t) for t in texts]
 
 
+def test_many_texts_at_once_encode_as_each_alone(ranks, monkeypatch):
+    codec, r = bpe.codec_of(ranks), random.Random(7)
+    direct = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=codec.ranks, special_tokens={})
+    parts = ["'", "'s", "'ll", "'re", "'S", "\u2019t", "we", "é", "e\u0301", "漢", "7", "½", " ", "  ", "\n", "\0", "\x1c", "\x85", "\u3000", "-", "_", "😀", "ab" * 40]
+    texts = ["".join(r.choice(parts) for _ in range(r.randrange(16))) for _ in range(5000)] + [""]
+    monkeypatch.setattr(bpe, "REMEMBERED_IDS", 5000)
+    codec = bpe.Codec(codec.ranks)
+    for some in (texts[:1], texts[1:2500], texts[2500:], [""]):
+        ids, ends = codec.encode_all([t.encode() for t in some])
+        assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == direct.encode_ordinary_batch(some)
+
+
+def test_counting_tokens_of_new_words_takes_little_memory(ranks):
+    r = random.Random(11)
+    texts = [" ".join("".join(r.choices("abcdefghijklmnop", k=9)) for _ in range(20_000)).encode() for _ in range(10)]
+    codec = bpe.codec_of(ranks)
+    codec.encode_all([b"first"])
+    tracemalloc.start()
+    for text in texts:
+        codec.encode_all([text])
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert held < 20_000_000
+
+
 def test_encoded_table_round_trips_odd_rows(spark, ranks):
     docs = _documents(spark, ODD_TEXTS)
     back = bpe.decode_ids(bpe.encode_texts(docs, ranks), ranks)
