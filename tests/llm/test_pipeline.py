@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from logstats.llm.scratch import Scratch
 
 
 def _text(seed, n=80):
@@ -32,3 +36,14 @@ def test_stages_keep_clean_documents_and_take_out_the_others(spark):
     assert cut[2]["text"] == texts[2] and cut[4]["text"].strip() == _text(4) and cut[4]["n_chars"] == len(cut[4]["text"])
     assert set(kept["source mixture"]) <= set(cut)
     assert all(r["n_tokens"] == len(r["token_ids"]) > 0 for r in kept["token ids"].values())
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    texts = spark.range(0, 300, 1, 1).select(F.expr("repeat(cast(id % 10 as string), 100000)").alias("text"))
+    with Scratch(spark) as scratch:
+        found = [r["size"] for r in scratch.table(texts.mapInArrow(sizes, "size long")).collect()]
+    assert sum(found) >= 30_000_000 and max(found) < 6_000_000
