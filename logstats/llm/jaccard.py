@@ -1,11 +1,10 @@
 r"""Groups of near-duplicate documents by an exact Jaccard join of their word n-grams.
 
 Two documents link when the Jaccard similarity of their sets of five-word shingles
-reaches a threshold. The join is size-aware. A small set is looked up by
-fixed-size subsets of its rarest shingles, here pairs: sets that are alike share
-several of them, so few unlike sets meet. A large set would have too many subsets and
-is found through the inverted lists of its rarest single shingles. The size where one
-way gives over to the other is the one with the least estimated cost.
+reaches a threshold. Most sets are ruled out at once: one that has more than a quarter of its shingles
+to itself links with nothing. The others are looked up in the inverted lists of their
+rarest shingles, by exact frequency. Sets that are alike share one of the rarest quarter of theirs,
+and as a rare shingle's list stays short however large the corpus is, few unlike sets meet.
 
 Large groups never become all pairs. Each set is first compared with the one or two
 that it meets in most lists; what proves alike forms components, and further pairs are
@@ -29,18 +28,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from logstats.llm.components import connected_components
-from logstats.llm.counting import corpus_counts
 from logstats.llm.scratch import Scratch, counted_broadcast
 from logstats.llm.textblocks import byte_texts, derive, mix, shingles_of, slices, texts_as_int64, words_of
 
 WIDTH = 5
 PERCENT = 75
-#: Counters for shingle frequencies, shared by hash; they only order shingles from rare to frequent.
-COUNTERS = 1 << 22
-#: Sets of this size and more are always large.
-LARGEST_SMALL = 128
-#: What writing and sorting a row costs, in comparisons of two members of a list.
-WRITE_COST = 8
+#: Shingles with a hash up to this one, three in eight, are looked for in other texts before any others are.
+FIRST_LOOK = np.uint64(3 << 61)
 #: Sets in a bucket, on average; a task holds two buckets at a time when it compares pairs.
 BUCKET_SETS = 2048
 #: Rounds of comparing members of a list with a few others, if many pairs are left, before all of these are compared.
@@ -49,45 +43,12 @@ ROUNDS = 1
 SHORT_LIST = 16
 
 
-def needed(size: int, percent: int = PERCENT) -> int:
-    """Shingles that a set of ``size`` must share with any set that it links with."""
-    return -(-percent * size // 100)
-
-
-def _count(total: np.ndarray, batch: pa.RecordBatch, width: int) -> None:
-    """Adds the frequency of shingles and, after the counters, the number of sets of each small size."""
-    for part in slices(batch, "text"):
-        text, value = shingles_of(words_of(byte_texts(part.column("text"))), width)
-        np.add.at(total, (value % np.uint64(COUNTERS)).astype(np.int64), 1)
-        sizes = np.bincount(text, minlength=part.num_rows)
-        np.add.at(total, COUNTERS + np.minimum(sizes, LARGEST_SMALL), 1)
-
-
-def choose_boundary(frequency: np.ndarray, sets_by_size: np.ndarray, percent: int = PERCENT) -> int:
-    """The largest size of a small set, by the least estimated number of rows written and compared.
-
-    A set in the inverted lists writes its prefix and meets, for each shingle of it,
-    as many others as a list holds on average; a small set writes all pairs of its
-    prefix. Small sets close to the boundary are in the lists as well.
-    """
-    total = max(1, frequency.sum())
-    list_length = max(0.0, (frequency.astype(float) ** 2).sum() / total - total / len(frequency) - 1)
-    sizes = np.arange(LARGEST_SMALL)
-    prefix = np.array([s - needed(s, percent) + 1 if s else 0 for s in sizes])
-    in_lists = sets_by_size[:-1] * prefix * (WRITE_COST + list_length)
-    as_pairs = sets_by_size[:-1] * prefix * (prefix + 1) / 2 * WRITE_COST
-    costs = [as_pairs[: b + 1].sum() + in_lists[needed(b + 1, percent) :].sum() for b in sizes]
-    return int(np.argmin(costs))
-
-
-def _ranked_sets(texts: list[bytes], frequency_class: np.ndarray, width: int) -> list[np.ndarray]:
-    """The set of each text in ascending order: frequency class in the upper four bits, hash in the others."""
+def _sets_of(texts: list[bytes], width: int) -> list[np.ndarray]:
+    """The hashed shingles of each text, in ascending order."""
     text, value = shingles_of(words_of(texts), width)
-    frequency = frequency_class[(value % np.uint64(COUNTERS)).astype(np.int64)].astype(np.uint64)
-    ranked = frequency << np.uint64(60) | value >> np.uint64(4)
     order = np.argsort(text, kind="stable")
     bounds = np.searchsorted(text[order], np.arange(1, len(texts)))
-    return [np.unique(s) for s in np.split(ranked[order], bounds)]
+    return [np.unique(s) for s in np.split(value[order], bounds)]
 
 
 def _set_hash(s: np.ndarray) -> np.ndarray:
@@ -115,28 +76,12 @@ def _differing_bits(a: bytes, b: bytes) -> int:
     return int(np.bitwise_count(x ^ np.bitwise_xor.reduce(y.reshape(-1, len(x)), axis=0)).sum()) if len(x) else 0
 
 
-def _signatures(s: np.ndarray, boundary: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Single shingles for the inverted lists, and hashed pairs, by which a set is looked up."""
-    prefix = len(s) - needed(len(s), percent) + 1 if len(s) else 0
-    singles = s[:prefix] if len(s) >= needed(boundary + 1, percent) else s[:0]
-    if len(s) > boundary or len(s) < 2:
-        return singles, s[:0]
-    a, b = np.triu_indices(min(len(s), prefix + 1), 1)
-    return singles, mix(mix(s[a]) * np.uint64(3) + s[b])
-
-
-def _lists(arrays: list[np.ndarray]) -> pa.Array:
-    ends = pa.array(np.cumsum([0, *map(len, arrays)], dtype=np.int32))
-    return pa.ListArray.from_arrays(ends, texts_as_int64(np.concatenate(arrays)))
-
-
-def _may_link(a: str, b: str, boundary: int, percent: int) -> Column:
+def _may_link(a: str, b: str, percent: int) -> Column:
     """Whether two members of a list, the smaller set first, can still be alike, given their sizes and places."""
     size_a, size_b, at_a, at_b = (F.col(x) for x in (f"{a}.size", f"{b}.size", f"{a}.place", f"{b}.place"))
     share = F.ceil(percent * (size_a + size_b) / (100 + percent))
     reach = F.least(at_a, at_b) + 1 + F.least(size_a - at_a, size_b - at_b) - 1
-    single = (size_b > boundary) & (at_a <= size_a - F.ceil(2 * percent * size_a / (100 + percent))) & (reach >= share)
-    return (size_a * 100 >= size_b * percent) & ((at_a < 0) | single)
+    return (size_a * 100 >= size_b * percent) & (at_a <= size_a - F.ceil(2 * percent * size_a / (100 + percent))) & (reach >= share)
 
 
 def near_duplicate_components(
@@ -147,36 +92,28 @@ def near_duplicate_components(
     ``component_id`` is the smallest id that links lead to, the document's own included.
     """
     rows = documents.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("copy"), F.col(text).alias("text"))
-    context = documents.sparkSession.sparkContext
+
+    def measure(texts: pa.Array) -> list[pa.Array]:
+        sets = _sets_of(byte_texts(texts), width)
+        return [texts_as_int64(np.array([_set_hash(s) for s in sets], np.uint64)), pa.array([len(s) for s in sets], pa.int32())]
+
     with Scratch(documents.sparkSession) as scratch:
         texts = _distinct_texts(rows, scratch)
-        counts = corpus_counts(texts.select("text"), COUNTERS + LARGEST_SMALL + 1, lambda total, batch: _count(total, batch, width))
-        boundary = choose_boundary(counts[:COUNTERS], counts[COUNTERS:], percent)
-        usual = 4 * counts[:COUNTERS].mean() + 4
-        classes = context.broadcast(np.clip(np.log2(np.maximum(counts[:COUNTERS], 1) / usual) + 1, 0, 15).astype(np.uint8))
-
-        def describe(texts: pa.Array) -> list[pa.Array]:
-            sets = _ranked_sets(byte_texts(texts), classes.value, width)
-            singles, pairs = zip(*(_signatures(s, boundary, percent) for s in sets), strict=True)
-            hashes = np.array([_set_hash(s) for s in sets], np.uint64)
-            least = np.array([mix(s).min() if len(s) else 0 for s in sets], np.uint64)
-            return [texts_as_int64(hashes), texts_as_int64(least), pa.array([len(s) for s in sets], pa.int32()), _lists(singles), _lists(pairs), _lists([_outline(s) for s in sets]), pa.array([_fine_outline(s) for s in sets], pa.binary())]
-
-        described = scratch.table(derive(texts, "text", "node long, least long, size int, singles array<long>, pairs array<long>, outline array<long>, fine binary", describe, ("text",)))
-        lists = scratch.table(_shared_lists(described))
-        sets = _Sets(texts, described, classes, width, percent, scratch)
-
-        links = scratch.table(sets.alike(_first_pairs(lists, boundary, percent)))
+        measured = scratch.table(derive(texts, "text", "node long, size int", measure, ("text",)))
+        sets = _Sets(_described(texts, _not_alone(texts, measured, percent, width, scratch), width, scratch), percent, scratch)
+        lists = scratch.table(_shared_lists(_rarest_shared(sets.described, percent)))
+
+        links = scratch.table(sets.alike(_first_pairs(lists, percent)))
         for seed in range(ROUNDS + 1):
             groups = connected_components(links, scratch)
             apart, n_members, n_pairs = _lists_apart(lists, groups, scratch)
             if seed == ROUNDS or n_pairs <= 4 * n_members:
                 break
-            links = scratch.table(links.union(sets.alike(_some_pairs(apart, seed, boundary, percent))))
+            links = scratch.table(links.union(sets.alike(_some_pairs(apart, seed, percent))))
         # then every pair of a list whose components are still apart
-        groups = connected_components(links.union(sets.alike(_all_pairs(apart, sets.outlines, boundary, percent))), scratch)
+        groups = connected_components(links.union(sets.alike(_all_pairs(apart, sets.outlines, percent))), scratch)
 
-        members = rows.select("doc_id", "copy").join(described.select("copy", "size", "node").distinct(), "copy").join(groups, "node", "left")
+        members = rows.select("doc_id", "copy").join(measured, "copy").join(groups, "node", "left")
         members = members.withColumn("component", F.coalesce("component", "node"))
         least = members.where("size > 0").groupBy("component").agg(F.min("doc_id").alias("least"))
         own = F.when(F.col("size") > 0, F.col("least")).otherwise(F.col("doc_id"))
@@ -196,18 +133,70 @@ def _ordered(pairs: DataFrame, a: str, b: str) -> DataFrame:
     return pairs.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).where("a != b").distinct()
 
 
-def _shared_lists(described: DataFrame) -> DataFrame:
+def _not_alone(texts: DataFrame, measured: DataFrame, percent: int, width: int, scratch: Scratch) -> DataFrame:
+    """``copy`` and ``node`` of one text for each set that may link with another one.
+
+    Sets that are alike have most of their shingles in common, so a set with too many that no other
+    set has is alone. Three shingles in eight are enough to tell this of nearly all such sets.
+    """
+
+    def first_look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                sets = _sets_of(byte_texts(part.column("text")), width)
+                looked_at = [s[: np.searchsorted(s, FIRST_LOOK)] for s in sets]
+                nodes = np.repeat(np.array([_set_hash(s) for s in sets], np.uint64), [len(s) for s in looked_at])
+                yield pa.RecordBatch.from_arrays([texts_as_int64(np.concatenate(looked_at)), texts_as_int64(nodes)], ["key", "node"])
+
+    owners = texts.select("text").mapInArrow(first_look, "key long, node long").groupBy("key").agg(F.min("node").alias("node"), F.max("node").alias("last"))
+    own = owners.where("node = last").groupBy("node").agg(F.count("*").alias("own"))
+    sets = measured.where("size > 0").groupBy("node").agg(F.min("copy").alias("copy"), F.min("size").alias("size"))
+    return scratch.table(sets.join(own, "node", "left").where(100 * F.coalesce("own", F.lit(0)) <= (100 - percent) * F.col("size")).select("copy", "node"))
+
+
+def _described(texts: DataFrame, chosen: DataFrame, width: int, scratch: Scratch) -> DataFrame:
+    """The sets of the ``chosen`` texts with their outlines and their smallest shingle."""
+
+    def describe(texts: pa.Array) -> list[pa.Array]:
+        sets = _sets_of(byte_texts(texts), width)
+        packed = [_packed(s) for s in sets]
+        least = np.array([mix(s).min() for s in sets], np.uint64)
+        outlines = pa.array([_outline(s).view(np.int64) for s in sets], pa.list_(pa.int64()))
+        return [pa.array([len(p) // 5 for p in packed], pa.int32()), texts_as_int64(least), outlines, pa.array([_fine_outline(s) for s in sets], pa.binary()), pa.array(packed, pa.binary())]
+
+    texts = texts.join(counted_broadcast(chosen), "copy").select("node", "text")
+    return scratch.table(derive(texts, "text", "size int, least long, outline array<long>, fine binary, members binary", describe, ("text",)))
+
+
+def _rarest_shared(described: DataFrame, percent: int) -> DataFrame:
+    """``key``, ``node``, ``size`` and ``place`` of the shingles by which a set is looked up.
+
+    ``place`` is the shingle's place in its set from rare to frequent. Of two sets that are alike, each has a shingle
+    of the other among as many of its first ones as it may lack, and one more. Shingles of one set only come first and meet nothing.
+    """
+
+    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "members"):
+                sets = [_unpacked(packed) for packed in part.column("members").to_pylist()]
+                row = pa.array(np.repeat(np.arange(len(sets)), [len(s) for s in sets]))
+                yield pa.RecordBatch.from_arrays([texts_as_int64(np.concatenate(sets)), part.column("node").take(row), part.column("size").take(row)], ["key", "node", "size"])
+
+    shingles = described.select("node", "size", "members").mapInArrow(members, "key long, node long, size int")
+    shared = shingles.withColumn("frequency", F.count("*").over(Window.partitionBy("key"))).where("frequency > 1")
+    of_set = Window.partitionBy("node")
+    place = F.col("size") - F.count("*").over(of_set) + F.row_number().over(of_set.orderBy("frequency", "key")) - 1
+    return shared.withColumn("place", place.cast("int")).where(F.col("place") <= F.col("size") - F.ceil(percent * F.col("size") / 100)).drop("frequency")
+
+
+def _shared_lists(found: DataFrame) -> DataFrame:
     """Lists with two members or more: each member with the one before it and with the least node so far.
 
-    Members stand in order of their size, so neighbours are of similar size. ``place`` is
-    the shingle's place in the set, or -1 for a pair of shingles.
+    Members stand in order of their size, so neighbours are of similar size.
     """
-    sets = described.where("size > 0")
-    singles = sets.select("node", "size", F.posexplode("singles").alias("place", "key"))
-    pairs = sets.select("node", "size", F.lit(-1).alias("place"), F.explode("pairs").alias("key"))
     order = Window.partitionBy("key").orderBy("size", "node")
     member = F.struct("node", "size", "place")
-    found = singles.union(pairs).withColumns(
+    found = found.withColumns(
         {
             "previous": F.lag(member).over(order),
             "next": F.lead("node").over(order),
@@ -217,13 +206,13 @@ def _shared_lists(described: DataFrame) -> DataFrame:
     return found.where("previous is not null or next is not null").drop("next")
 
 
-def _first_pairs(lists: DataFrame, boundary: int, percent: int) -> DataFrame:
+def _first_pairs(lists: DataFrame, percent: int) -> DataFrame:
     """At most two pairs for each node: with the set that most often stands before it, and with its most frequent hub.
 
     Sets that are alike meet in many lists, unlike ones in few, so these pairs already join most of a group.
     """
     tries = lists.select(F.struct("node", "size", "place").alias("own"), F.posexplode(F.array("previous", "hub")).alias("way", "other"))
-    tries = tries.where(_may_link("other", "own", boundary, percent)).select("way", F.col("own.node").alias("node"), F.col("other.node").alias("other"))
+    tries = tries.where(_may_link("other", "own", percent)).select("way", F.col("own.node").alias("node"), F.col("other.node").alias("other"))
     most = tries.groupBy("node", "way", "other").count().groupBy("node", "way").agg(F.max(F.struct("count", "other")).alias("most"))
     return _ordered(most, "node", "most.other")
 
@@ -239,10 +228,10 @@ def _lists_apart(lists: DataFrame, groups: DataFrame, scratch: Scratch) -> tuple
     return scratch.table(members.join(kinds.select("key", "largest", "members"), "key")), n_members or 0, n_pairs or 0
 
 
-def _either_way(boundary: int, percent: int) -> Column:
+def _either_way(percent: int) -> Column:
     """Whether members ``a`` and ``b`` of a list are in different components and may be alike."""
     a_smaller = F.struct("a.size", "a.node") < F.struct("b.size", "b.node")
-    alike = F.when(a_smaller, _may_link("a", "b", boundary, percent)).otherwise(_may_link("b", "a", boundary, percent))
+    alike = F.when(a_smaller, _may_link("a", "b", percent)).otherwise(_may_link("b", "a", percent))
     return (F.col("a.component") != F.col("b.component")) & alike
 
 
@@ -253,15 +242,15 @@ def _outlines_allow(a: str, b: str, percent: int) -> Column:
     return (100 + percent) * (total - differing) >= 2 * percent * total
 
 
-def _some_pairs(members: DataFrame, seed: int, boundary: int, percent: int) -> DataFrame:
+def _some_pairs(members: DataFrame, seed: int, percent: int) -> DataFrame:
     """Each member of a list with the first one and the one before it, in an order that ``seed`` shuffles."""
     order = Window.partitionBy("key").orderBy(F.xxhash64("node", F.lit(seed)))
     b = F.struct("node", "size", "place", "component")
     tries = members.select(b.alias("b"), F.array(F.lag(b).over(order), F.first(b).over(order)).alias("others"))
-    return _ordered(tries.select("b", F.explode("others").alias("a")).where(_either_way(boundary, percent)), "a.node", "b.node")
+    return _ordered(tries.select("b", F.explode("others").alias("a")).where(_either_way(percent)), "a.node", "b.node")
 
 
-def _all_pairs(members: DataFrame, outlines: DataFrame, boundary: int, percent: int) -> DataFrame:
+def _all_pairs(members: DataFrame, outlines: DataFrame, percent: int) -> DataFrame:
     """Pairs of nodes that share a list, may be alike and are in different components.
 
     In each list the largest component's members are only compared with the others, not among themselves.
@@ -269,7 +258,7 @@ def _all_pairs(members: DataFrame, outlines: DataFrame, boundary: int, percent:
     threshold gives no pairs; members of short lists, which are most, travel without them.
     """
     once = (F.col("b.component") == F.col("b.largest")) | (F.col("a.node") < F.col("b.node"))
-    possible = (F.col("a.key") == F.col("b.key")) & once & _either_way(boundary, percent)
+    possible = (F.col("a.key") == F.col("b.key")) & once & _either_way(percent)
 
     def joined(members: DataFrame, possible: Column) -> DataFrame:
         a, b = members.where("component != largest").alias("a"), members.alias("b")
@@ -281,31 +270,23 @@ def _all_pairs(members: DataFrame, outlines: DataFrame, boundary: int, percent:
 
 
 class _Sets:
-    """Compares whole sets, which are built anew from the texts of just the nodes at hand."""
+    """Compares whole sets, of just the nodes at hand."""
 
-    def __init__(self, texts: DataFrame, described: DataFrame, classes, width: int, percent: int, scratch: Scratch):
-        self._texts, self._classes, self._width, self._percent, self._scratch = texts, classes, width, percent, scratch
-        self._copies = described.where("size > 0").groupBy("node").agg(F.min("copy").alias("copy"))
-        self.outlines = described.where("size > 0").select("node", "least", "size", "outline").dropDuplicates(["node"])
-        self._fine = described.where("length(fine) > 0").select("node", "fine").dropDuplicates(["node"])
+    def __init__(self, described: DataFrame, percent: int, scratch: Scratch):
+        self.described, self._percent, self._scratch = described, percent, scratch
+        self.outlines = described.select("node", "least", "size", "outline")
+        self._fine = described.where("length(fine) > 0").select("node", "fine")
 
     def alike(self, pairs: DataFrame) -> DataFrame:
         """The pairs (``a``, ``b``) whose sets reach the threshold."""
         pairs = self._scratch.table(self._not_ruled_out(pairs))
-        nodes = pairs.select(F.explode(F.array(*(F.struct(F.col(x).alias("node"), F.col(f"least_{x}").alias("least")) for x in ("a", "b")))).alias("n")).select("n.*").distinct()
-        wanted = self._scratch.table(self._copies.join(nodes, "node"))
-        texts = self._texts.join(counted_broadcast(wanted), "copy")
-        classes, width, percent = self._classes, self._width, self._percent
-
-        def build(texts: pa.Array) -> list[pa.Array]:
-            sets = _ranked_sets(byte_texts(texts), classes.value, width)
-            return [pa.array([_packed(s) for s in sets], pa.binary())]
-
-        sets = derive(texts.select("node", "text"), "text", "members binary", build, ("text",))
+        nodes = F.array(*(F.struct(F.col(x).alias("node"), F.col(f"least_{x}").alias("least")) for x in ("a", "b")))
+        wanted = self._scratch.table(pairs.select(F.explode(nodes).alias("n")).select("n.*").distinct())
+        sets, percent = self.described.select("node", "members"), self._percent
         # Nodes are dealt into buckets by their smallest shingle, which sets that are alike mostly share, and
         # the pairs between two buckets form a cell: a set goes to each cell that needs it once, not to
         # each pair. A shingle that is the smallest of very many sets has several buckets.
-        buckets = max(1, -(-(wanted.count()) // BUCKET_SETS))
+        buckets = max(1, -(-wanted.count() // BUCKET_SETS))
         split = self._scratch.table(wanted.groupBy("least").count().where(F.col("count") > BUCKET_SETS))
         for x in ("a", "b"):
             parts = split.select(F.col("least").alias(f"least_{x}"), F.ceil(F.col("count") / BUCKET_SETS).alias(f"parts_{x}"))

@@ -221,6 +221,20 @@ def test_long_near_duplicates_equal_brute_force(spark):
     assert len({component for _, component in got}) > 3
 
 
+def test_a_large_group_is_looked_up_by_no_more_shingles_than_a_set_may_lack(spark, monkeypatch):
+    base, listed, lists_of = _words(5, 60, 10**6), [], jaccard._shared_lists
+
+    def counted(found):
+        lists = lists_of(found)
+        listed.append(lists.count())
+        return lists
+
+    monkeypatch.setattr(jaccard, "_shared_lists", counted)
+    texts = [(i, " ".join([*base[:-1], f"new{i}"])) for i in range(200)] + [(i, " ".join(_words(i, 60, 10**6) + base[:12])) for i in range(200, 260)]
+    assert _near_duplicates(spark, texts) == {(i, 0) for i in range(200)} | {(i, i) for i in range(200, 260)}
+    assert 0 < listed[0] <= 200 * 15  # a quarter of the 56 shingles and one more
+
+
 def test_fine_outlines_never_differ_more_than_their_sets():
     r = np.random.default_rng(1)
     for n, k, both in [(900, 800, 0), (900, 700, 650), (5000, 4000, 3000), (3000, 3000, 3000), (3000, 9000, 1000), (20, 3000, 20)]:
