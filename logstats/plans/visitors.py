visitor_sessions: read and shuffle the facts once

Symptom: sessions shuffled several times what they read, and the raw log was read and parsed twice.
Evidence: the plan joins half-hour sums to sessions made from the same sums; each side needed other columns, so Spark could not share any step between them.
Fix: both sides now read the same columns, so the parsed facts are shuffled by line once; rows are then dealt by visitor and half hour, which saves a further shuffle of one side.
Effect: at 1 GB of input CPU 847 -> 716 s, shuffle 3.66 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.46 GB, longest task 17 -> 23 s, peak JVM execution memory of a task 352 -> 487 MB; at 6 GB of input CPU 3576 -> 2942 s, shuffle 22.27 -> 15.64 GB, spill 0.00 -> 0.00 GB, read 5.57 -> 2.78 GB, longest task 28 -> 32 s, peak JVM execution memory of a task 403 -> 520 MB; with hot keys, at 1 GB of input CPU 906 -> 687 s, shuffle 3.66 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.46 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 352 -> 487 MB.

@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logstats.operators.barrier import compute_once
 from logstats.operators.topk import top_n_per_group
 from logstats.plans.reports import UNPARSED_DAY, VIDEO, video_rows
 
@@ -47,11 +48,14 @@ def visitor_sessions(facts: DataFrame) -> DataFrame:
     """Each visitor's sessions: ``ip, session_start, session_end, duration_s, requests, videos, traffic``.
 
     A request more than 30 minutes after the visitor's previous one starts a new session.
-    Rows are first added up per visitor, half hour and video; only these sums are joined to sessions.
+    Each half hour of a visitor is gathered once and added up per video; only these sums are joined to sessions.
     """
     video = F.when(F.col("cms_type") == VIDEO, F.col("cms_id")).alias("video")
-    sums = _with_slot(facts).groupBy("ip", "slot", video).agg(
+    half_hours = _with_slot(facts).repartition("ip", "slot")
+    sums = half_hours.groupBy("ip", "slot", video).agg(
         F.min("time").alias("first"), F.max("time").alias("last"), F.count(F.lit(1)).alias("requests"), F.sum("traffic").alias("traffic"))
+    # both uses of the sums below read the same columns of the facts, so Spark makes and shuffles the facts once
+    sums = compute_once(sums, pass_through=["ip", "slot"])
     sessions = _slot_sessions(sums.groupBy("ip", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last")))
     per_video = sums.join(sessions, ["ip", "slot"]).groupBy("ip", "session", "video").agg(
         F.max("last").alias("last"), F.sum("requests").alias("requests"), F.sum("traffic").alias("traffic"))

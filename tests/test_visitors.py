@@ -39,6 +39,22 @@ def test_sessions_across_midnight_and_at_exactly_half_an_hour(spark):
         ("b", "2024-03-15 10:00:00", "2024-03-15 10:00:00", 0, 1, 0, 10): 1}
 
 
+def test_requests_without_address_or_time_belong_to_no_session(spark):
+    facts = spark.createDataFrame([
+        _visit("a", "2024-03-15 10:00:00", None), (None, "2024-03-15 10:00:00", "20240315", "video", 1, 10), ("a", None, "20240315", "video", 1, 10)], SCHEMA)
+    assert rows_of(visitors.visitor_sessions(facts)) == {("a", "2024-03-15 10:00:00", "2024-03-15 10:00:00", 0, 1, 0, 10): 1}
+
+
+def test_sessions_read_the_shipped_log_once(spark, odd):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else shared steps only show once the query has run
+    try:
+        plan = jobs.visitor_sessions(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert plan.count("ReusedExchange") == 1
+
+
 def test_visitor_of_every_video_links_them_all(spark):
     # made up: a crawler opens 60 videos, two people open the first two
     facts = spark.createDataFrame(
